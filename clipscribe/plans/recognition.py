@@ -109,7 +109,7 @@ def recognize_long_running(
     audio = run.base.read("audio_files").selectExpr("url", SIZE, "content")
     texts = recognize_by_polling(
         in_language(audio, language_code),
-        settings.recognizer,
+        settings.required_recognizer(),
         deadline_seconds=deadline_seconds,
         poll_seconds=poll_seconds,
         max_concurrent_calls=settings.max_concurrent_calls,
@@ -146,9 +146,8 @@ def transcribe_folder(
     """
     run = begin_run(spark, "transcribe_folder", source, target, language=language_code)
     audio = read_audio_folder(spark, source).selectExpr("file_name", SIZE, DIGEST, "content")
-    texts = recognize(
-        in_language(audio, language_code), settings.recognizer, settings.max_concurrent_calls
-    )
+    audio = in_language(audio, language_code)
+    texts = recognize(audio, settings.required_recognizer(), settings.max_concurrent_calls)
     urls = read_audio_index(spark, source).drop("audio_bytes")
     return (
         run.finish("file_texts", texts)

@@ -1,0 +1,21 @@
+"""The Spark session that the command line runs jobs in."""
+
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    # Streams keep state for every key they have seen, which does not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+def build_session(name: str) -> SparkSession:
+    """A session with ``DEFAULTS`` wherever ``spark-submit`` and the cluster have set nothing."""
+    spark = SparkSession.builder.appName(f"clipscribe {name}").getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

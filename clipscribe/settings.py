@@ -15,7 +15,7 @@ class Settings:
     """Which jobs a cycle takes, how it hears their audio and what time it stamps on rows.
 
     Attributes:
-        recognizer: Makes the speech recognizer. Each task calls it once.
+        recognizer: Makes the speech recognizer. Each task that needs one calls it once.
         project_types: The project types to work on; ``None`` means every type.
         run_time: The zoneless time written to changed rows; ``None`` means the UTC clock.
         one_per_master: Take only the lowest pending job of each master, else all of them.
@@ -27,7 +27,7 @@ class Settings:
             recognized there is not sent to the recognizer again.
     """
 
-    recognizer: Callable[[], Recognizer]
+    recognizer: Callable[[], Recognizer] | None = None
     project_types: tuple[str, ...] | None = None
     run_time: datetime | None = None
     one_per_master: bool = True
@@ -49,6 +49,11 @@ class Settings:
     def but(self, **changes: Any) -> "Settings":
         return replace(self, **changes)
 
+    def required_recognizer(self) -> Callable[[], Recognizer]:
+        if self.recognizer is None:
+            raise SetupError("this job needs a recognizer")
+        return self.recognizer
+
     def now(self) -> datetime:
         return self.run_time or datetime.now(UTC).replace(tzinfo=None)
 
