@@ -16,7 +16,6 @@ def load_export(
     if table not in TABLES:
         raise SetupError(f"{table} is no workflow table; choose from {', '.join(TABLES)}")
     run = begin_run(spark, "load_export", source, target, table=table)
-    # Spark checks only the fields that a query uses, so all are parsed once before the split.
     lines = pin(read_export(spark, source, table))
     fitting = lines.where(f"{UNFIT_LINE} IS NULL").drop(UNFIT_LINE)
     unfit = lines.where(f"{UNFIT_LINE} IS NOT NULL").selectExpr(f"{UNFIT_LINE} AS raw_text")

@@ -1,17 +1,25 @@
-"""Audio as a folder of files."""
+"""Audio as a folder of files, which tasks list, read and write themselves.
+
+Spark's ``binaryFile`` source would skip empty files and names that start with a dot or an
+underscore, and would hold the whole listing in one process.
+"""
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from clipscribe.errors import SetupError
 from clipscribe.sources.files import Folder
 
-# Spark's file sources pass over names that start with an underscore.
-_INDEX = "_index/files"
+_INDEX = "_index"
 _INDEX_SCHEMA = "file_name STRING, url STRING, audio_bytes BIGINT"
+_LISTING_SCHEMA = "file_name STRING, is_file BOOLEAN"
+_BATCH_BYTES = 32 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def write_audio_folder(audio: DataFrame, path: str) -> DataFrame:
@@ -20,45 +28,84 @@ def write_audio_folder(audio: DataFrame, path: str) -> DataFrame:
     A file is named after the digest of its ``url``. So nothing in a manifest can steer a write
     out of the folder or onto another file, and a repeated task writes the same bytes again.
     """
-    spark = audio.sparkSession
-    folder = Folder(spark, path)
-    location = folder.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(location)
-        make_folder = cache(files.create_dir)
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                make_folder(f"{root}/{name.partition('/')[0]}")
-                with files.open_output_stream(f"{root}/{name}") as file:
-                    file.write(content.as_py())
-            yield batch.drop_columns("content")
-
-    audio.selectExpr(
+    folder = Folder(audio.sparkSession, path)
+    named = audio.selectExpr(
         "concat(left(sha2(url, 256), 2), '/', sha2(url, 256), '.wav') AS file_name",
         "url",
         "bigint(length(content)) AS audio_bytes",
         "content",
-    ).mapInArrow(write_files, _INDEX_SCHEMA).write.parquet(folder / _INDEX)
-    return read_audio_index(spark, path)
+    )
+    index = named.mapInArrow(partial(_write_files, folder.uri), _INDEX_SCHEMA)
+    index.write.parquet(folder / f"{_INDEX}/files")
+    return read_audio_index(audio.sparkSession, path)
 
 
 def read_audio_index(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, ``url`` and ``audio_bytes`` of saved files; no rows for other folders."""
     folder = Folder(spark, path)
-    paths = [folder / _INDEX] if folder.exists(_INDEX) else []
+    paths = [folder / f"{_INDEX}/files"] if folder.exists(_INDEX) else []
     return spark.read.schema(_INDEX_SCHEMA).parquet(*paths)
 
 
 def read_audio_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``content`` of every file in the folder, with its ``file_name`` relative to it.
-
-    Spark reads no file of length zero, so those are known from the folder's index alone.
-    """
-    depth = len(Folder(spark, path).uri.partition(":")[2].strip("/").split("/"))
-    relative = f"regexp_replace(path, '^[^:]*:/+([^/]+/){{{depth}}}', '')"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    empty = read_audio_index(spark, path).where("audio_bytes = 0")
-    return files.selectExpr(f"{relative} AS file_name", "content").unionByName(
-        empty.selectExpr("file_name", "X'' AS content")
+    """The ``content`` of every file below the folder, with its relative ``file_name``."""
+    folder = Folder(spark, path)
+    if not folder.exists(""):
+        raise SetupError(f"there is no folder {folder.uri}")
+    tasks = spark.sparkContext.defaultParallelism
+    return (
+        spark.range(1, numPartitions=1)
+        .selectExpr("'' AS file_name", "false AS is_file")
+        .mapInArrow(partial(_list_folders, folder.uri, False), _LISTING_SCHEMA)
+        .where(f"file_name != '{_INDEX}'")
+        .repartition(tasks, "file_name")
+        .mapInArrow(partial(_list_folders, folder.uri, True), _LISTING_SCHEMA)
+        .where("is_file")
+        .repartition(tasks, "file_name")
+        .mapInArrow(partial(_read_files, folder.uri), "file_name STRING, content BINARY")
     )
+
+
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder that is named the way Spark names it."""
+    return FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://", 1))
+
+
+def _write_files(uri: str, batches: Batches) -> Batches:
+    files, root = open_folder(uri)
+    make_folder = cache(files.create_dir)
+    for batch in batches:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            make_folder(f"{root}/{name.partition('/')[0]}")
+            with files.open_output_stream(f"{root}/{name}") as file:
+                file.write(content.as_py())
+        yield batch.drop_columns("content")
+
+
+def _list_folders(uri: str, recursive: bool, batches: Batches) -> Batches:
+    """Pass files through, and replace each folder by what is in it."""
+    files, root = open_folder(uri)
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for entry in batch.to_pylist():
+            if not entry["is_file"]:
+                inside = FileSelector(f"{root}/{entry['file_name']}", recursive=recursive)
+                found = [
+                    {"file_name": info.path[len(root) :].lstrip("/"), "is_file": info.is_file}
+                    for info in files.get_file_info(inside)
+                ]
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+
+def _read_files(uri: str, batches: Batches) -> Batches:
+    files, root = open_folder(uri)
+    rows, size = [], 0
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        with files.open_input_stream(f"{root}/{name}", compression=None) as file:
+            rows.append({"file_name": name, "content": file.read()})
+        size += len(name) + len(rows[-1]["content"])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)

@@ -8,14 +8,29 @@ UNFIT_LINE = "_unfit_line"
 
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read lines against a table's declared schema; fields bind by name and may be absent.
+    """Read non-blank lines against a table's declared schema; fields bind by name and may be absent.
 
     A line that is no object, or has a value that does not fit its type, keeps its raw text in
     ``UNFIT_LINE``. Its other columns are not to be trusted.
     """
-    return spark.read.json(
-        path,
-        schema=f"{TABLES[table].ddl}, {UNFIT_LINE} string",
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=UNFIT_LINE,
+    spec = TABLES[table]
+    options = "map('columnNameOfCorruptRecord', '_corrupt')"
+    # from_json turns any value into a string if asked to, so the variant tells what it really was.
+    texts_fit = (
+        f"nvl(schema_of_variant(variant_get(untyped, '$.{name}')), 'VOID') IN ('STRING', 'VOID')"
+        for name, kind in spec.columns.items()
+        if kind == "string"
+    )
+    fits = " AND ".join(["untyped IS NOT NULL", "typed._corrupt IS NULL", *texts_fit])
+    return (
+        spark.read.text(path)
+        .where("trim(value) != ''")
+        .selectExpr(
+            "value AS line",
+            f"from_json(value, '{spec.ddl}, _corrupt string', {options}) AS typed",
+            "try_parse_json(value) AS untyped",
+        )
+        .selectExpr(
+            *(f"typed.{name}" for name in spec.columns), f"IF({fits}, NULL, line) AS {UNFIT_LINE}"
+        )
     )
