@@ -13,6 +13,11 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def quoted(column: str) -> str:
+    """Any column name as a SQL identifier."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def each_that_applies(conditions: dict[str, str]) -> str:
     """A generator of one row for each label whose condition is true."""
     labels = ", ".join(f"IF({test}, '{label}', NULL)" for label, test in conditions.items())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipscribe.operators.joins import lookup, narrow_to
+from clipscribe.operators.joins import lookup, split_by, union_all
 from clipscribe.operators.recognition import recognize
 from clipscribe.settings import Settings
 
@@ -18,7 +18,7 @@ def fetch(audio_files: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame
     ``wanted`` has a few rows per URL at most. Unwanted files are dropped where they are read and
     the expressions are evaluated there, so only their results are shuffled, and never sorted.
     """
-    files = narrow_to(audio_files.where("content IS NOT NULL"), wanted, "url")
+    files, _ = split_by(audio_files.where("content IS NOT NULL"), wanted, ["url"])
     return wanted.hint("shuffle_hash").join(files.selectExpr("url", *columns), "url")
 
 
@@ -41,7 +41,7 @@ def recognize_contents(
         return recognize_files(audio_files, contents, settings).drop("url")
     known = known.where("error_code IS NULL")
     fresh = recognize_files(audio_files, contents.join(known, CONTENT, "left_anti"), settings)
-    return fresh.drop("url").unionByName(known)
+    return union_all([fresh.drop("url"), known])
 
 
 def with_file_facts(clips: DataFrame, audio_files: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipscribe.operators.joins import lookup
-from clipscribe.operators.keyed import union_all
+from clipscribe.operators.joins import lookup, union_all
 from clipscribe.sources.scratch import pin, pin_and_count
 
 # A pass joins each walk with this many others, which makes it four times as long.

@@ -5,13 +5,16 @@ its section's path, ``member_id`` (segment, section or user), ``expected_cnt`` a
 Children are counted before they are joined, so no join sees more than one row per parent.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
-from clipscribe.model import CONTENT_TABLES, SECTION, Tables
-from clipscribe.operators.joins import lookup
-from clipscribe.operators.keyed import Change, union_all
+from clipscribe.model import ASSIGNEE, CONTENT_TABLES, JOB, SECTION, Tables
+from clipscribe.operators.joins import narrow_to, union_all
+from clipscribe.operators.keyed import Change
+from clipscribe.operators.recording import stamped
 
 MEMBER = [*SECTION, "member_id"]
 IS_EARNED = "(done_cnt > 0 AND done_cnt <=> expected_cnt)"
@@ -39,7 +42,7 @@ def section_tallies(tables: Tables, state: str, promoted: DataFrame | None = Non
     """
     done = _in_state(tables["segments"], "current_process", "COMPLETE", "id")
     if promoted is not None:
-        done = done.unionByName(promoted.selectExpr(*MEMBER))
+        done = union_all([done, promoted.selectExpr(*MEMBER)])
     counts = done.groupBy(*SECTION).agg(F.expr("count(*) AS done_cnt"))
     sections = tables["sections"].withColumnRenamed("id", "section_id")
     sections = _in_state(sections, "current_process", state, "section_id", "segment_count")
@@ -72,21 +75,33 @@ def cascade(tables: Tables) -> DataFrame:
     return union_all([segments, sections, earned(assignee_tallies(tables, "WAIT"))])
 
 
-def around(tables: Tables, jobs: DataFrame) -> dict[str, DataFrame]:
-    """Cut masters and jobs down to the sections that these jobs or their masters lie in.
+def cascade_over_cycles(tables: Tables, attempts: DataFrame, first_run: datetime) -> DataFrame:
+    """What a ``cascade`` after each of several cycles would promote, and when, in a single pass.
 
-    Once all due promotions are made, new outcomes can earn further ones only there.
+    ``tables`` are those before the first cycle. ``attempts`` are the outcomes of all cycles, told
+    apart by their ``updated_datetime``.
     """
-    masters = tables["job_masters"]
-    subs = tables["job_subs"]
-    keys = jobs.selectExpr("job_master_id", "job_sub_id AS id")
-    own_masters = masters.join(jobs.selectExpr("job_master_id AS id").distinct(), "id", "left_semi")
-    own_subs = subs.join(keys, ["job_master_id", "id"], "left_semi")
-    return {
-        **tables,
-        "job_masters": lookup(masters, own_masters.select(SECTION).distinct(), SECTION, "left_semi"),
-        "job_subs": lookup(subs, own_subs.select(SECTION).distinct(), SECTION, "left_semi"),
-    }
+    masters = tables["job_masters"].where("process_code = 'STT'")
+    masters = masters.selectExpr("id AS job_master_id", *SECTION, "segment_id", "current_state")
+    before = "lag(state) OVER (PARTITION BY job_master_id ORDER BY updated_datetime)"
+    gain = f"int(state = 'COMPLETE') - int(coalesce({before}, current_state) <=> 'COMPLETE')"
+    master_steps = (
+        attempts.groupBy("job_master_id", "updated_datetime")
+        .agg(F.expr("max_by(state, job_sub_id) AS state"))
+        .join(masters, "job_master_id")
+    )
+    jobs = tables["job_subs"].selectExpr("job_master_id", "id AS job_sub_id", *ASSIGNEE)
+    completions = attempts.where("state = 'COMPLETE'").selectExpr(*JOB, "updated_datetime")
+    job_steps = completions.join(narrow_to(jobs, completions, JOB), JOB)
+
+    def promote(name: str, steps: DataFrame, member: str, step: str = "1") -> DataFrame:
+        start = stamped(TALLIES[name](tables, "WAIT"), first_run)
+        columns = (*SECTION, f"{member} AS member_id", f"{step} AS done_cnt", "updated_datetime")
+        return _first_earned(union_all([start, steps.selectExpr(*columns)]))
+
+    segments = promote("segments", master_steps, "segment_id", gain)
+    sections = promote("sections", segments, "section_id")
+    return union_all([segments, sections, promote("section_users", job_steps, "user_id")])
 
 
 def promotion_changes(promotions: DataFrame) -> dict[str, Change]:
@@ -101,6 +116,20 @@ def promotion_changes(promotions: DataFrame) -> dict[str, Change]:
     }
 
 
+def _first_earned(timeline: DataFrame) -> DataFrame:
+    """From tallies and later steps of their ``done_cnt``, each promotion at its earliest time."""
+    sums = {"table_name": "max", "expected_cnt": "max", "done_cnt": "sum"}
+    so_far = f"OVER (PARTITION BY {', '.join(MEMBER)} ORDER BY updated_datetime)"
+    return (
+        timeline.groupBy(*MEMBER, "updated_datetime")
+        .agg(*exprs(*(f"{how}({c}) AS {c}" for c, how in sums.items())))
+        .withColumns({c: F.expr(f"{how}({c}) {so_far}") for c, how in sums.items()})
+        .where(IS_EARNED)
+        .groupBy(*exprs("table_name", *MEMBER, "done_cnt AS child_cnt"))
+        .agg(F.expr("min(updated_datetime) AS updated_datetime"))
+    )
+
+
 def _in_state(table: DataFrame, process: str, state: str, member: str, *keep: str) -> DataFrame:
     rows = table.where(f"{process} = 'STT' AND current_state = '{state}'")
     return rows.selectExpr(*SECTION, f"{member} AS member_id", *keep)

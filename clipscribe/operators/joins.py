@@ -1,9 +1,13 @@
-"""Joins that hold up when one key has a large share of the rows, or when rows are very wide."""
+"""Joins that hold up when one key has a large share of the rows, or few keys of a table matter."""
+
+import re
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-bit words in the filter of ``narrow_to``: 32 MiB with their numbers.
+# The most 64-bit words in a Bloom filter: 32 MiB with their numbers.
 FILTER_WORDS = 1 << 21
 
 
@@ -12,28 +16,67 @@ def lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str = "left")
 
     Adaptive execution splits an oversized join partition, but only if both sides come straight
     from a shuffle and no later step relies on the join's partitioning. A side that was just
-    aggregated by the key, or a following aggregation by it, silently turns that off. Joining on
-    the key's hash as well gives the join shuffles of its own, so it can always be split. Spark
-    still broadcasts a side that it finds small. Both sides need the same key types.
+    aggregated by the key, or a following aggregation by it, silently turns that off. Joining on a
+    bit of the key's hash as well gives the join shuffles of its own, so it can always be split.
+    Spark still broadcasts a side that it finds small. Both sides need the same key types.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(key)})")
-    rows, table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return rows.join(table, [*key, "_key_hash"], how).drop("_key_hash")
+    key_bit = F.expr(f"xxhash64({', '.join(key)}) < 0")
+    rows, table = (side.withColumn("_key_bit", key_bit) for side in (rows, table))
+    return rows.join(table, [*key, "_key_bit"], how).drop("_key_bit")
+
+
+def split_by(table: DataFrame, wanted: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide a table, without shuffling it, into rows whose key may be wanted and all others.
+
+    Keys too many to broadcast are hashed into a Bloom filter, which has at most ``FILTER_WORDS``
+    rows whatever their number. The first part then holds some unwanted rows too: about 2% of them
+    at ten million keys, and nearly all at a billion.
+    """
+    wanted = wanted.selectExpr(*key)
+    if fits_broadcast(wanted):
+        return table.join(wanted, key, "left_semi"), table.join(wanted, key, "left_anti")
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"pmod({hashed} >> 12, {FILTER_WORDS}) AS _word"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = table.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    passes = f"(_bits & {bits}) <=> {bits}"
+    near, far = (probed.where(test).drop("_word", "_bits") for test in (passes, f"NOT {passes}"))
+    return near, far
+
+
+def narrow_to(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """Drop most unwanted rows of a large table ahead of a join, so that they are not shuffled."""
+    return table if fits_broadcast(table) else split_by(table, wanted, key)[0]
+
+
+def matching(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """Exactly the table's rows whose key is among the wanted ones, which may repeat."""
+    wanted = wanted.selectExpr(*key)
+    if fits_broadcast(wanted):
+        return table.join(wanted, key, "left_semi")
+    return lookup(narrow_to(table, wanted, key), wanted.distinct(), key, "left_semi")
+
+
+def absent_from(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key is not in a much larger table."""
+    return rows.join(narrow_to(table.selectExpr(*key), rows, key), key, "left_anti")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows is within the session's broadcast threshold."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= int(number) * 1024 ** " kmgtp".index(unit)
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most rows whose key is not wanted, without shuffling the table.
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, by column name; columns that a frame lacks are null.
 
-    Every wanted row stays and a few others may, so an exact join must follow. The wanted keys are
-    hashed into a Bloom filter of at most ``FILTER_WORDS`` rows, which bounds the broadcast however
-    many keys there are.
+    This switches ``spark.sql.unionOutputPartitioning`` off for the session. With it, Spark 4.1 may
+    plan a join or aggregation on a partitioning that the union no longer has when it runs.
     """
-    word = f"pmod(shiftright(xxhash64({key}), 6), {FILTER_WORDS}) AS _word"
-    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
-    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return (
-        table.selectExpr("*", word)
-        .join(F.broadcast(words), "_word")
-        .where(f"_bits & {bit} != 0")
-        .drop("_word", "_bits")
-    )
+    first, *others = frames
+    first.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)

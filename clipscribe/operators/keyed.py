@@ -1,13 +1,14 @@
 """Updates and upserts by key, on tables that cannot be changed in place."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipscribe.functions import quoted
 from clipscribe.model import TABLES, Tables
+from clipscribe.operators.joins import fits_broadcast, narrow_to, split_by, union_all
 
 
 @dataclass(frozen=True)
@@ -25,28 +26,32 @@ class Change:
     insert: bool = False
 
     def applied_to(self, table: DataFrame, key: list[str]) -> DataFrame:
-        """The whole table after the change."""
-        return self._merge(table, key, "left")
+        """The whole table after the change. Untouched rows pass by without a shuffle."""
+        how = "full" if self.insert else "left"
+        # A full outer join cannot broadcast, so an upsert shuffles whatever it is given.
+        if fits_broadcast(table if self.insert else self.rows):
+            return self._merge(table, key, how)
+        near, far = split_by(table, self.rows, key)
+        return union_all([self._merge(near, key, how), far]).selectExpr(*map(quoted, table.columns))
 
     def touched_rows(self, table: DataFrame, key: list[str]) -> DataFrame:
         """Only the updated and inserted rows, with all of the table's columns."""
-        return self._merge(table, key, "inner")
+        near = narrow_to(table, self.rows, key)
+        merged = self._merge(near, key, "right" if self.insert else "inner")
+        return merged.selectExpr(*map(quoted, table.columns))
 
     def _merge(self, table: DataFrame, key: list[str], how: str) -> DataFrame:
-        # A full outer join would say this in one step, but would shuffle the whole table even
-        # for a change small enough to broadcast.
-        values = self.rows.selectExpr(*key, f"struct({', '.join(self.update)}) AS _new")
-        merged = table.join(values, key, how).selectExpr(
-            *(
-                f"IF(_new IS NULL, {name}, _new.{name}) AS {name}"
-                if name in self.update
-                else quoted(name)
-                for name in table.columns
-            )
-        )
-        if not self.insert:
-            return merged
-        return merged.unionByName(absent_from(self.rows, table, key), allowMissingColumns=True)
+        given = [c for c in self.rows.columns if c not in key] if self.insert else self.update
+
+        def merged(column: str) -> str:
+            if column not in given:
+                return quoted(column)
+            keeps_old = "_new IS NULL" if column in self.update else "_stored"
+            return f"IF({keeps_old}, {column}, _new.{column}) AS {column}"
+
+        new = self.rows.selectExpr(*key, f"struct({', '.join(given)}) AS _new")
+        joined = table.selectExpr("*", "true AS _stored").join(new, key, how)
+        return joined.selectExpr(*map(merged, table.columns))
 
 
 Changes = Mapping[str, Change]
@@ -59,15 +64,6 @@ def apply_changes(tables: Tables, changes: Changes) -> dict[str, DataFrame]:
     }
 
 
-def absent_from(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key is not in a much larger table.
-
-    An anti join cannot broadcast its left side. The semi join before it can, and leaves no more of
-    the table than there are rows.
-    """
-    return rows.join(table.join(rows, key, "left_semi"), key, "left_anti")
-
-
 def last_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
     """Each key's row with the highest ``order``, chosen in part before the shuffle."""
     others = ", ".join(quoted(name) for name in rows.columns if name not in key)
@@ -80,16 +76,10 @@ def overlay(layers: Sequence[DataFrame], key: list[str]) -> DataFrame:
     base, *later = layers
     if not later:
         return base
-    newest = later[0]
-    if len(later) > 1:
-        numbered = union_all(rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(later))
-        newest = last_per_key(numbered, key, "_layer").drop("_layer")
-    return newest.unionByName(base.join(union_all(later), key, "left_anti"))
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
-
-
-def quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
+    numbered = union_all(rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(later))
+    newest = later[0] if len(later) == 1 else last_per_key(numbered, key, "_layer").drop("_layer")
+    replaced = numbered.selectExpr(*key)
+    if fits_broadcast(replaced):
+        return union_all([newest, base.join(replaced, key, "left_anti")])
+    near, far = split_by(base, replaced, key)
+    return union_all([newest, near.join(replaced, key, "left_anti"), far])

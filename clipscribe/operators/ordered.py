@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipscribe.operators.joins import lookup
+from clipscribe.operators.joins import lookup, union_all
 
 # For numbers counted up from zero: blocks of 4,096 values under one window per group.
 COUNTED = (12,)
@@ -81,7 +81,7 @@ def with_neighbour(
     )
     across = F.expr(f"IF(_has_{direction}, {name}, {direction}({value}) {in_group})")
     edges = rows.where("NOT (_has_lag AND _has_lead)").withColumn(name, across)
-    return rows.where("_has_lag AND _has_lead").unionByName(edges).drop("_has_lag", "_has_lead")
+    return union_all([rows.where("_has_lag AND _has_lead"), edges]).drop("_has_lag", "_has_lead")
 
 
 def with_group_totals(rows: DataFrame, group: list[str], *totals: str) -> DataFrame:

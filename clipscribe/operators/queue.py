@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clipscribe.functions.manifests import parsed_manifest
 from clipscribe.model import JOB, Tables
 from clipscribe.operators.history import with_history_count, with_next_history_id
+from clipscribe.operators.joins import narrow_to
 from clipscribe.operators.payloads import all_jobs, with_manifest_text, with_project
 from clipscribe.settings import Settings
 
@@ -18,6 +19,24 @@ def open_jobs(job_subs: DataFrame) -> DataFrame:
     return all_jobs(job_subs).where(PENDING)
 
 
+def backlog(tables: Tables) -> dict[str, DataFrame]:
+    """The tables without most rows that no open job needs.
+
+    Finished work piles up for ever, and this keeps it out of the queue's shuffles.
+    """
+    jobs = tables["job_subs"].where(PENDING)
+    keys = jobs.selectExpr("job_master_id", "id AS job_sub_id")
+    masters = narrow_to(tables["job_masters"], jobs.selectExpr("job_master_id AS id"), ["id"])
+    predecessors = masters.selectExpr("pre_job_id AS job_master_id")
+    return {
+        **tables,
+        "job_subs": jobs,
+        "job_masters": masters,
+        "job_sub_results": narrow_to(tables["job_sub_results"], predecessors, ["job_master_id"]),
+        "job_sub_histories": narrow_to(tables["job_sub_histories"], keys, JOB),
+    }
+
+
 def has_project_type(settings: Settings) -> Column:
     code, chosen = F.col("project_type_code"), settings.project_types
     return code.isNotNull() if chosen is None else code.isin(list(chosen))
@@ -63,6 +82,7 @@ def with_reject_reason(queue: DataFrame, tables: Tables) -> DataFrame:
 
 def screened_queue(tables: Tables, settings: Settings) -> DataFrame:
     """The queue as a cycle needs it. The manifest's raw text stays only with rejected jobs."""
+    tables = backlog(tables)
     return with_reject_reason(select_queue(tables, settings), tables).selectExpr(
         *JOB,
         "state",

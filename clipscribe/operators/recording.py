@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clipscribe.functions.times import timestamp
 from clipscribe.model import JOB, Tables
 from clipscribe.operators.history import with_history_count, with_next_history_id
+from clipscribe.operators.joins import narrow_to, union_all
 from clipscribe.operators.keyed import Change, last_per_key
 
 
@@ -41,7 +42,7 @@ def attempt_changes(attempts: DataFrame, latest: DataFrame | None = None) -> dic
     claims = _history_rows(attempts, state="'PROGRESS'")
     endings = _history_rows(attempts, number="next_history_id + 1")
     states = _final_states(attempts if latest is None else latest)
-    return states | {"job_sub_histories": _history(claims.unionByName(endings))}
+    return states | {"job_sub_histories": _history(union_all([claims, endings]))}
 
 
 def judge_fail_requests(requests: DataFrame, tables: Tables) -> DataFrame:
@@ -53,9 +54,8 @@ def judge_fail_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     jobs = tables["job_subs"].selectExpr(
         "job_master_id", "id AS job_sub_id", "user_id", "process_code", "true AS found"
     )
-    # Requests are few, so both tables are cut down to them before anything is shuffled.
-    named = {"job_sub_histories": tables["job_sub_histories"].join(requests, JOB, "left_semi")}
-    judged = requests.join(jobs.join(requests, JOB, "left_semi"), JOB, "left")
+    named = {"job_sub_histories": narrow_to(tables["job_sub_histories"], requests, JOB)}
+    judged = requests.join(narrow_to(jobs, requests, JOB), JOB, "left")
     return with_next_history_id(with_history_count(judged, named), named).selectExpr(
         *JOB,
         "user_id",

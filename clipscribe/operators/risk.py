@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipscribe.operators.joins import lookup
+from clipscribe.operators.joins import lookup, union_all
 from clipscribe.sources.output import Draft
 from clipscribe.sources.scratch import pin
 from clipscribe.sources.tables import Snapshot
@@ -80,7 +80,7 @@ def _fit_regression(examples: DataFrame, features: Sequence[str]) -> tuple[float
         "id = 1 AS label", *(f"0D AS {name}" for name in features), "0.5D AS weight"
     )
     vector = array_to_vector(F.array(*features).cast("array<double>"))
-    rows = pin(counted.unionByName(prior)).select(
+    rows = pin(union_all([counted, prior])).select(
         F.col("label").cast("double"), vector.alias("features"), "weight"
     )
     fit = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(rows)

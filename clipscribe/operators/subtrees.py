@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
 from clipscribe.operators.chains import walk_to_roots
-from clipscribe.operators.joins import lookup
-from clipscribe.operators.keyed import union_all
+from clipscribe.operators.joins import lookup, union_all
 from clipscribe.operators.ordered import with_preceding
 from clipscribe.sources.scratch import pin_and_count
 

@@ -9,8 +9,7 @@ from clipscribe.functions.transcripts import parsed_transcript
 from clipscribe.model import CONTENT_TABLES, JOB, JOB_TABLES, QUEUE_TABLES, SECTION, SEGMENT, TABLES
 from clipscribe.operators.completion import IS_EARNED, ROLLUP_TABLES, TALLIES
 from clipscribe.operators.history import with_history_count
-from clipscribe.operators.joins import lookup
-from clipscribe.operators.keyed import union_all
+from clipscribe.operators.joins import lookup, union_all
 from clipscribe.operators.payloads import stt_jobs, with_master, with_own_result
 from clipscribe.sources.tables import read_tables
 

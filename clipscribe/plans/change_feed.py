@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipscribe.functions import exprs
+from clipscribe.functions import exprs, quoted
 from clipscribe.functions.times import floor_time
 from clipscribe.model import JOB, JOB_ATTRIBUTES, TABLES
 from clipscribe.operators.change_feed import latest_changes, unusable_changes, usable_changes
-from clipscribe.operators.keyed import quoted
 from clipscribe.operators.ordered import with_neighbour
 from clipscribe.sources.output import begin_run
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clipscribe.model import CONTENT_TABLES, JOB, QUEUE_TABLES, TABLES, Tables
 from clipscribe.operators.completion import cascade, promotion_changes
 from clipscribe.operators.history import with_history_count
-from clipscribe.operators.keyed import Changes, apply_changes, union_all
+from clipscribe.operators.joins import matching, union_all
+from clipscribe.operators.keyed import Change, Changes, apply_changes
 from clipscribe.operators.payloads import stt_jobs, with_master, with_own_result
 from clipscribe.operators.queue import accepted, rejected, screened_queue
 from clipscribe.operators.recording import attempt_changes, claim_changes, stamped
@@ -23,6 +24,15 @@ from clipscribe.sources.tables import Snapshot
 
 CYCLE_TABLES = [*QUEUE_TABLES, *CONTENT_TABLES]
 
+# The columns that the list of changed rows shows, and their names there.
+_LISTED_AS = {
+    "state": "state",
+    "current_state": "state",
+    "reject_state": "reject_state",
+    "value": "value",
+    "updated_datetime": "updated_datetime",
+}
+
 
 class Cycle(NamedTuple):
     """A finished cycle: the version it published, the tables it wrote and what it changed."""
@@ -62,9 +72,8 @@ def transcription_cycle(
     """Run one cycle and list every row that it inserted or updated, in its final form."""
     cycle = run_cycle(spark, source, target, settings)
     return union_all(
-        _changed_rows(name, cycle.tables[name], change.rows)
-        for name, change in cycle.changes.items()
-    )
+        _changed_rows(name, cycle.tables[name], change) for name, change in cycle.changes.items()
+    ).selectExpr("table_name", "row_key", "state", "reject_state", "value", "updated_datetime")
 
 
 def cycle_summary(
@@ -145,13 +154,15 @@ def record_outcomes(
     )
 
 
-def _changed_rows(name: str, table: DataFrame, changed: DataFrame) -> DataFrame:
+def _changed_rows(name: str, table: DataFrame, change: Change) -> DataFrame:
+    """A table's part of the list of changes; it is read only for columns the change leaves be."""
     spec = TABLES[name]
-    optional = {"reject_state": "STRING", "value": "STRING", "updated_datetime": "TIMESTAMP_NTZ"}
-    state = next((c for c in ("state", "current_state") if c in spec.columns), "string(NULL)")
-    return table.join(changed, spec.key, "left_semi").selectExpr(
+    shown = [column for column in spec.columns if column in _LISTED_AS]
+    rows = change.rows
+    if not set(shown) <= set(change.update):
+        rows = matching(table, rows, spec.key)
+    return rows.selectExpr(
         f"'{name}' AS table_name",
         f"{spec.row_key} AS row_key",
-        f"{state} AS state",
-        *(c if c in spec.columns else f"NULL::{kind} AS {c}" for c, kind in optional.items()),
+        *(f"{column} AS {_LISTED_AS[column]}" for column in shown),
     )

@@ -6,7 +6,7 @@ from clipscribe.functions.times import timestamp
 from clipscribe.model import JOB, QUEUE_TABLES, TABLES, Tables
 from clipscribe.operators.keyed import apply_changes
 from clipscribe.operators.payloads import stt_jobs, with_master
-from clipscribe.operators.queue import screened_queue, select_queue
+from clipscribe.operators.queue import backlog, screened_queue, select_queue
 from clipscribe.operators.recording import failure_changes, judge_fail_requests, stamped
 from clipscribe.operators.standing import jobs_with_added_history
 from clipscribe.settings import REHEARSAL, Settings
@@ -77,7 +77,7 @@ def release_stale_claims(
     )
     stale = run.save("stale_claims", stale)
     granted, written = _fail_requested(run, tables, stale, settings)
-    queued = select_queue(tables | written, settings).selectExpr(*JOB, "true AS queued")
+    queued = select_queue(backlog(tables | written), settings).selectExpr(*JOB, "true AS queued")
     return (
         stale.join(granted.selectExpr(*JOB, "next_history_id AS fail_id"), JOB, "left")
         .join(queued, JOB, "left")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipscribe.functions import exprs
+from clipscribe.functions import exprs, quoted
 from clipscribe.model import JOB
-from clipscribe.operators.joins import lookup
+from clipscribe.operators.joins import lookup, matching, union_all
 from clipscribe.operators.ordered import explode_range, with_neighbour, with_preceding
 from clipscribe.operators.queue import open_jobs
 from clipscribe.sources.output import begin_run
@@ -34,11 +34,11 @@ def renumber_history(spark: SparkSession, source: str, target: str | None = None
         .where("NOT is_sound")
         .drop("is_sound"),
     )
-    rows = lookup(history, broken, JOB, "left_semi").withColumnRenamed("id", "old_id")
+    rows = matching(history, broken, JOB).withColumnRenamed("id", "old_id")
     rows = with_preceding(rows, "id", "sum", "1", group=JOB, order="old_id")
     rows = run.save("renumbered_rows", rows.withColumn("id", F.expr("coalesce(id, 0) + 1")))
-    sound = lookup(history, broken, JOB, "left_anti")
-    run.finish("job_sub_histories", sound.unionByName(rows.drop("old_id")).to(history.schema))
+    repaired = union_all([lookup(history, broken, JOB, "left_anti"), rows])
+    run.finish("job_sub_histories", repaired.selectExpr(*map(quoted, history.columns)))
     return rows.selectExpr(*JOB, "old_id", "id", "user_id", "process_code", "state", "reject_state")
 
 

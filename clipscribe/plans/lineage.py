@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
 from clipscribe.operators.chains import circle_members, walk_to_roots
-from clipscribe.operators.joins import lookup
+from clipscribe.operators.joins import lookup, union_all
 from clipscribe.operators.ordered import with_group_totals, with_preceding
 from clipscribe.operators.subtrees import distinct_in_subtrees, subtree_totals
 from clipscribe.sources.scratch import pin
@@ -54,7 +54,7 @@ def blocked_downstream(spark: SparkSession, source: str) -> DataFrame:
     )
     trees = pin(_tree_totals(cut, users))
     rings = _circle_totals(members.join(trees, "id")).join(_circle_users(cut, users), "id")
-    return _report(trees.join(members, "id", "left_anti")).unionByName(_report(rings))
+    return _report(union_all([trees.join(members, "id", "left_anti"), rings]))
 
 
 def _under_blockers(masters: DataFrame) -> DataFrame:

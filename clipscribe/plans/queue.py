@@ -12,6 +12,7 @@ from clipscribe.operators.ordered import ANY_NUMBERS, with_group_totals, with_pr
 from clipscribe.operators.payloads import with_manifest_text, with_project
 from clipscribe.operators.queue import (
     accepted,
+    backlog,
     has_project_type,
     open_jobs,
     rejected,
@@ -30,7 +31,7 @@ _BYTES_PER_SECOND = SAMPLE_RATE_HZ * SAMPLE_BITS // 8
 
 def pending_jobs(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
     """The work queue: waiting or failed jobs with their manifest, language and history count."""
-    return select_queue(read_tables(spark, source, *QUEUE_TABLES), settings).selectExpr(
+    return select_queue(backlog(read_tables(spark, source, *QUEUE_TABLES)), settings).selectExpr(
         *JOB,
         "process_code",
         "user_id",
@@ -69,7 +70,7 @@ def next_job_pages(
 ) -> DataFrame:
     """The next pages of the queue in key order, resuming after ``settings.after_master_id``."""
     tables = read_tables(spark, source, *QUEUE_TABLES)
-    taken = select_queue(tables, settings.but(max_jobs=page_size * pages))
+    taken = select_queue(backlog(tables), settings.but(max_jobs=page_size * pages))
     place = "row_number() OVER (ORDER BY job_master_id, job_sub_id) - 1 AS place"
     return taken.selectExpr("*", place).selectExpr(
         f"int(place div {page_size}) + 1 AS page_no",
@@ -83,7 +84,7 @@ def next_job_pages(
 
 def queue_blockers(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
     """For each waiting or failed job, ``READY`` or the first reason why a cycle would not run it."""
-    tables = read_tables(spark, source, *QUEUE_TABLES)
+    tables = backlog(read_tables(spark, source, *QUEUE_TABLES))
     jobs = with_group_totals(
         open_jobs(tables["job_subs"]), ["job_master_id"], "min(job_sub_id) AS first_sub_id"
     )

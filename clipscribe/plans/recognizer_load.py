@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
 from clipscribe.functions.times import elapsed, epoch_micros, floor_time
+from clipscribe.operators.joins import union_all
 from clipscribe.operators.operations import reduce_operations
 from clipscribe.operators.ordered import with_preceding
 from clipscribe.sources.scratch import pin
@@ -29,7 +30,7 @@ def recognizer_concurrency(spark: SparkSession, source: str, *, limit: int = 10)
         .selectExpr("day::TIMESTAMP_NTZ + INTERVAL 1 HOUR * hour AS instant", "0 AS step")
     )
     netted = (
-        instants.unionByName(hours)
+        union_all([instants, hours])
         .groupBy("instant")
         .agg(*exprs("sum(step) AS step", "count_if(step > 0) AS started_cnt"))
     )

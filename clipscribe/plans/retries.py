@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipscribe.concurrency import for_each
 from clipscribe.functions import exprs
-from clipscribe.model import JOB, JOB_TABLES, Tables
-from clipscribe.operators.completion import around, cascade, promotion_changes
-from clipscribe.operators.joins import lookup
-from clipscribe.operators.keyed import Change, apply_changes, last_per_key, union_all
-from clipscribe.operators.payloads import (
-    stt_jobs,
-    with_manifest,
-    with_own_result,
-    with_project,
-)
-from clipscribe.operators.queue import open_jobs
+from clipscribe.model import JOB, TABLES, Tables
+from clipscribe.operators.completion import cascade_over_cycles, promotion_changes
+from clipscribe.operators.joins import union_all
+from clipscribe.operators.keyed import Change, apply_changes, last_per_key
+from clipscribe.operators.payloads import stt_jobs, with_manifest, with_own_result, with_project
+from clipscribe.operators.queue import backlog, has_project_type, open_jobs
 from clipscribe.operators.recording import attempt_changes, stamped
 from clipscribe.operators.standing import job_records
 from clipscribe.operators.transcription import clip_requests, job_outcomes
@@ -57,38 +52,37 @@ def drain_queue(
 ) -> DataFrame:
     """Repeat the cycle until one completes no job, and return each claimed job's attempts.
 
-    With a fixed run time, cycles are stamped ten minutes apart. They work on the backlog's rows
+    With a fixed run time, cycles are stamped ten minutes apart. They work on the shrinking backlog
     alone and publish only their outcomes and counts; the full tables are written once, at the end.
     Clips that were heard in one cycle are not sent to the recognizer in the next.
     """
     output = Output(spark, "drain_queue", source, target, settings)
     start = output.source.read_all(*and_audio(CYCLE_TABLES, settings))
-    backlog = start | _pin_backlog(spark, start)
-    attempts, promotions, heard = [], [], []
-    recorded, promoted = {}, {}
+    first_run = output.draft(1).run_time(settings)
+    tables, outcomes, heard = start, [], []
     for cycle in count(1):
         run = output.draft(cycle)
-        step = transcribe_queue(run, backlog | apply_changes(backlog, recorded), settings, heard)
+        step = transcribe_queue(run, tables, settings, heard)
         heard.append(step.texts.where("error_code IS NULL"))
-        attempts.append(step.outcomes.selectExpr("*", f"{cycle} AS cycle"))
-        so_far = union_all(attempts)
-        recorded = attempt_changes(so_far, last_per_key(so_far, JOB, "cycle"))
-
-        tables = start | apply_changes(start, recorded | promoted)
-        due = cascade(tables if cycle == 1 else around(tables, step.outcomes))
-        saved = run.save_all(
-            step_reports(step, start, settings)
-            | {"promotions": stamped(due, run.run_time(settings))}
-        )
-        promotions.append(saved["promotions"])
-        promoted = promotion_changes(union_all(promotions))
-        if not run.publish(**report_totals(saved["run_summary"])).facts["complete_cnt"]:
+        outcomes.append(step.outcomes.selectExpr("*", f"{cycle} AS cycle"))
+        totals = report_totals(run.save_all(step_reports(step, start, settings))["run_summary"])
+        run.publish(**totals)
+        if not totals["complete_cnt"]:
             break
+        tables = _remaining_backlog(tables, step.outcomes, settings)
         if settings.run_time:
             settings = settings.but(run_time=settings.run_time + CYCLE_INTERVAL)
 
-    written = output.draft(cycle + 1).finish_all(apply_changes(start, recorded | promoted))
-    per_job = so_far.groupBy(*JOB).agg(
+    run, attempts = output.draft(cycle + 1), union_all(outcomes)
+    last_attempts, promotions = run.save_all(
+        {
+            "last_attempts": last_per_key(attempts, JOB, "cycle"),
+            "promotions": cascade_over_cycles(start, attempts, first_run),
+        }
+    ).values()
+    changes = attempt_changes(attempts, last_attempts) | promotion_changes(promotions)
+    written = run.finish_all(apply_changes(start, changes))
+    per_job = attempts.groupBy(*JOB).agg(
         *exprs("min(cycle) AS first_cycle", "max(cycle) AS last_cycle", "count(*) AS attempt_cnt")
     )
     return job_records(per_job, written).selectExpr(
@@ -122,6 +116,23 @@ def retranscribe_stale_jobs(
     )
 
 
+def _remaining_backlog(tables: Tables, outcomes: DataFrame, settings: Settings) -> Tables:
+    """The tables as the next selection must see them, cut down to the jobs it may still take."""
+    jobs = with_project(open_jobs(tables["job_subs"]), tables, "inner")
+    jobs = (
+        jobs.where(has_project_type(settings))
+        .join(outcomes.where("state = 'COMPLETE'"), JOB, "left_anti")
+        .withColumnRenamed("job_sub_id", "id")
+        .selectExpr(*TABLES["job_subs"].columns)
+    )
+    changes = attempt_changes(outcomes)
+    # Selection looks neither at a master's state nor at whether an open job waits or has failed.
+    del changes["job_subs"], changes["job_masters"]
+    needed = backlog({**tables, **apply_changes(tables, changes), "job_subs": pin(jobs)})
+    names = [*changes, "job_masters"]
+    return needed | for_each(jobs.sparkSession, names, lambda name: pin(needed[name]))
+
+
 def _stale_jobs(tables: Tables) -> DataFrame:
     jobs = with_own_result(stt_jobs(tables["job_subs"], "COMPLETE"), tables, "inner").drop("value")
     jobs = with_manifest(with_project(jobs, tables), tables, "inner")
@@ -133,20 +144,3 @@ def _stale_jobs(tables: Tables) -> DataFrame:
         "manifest IS NOT NULL AND language_code IS NOT NULL AS is_runnable",
         "value AS old_value",
     )
-
-
-def _pin_backlog(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
-    """The rows of the job tables that selecting from the open jobs can ever read."""
-    jobs = open_jobs(tables["job_subs"])
-    master_ids = jobs.selectExpr("job_master_id AS id").distinct()
-    masters = tables["job_masters"].join(master_ids, "id", "left_semi")
-    predecessors = masters.selectExpr("pre_job_id AS job_master_id").distinct()
-    backlog = {
-        "job_subs": jobs.withColumnRenamed("job_sub_id", "id"),
-        "job_masters": masters,
-        "job_sub_results": lookup(
-            tables["job_sub_results"], predecessors, ["job_master_id"], "left_semi"
-        ),
-        "job_sub_histories": lookup(tables["job_sub_histories"], jobs, JOB, "left_semi"),
-    }
-    return for_each(spark, JOB_TABLES, lambda name: pin(backlog[name]))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from clipscribe.functions import exprs
 from clipscribe.model import Tables
 from clipscribe.operators.audio import CONTENT, DIGEST, fetch, recognize_contents, recognize_files
-from clipscribe.operators.joins import lookup
-from clipscribe.operators.keyed import union_all
+from clipscribe.operators.joins import lookup, union_all
 from clipscribe.operators.queue import accepted, rejected, screened_queue
 from clipscribe.operators.recognition import download_and_recognize
 from clipscribe.operators.recording import stamped

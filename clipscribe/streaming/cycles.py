@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipscribe.concurrency import for_each
 from clipscribe.model import JOB, JOB_TABLES, TABLES, Tables
-from clipscribe.operators.completion import around, cascade, promotion_changes
-from clipscribe.operators.joins import lookup
-from clipscribe.operators.keyed import Changes, absent_from, last_per_key
+from clipscribe.operators.completion import cascade, promotion_changes
+from clipscribe.operators.joins import absent_from, lookup, narrow_to, union_all
+from clipscribe.operators.keyed import Changes, last_per_key
 from clipscribe.operators.queue import PENDING, rejected
 from clipscribe.operators.recording import attempt_changes, master_states, stamped
 from clipscribe.operators.standing import job_records
@@ -58,12 +58,7 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
     arrived = draft.save("arrived_jobs", last_per_key(batch, _JOB_KEY, "struct(updated_datetime)"))
     if processed is not None:
         arrived = absent_from(arrived, processed.withColumnRenamed("job_sub_id", "id"), _JOB_KEY)
-    keys = arrived.selectExpr("job_master_id", "id AS job_sub_id")
-    selectable = {
-        "job_subs": arrived,
-        "job_sub_results": source.read("job_sub_results"),
-        "job_sub_histories": lookup(tables["job_sub_histories"], keys, JOB, "left_semi"),
-    }
+    selectable = {"job_subs": arrived, "job_sub_results": source.read("job_sub_results")}
     step = transcribe_queue(draft, tables | selectable, settings)
 
     # A master follows its highest processed job, in whichever batch that one came.
@@ -71,19 +66,19 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
     changes = attempt_changes(step.outcomes)
     if processed is not None:
         masters = endings.select("job_master_id", "updated_datetime").distinct()
-        siblings = lookup(processed.drop("updated_datetime"), masters, ["job_master_id"], "inner")
-        changes["job_masters"] = master_states(endings.unionByName(siblings))
+        earlier = narrow_to(processed.drop("updated_datetime"), masters, ["job_master_id"])
+        siblings = lookup(earlier, masters, ["job_master_id"], "inner")
+        changes["job_masters"] = master_states(union_all([endings, siblings]))
 
     new_jobs = absent_from(arrived, tables["job_subs"], _JOB_KEY)
-    tables["job_subs"] = tables["job_subs"].unionByName(new_jobs, allowMissingColumns=True)
+    tables["job_subs"] = union_all([tables["job_subs"], new_jobs])
     rows = _touched_rows(tables, changes)
     waiting = new_jobs.join(changes["job_subs"].rows, _JOB_KEY, "left_anti")
-    rows["job_subs"] = rows["job_subs"].unionByName(waiting, allowMissingColumns=True)
+    rows["job_subs"] = union_all([rows["job_subs"], waiting])
     _merge_all(draft, rows | {"processed_jobs": endings, "rejected_jobs": rejected(step.queue)})
 
     tables |= {name: draft.read(name) for name in ("job_subs", "job_masters")}
-    due = cascade(tables if processed is None else around(tables, step.outcomes))
-    promotions = draft.save("promotions", stamped(due, draft.run_time(settings)))
+    promotions = draft.save("promotions", stamped(cascade(tables), draft.run_time(settings)))
     _merge_all(draft, _touched_rows(tables, promotion_changes(promotions)))
     draft.publish()
 

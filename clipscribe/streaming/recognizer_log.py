@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipscribe.functions import exprs
 from clipscribe.functions.times import epoch_micros, floor_time
 from clipscribe.model import JOB
-from clipscribe.operators.joins import lookup
+from clipscribe.operators.joins import lookup, matching, narrow_to, union_all
 from clipscribe.operators.operations import (
     RUNNING_JOB_TABLES,
     assemble_running_jobs,
@@ -45,9 +45,9 @@ def stream_transcript_assembly(
     )
 
     def assemble(draft: Draft, changed: DataFrame) -> None:
-        moved = changed.unionByName(replaced_rows(draft, "operations", changed, _OPERATION))
-        touched = entries.join(_naming(entries, moved), JOB, "left_semi")
-        jobs = assemble_running_jobs(touched, _naming(draft.read("operations"), touched))
+        moved = union_all([changed, replaced_rows(draft, "operations", changed, _OPERATION)])
+        touched = matching(entries, matching(entries, moved, REQUEST), JOB)
+        jobs = assemble_running_jobs(touched, narrow_to(draft.read("operations"), touched, REQUEST))
         transcripts = jobs.selectExpr(
             *JOB, "clip_cnt", "completed_at", "value", f"state != 'COMPLETE' AS {REMOVED}"
         )
@@ -95,7 +95,7 @@ def stream_operation_deadlines(
         if "operation_verdicts" in draft.base.stored:
             running = draft.base.read("operation_verdicts").where("verdict = 'RUNNING'")
             expired = running.where(is_overdue).join(changed, _OPERATION, "left_anti")
-            operations = operations.unionByName(expired.select(columns))
+            operations = union_all([operations, expired.select(columns)])
         verdict = (
             F.when(F.expr(f"done_at <= {deadline}"), "ON_TIME")
             .when(F.expr("done_at IS NOT NULL"), "LATE")
@@ -141,11 +141,6 @@ def stream_error_bursts(
     return output.newest().read("error_bursts")
 
 
-def _naming(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose URL and language occur among the others."""
-    return lookup(rows, others.select(REQUEST).distinct(), REQUEST, "left_semi")
-
-
 def _advance_clock(draft: Draft, changed: DataFrame) -> int | None:
     """The latest event time so far in microseconds, which is noted in the version."""
     (latest,) = changed.selectExpr(epoch_micros("max(last_event_at)")).first()
@@ -163,7 +158,7 @@ def _update_bursts(draft: Draft, fresh: DataFrame, gap_minutes: int, outage_erro
     spans = spans.drop("slot")
     if "error_bursts" in draft.base.stored:
         known = draft.base.read("error_bursts")
-        spans = spans.unionByName(known.selectExpr(*key, "last_at", "false AS is_fresh"))
+        spans = union_all([spans, known.selectExpr(*key, "last_at", "false AS is_fresh")])
 
     in_order = "PARTITION BY error_code ORDER BY first_at, is_fresh"
     reached = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -199,4 +194,4 @@ def _update_bursts(draft: Draft, fresh: DataFrame, gap_minutes: int, outage_erro
     )
     absorbed = spans.where("NOT is_fresh AND first_at != burst_at")
     absorbed = absorbed.selectExpr(*key, f"true AS {REMOVED}")
-    draft.merge("error_bursts", bursts.unionByName(absorbed, allowMissingColumns=True), key)
+    draft.merge("error_bursts", union_all([bursts, absorbed]), key)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clipscribe.errors import SetupError
 from clipscribe.model import TABLES
+from clipscribe.operators.joins import matching, union_all
 from clipscribe.sources.output import Draft, Output
 from clipscribe.sources.tables import REMOVED, Snapshot, conform
 
@@ -106,7 +107,7 @@ def replaced_rows(draft: Draft, name: str, changed: DataFrame, key: list[str]) -
     """What a kept table held, before this batch, under the keys of the changed rows."""
     if name not in draft.base.stored:
         return changed.limit(0)
-    return draft.base.read(name).join(changed, key, "left_semi")
+    return matching(draft.base.read(name), changed, key)
 
 
 def update_totals(
@@ -127,10 +128,10 @@ def update_totals(
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.selectExpr(*group, *(f"{sign}L * ({v}) AS {c}" for c, v in counts.items()))
 
-    steps = signed(added, 1).unionByName(signed(withdrawn, -1))
+    steps = union_all([signed(added, 1), signed(withdrawn, -1)])
     if name in draft.base.stored:
-        before = replaced_rows(draft, name, steps.select(group).distinct(), group)
-        steps = steps.unionByName(before.selectExpr(*group, *counts))
+        before = replaced_rows(draft, name, steps, group)
+        steps = union_all([steps, before.selectExpr(*group, *counts)])
     totals = steps.groupBy(*group).agg(*(F.expr(f"sum({c}) AS {c}") for c in counts))
     is_empty = f"{next(iter(counts))} = 0 AS {REMOVED}"
     draft.merge(name, finish(totals).selectExpr("*", is_empty), group)

@@ -1,3 +1,3 @@
-from tests.fixtures import data_dir, spark
+from tests.fixtures import both_plans, data_dir, spark
 
-__all__ = ["data_dir", "spark"]
+__all__ = ["both_plans", "data_dir", "spark"]

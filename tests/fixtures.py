@@ -1,11 +1,14 @@
 """The session and the folder of test tables."""
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import AS_IF_LARGE, session_settings
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,6 +27,12 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(params=["as planned for small tables", "as planned for large tables"])
+def both_plans(request, spark) -> Iterator[None]:
+    with session_settings(spark, AS_IF_LARGE if "large" in request.param else {}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

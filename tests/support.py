@@ -18,6 +18,13 @@ from clipscribe.sources.tables import read_tables
 
 Rows = list[dict]
 
+# With these, small tables get the plans of large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 _ALTERNATIVE = pa.struct({"transcript": pa.string(), "confidence": pa.float64()})
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -54,6 +54,7 @@ def steps(tables):
 
 
 @pytest.mark.parametrize("one_per_master", [True, False])
+@pytest.mark.usefixtures("both_plans")
 def test_all_written_tables_match_the_model(after_cycle, one_per_master):
     tables = odd_workflow(seed=2)
     model = RowModel(tables)
@@ -99,6 +100,7 @@ def test_roll_ups_run_without_pending_work(after_cycle):
     assert [tables[name][0]["current_state"] for name in CONTENT_TABLES] == ["COMPLETE"] * 3
 
 
+@pytest.mark.usefixtures("both_plans")
 def test_unknown_columns_pass_through(after_cycle):
     extra = {"odd.name": "kept", "language_code": "kept", "clips": "kept"}
     given = small_workflow(job_sub_histories=history(1))
@@ -161,6 +163,7 @@ def test_retry_replaces_the_error_and_continues_the_history(spark, tmp_path):
     assert row["value"] == '[{"index":0,"sttText":"en-US:now"}]'
 
 
+@pytest.mark.usefixtures("both_plans")
 def test_draining_equals_repeated_cycles(spark, tmp_path):
     tables = odd_workflow(seed=4)
     model, cycles_of = RowModel(tables), {}

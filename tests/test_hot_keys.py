@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clipscribe.operators.joins import lookup, narrow_to
+from clipscribe.operators.joins import lookup, split_by
 from clipscribe.operators.ordered import ANY_NUMBERS, explode_range, with_neighbour, with_preceding
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -63,9 +63,11 @@ def test_lookup_is_split_where_a_plain_join_is_not(spark, rows, capsys):
         assert is_split(lookup(rows, sizes, ["key"]))
 
 
-def test_narrowing_keeps_all_wanted_rows_and_few_others(spark):
-    table = spark.range(200_000).selectExpr("id", "concat('clip/', id) AS url")
+@pytest.mark.usefixtures("both_plans")
+def test_split_loses_no_row_and_sets_apart_few_unwanted_ones(spark):
+    table = spark.range(200_000).selectExpr("id", "concat('clip/', nullif(id, 7)) AS url")
     wanted = table.where("id % 100 = 0")
-    kept = narrow_to(table, wanted, "url")
-    assert wanted.exceptAll(kept).isEmpty()
-    assert kept.count() < 2_100
+    near, far = split_by(table, wanted, ["url"])
+    assert wanted.exceptAll(near).isEmpty()
+    assert near.count() < 2_100
+    assert sorted(near.union(far).toArrow()["id"].to_pylist()) == list(range(200_000))

@@ -130,6 +130,7 @@ def test_changes_that_are_set_aside_are_kept(spark, tmp_path, name, side_table,
     assert_same_rows(kept, run_sql(f"FROM job_sub_changes WHERE {condition}", source))
 
 
+@pytest.mark.usefixtures("both_plans")
 def test_late_error_joins_two_bursts(deliver):
     def bursts(*minutes):
         errors = [event(m, "DONE", m, error_code="QUOTA", url="ab"[m % 2]) for m in minutes]
@@ -149,6 +150,7 @@ def test_operation_times_out_by_the_clock_and_a_late_answer_still_counts(deliver
     assert verdicts(event(4, "DONE", 10, operation=1)) == [("ON_TIME",)]
 
 
+@pytest.mark.usefixtures("both_plans")
 def test_earlier_message_withdraws_an_assembled_transcript(deliver):
     def transcripts(*events):
         return deliver("stream_transcript_assembly", ["value"], *events)
@@ -159,6 +161,7 @@ def test_earlier_message_withdraws_an_assembled_transcript(deliver):
     assert transcripts(event(3, "DONE", 9, url="a")) == assembled
 
 
+@pytest.mark.usefixtures("both_plans")
 def test_streamed_cycles_equal_one_cycle_over_all_siblings(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(output, "MAX_LAYERS", 3)
     tables = odd_workflow(seed=4)
