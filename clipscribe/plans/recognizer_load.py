@@ -16,28 +16,25 @@ def recognizer_concurrency(spark: SparkSession, source: str, *, limit: int = 10)
     """The peak number of operations running at once in each hour, against the allowed limit.
 
     Starts count +1 and ends -1, netted per instant, and the running total is the load. An entry
-    of 0 at every full hour shows the load that an hour takes over from the one before.
+    of 0 at each full hour that an operation spans shows what the hour takes over from the last.
     """
-    instants = pin(
-        _timed_operations(spark, source)
-        .where("latency_micros > 0")
-        .selectExpr("stack(2, submitted_at, 1, done_at, -1) AS (instant, step)")
-    )
+    runs = _timed_operations(spark, source).where("latency_micros > 0")
+    runs = pin(runs.select("submitted_at", "done_at"))
     hours = (
-        instants.agg(*exprs("date(min(instant)) AS first_day", "date(max(instant)) AS last_day"))
-        .selectExpr("explode(sequence(unix_date(first_day), unix_date(last_day))) AS day")
-        .selectExpr("date_from_unix_date(day) AS day", "explode(sequence(0, 23)) AS hour")
-        .selectExpr("day::TIMESTAMP_NTZ + INTERVAL 1 HOUR * hour AS instant", "0 AS step")
+        runs.groupBy(F.expr(f"{floor_time('submitted_at', 60)} AS first_hour"))
+        .agg(F.expr("max(done_at) AS last_end"))
+        .selectExpr("*", f"explode(sequence(0, {elapsed('first_hour', 'last_end', 'HOUR')})) AS n")
+        .selectExpr("first_hour + INTERVAL 1 HOUR * n AS instant", "0 AS step")
     )
+    steps = runs.selectExpr("stack(2, submitted_at, 1, done_at, -1) AS (instant, step)")
     netted = (
-        union_all([instants, hours])
+        union_all([steps, hours])
         .groupBy("instant")
         .agg(*exprs("sum(step) AS step", "count_if(step > 0) AS started_cnt"))
     )
     # Blocks of about a second and of about 13 days.
-    loads = with_preceding(
-        netted, "before", "sum", "step", group=[], order=epoch_micros("instant"), block_bits=(20, 20)
-    )
+    in_time = {"group": [], "order": epoch_micros("instant"), "block_bits": (20, 20)}
+    loads = with_preceding(netted, "before", "sum", "step", **in_time)
     return (
         loads.groupBy(F.expr(f"{floor_time('instant', 60)} AS hour_start"))
         .agg(

@@ -163,11 +163,12 @@ def _update_bursts(draft: Draft, fresh: DataFrame, gap_minutes: int, outage_erro
     in_order = "PARTITION BY error_code ORDER BY first_at, is_fresh"
     reached = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     continues = f"first_at < {reached} + INTERVAL {gap_minutes} MINUTES"
-    spans = pin(
+    spans = draft.save(
+        "grown_spans",
         spans.selectExpr("*", f"IF({continues}, NULL, first_at) AS opens_at")
         .selectExpr("*", f"max(opens_at) OVER ({in_order}) AS burst_at")
         .selectExpr("*", "bool_or(is_fresh) OVER (PARTITION BY error_code, burst_at) AS grew")
-        .where("grew")
+        .where("grew"),
     )
 
     # All errors of a slot are in one burst, and a burst leaves out none of the slots it spans.
