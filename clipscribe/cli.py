@@ -11,9 +11,10 @@ from pathlib import Path
 from pkgutil import resolve_name
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from clipscribe.errors import SetupError
 from clipscribe.jobs import JOBS
-from clipscribe.session import build_session
 from clipscribe.settings import Settings
 from clipscribe.sources.database import Database
 from clipscribe.sources.download import Downloader
@@ -28,7 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = JOBS[args.job]
     try:
         options = {name: _value_of(name, args) for name in _parameters(job)}
-        result = job(build_session(args.job), args.input, **options)
+        spark = SparkSession.builder.appName(f"clipscribe {args.job}").getOrCreate()
+        result = job(spark, args.input, **options)
     except SetupError as error:
         print(f"clipscribe {args.job}: {error}", file=sys.stderr)
         return 2
@@ -48,8 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         parameters = _parameters(job)
-        command.add_argument("--input", required=True, help="the folder to read")
-        command.add_argument("--output", required="target" in parameters, help="the folder to write")
+        command.add_argument("--input", required=True, help="folder to read")
+        command.add_argument("--output", required="target" in parameters, help="folder to write")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         for parameter in parameters.values():
             _add_options(command, parameter)
@@ -74,7 +76,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--download-from", nargs="+", metavar="HOST", help="fetch clips over HTTPS from these")
         add("--known-texts", metavar="FOLDER", help="an output of recognize_distinct_audio")
     elif parameter.name == "pace":
-        add("--every", metavar="INTERVAL", help='keep running, with a batch every "10 minutes", say')
+        add("--every", metavar="INTERVAL", help='keep running; for example "10 minutes"')
         add("--files-per-batch", type=int, default=Pace.files_per_batch)
     elif parameter.name == "database":
         add("--jdbc-url", required=True)

@@ -29,7 +29,7 @@ class Change:
         """The whole table after the change. Untouched rows pass by without a shuffle."""
         how = "full" if self.insert else "left"
         # A full outer join cannot broadcast, so an upsert shuffles whatever it is given.
-        if fits_broadcast(table if self.insert else self.rows):
+        if fits_broadcast(table) or (not self.insert and fits_broadcast(self.rows)):
             return self._merge(table, key, how)
         near, far = split_by(table, self.rows, key)
         return union_all([self._merge(near, key, how), far]).selectExpr(*map(quoted, table.columns))

@@ -39,7 +39,7 @@ def recordings(tables: Tables, clip_columns: Iterable[str] = ("url",)) -> DataFr
 
 
 def clips_of(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per entry of ``clips``: the job's key, the ``keep`` columns, ``pos`` and its fields."""
+    """One row per entry of ``clips``: the job's key, ``keep``, ``pos`` and the clip's fields."""
     return rows.selectExpr(*JOB, *keep, "posexplode(clips) AS (pos, clip)").selectExpr(
         *JOB, *keep, "pos", "clip.*"
     )

@@ -49,7 +49,7 @@ def subtree_totals(forest: DataFrame, sums: Sequence[str]) -> DataFrame:
 
 
 def distinct_in_subtrees(forest: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per node, ``mark_cnt``: how many distinct ``mark`` values its subtree's ids have in ``marks``.
+    """Per node, ``mark_cnt``: how many distinct ``mark`` values its subtree has in ``marks``.
 
     The forest needs the ``node_cnt`` of ``subtree_totals``. It is cut into paths that follow each
     node's largest child. A mark counts for the nodes of a path down to the deepest place where it

@@ -83,7 +83,7 @@ def state_transitions(spark: SparkSession, source: str) -> DataFrame:
     rows = with_neighbour(
         rows, "previous", "lag", "to_state", group=JOB, order="id", block="shiftright(id, 12)"
     )
-    expected = " OR ".join(f"(from_state = '{a}' AND to_state = '{b}')" for a, b in CYCLE_TRANSITIONS)
+    expected = " OR ".join(f"from_state = '{a}' AND to_state = '{b}'" for a, b in CYCLE_TRANSITIONS)
     return (
         rows.groupBy(*exprs("coalesce(previous, 'WAIT') AS from_state", "to_state"))
         .agg(

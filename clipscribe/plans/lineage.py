@@ -89,7 +89,8 @@ def _tree_totals(placed: DataFrame, users: DataFrame) -> DataFrame:
         )
     )
     forest = placed.where("is_failed").select("id", "parent_id", "distance")
-    totals = subtree_totals(forest.join(direct, "id", "left").fillna(0, [*_COUNTS, "reach"]), _COUNTS)
+    own = forest.join(direct, "id", "left").fillna(0, [*_COUNTS, "reach"])
+    totals = subtree_totals(own, _COUNTS)
     marks = lookup(users, below.where("is_blocked"), ["id"], "inner")
     marks = marks.selectExpr("parent_id AS id", "mark")
     return totals.join(distinct_in_subtrees(forest.join(totals, "id"), marks), "id")

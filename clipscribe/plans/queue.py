@@ -83,7 +83,7 @@ def next_job_pages(
 
 
 def queue_blockers(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
-    """For each waiting or failed job, ``READY`` or the first reason why a cycle would not run it."""
+    """For each waiting or failed job, ``READY`` or the first reason a cycle would not run it."""
     tables = backlog(read_tables(spark, source, *QUEUE_TABLES))
     jobs = with_group_totals(
         open_jobs(tables["job_subs"]), ["job_master_id"], "min(job_sub_id) AS first_sub_id"

@@ -59,13 +59,15 @@ def drain_queue(
     output = Output(spark, "drain_queue", source, target, settings)
     start = output.source.read_all(*and_audio(CYCLE_TABLES, settings))
     first_run = output.draft(1).run_time(settings)
-    tables, outcomes, heard = start, [], []
+    tables, heard, outcomes, summaries = start, [], [], []
     for cycle in count(1):
         run = output.draft(cycle)
         step = transcribe_queue(run, tables, settings, heard)
         heard.append(step.texts.where("error_code IS NULL"))
         outcomes.append(step.outcomes.selectExpr("*", f"{cycle} AS cycle"))
-        totals = report_totals(run.save_all(step_reports(step, start, settings))["run_summary"])
+        summary = run.save_all(step_reports(step, start, settings))["run_summary"]
+        summaries.append(summary.selectExpr(f"{cycle} AS cycle", "*"))
+        totals = report_totals(summary)
         run.publish(**totals)
         if not totals["complete_cnt"]:
             break
@@ -81,7 +83,7 @@ def drain_queue(
         }
     ).values()
     changes = attempt_changes(attempts, last_attempts) | promotion_changes(promotions)
-    written = run.finish_all(apply_changes(start, changes))
+    written = run.finish_all(apply_changes(start, changes) | {"run_summary": union_all(summaries)})
     per_job = attempts.groupBy(*JOB).agg(
         *exprs("min(cycle) AS first_cycle", "max(cycle) AS last_cycle", "count(*) AS attempt_cnt")
     )

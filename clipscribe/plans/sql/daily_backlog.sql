@@ -6,7 +6,8 @@ WITH jobs AS (
     FROM job_subs
     WHERE process_code = 'STT' AND project_id IS NOT NULL AND created_datetime IS NOT NULL
 ), days AS (
-    SELECT project_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS work_date
+    SELECT project_id,
+           unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS work_date
     FROM (SELECT project_id, min(opened) AS first_day, max(coalesce(closed, opened)) AS last_day
           FROM jobs GROUP BY ALL)
 )

@@ -4,7 +4,8 @@ WITH failures AS (
 ), clips AS (
     SELECT job_master_id, count(done_at) AS answered_cnt,
            count(*) FILTER (done_at IS NULL AND (url IS NULL OR failed)) AS failed_cnt,
-           string_agg(json_object('index', clip_index, 'sttText', stt_text), ',' ORDER BY pos) AS text
+           string_agg(json_object('index', clip_index, 'sttText', stt_text), ',' ORDER BY pos)
+               AS text
     FROM master_clips
     LEFT JOIN first_answers USING (url, language_code)
     LEFT JOIN failures USING (url, language_code)

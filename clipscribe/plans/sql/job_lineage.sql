@@ -8,5 +8,6 @@ WITH RECURSIVE walks AS (
            w.earlier_stt_cnt + if(w.process_code = 'STT', 1, 0)
     FROM walks w JOIN job_masters m ON m.pre_job_id = w.id
 )
-SELECT id AS job_master_id, coalesce(chain_end, 'LOOP') AS chain_end, root_id, depth, earlier_stt_cnt
+SELECT id AS job_master_id, coalesce(chain_end, 'LOOP') AS chain_end,
+       root_id, depth, earlier_stt_cnt
 FROM job_masters LEFT JOIN walks USING (id)

@@ -7,6 +7,7 @@ WITH turns AS (
          OR user_id IS DISTINCT FROM lag(user_id) OVER job
 )
 SELECT change_id, job_master_id, job_sub_id, state, user_id, changed_at AS valid_from,
-       lead(changed_at) OVER (PARTITION BY job_master_id, job_sub_id ORDER BY place DESC) AS valid_to
+       lead(changed_at) OVER (PARTITION BY job_master_id, job_sub_id ORDER BY place DESC)
+           AS valid_to
 FROM turns
 QUALIFY op != 'DELETE'

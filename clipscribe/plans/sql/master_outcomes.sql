@@ -2,7 +2,8 @@
 -- uses: master_inputs, heard_clips
 WITH joined AS (
     SELECT job_master_id, count(error_code) AS error_cnt,
-           string_agg(json_object('index', clip_index, 'sttText', stt_text), ',' ORDER BY pos) AS text
+           string_agg(json_object('index', clip_index, 'sttText', stt_text), ',' ORDER BY pos)
+               AS text
     FROM heard_clips GROUP BY ALL
 )
 SELECT job_master_id,

@@ -4,7 +4,8 @@ WITH jobs AS (
     FROM stored_transcripts JOIN master_inputs USING (job_master_id)
     WHERE clip_cnt IS NOT NULL
 ), listed AS (
-    SELECT job_master_id, job_sub_id, pos, clip_index FROM jobs JOIN master_clips USING (job_master_id)
+    SELECT job_master_id, job_sub_id, pos, clip_index
+    FROM jobs JOIN master_clips USING (job_master_id)
 ), shared AS (
     SELECT job_master_id, job_sub_id, count(*) AS shared_cnt
     FROM (SELECT job_master_id, job_sub_id, clip_index FROM listed

@@ -8,7 +8,7 @@ UNFIT_LINE = "_unfit_line"
 
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read non-blank lines against a table's declared schema; fields bind by name and may be absent.
+    """Read non-blank lines against a declared schema; fields bind by name and may be absent.
 
     A line that is no object, or has a value that does not fit its type, keeps its raw text in
     ``UNFIT_LINE``. Its other columns are not to be trusted.

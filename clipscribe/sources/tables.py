@@ -90,17 +90,13 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         if name in self.stored:
             return self.stored[name].read(self.spark)
-        rows = self.read_plain(name)
-        return conform(rows, name) if name in TABLES else rows
-
-    def read_plain(self, name: str) -> DataFrame:
-        """A table of the plain folder, with the types that its files have."""
         try:
-            return self.spark.read.parquet(f"{self.origin}/{name}.parquet")
+            rows = self.spark.read.parquet(f"{self.origin}/{name}.parquet")
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             raise SetupError(f"table {name} is missing from {self.origin}") from None
+        return conform(rows, name) if name in TABLES else rows
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         return for_each(self.spark, names, self.read)

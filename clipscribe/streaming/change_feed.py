@@ -37,6 +37,7 @@ def stream_job_states(
     changes = read_stream(output.source, "job_sub_changes", pace)
     states = _current_jobs(changes, "process_code", "user_id", "state", "reject_state")
     run_streams(
+        spark,
         pace,
         keep_table(states, output, "job_states", JOB),
         append_table(unusable_changes(changes), output, "unusable_changes"),
@@ -51,7 +52,7 @@ def stream_assignee_progress(
     output = Output(spark, "stream_assignee_progress", source, target)
     changes = read_stream(output.source, "job_sub_changes", pace)
     jobs = _current_jobs(changes, *ASSIGNEE, "process_code", "state")
-    run_streams(pace, keep_table(jobs, output, "job_holders", JOB, _update_assignees))
+    run_streams(spark, pace, keep_table(jobs, output, "job_holders", JOB, _update_assignees))
     return output.newest().read("assignee_progress")
 
 
@@ -89,6 +90,7 @@ def stream_job_throughput(
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
     run_streams(
+        spark,
         pace,
         keep_table(windows, output, "job_throughput", ["window_start", "project_id"]),
         append_table(changes.where(is_late), output, "late_changes"),

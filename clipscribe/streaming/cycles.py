@@ -1,4 +1,4 @@
-"""The transcription cycle as a stream: jobs are taken as they arrive instead of being polled for."""
+"""The transcription cycle as a stream: jobs are taken as they arrive, not polled for."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,8 @@ def transcribe_arriving_jobs(
     The rows arrive as files of ``job_subs.parquet`` in the folder ``arrivals``, by default the
     source. Each pending job is processed once, siblings too, and a failure is left to a later batch
     cycle. Manifests and audio are read from the source afresh for every batch. A batch publishes
-    only the rows that it changed, all together, and a replayed batch changes nothing.
+    only the rows that it changed, all together, and a replayed batch changes nothing. With the
+    pace ``EVERY_TEN_MINUTES`` it keeps running.
     """
     settings = settings.but(one_per_master=False, after_master_id=None, max_jobs=None)
     output = Output(spark, "transcribe_arriving_jobs", source, target, settings, arrivals=arrivals)
@@ -44,7 +45,7 @@ def transcribe_arriving_jobs(
         if not draft.is_published():
             _run_batch(draft, batch, output.source, settings)
 
-    run_streams(pace, each_batch(jobs, output, "cycles", handle))
+    run_streams(spark, pace, each_batch(jobs, output, "cycles", handle))
     final = output.newest().read_all("processed_jobs", *JOB_TABLES)
     return job_records(final["processed_jobs"].select(JOB), final).selectExpr(
         *JOB, "state", "value", "history_cnt", "updated_datetime"

@@ -55,7 +55,7 @@ def stream_late_manifests(
             f"{elapsed('created_datetime', ready_at, 'SECOND')} AS wait_seconds",
         )
     )
-    run_streams(pace, append_table(pairs, output, "ready_jobs"))
+    run_streams(spark, pace, append_table(pairs, output, "ready_jobs"))
     return spark.read.schema(pairs.schema).parquet(output.folder / "ready_jobs")
 
 
@@ -91,7 +91,7 @@ def stream_audio_readiness(
             )
         )
     )
-    run_streams(pace, keep_table(readiness, output, "audio_readiness", JOB))
+    run_streams(spark, pace, keep_table(readiness, output, "audio_readiness", JOB))
     return output.newest().read("audio_readiness")
 
 
@@ -119,8 +119,9 @@ def stream_section_progress(
         )
 
     def update_sections(draft: Draft, changed: DataFrame) -> None:
-        withdrawn = replaced_rows(draft, "segment_progress", changed, SEGMENT)
-        update_totals(draft, "section_progress", SECTION, _SECTION_COUNTS, changed, withdrawn, judge)
+        before = replaced_rows(draft, "segment_progress", changed, SEGMENT)
+        update_totals(draft, "section_progress", SECTION, _SECTION_COUNTS, changed, before, judge)
 
-    run_streams(pace, keep_table(segments, output, "segment_progress", SEGMENT, update_sections))
+    sink = keep_table(segments, output, "segment_progress", SEGMENT, update_sections)
+    run_streams(spark, pace, sink)
     return output.newest().read("section_progress")

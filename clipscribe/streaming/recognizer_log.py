@@ -53,7 +53,7 @@ def stream_transcript_assembly(
         )
         draft.merge("assembled_transcripts", transcripts, JOB)
 
-    run_streams(pace, keep_table(operations, output, "operations", _OPERATION, assemble))
+    run_streams(spark, pace, keep_table(operations, output, "operations", _OPERATION, assemble))
     return output.newest().read("assembled_transcripts")
 
 
@@ -104,7 +104,7 @@ def stream_operation_deadlines(
         )
         draft.merge("operation_verdicts", operations.withColumn("verdict", verdict), _OPERATION)
 
-    run_streams(pace, keep_table(timings, output, "operation_timings", _OPERATION, judge))
+    run_streams(spark, pace, keep_table(timings, output, "operation_timings", _OPERATION, judge))
     return output.newest().read("operation_verdicts")
 
 
@@ -137,7 +137,7 @@ def stream_error_bursts(
     def update_bursts(draft: Draft, fresh: DataFrame) -> None:
         _update_bursts(draft, fresh, gap_minutes, outage_errors)
 
-    run_streams(pace, keep_table(errors, output, "errors", ["event_id"], update_bursts))
+    run_streams(spark, pace, keep_table(errors, output, "errors", ["event_id"], update_bursts))
     return output.newest().read("error_bursts")
 
 
@@ -173,12 +173,12 @@ def _update_bursts(draft: Draft, fresh: DataFrame, gap_minutes: int, outage_erro
 
     # All errors of a slot are in one burst, and a burst leaves out none of the slots it spans.
     first_slot = floor_time("burst_at", gap_minutes)
-    slot_length = f"INTERVAL {gap_minutes} MINUTES"
+    width = f"INTERVAL {gap_minutes} MINUTES"
     slots = (
         spans.groupBy("error_code", "burst_at")
-        .agg(F.expr(f"(max(last_at) - {first_slot}) div {slot_length} AS last_slot"))
+        .agg(F.expr(f"(max(last_at) - {first_slot}) div {width} AS last_slot"))
         .selectExpr("*", "explode(sequence(0, last_slot)) AS n")
-        .selectExpr("error_code", "burst_at AS first_at", f"{first_slot} + {slot_length} * n AS slot")
+        .selectExpr("error_code", "burst_at AS first_at", f"{first_slot} + {width} * n AS slot")
     )
     bursts = (
         lookup(draft.read("errors"), slots, ["error_code", "slot"], "inner")

@@ -1,9 +1,10 @@
 """What the streaming jobs share: their file source, their sinks and how they are run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,11 +12,20 @@ from clipscribe.errors import SetupError
 from clipscribe.model import TABLES
 from clipscribe.operators.joins import matching, union_all
 from clipscribe.sources.output import Draft, Output
-from clipscribe.sources.tables import REMOVED, Snapshot, conform
+from clipscribe.sources.scratch import is_local
+from clipscribe.sources.tables import REMOVED, Snapshot
 
 # Streams have no adaptive execution, so their joins split a crowded key this many ways themselves.
 SALTS = 256
 
+# State for every key ever seen does not fit on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,14 +46,14 @@ EVERY_TEN_MINUTES = Pace(every="10 minutes")
 
 
 def read_stream(source: Snapshot, name: str, pace: Pace) -> DataFrame:
-    """The declared columns of a table, as a stream of its files."""
+    """A table's files as a stream with the declared schema. At least one must be there already."""
     if name in source.stored:
         raise SetupError(f"{name} must be streamed from a plain folder, not from a job's output")
+    declared = source.read(name).selectExpr(*TABLES[name].columns).schema
+    reader = source.spark.readStream.schema(declared)
     # The source insists on a folder or a pattern; as a pattern, a single file will do as well.
-    path = f"{source.origin}/{{{name}.parquet}}"
-    reader = source.spark.readStream.schema(source.read_plain(name).schema)
-    rows = reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
-    return conform(rows, name).selectExpr(*TABLES[name].columns)
+    pattern = f"{source.origin}/{{{name}.parquet}}"
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
 def each_batch(
@@ -89,13 +99,14 @@ def append_table(rows: DataFrame, output: Output, name: str) -> DataStreamWriter
     )
 
 
-def run_streams(pace: Pace, *sinks: DataStreamWriter) -> None:
+def run_streams(spark: SparkSession, pace: Pace, *sinks: DataStreamWriter) -> None:
     """Run the sinks side by side until all have ended. If one fails, the others are stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     running = []
     try:
-        for sink in sinks:
-            running.append(sink.trigger(**trigger).start())
+        with _stream_defaults(spark):
+            for sink in sinks:
+                running.append(sink.trigger(**trigger).start())
         while running := [query for query in running if not query.awaitTermination(1)]:
             pass
     finally:
@@ -139,3 +150,21 @@ def update_totals(
 
 def salt(*columns: str) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {SALTS}) AS salt"
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the caller left unset, while starting streams copy the session.
+
+    On one machine, Spark's 200 state partitions would only multiply the checkpoint's files.
+    """
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = one_per_core if is_local(spark) else STATE_ON_DISK
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

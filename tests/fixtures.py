@@ -12,9 +12,10 @@ from tests.support import AS_IF_LARGE, session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    # The zone has daylight saving, to expose any job that reads zoneless times in it.
+    # The zone has daylight saving, to expose any job that reads zoneless times in it. A task
+    # gets a second attempt, as it would on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

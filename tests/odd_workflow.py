@@ -44,7 +44,7 @@ ODD_VALUES = [
     '{"AudioResultBySegment":[]}',
     '{"audioFile":"a.wav","audioResultBySegment":[]}',
     '{"audioResultBySegment":[{"index":0',
-    f' /* note */ {{audioResultBySegment: [{{index: "-4", audioFile: {{filePath: "{URLS[2]}"}}}}]}}',
+    f' /* a */ {{audioResultBySegment: [{{index: "-4", audioFile: {{filePath: "{URLS[2]}"}}}}]}}',
 ]
 # Around the end of daylight saving, around the cut-offs of the reports, and after the run time.
 EPOCHS = [

@@ -1,11 +1,12 @@
 """Recognizers that tell a test how they were called."""
 
+import os
 import sys
 import time
 import uuid
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from clipscribe.recognizers.protocol import Request, Results
 from clipscribe.recognizers.tone import ToneRecognizer
@@ -38,6 +39,19 @@ class LoggedCalls(ToneRecognizer):
         return max(sum(start <= at < end for start, end in spans) for at, _ in spans)
 
 
+class DyingOnce(LoggedCalls):
+    """Ends its own process a few calls into the first attempt of a task."""
+
+    def recognize(self, request: Request) -> Results:
+        if TaskContext.get().attemptNumber() == 0 and self.count() >= 3:
+            (self.folder / "died").touch()
+            os._exit(1)
+        return super().recognize(request)
+
+    def has_died(self) -> bool:
+        return (self.folder / "died").exists()
+
+
 class Scripted:
     """Answers with whatever its script holds for the content, after so many polls."""
 

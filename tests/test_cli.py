@@ -15,8 +15,7 @@ TONE = "--recognizer clipscribe.recognizers.tone:ToneRecognizer"
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+def run(spark, tmp_path):
     folders = ["--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
     return lambda command: cli.main([*command.split(), *folders])
 

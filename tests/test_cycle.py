@@ -14,7 +14,7 @@ from clipscribe.plans.retries import drain_queue, retry_after_cycle
 from clipscribe.settings import REHEARSAL
 from clipscribe.sources.output import Draft
 from tests.odd_workflow import odd_workflow
-from tests.recognizers import LoggedCalls
+from tests.recognizers import DyingOnce, LoggedCalls
 from tests.row_model import RowModel
 from tests.small_workflow import history, job, small_workflow
 from tests.support import (
@@ -63,7 +63,8 @@ def test_all_written_tables_match_the_model(after_cycle, one_per_master):
 
 
 def test_last_job_completes_everything_above_it_and_keeps_clip_order(after_cycle):
-    clips = [{"index": i, "audioFile": {"filePath": u}} for i, u in [(2, "b"), (None, "a"), (2, "b")]]
+    listed = [(2, "b"), (None, "a"), (2, "b")]
+    clips = [{"index": index, "audioFile": {"filePath": url}} for index, url in listed]
     text = json.dumps({"audioResultBySegment": clips})
     tables = after_cycle(small_workflow(text, job_sub_histories=history(1, 2)))
     heard = [(entry["index"], entry["sttText"]) for entry in json.loads(own_result(tables))]
@@ -122,7 +123,7 @@ def test_cap_and_resume_key_split_the_queue_without_overlap(spark, tmp_path):
     assert first + taken(after_master_id=first[-1]) == taken()
 
 
-def test_stopped_cycle_shows_old_tables_and_resumes_without_recognizing(spark, tmp_path, monkeypatch):
+def test_stopped_cycle_shows_old_tables_and_resumes_for_free(spark, tmp_path, monkeypatch):
     tables = odd_workflow(seed=3)
     source, target = write_tables(tmp_path / "in", **tables), tmp_path / "out"
     calls = LoggedCalls(tmp_path / "calls")
@@ -154,6 +155,14 @@ def test_stopped_cycle_shows_old_tables_and_resumes_without_recognizing(spark, t
         run_cycle(spark, source, str(target), settings.but(project_types=("B",)))
 
 
+def test_tasks_that_die_while_recognizing_lose_nothing(after_cycle, tmp_path):
+    tables, recognizer = odd_workflow(seed=3), DyingOnce(tmp_path / "calls")
+    model = RowModel(tables)
+    model.cycle(NOW)
+    assert_tables_match(after_cycle(tables, REHEARSAL.but(recognizer=recognizer)), model)
+    assert recognizer.has_died()
+
+
 def test_retry_replaces_the_error_and_continues_the_history(spark, tmp_path):
     source = write_tables(tmp_path / "in", **small_workflow(manifest("late")))
     run_cycle(spark, source, str(tmp_path / "first"))

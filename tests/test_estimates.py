@@ -146,6 +146,10 @@ def test_models_score_every_job_even_without_examples(spark, tmp_path, job):
     assert {row["probability"] for row in untrained} == {0.5}
 
 
+def squared_error(forecast, days) -> float:
+    return ((forecast - days.actual_cnt) ** 2).sum()
+
+
 def daily_arrivals(source) -> Counter:
     jobs = run_sql("FROM job_subs WHERE process_code = 'STT' AND project_id IS NOT NULL", source)
     dated = [job for job in jobs if job["created_datetime"]]
@@ -172,9 +176,9 @@ def test_forecast_beats_last_week_and_the_mean(spark, data_dir):
     found = forecast_job_arrivals(spark, source).toPandas()
     days = [(day - date(2029, 12, 18)).days for day in found.work_date]
     last_week = [arrivals[project, day % 7 - 7] for project, day in zip(found.project_id, days)]
-    assert sum((found.forecast_cnt - found.actual_cnt) ** 2) < sum((last_week - found.actual_cnt) ** 2)
+    assert squared_error(found.forecast_cnt, found) < squared_error(last_week, found)
 
     past = [(day, count) for (_, day), count in arrivals.items() if day < 0]
     mean = sum(count for _, count in past) / -min(past)[0]
     totals = found.groupby("work_date").sum()
-    assert sum((totals.forecast_cnt - totals.actual_cnt) ** 2) < sum((mean - totals.actual_cnt) ** 2)
+    assert squared_error(totals.forecast_cnt, totals) < squared_error(mean, totals)

@@ -6,7 +6,11 @@ import pytest
 
 from clipscribe.operators.recognition import in_language, recognize, recognize_by_polling
 from clipscribe.plans.cycle import transcribe_jobs
-from clipscribe.plans.recognition import recognize_clips, recognize_distinct_audio, transcribe_folder
+from clipscribe.plans.recognition import (
+    recognize_clips,
+    recognize_distinct_audio,
+    transcribe_folder,
+)
 from clipscribe.settings import REHEARSAL
 from clipscribe.sources.audio_folder import write_audio_folder
 from clipscribe.sources.download import Downloader
@@ -92,7 +96,8 @@ def test_cycle_downloads_allowed_urls_only(spark, tmp_path):
 def test_folder_round_trip_keeps_empty_files_and_stays_inside(spark, tmp_path, name):
     files = {"../../up.wav": wav("a"), "/root.wav": wav("a"), "empty": b"", "x" * 999: b"junk"}
     folder = tmp_path / name
-    write_audio_folder(spark.createDataFrame(files.items(), "url string, content binary"), str(folder))
+    audio = spark.createDataFrame(files.items(), "url string, content binary")
+    write_audio_folder(audio, str(folder))
     assert list(tmp_path.iterdir()) == [folder]
     rows = rows_of(transcribe_folder(spark, str(folder)))
     digests = {url: hashlib.sha256(content).hexdigest() for url, content in files.items()}

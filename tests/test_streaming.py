@@ -9,12 +9,11 @@ from pyspark.errors import StreamingQueryException
 from clipscribe.jobs import JOBS
 from clipscribe.model import TABLES
 from clipscribe.plans.cycle import CYCLE_TABLES
-from clipscribe.session import DEFAULTS
 from clipscribe.settings import REHEARSAL
 from clipscribe.sources import output
 from clipscribe.statements import statement
 from clipscribe.streaming.cycles import transcribe_arriving_jobs
-from clipscribe.streaming.runner import Pace
+from clipscribe.streaming.runner import STATE_ON_DISK, Pace
 from tests.odd_workflow import odd_workflow
 from tests.recognizers import LoggedCalls
 from tests.row_model import RowModel
@@ -90,7 +89,7 @@ def test_shuffled_and_interrupted_input_gives_the_same_table(spark, tmp_path, mo
         for table in STREAMED_TABLES[name]:
             for part in parts:
                 add_file(source, table, tables[table][part::5])
-        with session_settings(spark, DEFAULTS):
+        with session_settings(spark, STATE_ON_DISK):
             return JOBS[name](spark, str(source), str(tmp_path / "out"), pace=FILE_BY_FILE)
 
     run(0)
@@ -194,7 +193,8 @@ def test_new_jobs_are_stored_and_the_master_follows_the_highest(spark, tmp_path)
 
     def run(*jobs):
         add_file(tmp_path / "new", "job_subs", list(jobs))
-        transcribe_arriving_jobs(spark, source, str(tmp_path / "out"), arrivals=str(tmp_path / "new"))
+        target, arrivals = str(tmp_path / "out"), str(tmp_path / "new")
+        transcribe_arriving_jobs(spark, source, target, arrivals=arrivals)
 
     run(job(2), job(3, job_master_id=21))
     add_file(tmp_path / "in", "audio_files", [{"url": "late", "content": wav("now")}])
