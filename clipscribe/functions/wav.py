@@ -1,5 +1,7 @@
 """Fields of the canonical 44-byte WAV header."""
 
+from clipscribe.recognizers.protocol import CHANNELS, SAMPLE_BITS, SAMPLE_RATE_HZ
+
 HEADER_BYTES = 44
 
 # Offset and width in bytes of the header's unsigned little-endian numbers.
@@ -20,3 +22,15 @@ def header_field(content: str, name: str) -> str:
     offset, width = HEADER_FIELDS[name]
     high_to_low = ", ".join(f"substr({content}, {offset + n}, 1)" for n in range(width, 0, -1))
     return f"IF({is_wav(content)}, bigint(conv(hex(concat({high_to_low})), 16, 10)), NULL)"
+
+
+def has_recognizer_format(content: str) -> str:
+    """Whether the header declares the format that recognizers are promised; null without one."""
+    promised = {"channels": CHANNELS, "sample_rate": SAMPLE_RATE_HZ, "sample_bits": SAMPLE_BITS}
+    return " AND ".join(f"{header_field(content, name)} = {n}" for name, n in promised.items())
+
+
+def duration_ms(content: str) -> str:
+    """The length of the whole samples after the header; null for files in another format."""
+    samples = f"(length({content}) - {HEADER_BYTES}) div {SAMPLE_BITS // 8}"
+    return f"IF({has_recognizer_format(content)}, {samples} * 1000 / {SAMPLE_RATE_HZ}, NULL)"

@@ -5,6 +5,7 @@ from clipscribe.plans import (
     audits,
     change_feed,
     completion,
+    consolidation,
     cycle,
     database,
     failures,
@@ -23,7 +24,7 @@ from clipscribe.plans import (
     transcripts,
 )
 from clipscribe.streaming import change_feed as live_change_feed
-from clipscribe.streaming import cycles, readiness, recognizer_log
+from clipscribe.streaming import cycles, error_bursts, readiness, recognizer_log
 
 JOBS = {
     job.__name__: job
@@ -54,6 +55,7 @@ JOBS = {
         recognition.fetch_clip_audio,
         recognition.recognize_clips,
         recognition.failure_causes,
+        recognition.failing_audio_files,
         recognition.recognize_distinct_audio,
         recognition.recognize_long_running,
         recognition.save_pending_audio,
@@ -74,9 +76,11 @@ JOBS = {
         audio_store.unreferenced_audio,
         transcripts.transcript_entries,
         transcripts.transcript_coverage,
+        transcripts.transcript_timings,
         transcripts.export_document_transcripts,
         transcripts.review_sample,
         imports.load_export,
+        consolidation.consolidate_tables,
         change_feed.merge_job_changes,
         change_feed.job_state_intervals,
         change_feed.approx_active_users,
@@ -108,6 +112,6 @@ JOBS = {
         live_change_feed.stream_job_throughput,
         recognizer_log.stream_transcript_assembly,
         recognizer_log.stream_operation_deadlines,
-        recognizer_log.stream_error_bursts,
+        error_bursts.stream_error_bursts,
     )
 }

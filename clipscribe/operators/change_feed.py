@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from clipscribe.model import JOB
+from clipscribe.functions import quoted
+from clipscribe.model import JOB, JOB_ATTRIBUTES, TABLES
+from clipscribe.operators.joins import rework
 from clipscribe.operators.keyed import last_per_key
 
 _IS_USABLE = """(op IN ('INSERT', 'UPDATE', 'DELETE')
@@ -25,3 +27,30 @@ def latest_changes(changes: DataFrame, *columns: str) -> DataFrame:
     """
     rows = usable_changes(changes).selectExpr(*JOB, "change_id", "changed_at", "op", *columns)
     return last_per_key(rows, JOB, "struct(changed_at, change_id)")
+
+
+def merge_changes(job_subs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The jobs after each one's latest change, unless its row is newer, with a ``merge_action``."""
+    key = TABLES["job_subs"].key
+    values = {name: name for name in JOB_ATTRIBUTES} | {"updated_datetime": "changed_at"}
+    latest = latest_changes(changes, *JOB_ATTRIBUTES).selectExpr(
+        "job_master_id", "job_sub_id AS id", f"struct(op, {', '.join(values.values())}) AS _change"
+    )
+    applies = "_change IS NOT NULL AND (updated_datetime > _change.changed_at) IS NOT TRUE"
+    columns = [
+        f"IF(_applies, _change.{values[c]}, {c}) AS {c}" if c in values else quoted(c)
+        for c in job_subs.columns
+    ]
+    action = "IF(_applies, IF(_stored, 'REPLACED', 'ADDED'), NULL) AS merge_action"
+
+    def merge(jobs: DataFrame) -> DataFrame:
+        return (
+            jobs.selectExpr("*", "true AS _stored")
+            .join(latest, key, "full")
+            .selectExpr("*", f"{applies} AS _applies")
+            .where("NOT (_applies AND _change.op = 'DELETE')")
+            .selectExpr(*columns, action)
+        )
+
+    named = changes.withColumnRenamed("job_sub_id", "id")
+    return rework(job_subs, named, key, merge).fillna("KEPT", ["merge_action"])

@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows, or few keys of a table matter."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,9 +18,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str = "left")
     from a shuffle and no later step relies on the join's partitioning. A side that was just
     aggregated by the key, or a following aggregation by it, silently turns that off. Joining on a
     bit of the key's hash as well gives the join shuffles of its own, so it can always be split.
-    Spark still broadcasts a side that it finds small. Both sides need the same key types.
+    Spark still broadcasts a side that it finds small.
     """
-    key_bit = F.expr(f"xxhash64({', '.join(key)}) < 0")
+    key_bit = F.expr(f"xxhash64(string({key[0]})) < 0")
     rows, table = (side.withColumn("_key_bit", key_bit) for side in (rows, table))
     return rows.join(table, [*key, "_key_bit"], how).drop("_key_bit")
 
@@ -35,7 +35,8 @@ def split_by(table: DataFrame, wanted: DataFrame, key: list[str]) -> tuple[DataF
     wanted = wanted.selectExpr(*key)
     if fits_broadcast(wanted):
         return table.join(wanted, key, "left_semi"), table.join(wanted, key, "left_anti")
-    hashed = f"xxhash64({', '.join(key)})"
+    kinds = dict(table.dtypes)
+    hashed = f"xxhash64({', '.join(f'{name}::{kinds[name]}' for name in key)})"
     word = f"pmod({hashed} >> 12, {FILTER_WORDS}) AS _word"
     bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
     words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
@@ -50,6 +51,24 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     return table if fits_broadcast(table) else split_by(table, wanted, key)[0]
 
 
+def rework(
+    table: DataFrame, wanted: DataFrame, key: list[str], change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Put a table through a join that affects only the wanted keys; most other rows bypass it."""
+    if fits_broadcast(table):
+        return change(table)
+    near, far = split_by(table, wanted, key)
+    return union_all([change(near), far])
+
+
+def without(table: DataFrame, unwanted: DataFrame, key: list[str]) -> DataFrame:
+    """The table's rows whose key is not among the unwanted ones, which repeat little."""
+    unwanted = unwanted.selectExpr(*key)
+    if fits_broadcast(unwanted):
+        return table.join(unwanted, key, "left_anti")
+    return rework(table, unwanted, key, lambda near: lookup(near, unwanted, key, "left_anti"))
+
+
 def matching(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     """Exactly the table's rows whose key is among the wanted ones, which may repeat."""
     wanted = wanted.selectExpr(*key)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import quoted
 from clipscribe.model import TABLES, Tables
-from clipscribe.operators.joins import fits_broadcast, narrow_to, split_by, union_all
+from clipscribe.operators.joins import fits_broadcast, narrow_to, rework, union_all, without
 
 
 @dataclass(frozen=True)
@@ -28,17 +28,15 @@ class Change:
     def applied_to(self, table: DataFrame, key: list[str]) -> DataFrame:
         """The whole table after the change. Untouched rows pass by without a shuffle."""
         how = "full" if self.insert else "left"
-        # A full outer join cannot broadcast, so an upsert shuffles whatever it is given.
-        if fits_broadcast(table) or (not self.insert and fits_broadcast(self.rows)):
+        # A left join with a small change shuffles nothing; a full outer join cannot broadcast.
+        if not self.insert and fits_broadcast(self.rows):
             return self._merge(table, key, how)
-        near, far = split_by(table, self.rows, key)
-        return union_all([self._merge(near, key, how), far]).selectExpr(*map(quoted, table.columns))
+        return rework(table, self.rows, key, lambda near: self._merge(near, key, how))
 
     def touched_rows(self, table: DataFrame, key: list[str]) -> DataFrame:
         """Only the updated and inserted rows, with all of the table's columns."""
         near = narrow_to(table, self.rows, key)
-        merged = self._merge(near, key, "right" if self.insert else "inner")
-        return merged.selectExpr(*map(quoted, table.columns))
+        return self._merge(near, key, "right" if self.insert else "inner")
 
     def _merge(self, table: DataFrame, key: list[str], how: str) -> DataFrame:
         given = [c for c in self.rows.columns if c not in key] if self.insert else self.update
@@ -78,8 +76,4 @@ def overlay(layers: Sequence[DataFrame], key: list[str]) -> DataFrame:
         return base
     numbered = union_all(rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(later))
     newest = later[0] if len(later) == 1 else last_per_key(numbered, key, "_layer").drop("_layer")
-    replaced = numbered.selectExpr(*key)
-    if fits_broadcast(replaced):
-        return union_all([newest, base.join(replaced, key, "left_anti")])
-    near, far = split_by(base, replaced, key)
-    return union_all([newest, near.join(replaced, key, "left_anti"), far])
+    return union_all([newest, without(base, numbered, key)])

@@ -7,7 +7,7 @@ from clipscribe.functions.languages import DEFAULT_LANGUAGE_CODE
 from clipscribe.functions.transcripts import collect_transcript, response_text
 from clipscribe.model import JOB, Tables
 from clipscribe.operators.joins import lookup
-from clipscribe.operators.payloads import stt_jobs, with_manifest, with_project
+from clipscribe.operators.payloads import all_jobs, needed_by, with_manifest, with_project
 from clipscribe.operators.transcription import REQUEST, all_entries
 
 RUNNING_JOB_TABLES = ["job_subs", "job_masters", "job_sub_results", "projects"]
@@ -67,7 +67,8 @@ def answers(operations: DataFrame) -> DataFrame:
 
 def running_entries(tables: Tables) -> DataFrame:
     """``all_entries`` of the jobs in progress that have a readable manifest and a language."""
-    jobs = with_project(stt_jobs(tables["job_subs"], "PROGRESS"), tables, "inner")
+    tables = needed_by(tables, "process_code = 'STT' AND state = 'PROGRESS'")
+    jobs = with_project(all_jobs(tables["job_subs"]), tables, "inner")
     jobs = with_manifest(jobs.where("language_code IS NOT NULL"), tables, "inner")
     jobs = jobs.where("manifest IS NOT NULL").selectExpr("*", "manifest.clips AS clips")
     return all_entries(jobs, *_CARRIED, "language_code")

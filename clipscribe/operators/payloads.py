@@ -9,11 +9,13 @@ from clipscribe.functions.languages import language_code
 from clipscribe.functions.manifests import parsed_manifest
 from clipscribe.functions.transcripts import parsed_transcript
 from clipscribe.model import JOB, JOB_ATTRIBUTES, Tables
-from clipscribe.operators.joins import lookup
+from clipscribe.operators.joins import lookup, narrow_to
 
 RECORDING_TABLES = ["job_sub_results", "job_masters"]
 TRANSCRIPT_TABLES = ["job_subs", "job_sub_results"]
 
+_IS_ARRAY = r"value RLIKE r'^\s*\['"
+
 
 def all_jobs(job_subs: DataFrame) -> DataFrame:
     """The declared columns of the jobs, with ``id`` named ``job_sub_id`` as in other tables."""
@@ -30,12 +32,38 @@ def stt_jobs(job_subs: DataFrame, *states: str) -> DataFrame:
     return all_jobs(job_subs).where(condition)
 
 
+def needed_by(tables: Tables, condition: str) -> dict[str, DataFrame]:
+    """The jobs that meet a condition, and little more than their masters, manifests and history.
+
+    Finished work piles up for ever, and this keeps it out of the shuffles for unfinished work.
+    """
+    jobs = tables["job_subs"].where(condition)
+    masters = narrow_to(tables["job_masters"], jobs.selectExpr("job_master_id AS id"), ["id"])
+    wanted = {
+        "job_sub_results": masters.selectExpr("pre_job_id AS job_master_id"),
+        "job_sub_histories": jobs.selectExpr("job_master_id", "id AS job_sub_id"),
+    }
+    narrowed = {
+        name: narrow_to(tables[name], keys, keys.columns)
+        for name, keys in wanted.items()
+        if name in tables
+    }
+    return {**tables, "job_subs": jobs, "job_masters": masters, **narrowed}
+
+
 def recordings(tables: Tables, clip_columns: Iterable[str] = ("url",)) -> DataFrame:
-    """The results of recording masters: key, raw ``value`` and parsed ``manifest``."""
-    masters = tables["job_masters"].where("process_code = 'REC'").selectExpr("id AS job_master_id")
-    return lookup(tables["job_sub_results"], masters, ["job_master_id"], "left_semi").selectExpr(
-        *JOB, "value", f"{parsed_manifest('value', clip_columns)} AS manifest"
+    """The results of recording masters: the parsed ``manifest``, or else the ``raw_text``.
+
+    Results are parsed where they are read, so the join moves only the fields that are used.
+    """
+    may_be_object = f"IF(contains(value, '{{') AND NOT {_IS_ARRAY}, value, NULL)"
+    results = (
+        tables["job_sub_results"]
+        .selectExpr(*JOB, "value", f"{parsed_manifest(may_be_object, clip_columns)} AS manifest")
+        .selectExpr(*JOB, "manifest", "IF(manifest IS NULL, value, NULL) AS raw_text")
     )
+    masters = tables["job_masters"].where("process_code = 'REC'").selectExpr("id AS job_master_id")
+    return lookup(results, masters, ["job_master_id"], "inner")
 
 
 def clips_of(rows: DataFrame, *keep: str) -> DataFrame:
@@ -60,8 +88,9 @@ def with_own_result(jobs: DataFrame, tables: Tables, how: str = "left") -> DataF
 
 def stored_transcripts(tables: Tables) -> DataFrame:
     """Complete transcription jobs whose result is a transcript, with its parsed ``entries``."""
+    arrays = {"job_sub_results": tables["job_sub_results"].where(_IS_ARRAY)}
     return (
-        with_own_result(stt_jobs(tables["job_subs"], "COMPLETE"), tables, "inner")
+        with_own_result(stt_jobs(tables["job_subs"], "COMPLETE"), arrays, "inner")
         .selectExpr("*", f"{parsed_transcript('value')} AS entries")
         .where("entries IS NOT NULL")
     )

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from clipscribe.functions.manifests import parsed_manifest
 from clipscribe.model import JOB, Tables
 from clipscribe.operators.history import with_history_count, with_next_history_id
-from clipscribe.operators.joins import narrow_to
-from clipscribe.operators.payloads import all_jobs, with_manifest_text, with_project
+from clipscribe.operators.payloads import all_jobs, needed_by, with_manifest_text, with_project
 from clipscribe.settings import Settings
 
 # A failed job is tried again by every later cycle.
@@ -20,21 +19,8 @@ def open_jobs(job_subs: DataFrame) -> DataFrame:
 
 
 def backlog(tables: Tables) -> dict[str, DataFrame]:
-    """The tables without most rows that no open job needs.
-
-    Finished work piles up for ever, and this keeps it out of the queue's shuffles.
-    """
-    jobs = tables["job_subs"].where(PENDING)
-    keys = jobs.selectExpr("job_master_id", "id AS job_sub_id")
-    masters = narrow_to(tables["job_masters"], jobs.selectExpr("job_master_id AS id"), ["id"])
-    predecessors = masters.selectExpr("pre_job_id AS job_master_id")
-    return {
-        **tables,
-        "job_subs": jobs,
-        "job_masters": masters,
-        "job_sub_results": narrow_to(tables["job_sub_results"], predecessors, ["job_master_id"]),
-        "job_sub_histories": narrow_to(tables["job_sub_histories"], keys, JOB),
-    }
+    """The tables without most rows that no open job needs."""
+    return needed_by(tables, PENDING)
 
 
 def has_project_type(settings: Settings) -> Column:

@@ -45,7 +45,7 @@ def attempt_changes(attempts: DataFrame, latest: DataFrame | None = None) -> dic
     return states | {"job_sub_histories": _history(union_all([claims, endings]))}
 
 
-def judge_fail_requests(requests: DataFrame, tables: Tables) -> DataFrame:
+def check_fail_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     """Each distinct request, with whether its ``job_exists`` and whether it is ``refused``.
 
     A request is refused if the id of the history row that it would add to its job is taken.
@@ -55,8 +55,8 @@ def judge_fail_requests(requests: DataFrame, tables: Tables) -> DataFrame:
         "job_master_id", "id AS job_sub_id", "user_id", "process_code", "true AS found"
     )
     named = {"job_sub_histories": narrow_to(tables["job_sub_histories"], requests, JOB)}
-    judged = requests.join(narrow_to(jobs, requests, JOB), JOB, "left")
-    return with_next_history_id(with_history_count(judged, named), named).selectExpr(
+    checked = requests.join(narrow_to(jobs, requests, JOB), JOB, "left")
+    return with_next_history_id(with_history_count(checked, named), named).selectExpr(
         *JOB,
         "user_id",
         "process_code",

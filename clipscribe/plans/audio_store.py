@@ -7,30 +7,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clipscribe.functions.times import timestamp
-from clipscribe.functions.wav import HEADER_BYTES, HEADER_FIELDS, header_field
+from clipscribe.functions.wav import (
+    HEADER_BYTES,
+    HEADER_FIELDS,
+    duration_ms,
+    has_recognizer_format,
+    header_field,
+)
 from clipscribe.operators.payloads import RECORDING_TABLES, recordings
-from clipscribe.recognizers.protocol import CHANNELS, SAMPLE_BITS, SAMPLE_RATE_HZ
 from clipscribe.settings import REHEARSAL, Settings
 from clipscribe.sources.tables import read_table, read_tables
 
 
 def audio_format_check(spark: SparkSession, source: str) -> DataFrame:
     """Check each stored file against the recognizer's format, and measure length and loudness."""
-    has_format = (
-        f"channels = {CHANNELS} AND sample_rate = {SAMPLE_RATE_HZ} AND sample_bits = {SAMPLE_BITS}"
-    )
-    files = (
-        read_table(spark, source, "audio_files")
-        .selectExpr("url", "content", f"substr(content, 1, {HEADER_BYTES}) AS header")
-        .selectExpr("*", *(f"{header_field('header', name)} AS {name}" for name in HEADER_FIELDS))
-        .selectExpr(
-            "url",
-            "coalesce(length(content), 0) AS audio_bytes",
-            *HEADER_FIELDS,
-            f"IF({has_format}, substr(content, {HEADER_BYTES + 1}), NULL) AS samples",
-        )
+    samples = f"IF({has_recognizer_format('content')}, substr(content, {HEADER_BYTES + 1}), NULL)"
+    files = read_table(spark, source, "audio_files").selectExpr(
+        "url",
+        "coalesce(length(content), 0) AS audio_bytes",
+        *(f"{header_field('content', name)} AS {name}" for name in HEADER_FIELDS),
+        f"{duration_ms('content')} AS duration_ms",
+        f"{samples} AS samples",
     )
-    schema = f"{files.drop('samples').schema.toDDL()}, duration_ms DOUBLE, peak INT, rms DOUBLE"
+    schema = f"{files.drop('samples').schema.toDDL()}, peak INT, rms DOUBLE"
     return files.mapInArrow(_measure_batches, schema).selectExpr(
         "url",
         f"""CASE
@@ -71,20 +70,19 @@ def unreferenced_audio(
 
 
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    measures = pa.struct({"duration_ms": pa.float64(), "peak": pa.int32(), "rms": pa.float64()})
+    measures = pa.struct({"peak": pa.int32(), "rms": pa.float64()})
     for batch in batches:
-        measured = pa.array([_measure(data.as_py()) for data in batch["samples"]], measures)
+        measured = pa.array([_loudness(data.as_py()) for data in batch["samples"]], measures)
         batch = batch.drop_columns("samples")
         for field, column in zip(measures, measured.flatten()):
             batch = batch.append_column(field, column)
         yield batch
 
 
-def _measure(data: bytes | None) -> tuple[float, int, float] | None:
+def _loudness(data: bytes | None) -> tuple[int, float] | None:
     if data is None:
         return None
     samples = np.frombuffer(data, "<i2", len(data) // 2).astype(np.int64)
     if not samples.size:
-        return 0.0, 0, 0.0
-    rms = (int(samples @ samples) / samples.size) ** 0.5
-    return samples.size * 1000 / SAMPLE_RATE_HZ, int(np.abs(samples).max()), rms
+        return 0, 0.0
+    return int(np.abs(samples).max()), (int(samples @ samples) / samples.size) ** 0.5

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipscribe.functions import exprs, quoted
+from clipscribe.functions import exprs
 from clipscribe.functions.times import floor_time
-from clipscribe.model import JOB, JOB_ATTRIBUTES, TABLES
-from clipscribe.operators.change_feed import latest_changes, unusable_changes, usable_changes
+from clipscribe.model import JOB, TABLES
+from clipscribe.operators.change_feed import merge_changes, unusable_changes, usable_changes
 from clipscribe.operators.ordered import with_neighbour
 from clipscribe.sources.output import begin_run
 
@@ -21,24 +21,7 @@ def merge_job_changes(spark: SparkSession, source: str, target: str | None = Non
     """
     run = begin_run(spark, "merge_job_changes", source, target)
     jobs, feed = run.base.read_all("job_subs", "job_sub_changes").values()
-    values = {name: name for name in JOB_ATTRIBUTES} | {"updated_datetime": "changed_at"}
-    latest = latest_changes(feed, *JOB_ATTRIBUTES).selectExpr(
-        "job_master_id", "job_sub_id AS id", f"struct(op, {', '.join(values.values())}) AS _change"
-    )
-    applies = "_change IS NOT NULL AND (updated_datetime > _change.changed_at) IS NOT TRUE"
-    merged = (
-        jobs.selectExpr("*", "true AS _stored")
-        .join(latest, TABLES["job_subs"].key, "full")
-        .selectExpr("*", f"{applies} AS _applies")
-        .where("NOT (_applies AND _change.op = 'DELETE')")
-        .selectExpr(
-            *(
-                f"IF(_applies, _change.{values[c]}, {c}) AS {c}" if c in values else quoted(c)
-                for c in jobs.columns
-            ),
-            "IF(_applies, IF(_stored, 'REPLACED', 'ADDED'), 'KEPT') AS merge_action",
-        )
-    )
+    merged = merge_changes(jobs, feed)
     written = run.save_all({"merged_jobs": merged, "unusable_changes": unusable_changes(feed)})
     run.expose("job_subs", "merged_jobs", jobs.columns)
     run.publish()
@@ -46,16 +29,13 @@ def merge_job_changes(spark: SparkSession, source: str, target: str | None = Non
 
 
 def job_state_intervals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write a dated history of each job's state and holder, which the audit history lacks.
-
-    A repeated change follows its twin and differs from it in nothing, so it opens no interval.
-    """
+    """Write a dated history of each job's state and holder, which the audit history lacks."""
     run = begin_run(spark, "job_state_intervals", source, target)
     changes = usable_changes(run.base.read("job_sub_changes")).selectExpr(
         "change_id", *JOB, "changed_at", "IF(op = 'DELETE', NULL, struct(state, user_id)) AS held"
     )
     along = {"group": JOB, "order": "changed_at, change_id", "block": floor_time("changed_at", 60)}
-    changes = with_neighbour(changes, "held_before", "lag", "held", **along)
+    changes = with_neighbour(changes.distinct(), "held_before", "lag", "held", **along)
     turns = changes.where("held IS DISTINCT FROM held_before").drop("held_before")
     intervals = (
         with_neighbour(turns, "valid_to", "lead", "changed_at", **along)

@@ -7,7 +7,7 @@ from clipscribe.model import JOB, QUEUE_TABLES, TABLES, Tables
 from clipscribe.operators.keyed import apply_changes
 from clipscribe.operators.payloads import stt_jobs, with_master
 from clipscribe.operators.queue import backlog, screened_queue, select_queue
-from clipscribe.operators.recording import failure_changes, judge_fail_requests, stamped
+from clipscribe.operators.recording import check_fail_requests, failure_changes, stamped
 from clipscribe.operators.standing import jobs_with_added_history
 from clipscribe.settings import REHEARSAL, Settings
 from clipscribe.sources.output import Draft, begin_run
@@ -95,8 +95,8 @@ def _fail_requested(
     run: Draft, tables: Tables, requests: DataFrame, settings: Settings
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Apply and publish the requests; return those granted and the written tables."""
-    judged = run.save("judged_requests", judge_fail_requests(requests, tables))
-    granted = stamped(judged.where("NOT refused"), run.run_time(settings))
-    refused = judged.where("refused").selectExpr(*JOB, "next_history_id AS taken_history_id")
+    checked = run.save("checked_requests", check_fail_requests(requests, tables))
+    granted = stamped(checked.where("NOT refused"), run.run_time(settings))
+    refused = checked.where("refused").selectExpr(*JOB, "next_history_id AS taken_history_id")
     updated = apply_changes(tables, failure_changes(granted))
     return granted, run.finish_all(updated | {"refused_requests": refused})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs, quoted
 from clipscribe.model import JOB
-from clipscribe.operators.joins import lookup, matching, union_all
+from clipscribe.operators.joins import lookup, matching, union_all, without
 from clipscribe.operators.ordered import explode_range, with_neighbour, with_preceding
 from clipscribe.operators.queue import open_jobs
 from clipscribe.sources.output import begin_run
@@ -37,7 +37,7 @@ def renumber_history(spark: SparkSession, source: str, target: str | None = None
     rows = matching(history, broken, JOB).withColumnRenamed("id", "old_id")
     rows = with_preceding(rows, "id", "sum", "1", group=JOB, order="old_id")
     rows = run.save("renumbered_rows", rows.withColumn("id", F.expr("coalesce(id, 0) + 1")))
-    repaired = union_all([lookup(history, broken, JOB, "left_anti"), rows])
+    repaired = union_all([without(history, broken, JOB), rows])
     run.finish("job_sub_histories", repaired.selectExpr(*map(quoted, history.columns)))
     return rows.selectExpr(*JOB, "old_id", "id", "user_id", "process_code", "state", "reject_state")
 

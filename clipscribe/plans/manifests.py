@@ -29,7 +29,7 @@ def parse_manifests(spark: SparkSession, source: str, target: str | None = None)
         "bigint(array_size(manifest.clips)) AS clip_cnt",
         "manifest.record_time",
         "manifest.recording_url",
-        "IF(manifest IS NULL, value, NULL) AS raw_text",
+        "raw_text",
     )
     manifests = run.save("manifests", manifests)
     unreadable = manifests.where("status = 'UNREADABLE'").selectExpr(*JOB, "raw_text")

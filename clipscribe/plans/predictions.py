@@ -1,7 +1,7 @@
 """Learning from past jobs which new ones will fail or be rejected.
 
 Both jobs learn from the jobs created before a cut-off and score those created from then on, so
-that the returned labels judge the model on jobs it has not seen. The target holds the model. To
+that the returned labels test the model on jobs it has not seen. The target holds the model. To
 score other jobs with it: ``RiskModel.load(spark, target).score(failure_examples(tables))``.
 """
 

@@ -66,6 +66,26 @@ def failure_causes(spark: SparkSession, source: str, settings: Settings = REHEAR
     )
 
 
+def failing_audio_files(
+    spark: SparkSession, source: str, settings: Settings = REHEARSAL
+) -> DataFrame:
+    """The missing or unusable files that pending jobs fail on, to decide which to replace first.
+
+    ``only_cause_cnt`` counts the jobs that this file alone keeps from completing.
+    """
+    jobs, texts = _recognize_pending(spark, source, settings)
+    return (
+        with_texts(clips_of(jobs, "language_code"), texts)
+        .where("error_code IS NOT NULL")
+        .selectExpr(*JOB, "url", "error_code")
+        .distinct()
+        .selectExpr("*", "count(*) OVER (PARTITION BY job_master_id, job_sub_id) AS cause_cnt")
+        .where("url IS NOT NULL")
+        .groupBy("url", "error_code")
+        .agg(*exprs("count(*) AS job_cnt", "count_if(cause_cnt = 1) AS only_cause_cnt"))
+    )
+
+
 def recognize_distinct_audio(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
 ) -> DataFrame:

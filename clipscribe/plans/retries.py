@@ -9,9 +9,15 @@ from clipscribe.concurrency import for_each
 from clipscribe.functions import exprs
 from clipscribe.model import JOB, TABLES, Tables
 from clipscribe.operators.completion import cascade_over_cycles, promotion_changes
-from clipscribe.operators.joins import union_all
+from clipscribe.operators.joins import narrow_to, union_all
 from clipscribe.operators.keyed import Change, apply_changes, last_per_key
-from clipscribe.operators.payloads import stt_jobs, with_manifest, with_own_result, with_project
+from clipscribe.operators.payloads import (
+    stt_jobs,
+    with_manifest,
+    with_manifest_text,
+    with_own_result,
+    with_project,
+)
 from clipscribe.operators.queue import backlog, has_project_type, open_jobs
 from clipscribe.operators.recording import attempt_changes, stamped
 from clipscribe.operators.standing import job_records
@@ -136,10 +142,16 @@ def _remaining_backlog(tables: Tables, outcomes: DataFrame, settings: Settings)
 
 
 def _stale_jobs(tables: Tables) -> DataFrame:
-    jobs = with_own_result(stt_jobs(tables["job_subs"], "COMPLETE"), tables, "inner").drop("value")
-    jobs = with_manifest(with_project(jobs, tables), tables, "inner")
-    jobs = jobs.where("manifest_updated > result_updated").drop("result_updated")
-    return with_own_result(jobs, tables, "inner").selectExpr(
+    """Find the stale jobs by their times alone, and then fetch the texts of just those."""
+    jobs = with_own_result(stt_jobs(tables["job_subs"], "COMPLETE"), tables, "inner")
+    jobs = pin(
+        with_manifest_text(with_project(jobs, tables), tables, "inner")
+        .where("manifest_updated > result_updated")
+        .selectExpr(*JOB, "pre_job_id", "language_code")
+    )
+    masters = jobs.selectExpr("explode(array(job_master_id, pre_job_id)) AS job_master_id")
+    texts = {"job_sub_results": narrow_to(tables["job_sub_results"], masters, ["job_master_id"])}
+    return with_own_result(with_manifest(jobs, texts, "inner"), texts, "inner").selectExpr(
         *JOB,
         "language_code",
         "manifest.clips AS clips",

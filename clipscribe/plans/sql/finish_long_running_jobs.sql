@@ -10,7 +10,7 @@ WITH failures AS (
     LEFT JOIN first_answers USING (url, language_code)
     LEFT JOIN failures USING (url, language_code)
     GROUP BY ALL
-), judged AS (
+), decided AS (
     SELECT job_master_id, s.id AS job_sub_id, text,
            CASE WHEN language_code IS NULL OR NOT readable THEN 'PROGRESS'
                 WHEN clip_cnt IS NULL OR failed_cnt > 0 THEN 'FAIL'
@@ -28,4 +28,4 @@ SELECT job_master_id, job_sub_id, state,
                 lambda json, c: replace(json, c, printf('\u%04x', unicode(c))),
                 '[' || coalesce(text, '') || ']')
        END AS value
-FROM judged
+FROM decided

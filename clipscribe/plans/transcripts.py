@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
+from clipscribe.functions.wav import duration_ms
 from clipscribe.model import JOB, SECTION, SEGMENT
+from clipscribe.operators.joins import lookup
 from clipscribe.operators.keyed import last_per_key
 from clipscribe.operators.payloads import (
     TRANSCRIPT_TABLES,
+    clips_of,
     stored_transcripts,
     with_manifest,
     with_master,
@@ -51,6 +54,29 @@ def transcript_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def transcript_timings(spark: SparkSession, source: str) -> DataFrame:
+    """When each clip's text starts and ends if a job's clips are played in order, for subtitles.
+
+    Transcripts that do not follow their manifest clip for clip are left out. Times are null from
+    the first clip on whose file is missing or in another format.
+    """
+    tables = read_tables(spark, source, *TRANSCRIPT_TABLES, "job_masters", "audio_files")
+    transcripts = stored_transcripts(tables).selectExpr(*JOB, "entries")
+    clips = (
+        with_manifest(with_master(transcripts, tables, "pre_job_id", how="inner"), tables, "inner")
+        .where("entries.clip_index = manifest.clips.clip_index")
+        .selectExpr(*JOB, "entries.stt_text AS stt_text", "manifest.clips.url AS url")
+        .selectExpr(*JOB, "arrays_zip(stt_text, url) AS clips")
+    )
+    lengths = tables["audio_files"].selectExpr("url", f"{duration_ms('content')} AS ms")
+    so_far = "OVER (PARTITION BY job_master_id, job_sub_id ORDER BY pos)"
+    return (
+        lookup(clips_of(clips), lengths, ["url"])
+        .selectExpr("*", f"IF(count(ms) {so_far} = pos + 1, sum(ms) {so_far}, NULL) AS end_ms")
+        .selectExpr(*JOB, "pos", "end_ms - ms AS start_ms", "end_ms", "stt_text")
+    )
+
+
 def export_document_transcripts(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:

@@ -169,7 +169,7 @@ class Draft:
         return StoredTable([path], rows.schema.jsonValue())
 
     def _earlier_paths(self, name: str) -> list[str]:
-        if name in self.base.stored:
+        if self.base.has_stored(name):
             return self.base.stored[name].paths
         return [f"{self.base.origin}/{name}.parquet"] if name in TABLES else []
 

@@ -87,8 +87,11 @@ class Snapshot:
         tables = {name: asdict(table) for name, table in self.stored.items()}
         return {"facts": self.facts, "origin": self.origin, "tables": tables}
 
+    def has_stored(self, name: str) -> bool:
+        return name in self.stored
+
     def read(self, name: str) -> DataFrame:
-        if name in self.stored:
+        if self.has_stored(name):
             return self.stored[name].read(self.spark)
         try:
             rows = self.spark.read.parquet(f"{self.origin}/{name}.parquet")

@@ -12,6 +12,7 @@ from clipscribe.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Pace,
     append_table,
+    drop_repeats,
     keep_table,
     read_stream,
     replaced_rows,
@@ -77,7 +78,7 @@ def stream_job_throughput(
     windows = (
         changes.where(f"NOT ({is_late})")
         .select("change_id", "changed_at", "project_id", "state")
-        .dropDuplicates(["change_id"])
+        .transform(drop_repeats, "change_id")
         .groupBy(F.window("changed_at", "10 minutes"), "project_id")
         .agg(
             *exprs(

@@ -113,14 +113,14 @@ def stream_section_progress(
         .agg(*exprs("count(*) AS master_cnt", "bool_and(current_state <=> 'COMPLETE') AS is_done"))
     )
 
-    def judge(totals: DataFrame) -> DataFrame:
+    def rate(totals: DataFrame) -> DataFrame:
         return totals.join(sections, SECTION).selectExpr(
             *totals.columns, "done_cnt > 0 AND done_cnt <=> segment_count AS is_complete"
         )
 
     def update_sections(draft: Draft, changed: DataFrame) -> None:
         before = replaced_rows(draft, "segment_progress", changed, SEGMENT)
-        update_totals(draft, "section_progress", SECTION, _SECTION_COUNTS, changed, before, judge)
+        update_totals(draft, "section_progress", SECTION, _SECTION_COUNTS, changed, before, rate)
 
     sink = keep_table(segments, output, "segment_progress", SEGMENT, update_sections)
     run_streams(spark, pace, sink)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
-from clipscribe.functions.times import epoch_micros, floor_time
+from clipscribe.functions.times import epoch_micros
 from clipscribe.model import JOB
-from clipscribe.operators.joins import lookup, matching, narrow_to, union_all
+from clipscribe.operators.joins import matching, narrow_to, union_all
 from clipscribe.operators.operations import (
     RUNNING_JOB_TABLES,
     assemble_running_jobs,
@@ -20,6 +20,7 @@ from clipscribe.sources.tables import REMOVED
 from clipscribe.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Pace,
+    drop_repeats,
     keep_table,
     read_stream,
     replaced_rows,
@@ -74,7 +75,7 @@ def stream_operation_deadlines(
     timings = (
         read_stream(output.source, "recognition_events", pace)
         .select(*_OPERATION, "event_id", "kind", "event_time")
-        .dropDuplicates(["event_id"])
+        .transform(drop_repeats, "event_id")
         .groupBy(*_OPERATION)
         .agg(
             *exprs(
@@ -86,13 +87,13 @@ def stream_operation_deadlines(
         )
     )
 
-    def judge(draft: Draft, changed: DataFrame) -> None:
+    def update_verdicts(draft: Draft, changed: DataFrame) -> None:
         clock = _advance_clock(draft, changed)
         columns = [*_OPERATION, "submitted_at", "done_at", "poll_cnt"]
         deadline = f"(submitted_at + INTERVAL {deadline_seconds} SECONDS)"
         is_overdue = F.expr(epoch_micros(deadline)) < F.lit(clock)
         operations = changed.where("submitted_at IS NOT NULL").select(columns)
-        if "operation_verdicts" in draft.base.stored:
+        if draft.base.has_stored("operation_verdicts"):
             running = draft.base.read("operation_verdicts").where("verdict = 'RUNNING'")
             expired = running.where(is_overdue).join(changed, _OPERATION, "left_anti")
             operations = union_all([operations, expired.select(columns)])
@@ -104,95 +105,14 @@ def stream_operation_deadlines(
         )
         draft.merge("operation_verdicts", operations.withColumn("verdict", verdict), _OPERATION)
 
-    run_streams(spark, pace, keep_table(timings, output, "operation_timings", _OPERATION, judge))
+    sink = keep_table(timings, output, "operation_timings", _OPERATION, update_verdicts)
+    run_streams(spark, pace, sink)
     return output.newest().read("operation_verdicts")
 
 
-def stream_error_bursts(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    pace: Pace = UNTIL_CAUGHT_UP,
-    *,
-    gap_minutes: int = 5,
-    outage_errors: int = 10,
-) -> DataFrame:
-    """Keep in ``error_bursts`` the runs of equal errors that are less than a gap apart.
-
-    A session window would send a whole error code to one task and needs a watermark. Here errors
-    are counted in slots as long as the gap, inside which no burst can end, and bursts are strung
-    together from the slots.
-    """
-    output = Output(
-        spark, "stream_error_bursts", source, target, gap=gap_minutes, outage=outage_errors
-    )
-    errors = (
-        read_stream(output.source, "recognition_events", pace)
-        .where("kind = 'DONE' AND error_code IS NOT NULL")
-        .select("event_id", "event_time", "error_code", "url")
-        .dropDuplicates(["event_id"])
-        .selectExpr("*", f"{floor_time('event_time', gap_minutes)} AS slot")
-    )
-
-    def update_bursts(draft: Draft, fresh: DataFrame) -> None:
-        _update_bursts(draft, fresh, gap_minutes, outage_errors)
-
-    run_streams(spark, pace, keep_table(errors, output, "errors", ["event_id"], update_bursts))
-    return output.newest().read("error_bursts")
-
-
 def _advance_clock(draft: Draft, changed: DataFrame) -> int | None:
     """The latest event time so far in microseconds, which is noted in the version."""
     (latest,) = changed.selectExpr(epoch_micros("max(last_event_at)")).first()
     times = [time for time in (latest, draft.base.facts.get("clock")) if time is not None]
     draft.facts["clock"] = max(times, default=None)
     return draft.facts["clock"]
-
-
-def _update_bursts(draft: Draft, fresh: DataFrame, gap_minutes: int, outage_errors: int) -> None:
-    """Join the batch's slots to the known bursts, and count again the bursts that grew."""
-    key = ["error_code", "first_at"]
-    spans = fresh.groupBy("error_code", "slot").agg(
-        *exprs("min(event_time) AS first_at", "max(event_time) AS last_at", "true AS is_fresh")
-    )
-    spans = spans.drop("slot")
-    if "error_bursts" in draft.base.stored:
-        known = draft.base.read("error_bursts")
-        spans = union_all([spans, known.selectExpr(*key, "last_at", "false AS is_fresh")])
-
-    in_order = "PARTITION BY error_code ORDER BY first_at, is_fresh"
-    reached = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    continues = f"first_at < {reached} + INTERVAL {gap_minutes} MINUTES"
-    spans = draft.save(
-        "grown_spans",
-        spans.selectExpr("*", f"IF({continues}, NULL, first_at) AS opens_at")
-        .selectExpr("*", f"max(opens_at) OVER ({in_order}) AS burst_at")
-        .selectExpr("*", "bool_or(is_fresh) OVER (PARTITION BY error_code, burst_at) AS grew")
-        .where("grew"),
-    )
-
-    # All errors of a slot are in one burst, and a burst leaves out none of the slots it spans.
-    first_slot = floor_time("burst_at", gap_minutes)
-    width = f"INTERVAL {gap_minutes} MINUTES"
-    slots = (
-        spans.groupBy("error_code", "burst_at")
-        .agg(F.expr(f"(max(last_at) - {first_slot}) div {width} AS last_slot"))
-        .selectExpr("*", "explode(sequence(0, last_slot)) AS n")
-        .selectExpr("error_code", "burst_at AS first_at", f"{first_slot} + {width} * n AS slot")
-    )
-    bursts = (
-        lookup(draft.read("errors"), slots, ["error_code", "slot"], "inner")
-        .groupBy(*key)
-        .agg(
-            *exprs(
-                "max(event_time) AS last_at",
-                "count(*) AS error_cnt",
-                "count(DISTINCT url) AS url_cnt",
-                f"count(*) >= {outage_errors} AS is_outage",
-                f"false AS {REMOVED}",
-            )
-        )
-    )
-    absorbed = spans.where("NOT is_fresh AND first_at != burst_at")
-    absorbed = absorbed.selectExpr(*key, f"true AS {REMOVED}")
-    draft.merge("error_bursts", union_all([bursts, absorbed]), key)

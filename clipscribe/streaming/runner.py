@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -47,7 +49,7 @@ EVERY_TEN_MINUTES = Pace(every="10 minutes")
 
 def read_stream(source: Snapshot, name: str, pace: Pace) -> DataFrame:
     """A table's files as a stream with the declared schema. At least one must be there already."""
-    if name in source.stored:
+    if source.has_stored(name):
         raise SetupError(f"{name} must be streamed from a plain folder, not from a job's output")
     declared = source.read(name).selectExpr(*TABLES[name].columns).schema
     reader = source.spark.readStream.schema(declared)
@@ -56,6 +58,21 @@ def read_stream(source: Snapshot, name: str, pace: Pace) -> DataFrame:
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
+def drop_repeats(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep the first delivery of each id of a stream.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so each task first thins out
+    its own rows. A storm of redeliveries then does not land on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([id_column])
+
+
 def each_batch(
     rows: DataFrame, output: Output, name: str, handle: Callable[[Draft, DataFrame], None]
 ) -> DataStreamWriter:
@@ -116,7 +133,7 @@ def run_streams(spark: SparkSession, pace: Pace, *sinks: DataStreamWriter) -> No
 
 def replaced_rows(draft: Draft, name: str, changed: DataFrame, key: list[str]) -> DataFrame:
     """What a kept table held, before this batch, under the keys of the changed rows."""
-    if name not in draft.base.stored:
+    if not draft.base.has_stored(name):
         return changed.limit(0)
     return matching(draft.base.read(name), changed, key)
 
@@ -140,7 +157,7 @@ def update_totals(
         return rows.selectExpr(*group, *(f"{sign}L * ({v}) AS {c}" for c, v in counts.items()))
 
     steps = union_all([signed(added, 1), signed(withdrawn, -1)])
-    if name in draft.base.stored:
+    if draft.base.has_stored(name):
         before = replaced_rows(draft, name, steps, group)
         steps = union_all([steps, before.selectExpr(*group, *counts)])
     totals = steps.groupBy(*group).agg(*(F.expr(f"sum({c}) AS {c}") for c in counts))
