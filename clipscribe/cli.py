@@ -73,6 +73,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--after-master-id", type=int, help="resume the queue after this key")
         add("--max-jobs", type=int, help="take at most this many jobs")
         add("--max-concurrent-calls", type=int, help="limit the recognizer calls at one time")
+        add("--calls-per-task", type=int, default=1, help="calls that one task makes at one time")
         add("--download-from", nargs="+", metavar="HOST", help="fetch clips over HTTPS from these")
         add("--known-texts", metavar="FOLDER", help="an output of recognize_distinct_audio")
     elif parameter.name == "pace":
@@ -97,6 +98,7 @@ def _value_of(parameter: str, args: argparse.Namespace) -> Any:
             after_master_id=args.after_master_id,
             max_jobs=args.max_jobs,
             max_concurrent_calls=args.max_concurrent_calls,
+            calls_per_task=args.calls_per_task,
             download=args.download_from and Downloader(hosts=tuple(args.download_from)),
             known_texts=args.known_texts,
         )

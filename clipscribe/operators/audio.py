@@ -25,7 +25,7 @@ def fetch(audio_files: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame
 def recognize_files(audio_files: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
     """Recognize each requested ``url`` in its ``language_code``; files not found give no row."""
     audio = fetch(audio_files, requests, "content")
-    return recognize(audio, settings.required_recognizer(), settings.max_concurrent_calls)
+    return recognize(audio, settings.required_recognizer(), settings.concurrency())
 
 
 def recognize_contents(

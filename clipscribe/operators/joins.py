@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipscribe.functions import quoted
+
 # The most 64-bit words in a Bloom filter: 32 MiB with their numbers.
 FILTER_WORDS = 1 << 21
 
@@ -34,15 +36,11 @@ def split_by(table: DataFrame, wanted: DataFrame, key: list[str]) -> tuple[DataF
     """
     wanted = wanted.selectExpr(*key)
     if fits_broadcast(wanted):
-        return table.join(wanted, key, "left_semi"), table.join(wanted, key, "left_anti")
-    kinds = dict(table.dtypes)
-    hashed = f"xxhash64({', '.join(f'{name}::{kinds[name]}' for name in key)})"
-    word = f"pmod({hashed} >> 12, {FILTER_WORDS}) AS _word"
-    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
-    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    probed = table.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
-    passes = f"(_bits & {bits}) <=> {bits}"
-    near, far = (probed.where(test).drop("_word", "_bits") for test in (passes, f"NOT {passes}"))
+        parts = (table.join(wanted, key, how) for how in ("left_semi", "left_anti"))
+    else:
+        probed = _probe_bloom_filter(table, wanted, key)
+        parts = (probed.where(test) for test in ("_may_be_wanted", "NOT _may_be_wanted"))
+    near, far = (part.selectExpr(*map(quoted, table.columns)) for part in parts)
     return near, far
 
 
@@ -99,3 +97,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     first, *others = frames
     first.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
+
+
+def _probe_bloom_filter(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """A key sets two bits of one word, so a single equi-join finds all that must be tested."""
+    kinds = dict(table.dtypes)
+    hashed = f"xxhash64({', '.join(f'{name}::{kinds[name]}' for name in key)})"
+    word = f"pmod({hashed} >> 12, {FILTER_WORDS}) AS _word"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
+    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return (
+        table.selectExpr("*", word)
+        .join(F.broadcast(words), "_word", "left")
+        .selectExpr("*", f"(_bits & {bits}) <=> {bits} AS _may_be_wanted")
+    )

@@ -5,9 +5,11 @@ error on the row that caused it. Audio never comes back from Python, only text d
 the calls whenever it recomputes a task, so write the result before using it twice.
 """
 
+import math
 import time
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -26,79 +28,88 @@ class Heard(NamedTuple):
     error_detail: str | None = None
 
 
+class Concurrency(NamedTuple):
+    """How many calls may be under way at once: over the whole cluster, and within one task."""
+
+    total: int | None = None
+    per_task: int = 1
+
+    def shared_out(self) -> tuple[int | None, int]:
+        """The most tasks, if there is a limit, and the calls that each of them may make at once."""
+        if self.total is None:
+            return None, self.per_task
+        tasks = math.ceil(self.total / self.per_task)
+        return tasks, self.total // tasks
+
+
+ONE_CALL_PER_TASK = Concurrency()
+
+
 def in_language(audio: DataFrame, language_code: str) -> DataFrame:
     return audio.withColumn("language_code", F.lit(language_code))
 
 
 def recognize(
-    audio: DataFrame, recognizer: Callable[[], Recognizer], max_concurrent_calls: int | None = None
+    audio: DataFrame,
+    recognizer: Callable[[], Recognizer],
+    concurrency: Concurrency = ONE_CALL_PER_TASK,
 ) -> DataFrame:
     """Replace each row's ``content`` by what is heard in it, in the row's ``language_code``."""
+    tasks, calls = concurrency.shared_out()
 
-    def hear_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = cache(recognizer)
-        for batch in batches:
-            yield _with_heard(batch, [_hear(client(), request) for request in _requests(batch)])
+    def hear_batch(client: Recognizer, batch: pa.RecordBatch) -> list[Heard]:
+        return _call_each(partial(_hear, client), _requests(batch), calls)
 
-    return _map_batches(audio, hear_batches, max_concurrent_calls)
+    return _map_batches(audio, recognizer, hear_batch, tasks)
 
 
 def download_and_recognize(
     requests: DataFrame,
     download: Callable[[str], bytes],
     recognizer: Callable[[], Recognizer],
-    max_concurrent_calls: int | None = None,
+    concurrency: Concurrency = ONE_CALL_PER_TASK,
 ) -> DataFrame:
-    """Fetch each row's ``url`` and recognize it in the same task, one file in memory at a time."""
+    """Fetch each row's ``url`` and recognize it on the spot, so the audio never enters Spark."""
+    tasks, calls = concurrency.shared_out()
 
-    def hear_url(client: Recognizer, url: str, language_code: str) -> Heard:
+    def hear_url(client: Recognizer, row: dict) -> Heard:
         try:
-            content = download(url)
+            content = download(row["url"])
         except Exception as error:
             return _failure(error, "NOT_FOUND")
-        return _hear(client, Request(content, language_code))
+        return _hear(client, Request(content, row["language_code"]))
 
-    def hear_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = cache(recognizer)
-        for batch in batches:
-            wanted = zip(batch["url"].to_pylist(), batch["language_code"].to_pylist())
-            yield _with_heard(batch, [hear_url(client(), *request) for request in wanted])
+    def hear_batch(client: Recognizer, batch: pa.RecordBatch) -> list[Heard]:
+        return _call_each(partial(hear_url, client), batch.to_pylist(), calls)
 
     # URLs are small but slow to work on, so their size must not decide the number of tasks.
-    tasks = max_concurrent_calls or 4 * requests.sparkSession.sparkContext.defaultParallelism
-    return _map_batches(requests.repartition(tasks, "url"), hear_batches, None)
+    tasks = tasks or 4 * requests.sparkSession.sparkContext.defaultParallelism
+    return _map_batches(requests.repartition(tasks, "url"), recognizer, hear_batch, None)
 
 
 def recognize_by_polling(
     audio: DataFrame,
     recognizer: Callable[[], LongRunningRecognizer],
+    concurrency: Concurrency = ONE_CALL_PER_TASK,
     *,
     deadline_seconds: float = 600,
     poll_seconds: float = 10,
-    operations_per_task: int = 256,
-    max_concurrent_calls: int | None = None,
 ) -> DataFrame:
     """Like ``recognize``, for a recognizer that is polled until it answers.
 
-    A task keeps many operations open and shares each wait among them. With
-    ``max_concurrent_calls``, no more than that many are open over the whole cluster.
+    An open operation counts as a call. A task shares each wait among all that it has open.
     """
-    tasks = None
-    if max_concurrent_calls:
-        tasks = -(-max_concurrent_calls // operations_per_task)
-        operations_per_task = max_concurrent_calls // tasks
+    tasks, calls = concurrency.shared_out()
 
-    def hear_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = cache(recognizer)
-        for batch in batches:
-            operations = _Operations(client(), deadline_seconds, poll_seconds)
-            for request in _requests(batch):
-                operations.wait_until_fewer_than(operations_per_task)
-                operations.submit(request)
-            operations.wait_until_fewer_than(1)
-            yield _with_heard(batch, operations.heard)
+    def hear_batch(client: LongRunningRecognizer, batch: pa.RecordBatch) -> list[Heard]:
+        operations = _Operations(client, deadline_seconds, poll_seconds)
+        for request in _requests(batch):
+            operations.wait_until_fewer_than(calls)
+            operations.submit(request)
+        operations.wait_until_fewer_than(1)
+        return operations.heard
 
-    return _map_batches(audio, hear_batches, tasks)
+    return _map_batches(audio, recognizer, hear_batch, tasks)
 
 
 class _Operations:
@@ -170,7 +181,26 @@ def _with_heard(batch: pa.RecordBatch, heard: list[Heard]) -> pa.RecordBatch:
     return batch
 
 
-def _map_batches(rows: DataFrame, hear_batches: Callable, max_tasks: int | None) -> DataFrame:
+def _call_each(hear: Callable[[Any], Heard], items: Iterable[Any], at_once: int) -> list[Heard]:
+    if at_once == 1:
+        return [hear(item) for item in items]
+    with ThreadPoolExecutor(at_once) as threads:
+        return list(threads.map(hear, items))
+
+
+def _map_batches(
+    rows: DataFrame,
+    recognizer: Callable[[], Any],
+    hear_batch: Callable[[Any, pa.RecordBatch], list[Heard]],
+    max_tasks: int | None,
+) -> DataFrame:
+    def hear_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = None
+        for batch in batches:
+            if client is None:
+                client = recognizer()
+            yield _with_heard(batch, hear_batch(client, batch))
+
     kept = [field for field in rows.schema if field.name != "content"]
     schema = StructType([*kept, *(StructField(name, StringType()) for name in Heard._fields)])
     return (rows.coalesce(max_tasks) if max_tasks else rows).mapInArrow(hear_batches, schema)

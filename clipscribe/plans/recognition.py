@@ -120,6 +120,7 @@ def recognize_long_running(
     language_code: str = DEFAULT_LANGUAGE_CODE,
     deadline_seconds: float = 600.0,
     poll_seconds: float = 10.0,
+    operations_per_task: int = 256,
 ) -> DataFrame:
     """Transcribe the whole audio store with a recognizer that is polled until it answers.
 
@@ -130,9 +131,9 @@ def recognize_long_running(
     texts = recognize_by_polling(
         in_language(audio, language_code),
         settings.required_recognizer(),
+        settings.but(calls_per_task=operations_per_task).concurrency(),
         deadline_seconds=deadline_seconds,
         poll_seconds=poll_seconds,
-        max_concurrent_calls=settings.max_concurrent_calls,
     )
     return run.finish("file_texts", texts).selectExpr(
         "url", "audio_bytes", "stt_text IS NULL AS failed", "stt_text"
@@ -167,7 +168,7 @@ def transcribe_folder(
     run = begin_run(spark, "transcribe_folder", source, target, language=language_code)
     audio = read_audio_folder(spark, source).selectExpr("file_name", SIZE, DIGEST, "content")
     audio = in_language(audio, language_code)
-    texts = recognize(audio, settings.required_recognizer(), settings.max_concurrent_calls)
+    texts = recognize(audio, settings.required_recognizer(), settings.concurrency())
     urls = read_audio_index(spark, source).drop("audio_bytes")
     return (
         run.finish("file_texts", texts)

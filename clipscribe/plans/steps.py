@@ -50,8 +50,8 @@ def and_audio(names: Sequence[str], settings: Settings) -> list[str]:
 def recognize_requests(requests: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """The text or error of each URL and language, with audio from where the settings say."""
     if settings.download:
-        recognizer, limit = settings.required_recognizer(), settings.max_concurrent_calls
-        return download_and_recognize(requests, settings.download, recognizer, limit)
+        recognizer, concurrency = settings.required_recognizer(), settings.concurrency()
+        return download_and_recognize(requests, settings.download, recognizer, concurrency)
     audio_files = tables["audio_files"]
     if not settings.known_texts:
         return recognize_files(audio_files, requests, settings)

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from clipscribe.errors import SetupError
+from clipscribe.operators.recognition import Concurrency
 from clipscribe.recognizers.protocol import Recognizer
 from clipscribe.recognizers.tone import ToneRecognizer
 
@@ -22,6 +23,8 @@ class Settings:
         after_master_id: Take only jobs of masters above this id.
         max_jobs: Take at most this many jobs, those with the lowest keys.
         max_concurrent_calls: The most recognizer calls under way at once, over the cluster.
+        calls_per_task: How many of them one task makes at once. Raise it for a remote recognizer,
+            which would leave a core idle; the recognizer must then be thread-safe.
         download: Fetches the bytes behind a URL. Without it, audio comes from ``audio_files``.
         known_texts: An output folder of ``recognize_distinct_audio``. Stored audio that was
             recognized there is not sent to the recognizer again.
@@ -34,6 +37,7 @@ class Settings:
     after_master_id: int | None = None
     max_jobs: int | None = None
     max_concurrent_calls: int | None = None
+    calls_per_task: int = 1
     download: Callable[[str], bytes] | None = None
     known_texts: str | None = None
 
@@ -42,7 +46,7 @@ class Settings:
             raise SetupError("run_time must have no time zone, like the times in the tables")
         if self.download and self.known_texts:
             raise SetupError("known_texts applies to stored audio and cannot go with download")
-        for name in ("max_jobs", "max_concurrent_calls"):
+        for name in ("max_jobs", "max_concurrent_calls", "calls_per_task"):
             if (limit := getattr(self, name)) is not None and limit < 1:
                 raise SetupError(f"{name} must be at least 1")
 
@@ -54,6 +58,9 @@ class Settings:
             raise SetupError("this job needs a recognizer")
         return self.recognizer
 
+    def concurrency(self) -> Concurrency:
+        return Concurrency(self.max_concurrent_calls, self.calls_per_task)
+
     def now(self) -> datetime:
         return self.run_time or datetime.now(UTC).replace(tzinfo=None)
 

@@ -6,7 +6,7 @@ from clipscribe.concurrency import for_each
 from clipscribe.model import JOB, JOB_TABLES, TABLES, Tables
 from clipscribe.operators.completion import cascade, promotion_changes
 from clipscribe.operators.joins import absent_from, lookup, narrow_to, union_all
-from clipscribe.operators.keyed import Changes, last_per_key
+from clipscribe.operators.keyed import Change, Changes, last_per_key
 from clipscribe.operators.queue import PENDING, rejected
 from clipscribe.operators.recording import attempt_changes, master_states, stamped
 from clipscribe.operators.standing import job_records
@@ -62,21 +62,13 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
     selectable = {"job_subs": arrived, "job_sub_results": source.read("job_sub_results")}
     step = transcribe_queue(draft, tables | selectable, settings)
 
-    # A master follows its highest processed job, in whichever batch that one came.
     endings = step.outcomes.select(*JOB, "state", "updated_datetime")
     changes = attempt_changes(step.outcomes)
     if processed is not None:
-        masters = endings.select("job_master_id", "updated_datetime").distinct()
-        earlier = narrow_to(processed.drop("updated_datetime"), masters, ["job_master_id"])
-        siblings = lookup(earlier, masters, ["job_master_id"], "inner")
-        changes["job_masters"] = master_states(union_all([endings, siblings]))
-
-    new_jobs = absent_from(arrived, tables["job_subs"], _JOB_KEY)
-    tables["job_subs"] = union_all([tables["job_subs"], new_jobs])
-    rows = _touched_rows(tables, changes)
-    waiting = new_jobs.join(changes["job_subs"].rows, _JOB_KEY, "left_anti")
-    rows["job_subs"] = union_all([rows["job_subs"], waiting])
-    _merge_all(draft, rows | {"processed_jobs": endings, "rejected_jobs": rejected(step.queue)})
+        changes["job_masters"] = master_states(_with_earlier_siblings(endings, processed))
+    jobs = _job_rows(tables["job_subs"], arrived, changes.pop("job_subs"))
+    others = {"job_subs": jobs, "processed_jobs": endings, "rejected_jobs": rejected(step.queue)}
+    _merge_all(draft, _touched_rows(tables, changes) | others)
 
     tables |= {name: draft.read(name) for name in ("job_subs", "job_masters")}
     promotions = draft.save("promotions", stamped(cascade(tables), draft.run_time(settings)))
@@ -84,6 +76,20 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
     draft.publish()
 
 
+def _with_earlier_siblings(endings: DataFrame, processed: DataFrame) -> DataFrame:
+    """Add siblings from earlier batches as of now, so that a master follows its highest job."""
+    masters = endings.select("job_master_id", "updated_datetime").distinct()
+    earlier = narrow_to(processed.drop("updated_datetime"), masters, ["job_master_id"])
+    return union_all([endings, lookup(earlier, masters, ["job_master_id"], "inner")])
+
+
+def _job_rows(stored: DataFrame, arrived: DataFrame, change: Change) -> DataFrame:
+    """The rows of the processed jobs, and of new jobs that have to go on waiting."""
+    new = absent_from(arrived, stored, _JOB_KEY)
+    processed = change.touched_rows(union_all([stored, new]), _JOB_KEY)
+    return union_all([processed, new.join(change.rows, _JOB_KEY, "left_anti")])
+
+
 def _touched_rows(tables: Tables, changes: Changes) -> dict[str, DataFrame]:
     return {
         name: change.touched_rows(tables[name], TABLES[name].key)

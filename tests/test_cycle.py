@@ -7,7 +7,7 @@ from itertools import count
 import pytest
 
 from clipscribe.errors import SetupError
-from clipscribe.model import CONTENT_TABLES
+from clipscribe.model import CONTENT_TABLES, TABLES
 from clipscribe.plans.completion import completion_cascade
 from clipscribe.plans.cycle import CYCLE_TABLES, run_cycle
 from clipscribe.plans.retries import drain_queue, retry_after_cycle
@@ -102,13 +102,14 @@ def test_roll_ups_run_without_pending_work(after_cycle):
 
 
 @pytest.mark.usefixtures("both_plans")
-def test_unknown_columns_pass_through(after_cycle):
+def test_unknown_columns_pass_through_in_their_order(after_cycle):
     extra = {"odd.name": "kept", "language_code": "kept", "clips": "kept"}
     given = small_workflow(job_sub_histories=history(1))
     tables = after_cycle({name: [row | extra for row in rows] for name, rows in given.items()})
     assert tables["job_subs"][0]["state"] == "COMPLETE"
     for name in CYCLE_TABLES:
         assert sum(row.items() >= extra.items() for row in tables[name]) == 1
+        assert list(tables[name][0]) == [*TABLES[name].columns, *extra]
 
 
 def test_cap_and_resume_key_split_the_queue_without_overlap(spark, tmp_path):

@@ -4,7 +4,12 @@ import hashlib
 
 import pytest
 
-from clipscribe.operators.recognition import in_language, recognize, recognize_by_polling
+from clipscribe.operators.recognition import (
+    Concurrency,
+    in_language,
+    recognize,
+    recognize_by_polling,
+)
 from clipscribe.plans.cycle import transcribe_jobs
 from clipscribe.plans.recognition import (
     recognize_clips,
@@ -53,20 +58,22 @@ def test_only_the_overdue_operation_fails(spark, operations_per_task):
     texts = recognize_by_polling(
         audio_of(spark, [b"stuck", *TEXTS]).coalesce(1),
         recognizer,
+        Concurrency(per_task=operations_per_task),
         deadline_seconds=1,
         poll_seconds=0.01,
-        operations_per_task=operations_per_task,
     )
     stuck, *others = rows_of(texts)
     assert stuck["error_detail"].startswith("TimeoutError")
     assert {row["name"]: row["stt_text"] for row in others} == TEXTS
 
 
-def test_concurrent_calls_stay_within_the_limit(spark, tmp_path):
-    calls = LoggedCalls(tmp_path / "calls", seconds=0.05)
-    audio = audio_of(spark, [wav(str(n)) for n in range(24)]).repartition(8)
-    assert len(rows_of(recognize(audio, calls, max_concurrent_calls=2))) == calls.count() == 24
-    assert calls.most_at_once() <= 2
+@pytest.mark.parametrize("limits", [Concurrency(2), Concurrency(5, 3), Concurrency(4, 100)])
+def test_concurrent_calls_stay_within_the_limit(spark, tmp_path, limits):
+    calls = LoggedCalls(tmp_path / "calls", seconds=0.1)
+    texts = {wav(str(n)): f"ko-KR:{n}" for n in range(24)}
+    rows = rows_of(recognize(audio_of(spark, texts).repartition(8), calls, limits))
+    assert {row["name"]: row["stt_text"] for row in rows} == texts and calls.count() == 24
+    assert min(limits.per_task, 2) <= calls.most_at_once() <= limits.total
 
 
 def test_shared_audio_is_paid_for_once(spark, tmp_path):
