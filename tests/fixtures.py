@@ -9,6 +9,16 @@ from pyspark.sql import SparkSession
 
 from tests.support import AS_IF_LARGE, session_settings
 
+# The tests run thousands of tiny queries, whose time goes into compiling and not into running.
+QUICK_STARTS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -22,6 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_STARTS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
