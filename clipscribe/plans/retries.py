@@ -108,7 +108,7 @@ def retranscribe_stale_jobs(
     run = begin_run(spark, "retranscribe_stale_jobs", source, target, settings)
     names = ["job_subs", "job_masters", "job_sub_results", "projects"]
     tables = run.base.read_all(*and_audio(names, settings))
-    stale = run.save("stale_jobs", _stale_jobs(tables))
+    stale = run.save("stale_jobs", lambda: _stale_jobs(tables))
 
     runnable = stale.where("is_runnable")
     texts = run.save(
@@ -118,8 +118,8 @@ def retranscribe_stale_jobs(
     fresh = Change(outcomes.where("state = 'COMPLETE'"), ("value", "updated_datetime"))
     written = run.finish_all(apply_changes(tables, {"job_sub_results": fresh}))
 
-    judged = stale.join(outcomes.selectExpr(*JOB, "state"), JOB, "left")
-    return with_own_result(judged, written).selectExpr(
+    tried = stale.join(outcomes.selectExpr(*JOB, "state"), JOB, "left")
+    return with_own_result(tried, written).selectExpr(
         *JOB, "coalesce(state, 'REJECTED') AS outcome", "old_value", "value", "result_updated"
     )
 

@@ -69,6 +69,7 @@ def transcribe_queue(
     Recognition costs money and may not answer the same way twice, so all later tables derive from
     these saved rows, and so does a restart. Texts in ``heard`` are not asked for again.
     """
+    settings.required_recognizer()
     queue = run.save("queue", lambda: screened_queue(tables, settings))
     jobs = accepted(queue)
     requests = clip_requests(jobs)

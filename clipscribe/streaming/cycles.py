@@ -37,6 +37,7 @@ def transcribe_arriving_jobs(
     only the rows that it changed, all together, and a replayed batch changes nothing. With the
     pace ``EVERY_TEN_MINUTES`` it keeps running.
     """
+    settings.required_recognizer()
     settings = settings.but(one_per_master=False, after_master_id=None, max_jobs=None)
     output = Output(spark, "transcribe_arriving_jobs", source, target, settings, arrivals=arrivals)
     jobs = read_stream(Snapshot.newest(spark, arrivals or source), "job_subs", pace).where(PENDING)

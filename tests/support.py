@@ -38,12 +38,14 @@ _ARROW_TYPES = {
 
 
 def add_file(folder: Path, name: str, rows: Rows) -> None:
-    """Add one Parquet file to a table. Columns that a row leaves out are null."""
+    """Add one whole Parquet file to a table. Columns that a row leaves out are null."""
     fields = {column: _ARROW_TYPES[kind] for column, kind in TABLES[name].columns.items()}
     fields |= {column: pa.string() for row in rows for column in row if column not in fields}
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), table / f"{uuid.uuid4()}.parquet")
+    hidden = table / "_unfinished"
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), hidden)
+    hidden.rename(table / f"{uuid.uuid4()}.parquet")
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:

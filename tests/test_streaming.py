@@ -1,6 +1,8 @@
 """Streams give the batch result, however their input is ordered, cut up and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -58,9 +60,9 @@ def stop_at_version(patch, number: int, published: bool) -> None:
 
 
 def event(number, kind, minutes, operation=None, **columns):
-    time = REHEARSAL.run_time + timedelta(minutes=minutes)
+    moment = REHEARSAL.run_time + timedelta(minutes=minutes)
     ids = {"event_id": number, "operation_id": operation or number}
-    return ids | {"kind": kind, "event_time": time, "received_at": time} | columns
+    return ids | {"kind": kind, "event_time": moment, "received_at": moment} | columns
 
 
 @pytest.fixture
@@ -140,6 +142,29 @@ def test_late_error_joins_two_bursts(deliver):
     assert bursts(1) == [(1, 1), (4, 2)]
 
 
+def test_paced_stream_keeps_running_and_takes_later_files(spark, tmp_path):
+    source, target = write_tables(tmp_path / "in"), tmp_path / "out"
+    stream = JOBS["stream_operation_deadlines"]
+
+    def wait_for_version(number):
+        deadline = time.monotonic() + 120
+        while not (target / f"versions/{number}.json").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(stream, spark, source, str(target), Pace(every="1 second"))
+        try:
+            wait_for_version(1)
+            add_file(tmp_path / "in", "recognition_events", [event(1, "SUBMIT", 0)])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    (verdict,) = stored_rows(spark, target, "operation_verdicts")["operation_verdicts"]
+    assert verdict["verdict"] == "RUNNING"
+
+
 def test_operation_times_out_by_the_clock_and_a_late_answer_still_counts(deliver):
     def verdicts(*events):
         return deliver("stream_operation_deadlines", ["verdict"], *events)
