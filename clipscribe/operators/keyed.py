@@ -30,15 +30,16 @@ class Change:
         how = "full" if self.insert else "left"
         # A left join with a small change shuffles nothing; a full outer join cannot broadcast.
         if not self.insert and fits_broadcast(self.rows):
-            return self._merge(table, key, how)
-        return rework(table, self.rows, key, lambda near: self._merge(near, key, how))
+            return self.joined_with(table, key, how)
+        return rework(table, self.rows, key, lambda near: self.joined_with(near, key, how))
 
     def touched_rows(self, table: DataFrame, key: list[str]) -> DataFrame:
         """Only the updated and inserted rows, with all of the table's columns."""
         near = narrow_to(table, self.rows, key)
-        return self._merge(near, key, "right" if self.insert else "inner")
+        return self.joined_with(near, key, "right" if self.insert else "inner")
 
-    def _merge(self, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    def joined_with(self, table: DataFrame, key: list[str], how: str) -> DataFrame:
+        """The rows, after the change, that this kind of join of table and change gives."""
         given = [c for c in self.rows.columns if c not in key] if self.insert else self.update
 
         def merged(column: str) -> str:

@@ -24,6 +24,8 @@ from clipscribe.sources.tables import Snapshot
 
 CYCLE_TABLES = [*QUEUE_TABLES, *CONTENT_TABLES]
 
+_REHEARSAL_OF_ALL_TYPES = REHEARSAL.but(project_types=None)
+
 # The columns that the list of changed rows shows, and their names there.
 _LISTED_AS = {
     "state": "state",
@@ -80,7 +82,7 @@ def cycle_summary(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = REHEARSAL.but(project_types=None),
+    settings: Settings = _REHEARSAL_OF_ALL_TYPES,
 ) -> DataFrame:
     """Run one cycle and count the jobs read, rejected, completed and failed per project type.
 

@@ -34,7 +34,7 @@ def transcribe_arriving_jobs(
     The rows arrive as files of ``job_subs.parquet`` in the folder ``arrivals``, by default the
     source. Each pending job is processed once, siblings too, and a failure is left to a later batch
     cycle. Manifests and audio are read from the source afresh for every batch. A batch publishes
-    only the rows that it changed, all together, and a replayed batch changes nothing. With the
+    only the rows that it touched, all together, and a replayed batch changes nothing. With the
     pace ``EVERY_TEN_MINUTES`` it keeps running.
     """
     settings.required_recognizer()
@@ -57,9 +57,10 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
     tables = draft.base.read_all(*and_audio(CYCLE_TABLES, settings))
     processed = draft.base.read("processed_jobs") if draft.number > 1 else None
 
-    arrived = draft.save("arrived_jobs", last_per_key(batch, _JOB_KEY, "struct(updated_datetime)"))
+    arrived = last_per_key(batch, _JOB_KEY, "struct(updated_datetime)")
     if processed is not None:
         arrived = absent_from(arrived, processed.withColumnRenamed("job_sub_id", "id"), _JOB_KEY)
+    arrived = draft.save("arrived_jobs", arrived)
     selectable = {"job_subs": arrived, "job_sub_results": source.read("job_sub_results")}
     step = transcribe_queue(draft, tables | selectable, settings)
 
@@ -85,10 +86,9 @@ def _with_earlier_siblings(endings: DataFrame, processed: DataFrame) -> DataFram
 
 
 def _job_rows(stored: DataFrame, arrived: DataFrame, change: Change) -> DataFrame:
-    """The rows of the processed jobs, and of new jobs that have to go on waiting."""
-    new = absent_from(arrived, stored, _JOB_KEY)
-    processed = change.touched_rows(union_all([stored, new]), _JOB_KEY)
-    return union_all([processed, new.join(change.rows, _JOB_KEY, "left_anti")])
+    """The arrived jobs after the change. A stored row wins over the arriving one."""
+    known = Change(arrived, update=(), insert=True).touched_rows(stored, _JOB_KEY)
+    return change.joined_with(known, _JOB_KEY, "left")
 
 
 def _touched_rows(tables: Tables, changes: Changes) -> dict[str, DataFrame]:
