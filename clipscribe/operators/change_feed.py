@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from clipscribe.functions import quoted
 from clipscribe.model import JOB, JOB_ATTRIBUTES, TABLES
-from clipscribe.operators.joins import rework
+from clipscribe.operators.joins import matching, union_all, without
 from clipscribe.operators.keyed import last_per_key
 
 _IS_USABLE = """(op IN ('INSERT', 'UPDATE', 'DELETE')
@@ -42,15 +42,13 @@ def merge_changes(job_subs: DataFrame, changes: DataFrame) -> DataFrame:
         for c in job_subs.columns
     ]
     action = "IF(_applies, IF(_stored, 'REPLACED', 'ADDED'), NULL) AS merge_action"
-
-    def merge(jobs: DataFrame) -> DataFrame:
-        return (
-            jobs.selectExpr("*", "true AS _stored")
-            .join(latest, key, "full")
-            .selectExpr("*", f"{applies} AS _applies")
-            .where("NOT (_applies AND _change.op = 'DELETE')")
-            .selectExpr(*columns, action)
-        )
-
     named = changes.withColumnRenamed("job_sub_id", "id")
-    return rework(job_subs, named, key, merge).fillna("KEPT", ["merge_action"])
+    merged = (
+        matching(job_subs, named, key)
+        .selectExpr("*", "true AS _stored")
+        .join(latest, key, "full")
+        .selectExpr("*", f"{applies} AS _applies")
+        .where("NOT (_applies AND _change.op = 'DELETE')")
+        .selectExpr(*columns, action)
+    )
+    return union_all([merged, without(job_subs, named, key)]).fillna("KEPT", ["merge_action"])

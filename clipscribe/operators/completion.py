@@ -2,7 +2,7 @@
 
 A *tally* is one such parent with the children it expects and those that are done: ``table_name``,
 its section's path, ``member_id`` (segment, section or user), ``expected_cnt`` and ``done_cnt``.
-Children are counted before they are joined, so no join sees more than one row per parent.
+Only the children of parents in the wanted state are counted, so finished work costs a scan.
 """
 
 from datetime import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
 from clipscribe.model import ASSIGNEE, CONTENT_TABLES, JOB, SECTION, Tables
-from clipscribe.operators.joins import narrow_to, union_all
+from clipscribe.operators.joins import matching, union_all
 from clipscribe.operators.keyed import Change
 from clipscribe.operators.recording import stamped
 
@@ -30,8 +30,8 @@ _KEYS = {
 
 def segment_tallies(tables: Tables, state: str) -> DataFrame:
     """Segments in this state of transcription, against their transcription masters."""
-    masters = _count_children(tables["job_masters"], "segment_id", "current_state")
     segments = _in_state(tables["segments"], "current_process", state, "id")
+    masters = _count_children(tables["job_masters"], segments, "segment_id", "current_state")
     return _tally("segments", segments.join(masters, MEMBER, "left"))
 
 
@@ -51,8 +51,8 @@ def section_tallies(tables: Tables, state: str, promoted: DataFrame | None = Non
 
 def assignee_tallies(tables: Tables, state: str) -> DataFrame:
     """Assignees in this state of transcription, against their transcription jobs in the section."""
-    jobs = _count_children(tables["job_subs"], "user_id", "state")
     assignees = _in_state(tables["section_users"], "process_code", state, "user_id")
+    jobs = _count_children(tables["job_subs"], assignees, "user_id", "state")
     return _tally("section_users", assignees.join(jobs, MEMBER, "left"))
 
 
@@ -92,7 +92,7 @@ def cascade_over_cycles(tables: Tables, attempts: DataFrame, first_run: datetime
     )
     jobs = tables["job_subs"].selectExpr("job_master_id", "id AS job_sub_id", *ASSIGNEE)
     completions = attempts.where("state = 'COMPLETE'").selectExpr(*JOB, "updated_datetime")
-    job_steps = completions.join(narrow_to(jobs, completions, JOB), JOB)
+    job_steps = completions.join(jobs, JOB)
 
     def promote(name: str, steps: DataFrame, member: str, step: str = "1") -> DataFrame:
         start = stamped(TALLIES[name](tables, "WAIT"), first_run)
@@ -135,10 +135,11 @@ def _in_state(table: DataFrame, process: str, state: str, member: str, *keep: st
     return rows.selectExpr(*SECTION, f"{member} AS member_id", *keep)
 
 
-def _count_children(children: DataFrame, member: str, state: str) -> DataFrame:
+def _count_children(children: DataFrame, parents: DataFrame, member: str, state: str) -> DataFrame:
+    children = children.where("process_code = 'STT'")
     return (
-        children.where("process_code = 'STT'")
-        .groupBy(*exprs(*SECTION, f"{member} AS member_id"))
+        lookup(children.selectExpr(*SECTION, f"{member} AS member_id", state), parents, MEMBER, "semi")
+        .groupBy(*MEMBER)
         .agg(*exprs("count(*) AS child_cnt", f"count_if({state} = 'COMPLETE') AS done_cnt"))
     )
 

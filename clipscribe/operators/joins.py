@@ -1,7 +1,6 @@
 """Joins that hold up when one key has a large share of the rows, or few keys of a table matter."""
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,8 +8,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import quoted
 
-# The most 64-bit words in a Bloom filter: 32 MiB with their numbers.
-FILTER_WORDS = 1 << 21
+_ALL_PARTITIONS = 2**31 - 1
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str = "left") -> DataFrame:
@@ -27,87 +25,29 @@ def lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str = "left")
     return rows.join(table, [*key, "_key_bit"], how).drop("_key_bit")
 
 
-def split_by(table: DataFrame, wanted: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Divide a table, without shuffling it, into rows whose key may be wanted and all others.
+def matching(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The table's rows whose key is among the wanted ones, which may repeat.
 
-    Keys too many to broadcast are hashed into a Bloom filter, which has at most ``FILTER_WORDS``
-    rows whatever their number. The first part then holds some unwanted rows too: about 2% of them
-    at ten million keys, and nearly all at a billion.
+    The table is not shuffled if Spark finds the keys few enough to broadcast.
     """
-    wanted = wanted.selectExpr(*key)
-    if fits_broadcast(wanted):
-        parts = (table.join(wanted, key, how) for how in ("left_semi", "left_anti"))
-    else:
-        probed = _probe_bloom_filter(table, wanted, key)
-        parts = (probed.where(test) for test in ("_may_be_wanted", "NOT _may_be_wanted"))
-    near, far = (part.selectExpr(*map(quoted, table.columns)) for part in parts)
-    return near, far
-
-
-def narrow_to(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
-    """Drop most unwanted rows of a large table ahead of a join, so that they are not shuffled."""
-    return table if fits_broadcast(table) else split_by(table, wanted, key)[0]
-
-
-def rework(
-    table: DataFrame, wanted: DataFrame, key: list[str], change: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Put a table through a join that affects only the wanted keys; most other rows bypass it."""
-    if fits_broadcast(table):
-        return change(table)
-    near, far = split_by(table, wanted, key)
-    return union_all([change(near), far])
+    return _filter_by_keys(table, wanted, key, "left_semi")
 
 
 def without(table: DataFrame, unwanted: DataFrame, key: list[str]) -> DataFrame:
-    """The table's rows whose key is not among the unwanted ones, which repeat little."""
-    unwanted = unwanted.selectExpr(*key)
-    if fits_broadcast(unwanted):
-        return table.join(unwanted, key, "left_anti")
-    return rework(table, unwanted, key, lambda near: lookup(near, unwanted, key, "left_anti"))
-
-
-def matching(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
-    """Exactly the table's rows whose key is among the wanted ones, which may repeat."""
-    wanted = wanted.selectExpr(*key)
-    if fits_broadcast(wanted):
-        return table.join(wanted, key, "left_semi")
-    return lookup(narrow_to(table, wanted, key), wanted.distinct(), key, "left_semi")
+    """The rows that ``matching`` leaves out."""
+    return _filter_by_keys(table, unwanted, key, "left_anti")
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key is not in a much larger table."""
-    return rows.join(narrow_to(table.selectExpr(*key), rows, key), key, "left_anti")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= int(number) * 1024 ** " kmgtp".index(unit)
+    """Of rows with distinct keys, those that are not in a much larger table."""
+    present = table.selectExpr(*key).join(rows.selectExpr(*key), key, "left_semi")
+    return rows.join(present, key, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, by column name; columns that a frame lacks are null.
-
-    This switches ``spark.sql.unionOutputPartitioning`` off for the session. With it, Spark 4.1 may
-    plan a join or aggregation on a partitioning that the union no longer has when it runs.
-    """
+    """The rows of all frames, by column name; columns that a frame lacks are null."""
     first, *others = frames
-    first.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    # This merges no partitions, but hides how they came about. Otherwise Spark 4.1 may plan a join
+    # or aggregation on a partitioning that the union no longer has when it runs.
+    first = first.coalesce(_ALL_PARTITIONS) if others else first
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
-
-
-def _probe_bloom_filter(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
-    """A key sets two bits of one word, so a single equi-join finds all that must be tested."""
-    kinds = dict(table.dtypes)
-    hashed = f"xxhash64({', '.join(f'{name}::{kinds[name]}' for name in key)})"
-    word = f"pmod({hashed} >> 12, {FILTER_WORDS}) AS _word"
-    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
-    words = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return (
-        table.selectExpr("*", word)
-        .join(F.broadcast(words), "_word", "left")
-        .selectExpr("*", f"(_bits & {bits}) <=> {bits} AS _may_be_wanted")
-    )

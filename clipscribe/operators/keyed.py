@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import quoted
 from clipscribe.model import TABLES, Tables
-from clipscribe.operators.joins import fits_broadcast, narrow_to, rework, union_all, without
+from clipscribe.operators.joins import absent_from, union_all, without
 
 
 @dataclass(frozen=True)
@@ -26,31 +26,25 @@ class Change:
     insert: bool = False
 
     def applied_to(self, table: DataFrame, key: list[str]) -> DataFrame:
-        """The whole table after the change. Untouched rows pass by without a shuffle."""
-        how = "full" if self.insert else "left"
-        # A left join with a small change shuffles nothing; a full outer join cannot broadcast.
-        if not self.insert and fits_broadcast(self.rows):
-            return self.joined_with(table, key, how)
-        return rework(table, self.rows, key, lambda near: self.joined_with(near, key, how))
+        """The whole table after the change. It is not shuffled if the change is small."""
+        return self._and_inserted(self._joined_with(table, key, "left"), table, key)
 
     def touched_rows(self, table: DataFrame, key: list[str]) -> DataFrame:
         """Only the updated and inserted rows, with all of the table's columns."""
-        near = narrow_to(table, self.rows, key)
-        return self.joined_with(near, key, "right" if self.insert else "inner")
-
-    def joined_with(self, table: DataFrame, key: list[str], how: str) -> DataFrame:
-        """The rows, after the change, that this kind of join of table and change gives."""
-        given = [c for c in self.rows.columns if c not in key] if self.insert else self.update
+        return self._and_inserted(self._joined_with(table, key, "inner"), table, key)
 
+    def _joined_with(self, table: DataFrame, key: list[str], how: str) -> DataFrame:
         def merged(column: str) -> str:
-            if column not in given:
+            if column not in self.update:
                 return quoted(column)
-            keeps_old = "_new IS NULL" if column in self.update else "_stored"
-            return f"IF({keeps_old}, {column}, _new.{column}) AS {column}"
+            return f"IF(_new IS NULL, {column}, _new.{column}) AS {column}"
+
+        new = self.rows.selectExpr(*key, f"struct({', '.join(self.update)}) AS _new")
+        return table.join(new, key, how).selectExpr(*map(merged, table.columns))
 
-        new = self.rows.selectExpr(*key, f"struct({', '.join(given)}) AS _new")
-        joined = table.selectExpr("*", "true AS _stored").join(new, key, how)
-        return joined.selectExpr(*map(merged, table.columns))
+    def _and_inserted(self, updated: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+        """New rows are found by the keys alone, since a full outer join could not broadcast."""
+        return union_all([updated, absent_from(self.rows, table, key)]) if self.insert else updated
 
 
 Changes = Mapping[str, Change]

@@ -9,7 +9,7 @@ from clipscribe.functions.languages import language_code
 from clipscribe.functions.manifests import parsed_manifest
 from clipscribe.functions.transcripts import parsed_transcript
 from clipscribe.model import JOB, JOB_ATTRIBUTES, Tables
-from clipscribe.operators.joins import lookup, narrow_to
+from clipscribe.operators.joins import lookup, matching
 
 RECORDING_TABLES = ["job_sub_results", "job_masters"]
 TRANSCRIPT_TABLES = ["job_subs", "job_sub_results"]
@@ -33,18 +33,18 @@ def stt_jobs(job_subs: DataFrame, *states: str) -> DataFrame:
 
 
 def needed_by(tables: Tables, condition: str) -> dict[str, DataFrame]:
-    """The jobs that meet a condition, and little more than their masters, manifests and history.
+    """The jobs that meet a condition, and only their masters, manifests and history.
 
     Finished work piles up for ever, and this keeps it out of the shuffles for unfinished work.
     """
     jobs = tables["job_subs"].where(condition)
-    masters = narrow_to(tables["job_masters"], jobs.selectExpr("job_master_id AS id"), ["id"])
+    masters = matching(tables["job_masters"], jobs.selectExpr("job_master_id AS id"), ["id"])
     wanted = {
         "job_sub_results": masters.selectExpr("pre_job_id AS job_master_id"),
         "job_sub_histories": jobs.selectExpr("job_master_id", "id AS job_sub_id"),
     }
     narrowed = {
-        name: narrow_to(tables[name], keys, keys.columns)
+        name: matching(tables[name], keys, keys.columns)
         for name, keys in wanted.items()
         if name in tables
     }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clipscribe.functions.times import timestamp
 from clipscribe.model import JOB, Tables
 from clipscribe.operators.history import with_history_count, with_next_history_id
-from clipscribe.operators.joins import narrow_to, union_all
+from clipscribe.operators.joins import matching, union_all
 from clipscribe.operators.keyed import Change, last_per_key
 
 
@@ -54,8 +54,8 @@ def check_fail_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     jobs = tables["job_subs"].selectExpr(
         "job_master_id", "id AS job_sub_id", "user_id", "process_code", "true AS found"
     )
-    named = {"job_sub_histories": narrow_to(tables["job_sub_histories"], requests, JOB)}
-    checked = requests.join(narrow_to(jobs, requests, JOB), JOB, "left")
+    named = {"job_sub_histories": matching(tables["job_sub_histories"], requests, JOB)}
+    checked = requests.join(matching(jobs, requests, JOB), JOB, "left")
     return with_next_history_id(with_history_count(checked, named), named).selectExpr(
         *JOB,
         "user_id",

@@ -9,7 +9,7 @@ from clipscribe.concurrency import for_each
 from clipscribe.functions import exprs
 from clipscribe.model import JOB, TABLES, Tables
 from clipscribe.operators.completion import cascade_over_cycles, promotion_changes
-from clipscribe.operators.joins import narrow_to, union_all
+from clipscribe.operators.joins import matching, union_all
 from clipscribe.operators.keyed import Change, apply_changes, last_per_key
 from clipscribe.operators.payloads import (
     stt_jobs,
@@ -150,7 +150,7 @@ def _stale_jobs(tables: Tables) -> DataFrame:
         .selectExpr(*JOB, "pre_job_id", "language_code")
     )
     masters = jobs.selectExpr("explode(array(job_master_id, pre_job_id)) AS job_master_id")
-    texts = {"job_sub_results": narrow_to(tables["job_sub_results"], masters, ["job_master_id"])}
+    texts = {"job_sub_results": matching(tables["job_sub_results"], masters, ["job_master_id"])}
     return with_own_result(with_manifest(jobs, texts, "inner"), texts, "inner").selectExpr(
         *JOB,
         "language_code",

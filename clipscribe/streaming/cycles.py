@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipscribe.concurrency import for_each
 from clipscribe.model import JOB, JOB_TABLES, TABLES, Tables
 from clipscribe.operators.completion import cascade, promotion_changes
-from clipscribe.operators.joins import absent_from, lookup, narrow_to, union_all
+from clipscribe.operators.joins import absent_from, lookup, matching, union_all
 from clipscribe.operators.keyed import Change, Changes, last_per_key
 from clipscribe.operators.queue import PENDING, rejected
 from clipscribe.operators.recording import attempt_changes, master_states, stamped
@@ -81,14 +81,14 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
 def _with_earlier_siblings(endings: DataFrame, processed: DataFrame) -> DataFrame:
     """Add siblings from earlier batches as of now, so that a master follows its highest job."""
     masters = endings.select("job_master_id", "updated_datetime").distinct()
-    earlier = narrow_to(processed.drop("updated_datetime"), masters, ["job_master_id"])
+    earlier = matching(processed.drop("updated_datetime"), masters, ["job_master_id"])
     return union_all([endings, lookup(earlier, masters, ["job_master_id"], "inner")])
 
 
 def _job_rows(stored: DataFrame, arrived: DataFrame, change: Change) -> DataFrame:
     """The arrived jobs after the change. A stored row wins over the arriving one."""
     known = Change(arrived, update=(), insert=True).touched_rows(stored, _JOB_KEY)
-    return change.joined_with(known, _JOB_KEY, "left")
+    return change.applied_to(known, _JOB_KEY)
 
 
 def _touched_rows(tables: Tables, changes: Changes) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipscribe.functions import exprs
 from clipscribe.functions.times import epoch_micros
 from clipscribe.model import JOB
-from clipscribe.operators.joins import matching, narrow_to, union_all
+from clipscribe.operators.joins import matching, union_all
 from clipscribe.operators.operations import (
     RUNNING_JOB_TABLES,
     assemble_running_jobs,
@@ -48,7 +48,7 @@ def stream_transcript_assembly(
     def assemble(draft: Draft, changed: DataFrame) -> None:
         moved = union_all([changed, replaced_rows(draft, "operations", changed, _OPERATION)])
         touched = matching(entries, matching(entries, moved, REQUEST), JOB)
-        jobs = assemble_running_jobs(touched, narrow_to(draft.read("operations"), touched, REQUEST))
+        jobs = assemble_running_jobs(touched, matching(draft.read("operations"), touched, REQUEST))
         transcripts = jobs.selectExpr(
             *JOB, "clip_cnt", "completed_at", "value", f"state != 'COMPLETE' AS {REMOVED}"
         )

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clipscribe.operators.joins import lookup, split_by
+from clipscribe.operators.joins import lookup, matching, union_all, without
 from clipscribe.operators.ordered import ANY_NUMBERS, explode_range, with_neighbour, with_preceding
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -64,10 +64,17 @@ def test_lookup_is_split_where_a_plain_join_is_not(spark, rows, capsys):
 
 
 @pytest.mark.usefixtures("both_plans")
-def test_split_loses_no_row_and_sets_apart_few_unwanted_ones(spark):
+def test_wanted_and_other_rows_make_up_the_table(spark):
     table = spark.range(200_000).selectExpr("id", "concat('clip/', nullif(id, 7)) AS url")
     wanted = table.where("id % 100 = 0")
-    near, far = split_by(table, wanted, ["url"])
-    assert wanted.exceptAll(near).isEmpty()
-    assert near.count() < 2_100
+    near, far = (part(table, wanted.union(wanted), ["url"]) for part in (matching, without))
+    assert_same_rows(rows_of(near), rows_of(wanted))
     assert sorted(near.union(far).toArrow()["id"].to_pylist()) == list(range(200_000))
+
+
+def test_union_of_shuffled_frames_can_be_joined_and_leaves_the_session_alone(spark, rows):
+    few, many = (rows.where(f"key {test} 3").groupBy("key").count() for test in ("<", ">="))
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        settings = spark.conf.getAll
+        assert union_all([few, many]).join(rows, "key").count() == 30_000
+        assert spark.conf.getAll == settings
