@@ -1,24 +1,24 @@
-"""Turning a chain of output folders back into one plain folder."""
+"""Freeing the tables from the chain of output folders that they have come to lie in."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipscribe.concurrency import for_each
 from clipscribe.operators.joins import union_all
 from clipscribe.plans.cycle import CYCLE_TABLES
-from clipscribe.sources.scratch import new_output_path
-from clipscribe.sources.tables import read_tables
+from clipscribe.sources.output import begin_run
 
 
 def consolidate_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write the cycle's tables as plain ``NAME.parquet`` folders, and count their rows.
+    """Write each workflow table whole into one Parquet folder of the target, and count its rows.
 
-    Any Parquet tool can read the result, and it depends on no earlier output folder. The audio
-    store is not copied.
+    The target is a valid source that needs no earlier output, so those can be expired. Tables that
+    no job writes, such as the audio store, are still read from where the chain began.
     """
-    target = target or new_output_path(spark, "tables")
-    tables = read_tables(spark, source, *CYCLE_TABLES)
-    for_each(spark, tables, lambda name: tables[name].write.parquet(f"{target}/{name}.parquet"))
+    run = begin_run(spark, "consolidate_tables", source, target)
+    names = dict.fromkeys([*CYCLE_TABLES, *run.base.stored])
+    written = run.finish_all({name: partial(run.base.read, name) for name in names})
     return union_all(
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_cnt")
-        for name, rows in read_tables(spark, target, *CYCLE_TABLES).items()
+        for name, rows in written.items()
     )

@@ -1,6 +1,7 @@
 """Small files on any file system that Spark itself can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -11,7 +12,8 @@ class Folder:
     """A folder, by path or URI. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(given).toString()
@@ -22,11 +24,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def count(self, pattern: str) -> int:
-        return len(self._files.globStatus(self._path(pattern)) or ())
-
-    def total_bytes(self) -> int:
-        return self._files.getContentSummary(self._path("")).getLength()
+    def json_names(self, subfolder: str) -> list[str]:
+        """The names, without their ending, of the JSON files in a subfolder."""
+        if not (found := self._files.globStatus(self._path(f"{subfolder}/*.json"))):
+            return []
+        # As one text, the listing crosses from the JVM in one call and not in one per file.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "java.util.Arrays").toString(paths)
+        return re.findall(r"([^/]+)\.json[,\]]", listing)
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._path(name))

@@ -31,9 +31,22 @@ from clipscribe.sources.tables import Snapshot, StoredTable, version_file
 
 log = logging.getLogger(__name__)
 
-# How many folders a merged table may consist of before some are folded into one.
+# How many folders a merged table may consist of before all but the first are written as one.
 MAX_LAYERS = 8
 
+# Rows, or a function for rows whose mere definition already costs work.
+Rows = DataFrame | Callable[[], DataFrame]
+
+
+def write_once(folder: Folder, name: str, rows: Rows) -> StoredTable:
+    """Write a table to a new subfolder, unless a receipt says that an earlier call did."""
+    receipt = f"{name}.json"
+    if folder.exists(receipt):
+        return StoredTable(**folder.read_json(receipt))
+    table = _write(folder, name, rows if isinstance(rows, DataFrame) else rows())
+    folder.write_json_once(receipt, asdict(table))
+    return table
+
 
 def begin_run(
     spark: SparkSession,
@@ -90,6 +103,7 @@ class Draft:
         self.base = output.version(number - 1)
         self.facts: dict[str, Any] = {}
         self._folder = output.folder
+        self._data = Folder(self.spark, output.folder / f"data/{number}")
         self._stored: dict[str, StoredTable] = {}
 
     def is_published(self) -> bool:
@@ -97,28 +111,24 @@ class Draft:
 
     def run_time(self, settings: Settings) -> datetime:
         """The time to stamp on rows. A restart gets the same time as the first start."""
-        name = f"data/{self.number}/run-time.json"
         return settings.run_time or datetime.fromisoformat(
-            self._folder.write_json_once(name, settings.now().isoformat())
+            self._data.write_json_once("run-time.json", settings.now().isoformat())
         )
 
-    def save(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
-        """Write a whole table, unless an earlier start did, and return it as read back.
+    def save(self, name: str, rows: Rows) -> DataFrame:
+        """Write a whole table, unless an earlier start did, and return it as read back."""
+        return self.keep(name, write_once(self._data, name, rows))
 
-        Pass a function for rows whose mere definition already costs work.
-        """
-        receipt = f"data/{self.number}/{name}.json"
-        if self._folder.exists(receipt):
-            table = StoredTable(**self._folder.read_json(receipt))
-        else:
-            table = self._write(name, rows if isinstance(rows, DataFrame) else rows())
-            self._folder.write_json_once(receipt, asdict(table))
+    def folder_for(self, name: str) -> Folder:
+        """A folder for a table that is written in several steps, and then given to ``keep``."""
+        return Folder(self.spark, self._data / name)
+
+    def keep(self, name: str, table: StoredTable) -> DataFrame:
+        """Let a written table be part of this version, and return its rows."""
         self._stored[name] = table
         return table.read(self.spark)
 
-    def save_all(
-        self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
-    ) -> dict[str, DataFrame]:
+    def save_all(self, tables: Mapping[str, Rows]) -> dict[str, DataFrame]:
         return for_each(self.spark, tables, lambda name: self.save(name, tables[name]))
 
     def expose(self, name: str, saved: str, columns: list[str]) -> None:
@@ -130,10 +140,10 @@ class Draft:
     def merge(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Add rows to a table or replace those with the same key; return them as read back.
 
-        Only these rows are written. The rest of the table is written again only once the merged
-        rows have come to outweigh it.
+        The table's first folder is never written again. For a workflow table that is the source,
+        so rows that are added there later still show.
         """
-        merged = self._write(name, rows)
+        merged = _write(self._data, name, rows)
         table = replace(merged, paths=[*self._earlier_paths(name), *merged.paths], key=key)
         self._stored[name] = self._fold(name, table) if len(table.paths) > MAX_LAYERS else table
         return merged.read(self.spark, keep_removed=True)
@@ -148,13 +158,13 @@ class Draft:
         version = self._folder.write_json_once(version_file(self.number), version)
         return Snapshot.from_json(self.spark, version)
 
-    def finish(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    def finish(self, name: str, rows: Rows) -> DataFrame:
         """Save the run's last table, publish, and return that table."""
         saved = self.save(name, rows)
         self.publish()
         return saved
 
-    def finish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def finish_all(self, tables: Mapping[str, Rows]) -> dict[str, DataFrame]:
         """Save the run's last tables, publish, and return those tables."""
         saved = self.save_all(tables)
         self.publish()
@@ -163,18 +173,18 @@ class Draft:
     def _snapshot(self, facts: dict[str, Any]) -> Snapshot:
         return replace(self.base, stored=self.base.stored | self._stored, facts=facts)
 
-    def _write(self, name: str, rows: DataFrame) -> StoredTable:
-        path = self._folder / f"data/{self.number}/{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        return StoredTable([path], rows.schema.jsonValue())
-
     def _earlier_paths(self, name: str) -> list[str]:
         if self.base.has_stored(name):
             return self.base.stored[name].paths
         return [f"{self.base.origin}/{name}.parquet"] if name in TABLES else []
 
     def _fold(self, name: str, table: StoredTable) -> StoredTable:
-        oldest, *later = (Folder(self.spark, path).total_bytes() for path in table.paths)
-        kept = table.paths[:1] if oldest > sum(later) else []
-        rest = replace(table, paths=table.paths[len(kept) :]).read(self.spark, keep_removed=True)
-        return replace(table, paths=[*kept, *self._write(name, rest).paths])
+        first, *later = table.paths
+        rows = replace(table, paths=later).read(self.spark, keep_removed=True)
+        return replace(table, paths=[first, *_write(self._data, name, rows).paths])
+
+
+def _write(folder: Folder, name: str, rows: DataFrame) -> StoredTable:
+    path = folder / f"{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return StoredTable([path], rows.schema.jsonValue())

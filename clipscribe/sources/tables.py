@@ -42,13 +42,18 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def version_file(number: int | str) -> str:
+def version_file(number: int) -> str:
     return f"versions/{number}.json"
 
 
+def appended_file(name: str) -> str:
+    """Where an output folder notes a table that a stream appends to, which has no versions."""
+    return f"appended/{name}.json"
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's Parquet folders. A row in a later folder replaces those with its key before it."""
+    """A table's Parquet folders. With a ``key``, a row replaces those in the folders before it."""
 
     paths: list[str]
     schema: dict[str, Any]
@@ -56,7 +61,8 @@ class StoredTable:
 
     def read(self, spark: SparkSession, keep_removed: bool = False) -> DataFrame:
         schema = StructType.fromJson(self.schema)
-        rows = overlay([spark.read.schema(schema).parquet(path) for path in self.paths], self.key)
+        layers = [[path] for path in self.paths] if self.key else [self.paths]
+        rows = overlay([spark.read.schema(schema).parquet(*paths) for paths in layers], self.key)
         if REMOVED in schema.names and not keep_removed:
             return rows.where(f"NOT {REMOVED}").drop(REMOVED)
         return rows
@@ -74,9 +80,12 @@ class Snapshot:
     @classmethod
     def newest(cls, spark: SparkSession, source: str) -> "Snapshot":
         folder = Folder(spark, source)
-        if versions := folder.count(version_file("*")):
-            return cls.from_json(spark, folder.read_json(version_file(versions - 1)))
-        return cls(spark, folder.uri)
+        if not (numbers := folder.json_names("versions")):
+            return cls(spark, folder.uri)
+        version = folder.read_json(version_file(max(map(int, numbers))))
+        for name in folder.json_names("appended"):
+            version["tables"][name] = folder.read_json(appended_file(name))
+        return cls.from_json(spark, version)
 
     @classmethod
     def from_json(cls, spark: SparkSession, version: dict[str, Any]) -> "Snapshot":

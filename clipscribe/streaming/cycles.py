@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clipscribe.concurrency import for_each
 from clipscribe.model import JOB, JOB_TABLES, TABLES, Tables
 from clipscribe.operators.completion import cascade, promotion_changes
-from clipscribe.operators.joins import absent_from, lookup, matching, union_all
-from clipscribe.operators.keyed import Change, Changes, last_per_key
+from clipscribe.operators.joins import absent_from, lookup, matching, union_all, without
+from clipscribe.operators.keyed import Changes, last_per_key
 from clipscribe.operators.queue import PENDING, rejected
 from clipscribe.operators.recording import attempt_changes, master_states, stamped
 from clipscribe.operators.standing import job_records
@@ -32,15 +32,20 @@ def transcribe_arriving_jobs(
     """Transcribe, record and roll up jobs as their rows arrive, and return the processed jobs.
 
     The rows arrive as files of ``job_subs.parquet`` in the folder ``arrivals``, by default the
-    source. Each pending job is processed once, siblings too, and a failure is left to a later batch
-    cycle. Manifests and audio are read from the source afresh for every batch. A batch publishes
-    only the rows that it touched, all together, and a replayed batch changes nothing. With the
-    pace ``EVERY_TEN_MINUTES`` it keeps running.
+    source. All of them are stored, but a job that is stored already stays as it is. Each job that
+    is pending then is processed once, siblings too, and a failure is left to a later batch cycle.
+    A job that lacks its master or manifest, or is rejected, is kept in ``waiting_jobs`` and offered
+    to every later batch; new files of masters or results in the source start one too.
+
+    The source is read afresh for every batch. A batch publishes only the rows that it touched, all
+    together, and a replayed batch changes nothing. With ``EVERY_TEN_MINUTES`` it keeps running.
     """
     settings.required_recognizer()
     settings = settings.but(one_per_master=False, after_master_id=None, max_jobs=None)
     output = Output(spark, "transcribe_arriving_jobs", source, target, settings, arrivals=arrivals)
-    jobs = read_stream(Snapshot.newest(spark, arrivals or source), "job_subs", pace).where(PENDING)
+    jobs = read_stream(Snapshot.newest(spark, arrivals or source), "job_subs", pace)
+    for name in ("job_masters", "job_sub_results"):
+        jobs = jobs.unionByName(_new_files(output.source, name), allowMissingColumns=True)
 
     def handle(draft: Draft, batch: DataFrame) -> None:
         if not draft.is_published():
@@ -53,6 +58,12 @@ def transcribe_arriving_jobs(
     )
 
 
+def _new_files(source: Snapshot, name: str) -> DataFrame:
+    """A stream without rows or columns that has a batch whenever a table gains files."""
+    files = read_stream(Snapshot(source.spark, source.origin), name, Pace(files_per_batch=2**31 - 1))
+    return files.select().where("false")
+
+
 def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Settings) -> None:
     tables = draft.base.read_all(*and_audio(CYCLE_TABLES, settings))
     processed = draft.base.read("processed_jobs") if draft.number > 1 else None
@@ -61,34 +72,39 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
     if processed is not None:
         arrived = absent_from(arrived, processed.withColumnRenamed("job_sub_id", "id"), _JOB_KEY)
     arrived = draft.save("arrived_jobs", arrived)
-    selectable = {"job_subs": arrived, "job_sub_results": source.read("job_sub_results")}
+    keys = union_all([arrived, *([draft.base.read("waiting_jobs")] if draft.number > 1 else [])])
+    stored = tables["job_subs"]
+    new = absent_from(arrived, stored, _JOB_KEY).selectExpr("*", "true AS _is_new")
+    offered = draft.save("offered_jobs", union_all([matching(stored, keys, _JOB_KEY), new]))
+    selectable = {"job_subs": offered, "job_sub_results": source.read("job_sub_results")}
     step = transcribe_queue(draft, tables | selectable, settings)
 
     endings = step.outcomes.select(*JOB, "state", "updated_datetime")
     changes = attempt_changes(step.outcomes)
     if processed is not None:
         changes["job_masters"] = master_states(_with_earlier_siblings(endings, processed))
-    jobs = _job_rows(tables["job_subs"], arrived, changes.pop("job_subs"))
-    others = {"job_subs": jobs, "processed_jobs": endings, "rejected_jobs": rejected(step.queue)}
-    _merge_all(draft, _touched_rows(tables, changes) | others)
+    ended = changes.pop("job_subs")
+    left = without(offered, ended.rows, _JOB_KEY)
+    jobs = union_all([ended.touched_rows(offered, _JOB_KEY), left.where("_is_new")]).drop("_is_new")
+    _merge_all(draft, _touched_rows(tables, changes) | {"job_subs": jobs, "processed_jobs": endings})
 
     tables |= {name: draft.read(name) for name in ("job_subs", "job_masters")}
-    promotions = draft.save("promotions", stamped(cascade(tables), draft.run_time(settings)))
-    _merge_all(draft, _touched_rows(tables, promotion_changes(promotions)))
+    saved = draft.save_all(
+        {
+            "promotions": stamped(cascade(tables), draft.run_time(settings)),
+            "waiting_jobs": left.where(PENDING).select(_JOB_KEY),
+            "rejected_jobs": rejected(step.queue),
+        }
+    )
+    _merge_all(draft, _touched_rows(tables, promotion_changes(saved["promotions"])))
     draft.publish()
 
 
 def _with_earlier_siblings(endings: DataFrame, processed: DataFrame) -> DataFrame:
     """Add siblings from earlier batches as of now, so that a master follows its highest job."""
     masters = endings.select("job_master_id", "updated_datetime").distinct()
-    earlier = matching(processed.drop("updated_datetime"), masters, ["job_master_id"])
-    return union_all([endings, lookup(earlier, masters, ["job_master_id"], "inner")])
-
-
-def _job_rows(stored: DataFrame, arrived: DataFrame, change: Change) -> DataFrame:
-    """The arrived jobs after the change. A stored row wins over the arriving one."""
-    known = Change(arrived, update=(), insert=True).touched_rows(stored, _JOB_KEY)
-    return change.applied_to(known, _JOB_KEY)
+    earlier = lookup(processed.drop("updated_datetime"), masters, ["job_master_id"], "inner")
+    return union_all([endings, earlier])
 
 
 def _touched_rows(tables: Tables, changes: Changes) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from clipscribe.functions import exprs
 from clipscribe.functions.times import elapsed
 from clipscribe.model import JOB, QUEUE_TABLES, SECTION, SEGMENT
 from clipscribe.operators.audio import SIZE
-from clipscribe.operators.queue import accepted, open_jobs, screened_queue
+from clipscribe.operators.queue import PENDING, accepted, screened_queue
 from clipscribe.settings import REHEARSAL, Settings
 from clipscribe.sources.output import Draft, Output
 from clipscribe.sources.scratch import pin
@@ -14,6 +14,7 @@ from clipscribe.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Pace,
     append_table,
+    join_at_rest,
     keep_table,
     read_stream,
     replaced_rows,
@@ -31,16 +32,21 @@ def stream_late_manifests(
     """Append each pair of a waiting job and its predecessor's result once both have arrived.
 
     A result is copied to the salts of just those masters that consume it, so results that no
-    master waits for take up no state.
+    master waits for take up no state. The masters are those at the start of the stream.
     """
     output = Output(spark, "stream_late_manifests", source, target)
     masters = output.source.read("job_masters")
     masters = masters.selectExpr("id AS job_master_id", "pre_job_id", salt("id"))
-    jobs = open_jobs(read_stream(output.source, "job_subs", pace)).join(masters, "job_master_id")
-    results = (
-        read_stream(output.source, "job_sub_results", pace)
-        .selectExpr("job_master_id AS pre_job_id", "job_sub_id AS pre_sub_id", "updated_datetime")
-        .join(masters.select("pre_job_id", "salt").distinct(), "pre_job_id")
+    masters = pin(masters.where("pre_job_id IS NOT NULL"))
+    consumers = pin(masters.selectExpr("pre_job_id AS job_master_id", "salt").distinct())
+
+    def arriving(name: str, table: DataFrame, spread_by: str) -> DataFrame:
+        stream, so_far = read_stream(output.source, name, pace), output.source.read(name)
+        return join_at_rest(stream, table, "job_master_id", spread_by, so_far)
+
+    jobs = arriving("job_subs", masters, "id").where(PENDING).withColumnRenamed("id", "job_sub_id")
+    results = arriving("job_sub_results", consumers, "job_sub_id").selectExpr(
+        "job_master_id AS pre_job_id", "job_sub_id AS pre_sub_id", "salt", "updated_datetime"
     )
     ready_at = """IF(created_datetime IS NULL OR updated_datetime IS NULL,
         NULL, greatest(created_datetime, updated_datetime))"""
@@ -56,7 +62,7 @@ def stream_late_manifests(
         )
     )
     run_streams(spark, pace, append_table(pairs, output, "ready_jobs"))
-    return spark.read.schema(pairs.schema).parquet(output.folder / "ready_jobs")
+    return output.newest().read("ready_jobs")
 
 
 def stream_audio_readiness(

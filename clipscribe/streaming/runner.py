@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,10 +15,12 @@ from clipscribe.model import TABLES
 from clipscribe.operators.joins import matching, union_all
 from clipscribe.sources.output import Draft, Output
 from clipscribe.sources.scratch import is_local
-from clipscribe.sources.tables import REMOVED, Snapshot
+from clipscribe.sources.tables import REMOVED, Snapshot, StoredTable, appended_file
 
 # Streams have no adaptive execution, so their joins split a crowded key this many ways themselves.
 SALTS = 256
+# An id that is not among so many commonest has less than a thousandth of the rows.
+_CROWDED_IDS = 1000
 
 # State for every key ever seen does not fit on the executors' heaps.
 STATE_ON_DISK = {
@@ -111,6 +113,8 @@ def keep_table(
 
 def append_table(rows: DataFrame, output: Output, name: str) -> DataStreamWriter:
     """A sink that appends each row exactly once to the Parquet folder ``name`` of the output."""
+    table = StoredTable([output.folder / name], rows.schema.jsonValue())
+    output.folder.write_json_once(appended_file(name), asdict(table))
     return rows.writeStream.format("parquet").options(
         path=output.folder / name, checkpointLocation=output.folder / f"checkpoints/{name}"
     )
@@ -169,6 +173,21 @@ def salt(*columns: str) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {SALTS}) AS salt"
 
 
+def join_at_rest(
+    stream: DataFrame, table: DataFrame, key: str, spread_by: str, so_far: DataFrame
+) -> DataFrame:
+    """Join a stream with a table on an id, splitting the ids that crowd its rows ``so_far``.
+
+    Only the table's rows for those ids are copied to every salt.
+    """
+    counts = so_far.groupBy(key).count().where(f"count > {SALTS}")
+    crowded = [row[key] for row in counts.orderBy(F.desc("count")).limit(_CROWDED_IDS).collect()]
+    ways = F.when(F.col(key).isin(crowded), SALTS).otherwise(1)
+    stream = stream.withColumn("_way", F.pmod(F.hash(spread_by), ways))
+    table = table.withColumn("_way", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return stream.join(table, [key, "_way"]).drop("_way")
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the caller left unset, while starting streams copy the session.
