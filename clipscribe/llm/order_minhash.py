@@ -66,15 +66,15 @@ class OrderMinHash:
         """One row per text, with one hash per sketch."""
         words = words_of(texts)
         shingles, offsets = self.labelled_shingles(words.hashes, words.offsets)
-        bits = len(shingles).bit_length()
-        high, positions = shingles << bits, np.arange(len(shingles), dtype=np.uint64)
+        # A key is a hash in its high half and a position in its low half.
+        high, positions = shingles << 32, np.arange(len(shingles), dtype=np.uint64)
         # A text with fewer shingles than picks fills its sketch up with this last entry.
         shingles = np.append(shingles, np.uint64(0))
         sketches = []
         for factor in mix(np.arange(1, self.sketches + 1)) | 1:
             keys, picked = high * factor + positions, []
             for _ in range(self.picks):
-                lowest = np.minimum.reduceat(keys, offsets[:-1]) & ((1 << bits) - 1)
+                lowest = np.minimum.reduceat(keys, offsets[:-1]) & 0xFFFFFFFF
                 picked.append(np.minimum(lowest, len(keys)))
                 keys[lowest[lowest < len(keys)]] = _TAKEN
             sketch = np.full(len(texts), factor)
