@@ -12,6 +12,7 @@ import numpy as np
 
 _CELLS_AT_ONCE = 1 << 18
 _QUANTILE_DRAWS = 100_000
+_GROWTH = 4
 # Covers the rounding of single precision, so that equally near candidates all survive.
 _SLACK = 1e-5
 
@@ -45,25 +46,34 @@ class DimensionScan:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of query and member that may be among the ``k`` nearest and within the bound.
 
-        Both are given as column blocks, and bounds as squared distances.
+        Both are given as column blocks, and bounds as squared distances. Members are taken in
+        growing stretches, after each of which the ``k``-th nearest so far tightens the bound.
         """
+        whole = np.full((len(bounds), len(members[0])), np.inf, np.float32)
+        first, end = 0, _GROWTH * k
+        while first < whole.shape[1]:
+            stretch = [block[first:end] for block in members]
+            query, member, distances = self._test_blocks(queries, stretch, bounds)
+            whole[query, first + member] = distances
+            if whole.shape[1] >= k:
+                bounds = np.minimum(bounds, np.partition(whole[:, :end], k - 1)[:, k - 1])
+            first, end = end, _GROWTH * end
+        return np.nonzero(whole <= bounds[:, None] + _SLACK)
+
+    def _test_blocks(
+        self, queries: list[np.ndarray], members: list[np.ndarray], bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs that pass the test after every block, and their squared distances."""
+        limits = self.max_shares[:, None] * bounds + _SLACK
         norms = [(side[0] ** 2).sum(axis=1) for side in (queries, members)]
         partial = norms[0][:, None] + norms[1] - 2 * queries[0] @ members[0].T
-        if partial.shape[1] > k:
-            # Any k whole distances bound the k-th nearest; those of the likeliest do so best.
-            likeliest = np.argpartition(partial, k, axis=1)[:, :k].ravel()
-            query = np.arange(len(partial)).repeat(k)
-            whole = sum(_distances(a, query, b, likeliest) for a, b in zip(queries, members))
-            bounds = np.minimum(bounds, whole.reshape(-1, k).max(axis=1))
-        limits = self.max_shares[:, None] * bounds + _SLACK
-
         query, member = np.nonzero(partial <= limits[0][:, None])
         partial = partial[query, member]
         for a, b, limit in zip(queries[1:], members[1:], limits[1:]):
             partial += _distances(a, query, b, member)
             alive = partial <= limit[query]
             query, member, partial = query[alive], member[alive], partial[alive]
-        return query, member
+        return query, member, partial
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
