@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 from pkgutil import resolve_name
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,12 @@ from clipscribe.sources.database import Database
 from clipscribe.sources.download import Downloader
 from clipscribe.streaming.runner import Pace
 
+_DOWNLOAD_LIMITS = {
+    "timeout_seconds": "how long a host may stay silent; default: %(default)s",
+    "max_seconds": "how long a download may last; default: no limit",
+    "max_bytes": "the largest clip; default: no limit",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name; the exit status is 2 if it could not be started."""
@@ -70,11 +76,14 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--recognizer", type=_importable, metavar="MODULE:NAME", help="makes the recognizer")
         add("--run-time", type=datetime.fromisoformat, help="ISO time; default: now, in UTC")
         add("--all-siblings", action="store_true", help="take all pending jobs of a master")
-        add("--after-master-id", type=int, help="resume the queue after this key")
-        add("--max-jobs", type=int, help="take at most this many jobs")
         add("--max-concurrent-calls", type=int, help="limit the recognizer calls at one time")
         add("--calls-per-task", type=int, default=1, help="calls that one task makes at one time")
-        add("--download-from", nargs="+", metavar="HOST", help="fetch clips over HTTPS from these")
+        add("--wave-clips", type=int, default=Settings.wave_clips, help="clips between two saves")
+        add("--download-from", nargs="+", metavar="HOST", help="fetch clips from these hosts")
+        add("--download-schemes", nargs="+", default=Downloader.schemes, help="default: https")
+        for limit, about in _DOWNLOAD_LIMITS.items():
+            option = f"--download-{limit.replace('_', '-')}"
+            add(option, dest=limit, type=float, default=getattr(Downloader, limit), help=about)
         add("--known-texts", metavar="FOLDER", help="an output of recognize_distinct_audio")
     elif parameter.name == "pace":
         add("--every", metavar="INTERVAL", help='keep running; for example "10 minutes"')
@@ -83,7 +92,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--jdbc-url", required=True)
         add("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user, password etc.")
     elif parameter.name != "target":
-        kind = str if parameter.default is None else type(parameter.default)
+        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
         option = "--" + parameter.name.replace("_", "-")
         add(option, type=kind, default=parameter.default, help="default: %(default)s")
 
@@ -95,11 +104,10 @@ def _value_of(parameter: str, args: argparse.Namespace) -> Any:
             project_types=args.project_types and tuple(args.project_types),
             run_time=args.run_time,
             one_per_master=not args.all_siblings,
-            after_master_id=args.after_master_id,
-            max_jobs=args.max_jobs,
             max_concurrent_calls=args.max_concurrent_calls,
             calls_per_task=args.calls_per_task,
-            download=args.download_from and Downloader(hosts=tuple(args.download_from)),
+            wave_clips=args.wave_clips,
+            download=args.download_from and _downloader(args),
             known_texts=args.known_texts,
         )
     if parameter == "pace":
@@ -110,6 +118,11 @@ def _value_of(parameter: str, args: argparse.Namespace) -> Any:
     return args.output if parameter == "target" else getattr(args, parameter)
 
 
+def _downloader(args: argparse.Namespace) -> Downloader:
+    limits = {limit: getattr(args, limit) for limit in _DOWNLOAD_LIMITS}
+    return Downloader(tuple(args.download_schemes), tuple(args.download_from), **limits)
+
+
 def _importable(name: str) -> Any:
     try:
         return resolve_name(name)

@@ -7,10 +7,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+K, T = TypeVar("K"), TypeVar("T")
 
 
-def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
+def for_each(spark: SparkSession, names: Iterable[K], action: Callable[[K], T]) -> dict[K, T]:
     """Run ``action`` for all names at once, so that one table's last tasks idle no cluster.
 
     The actions keep the caller's job group and tags. All of them end before an error is raised.

@@ -1,35 +1,102 @@
-"""Getting at the audio store, which outweighs all other tables, while moving little of it."""
+"""Getting at the audio store, which outweighs all other tables, while moving little of it.
 
-from pyspark.sql import DataFrame
+Wanted clips are first located by the store's URLs alone. Their content is then read in waves, each
+from just the files that hold its clips, and no other clip's bytes leave the task that reads them.
+"""
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipscribe.operators.joins import lookup, split_by, union_all
-from clipscribe.operators.recognition import recognize
+from clipscribe.operators.joins import lookup, union_all
+from clipscribe.operators.recognition import Concurrency, recognize
 from clipscribe.settings import Settings
+from clipscribe.sources.files import Folder
+from clipscribe.sources.scratch import new_scratch_path
+from clipscribe.sources.tables import StoredTable
+from clipscribe.sources.waves import in_waves
 
 CONTENT = ["audio_sha256", "language_code"]
 SIZE = "bigint(length(content)) AS audio_bytes"
 DIGEST = "sha2(content, 256) AS audio_sha256"
 
+# A wave is made up of at least so many stretches of neighbouring clips, so that waves are even.
+_STRETCHES_PER_WAVE = 16
+
+
+def clip_places(audio_files: DataFrame) -> DataFrame:
+    """Each ``url`` with its ``_file`` and its ``_row`` there. No content is read."""
+    file, row = _place(audio_files)
+    return audio_files.select("url", file.alias("_file"), row.alias("_row"))
+
+
+def read_in_waves(
+    folder: Folder,
+    audio_files: DataFrame,
+    located: DataFrame,
+    wave_clips: int,
+    work: Callable[[DataFrame, int], DataFrame],
+) -> StoredTable:
+    """Give ``work`` the located rows with their ``content``, and their number, wave by wave.
+
+    ``located`` has the columns of ``clip_places``, and a few rows per URL at most.
+    """
+
+    def read(wave: DataFrame) -> DataFrame:
+        per_file = dict(wave.groupBy("_file").count().collect())
+        files = audio_files.where(_place(audio_files)[0].isin(list(per_file)))
+        clips, wave = sum(per_file.values()), wave.drop("_file", "_row")
+        wave = F.broadcast(wave) if clips <= 4 * wave_clips else wave
+        return work(files.select("url", "content").join(wave, "url"), clips)
+
+    stretch = F.expr(f"_row div {max(1, wave_clips // _STRETCHES_PER_WAVE)}")
+    return in_waves(folder, located, ["_file", stretch], wave_clips, read)
+
 
 def fetch(audio_files: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     """Add expressions over ``content`` to the wanted rows whose ``url`` the store has content for.
 
-    ``wanted`` has a few rows per URL at most. Unwanted files are dropped where they are read and
-    the expressions are evaluated there, so only their results are shuffled, and never sorted.
+    The expressions are evaluated where the files are read, so no audio is shuffled.
     """
-    files, _ = split_by(audio_files.where("content IS NOT NULL"), wanted, ["url"])
-    return wanted.hint("shuffle_hash").join(files.selectExpr("url", *columns), "url")
+
+    def measure(audio: DataFrame, clips: int) -> DataFrame:
+        return audio.where("content IS NOT NULL").selectExpr(*wanted.columns, *columns)
+
+    spark = wanted.sparkSession
+    folder, located = Folder(spark, new_scratch_path(spark)), wanted.join(clip_places(audio_files), "url")
+    return read_in_waves(folder, audio_files, located, Concurrency().wave_clips, measure).read(spark)
 
 
-def recognize_files(audio_files: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
-    """Recognize each requested ``url`` in its ``language_code``; files not found give no row."""
-    audio = fetch(audio_files, requests, "content")
-    return recognize(audio, settings.required_recognizer(), settings.concurrency())
+def recognize_files(
+    folder: Folder,
+    audio_files: DataFrame,
+    requests: DataFrame,
+    settings: Settings,
+    places: DataFrame | None = None,
+) -> StoredTable:
+    """Recognize each requested ``url`` in its ``language_code``; files not found give no row.
+
+    Args:
+        places: The ``clip_places`` of at least these URLs, if they have been looked up before.
+    """
+    recognizer, concurrency = settings.required_recognizer(), settings.concurrency()
+
+    def hear(audio: DataFrame, clips: int) -> DataFrame:
+        return recognize(audio.where("content IS NOT NULL"), recognizer, concurrency, clips)
+
+    located = requests.join(clip_places(audio_files) if places is None else places, "url")
+    size = concurrency.wave_size(requests.sparkSession)
+    return read_in_waves(folder, audio_files, located, size, hear)
 
 
 def recognize_contents(
-    audio_files: DataFrame, files: DataFrame, known: DataFrame | None, settings: Settings
+    folder: Folder,
+    audio_files: DataFrame,
+    files: DataFrame,
+    known: DataFrame | None,
+    settings: Settings,
 ) -> DataFrame:
     """Recognize each distinct ``audio_sha256`` and ``language_code`` of ``files`` once.
 
@@ -37,11 +104,11 @@ def recognize_contents(
     Its failures are, since their cause may have passed.
     """
     contents = files.groupBy(*CONTENT).agg(F.expr("min(url) AS url"))
-    if known is None:
-        return recognize_files(audio_files, contents, settings).drop("url")
-    known = known.where("error_code IS NULL")
-    fresh = recognize_files(audio_files, contents.join(known, CONTENT, "left_anti"), settings)
-    return union_all([fresh.drop("url"), known])
+    kept = [] if known is None else [known.where("error_code IS NULL")]
+    for texts in kept:
+        contents = contents.join(texts, CONTENT, "left_anti")
+    fresh = recognize_files(folder, audio_files, contents, settings).read(files.sparkSession)
+    return union_all([fresh.drop("url"), *kept])
 
 
 def with_file_facts(clips: DataFrame, audio_files: DataFrame) -> DataFrame:
@@ -54,3 +121,12 @@ def with_file_facts(clips: DataFrame, audio_files: DataFrame) -> DataFrame:
             WHEN audio_bytes IS NULL THEN 'NOT_FOUND'
             END AS error_code""",
     )
+
+
+def _place(audio_files: DataFrame) -> tuple[Column, Column]:
+    """A row's file and position. A store that is not read from files counts as a single one."""
+    try:
+        metadata = audio_files.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(""), F.xxhash64("url")
+    return metadata["file_path"], metadata["row_index"]

@@ -51,3 +51,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     # or aggregation on a partitioning that the union no longer has when it runs.
     first = first.coalesce(_ALL_PARTITIONS) if others else first
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
+
+
+def _filter_by_keys(table: DataFrame, keys: DataFrame, key: list[str], how: str) -> DataFrame:
+    joined = lookup(table, keys.selectExpr(*key).distinct(), key, how)
+    return joined.selectExpr(*map(quoted, table.columns))

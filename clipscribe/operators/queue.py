@@ -39,14 +39,18 @@ def select_queue(tables: Tables, settings: Settings) -> DataFrame:
         jobs = jobs.selectExpr("*", turn).where("turn = 1").drop("turn")
     jobs = with_project(jobs, tables, "inner").where(has_project_type(settings))
     jobs = with_manifest_text(jobs, tables, "inner")
-    return with_history_count(take_next(jobs, settings.after_master_id, settings.max_jobs), tables)
+    return with_history_count(jobs, tables)
 
 
-def take_next(jobs: DataFrame, after_master_id: int | None, count: int | None) -> DataFrame:
-    """The ``count`` jobs with the lowest keys above a master id; ``None`` lifts either bound."""
+def take_next(
+    jobs: DataFrame, count: int, after_master_id: int | None, after_sub_id: int | None
+) -> DataFrame:
+    """The ``count`` jobs with the lowest keys after a job or, without its id, after a master."""
     if after_master_id is not None:
-        jobs = jobs.where(F.col("job_master_id") > after_master_id)
-    return jobs if count is None else jobs.orderBy(*JOB).limit(count)
+        master = F.col("job_master_id")
+        is_later_sibling = (master == after_master_id) & (F.col("job_sub_id") > F.lit(after_sub_id))
+        jobs = jobs.where((master > after_master_id) | is_later_sibling)
+    return jobs.orderBy(*JOB).limit(count)
 
 
 def with_reject_reason(queue: DataFrame, tables: Tables) -> DataFrame:

@@ -13,11 +13,15 @@ from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clipscribe.recognizers.protocol import LongRunningRecognizer, Recognizer, Request, best_text
+from clipscribe.sources.download import download_error_code
+
+# A task that is lost repeats about so many calls at most.
+CLIPS_PER_TASK = 2_000
 
 
 class Heard(NamedTuple):
@@ -29,17 +33,32 @@ class Heard(NamedTuple):
 
 
 class Concurrency(NamedTuple):
-    """How many calls may be under way at once: over the whole cluster, and within one task."""
+    """How many calls may be under way at once, over the cluster and in a task, and in one wave."""
 
     total: int | None = None
     per_task: int = 1
+    wave_clips: int = 250_000
 
-    def shared_out(self) -> tuple[int | None, int]:
+    def shared_out(self, spark: SparkSession) -> tuple[int | None, int]:
         """The most tasks, if there is a limit, and the calls that each of them may make at once."""
         if self.total is None:
             return None, self.per_task
-        tasks = math.ceil(self.total / self.per_task)
-        return tasks, self.total // tasks
+        calls = min(self.per_task, math.ceil(self.total / spark.sparkContext.defaultParallelism))
+        return self.total // calls, calls
+
+    def wave_size(self, spark: SparkSession) -> int:
+        """Under a limit, a wave is no more than its tasks can take."""
+        tasks = self.shared_out(spark)[0]
+        return min(self.wave_clips, tasks * CLIPS_PER_TASK) if tasks else self.wave_clips
+
+    def spread(self, rows: DataFrame, clips: int | None) -> DataFrame:
+        """Deal rows to tasks by their number, if it is known, and not by their size in bytes."""
+        tasks = self.shared_out(rows.sparkSession)[0]
+        if clips is not None:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            wanted = max(1, min(clips, cores), math.ceil(clips / CLIPS_PER_TASK))
+            tasks = min(tasks or wanted, wanted)
+        return rows.repartition(tasks, *rows.drop("content").columns) if tasks else rows
 
 
 ONE_CALL_PER_TASK = Concurrency()
@@ -53,14 +72,19 @@ def recognize(
     audio: DataFrame,
     recognizer: Callable[[], Recognizer],
     concurrency: Concurrency = ONE_CALL_PER_TASK,
+    clips: int | None = None,
 ) -> DataFrame:
-    """Replace each row's ``content`` by what is heard in it, in the row's ``language_code``."""
-    tasks, calls = concurrency.shared_out()
+    """Replace each row's ``content`` by what is heard in it, in the row's ``language_code``.
+
+    Args:
+        clips: The number of rows. Without it and without a limit, they stay in their partitions.
+    """
+    calls = concurrency.shared_out(audio.sparkSession)[1]
 
     def hear_batch(client: Recognizer, batch: pa.RecordBatch) -> list[Heard]:
         return _call_each(partial(_hear, client), _requests(batch), calls)
 
-    return _map_batches(audio, recognizer, hear_batch, tasks)
+    return _map_batches(concurrency.spread(audio, clips), recognizer, hear_batch)
 
 
 def download_and_recognize(
@@ -70,21 +94,19 @@ def download_and_recognize(
     concurrency: Concurrency = ONE_CALL_PER_TASK,
 ) -> DataFrame:
     """Fetch each row's ``url`` and recognize it on the spot, so the audio never enters Spark."""
-    tasks, calls = concurrency.shared_out()
+    calls = concurrency.shared_out(requests.sparkSession)[1]
 
     def hear_url(client: Recognizer, row: dict) -> Heard:
         try:
             content = download(row["url"])
         except Exception as error:
-            return _failure(error, "NOT_FOUND")
+            return _failure(error, download_error_code(error))
         return _hear(client, Request(content, row["language_code"]))
 
     def hear_batch(client: Recognizer, batch: pa.RecordBatch) -> list[Heard]:
         return _call_each(partial(hear_url, client), batch.to_pylist(), calls)
 
-    # URLs are small but slow to work on, so their size must not decide the number of tasks.
-    tasks = tasks or 4 * requests.sparkSession.sparkContext.defaultParallelism
-    return _map_batches(requests.repartition(tasks, "url"), recognizer, hear_batch, None)
+    return _map_batches(concurrency.spread(requests, requests.count()), recognizer, hear_batch)
 
 
 def recognize_by_polling(
@@ -99,7 +121,7 @@ def recognize_by_polling(
 
     An open operation counts as a call. A task shares each wait among all that it has open.
     """
-    tasks, calls = concurrency.shared_out()
+    calls = concurrency.shared_out(audio.sparkSession)[1]
 
     def hear_batch(client: LongRunningRecognizer, batch: pa.RecordBatch) -> list[Heard]:
         operations = _Operations(client, deadline_seconds, poll_seconds)
@@ -109,7 +131,7 @@ def recognize_by_polling(
         operations.wait_until_fewer_than(1)
         return operations.heard
 
-    return _map_batches(audio, recognizer, hear_batch, tasks)
+    return _map_batches(concurrency.spread(audio, None), recognizer, hear_batch)
 
 
 class _Operations:
@@ -192,7 +214,6 @@ def _map_batches(
     rows: DataFrame,
     recognizer: Callable[[], Any],
     hear_batch: Callable[[Any, pa.RecordBatch], list[Heard]],
-    max_tasks: int | None,
 ) -> DataFrame:
     def hear_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = None
@@ -203,4 +224,4 @@ def _map_batches(
 
     kept = [field for field in rows.schema if field.name != "content"]
     schema = StructType([*kept, *(StructField(name, StringType()) for name in Heard._fields)])
-    return (rows.coalesce(max_tasks) if max_tasks else rows).mapInArrow(hear_batches, schema)
+    return rows.mapInArrow(hear_batches, schema)

@@ -2,5 +2,6 @@
 
 Each takes a session and a ``source`` folder and returns a DataFrame. Jobs that change tables also
 take a ``target`` folder, and write to a new folder under ``spark.checkpoint.dir`` without one.
+Jobs that take ``settings`` use those of ``clipscribe.settings.configure`` if given none.
 The source is never changed. ``sql/`` states in plain SQL what the jobs return.
 """

@@ -15,7 +15,7 @@ from clipscribe.functions.wav import (
     header_field,
 )
 from clipscribe.operators.payloads import RECORDING_TABLES, recordings
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.tables import read_table, read_tables
 
 
@@ -50,9 +50,10 @@ def audio_format_check(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unreferenced_audio(
-    spark: SparkSession, source: str, settings: Settings = REHEARSAL, *, grace_days: int = 7
+    spark: SparkSession, source: str, settings: Settings | None = None, *, grace_days: int = 7
 ) -> DataFrame:
     """List files past their grace period that no readable manifest names. Nothing is deleted."""
+    settings = settings or configured()
     tables = read_tables(spark, source, *RECORDING_TABLES, "audio_files")
     urls = "array_append(coalesce(manifest.clips.url, array()), manifest.recording_url)"
     named = recordings(tables).selectExpr(f"explode({urls}) AS url").distinct()

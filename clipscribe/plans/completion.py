@@ -12,35 +12,39 @@ from clipscribe.operators.completion import (
 )
 from clipscribe.operators.keyed import apply_changes
 from clipscribe.operators.recording import stamped
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import begin_run
 
 
 def complete_segments(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Promote each waiting segment whose transcription masters are all complete."""
+    settings = settings or configured()
     return _complete(spark, source, target, settings, "segments", "job_masters")
 
 
 def complete_sections(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Promote each waiting section that has exactly as many complete segments as it declares."""
+    settings = settings or configured()
     return _complete(spark, source, target, settings, "sections", "segments")
 
 
 def complete_assignees(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Promote each waiting assignee whose transcription jobs in the section are all complete."""
+    settings = settings or configured()
     return _complete(spark, source, target, settings, "section_users", "job_subs")
 
 
 def completion_cascade(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Run all three roll-ups, as a cycle without pending work does, and list the promotions."""
+    settings = settings or configured()
     run = begin_run(spark, "completion_cascade", source, target, settings)
     tables = run.base.read_all(*ROLLUP_TABLES)
     promotions = run.save("promotions", stamped(cascade(tables), run.run_time(settings)))

@@ -18,14 +18,12 @@ from clipscribe.operators.queue import accepted, rejected, screened_queue
 from clipscribe.operators.recording import attempt_changes, claim_changes, stamped
 from clipscribe.operators.standing import job_records, jobs_with_added_history
 from clipscribe.plans.steps import and_audio, report_totals, step_reports, transcribe_queue
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, begin_run
 from clipscribe.sources.tables import Snapshot
 
 CYCLE_TABLES = [*QUEUE_TABLES, *CONTENT_TABLES]
 
-_REHEARSAL_OF_ALL_TYPES = REHEARSAL.but(project_types=None)
-
 # The columns that the list of changed rows shows, and their names there.
 _LISTED_AS = {
     "state": "state",
@@ -45,13 +43,14 @@ class Cycle(NamedTuple):
 
 
 def run_cycle(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> Cycle:
     """Run one cycle and publish its seven updated tables together.
 
     Called again with the same arguments, it finishes a run that stopped, from the outcomes saved
     so far, and leaves a finished run as it is.
     """
+    settings = settings or configured()
     run = begin_run(spark, "cycle", source, target, settings)
     return complete_cycle(run, run.base.read_all(*and_audio(CYCLE_TABLES, settings)), settings)
 
@@ -69,9 +68,10 @@ def complete_cycle(run: Draft, tables: Tables, settings: Settings) -> Cycle:
 
 
 def transcription_cycle(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Run one cycle and list every row that it inserted or updated, in its final form."""
+    settings = settings or configured()
     cycle = run_cycle(spark, source, target, settings)
     return union_all(
         _changed_rows(name, cycle.tables[name], change) for name, change in cycle.changes.items()
@@ -79,37 +79,38 @@ def transcription_cycle(
 
 
 def cycle_summary(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    settings: Settings = _REHEARSAL_OF_ALL_TYPES,
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Run one cycle and count the jobs read, rejected, completed and failed per project type.
 
-    A master belongs to one type, so all types share a single pass over the tables.
+    A master belongs to one type, so all types share a single pass over the tables. Given no
+    settings, it takes the configured ones but for every type.
     """
+    settings = settings or configured().but(project_types=None)
     return run_cycle(spark, source, target, settings).tables["run_summary"]
 
 
 def transcribe_all_siblings(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Run a cycle over every pending job, so that one that always fails starves no sibling.
 
     A master takes the outcome of its processed job with the highest id. Returns the processed jobs.
     """
+    settings = settings or configured()
     tables = run_cycle(spark, source, target, settings.but(one_per_master=False)).tables
     jobs = with_master(job_records(tables["outcomes"].select(JOB), tables), tables, "current_state")
     return jobs.selectExpr(*JOB, "state", "value", "history_cnt", "current_state AS master_state")
 
 
 def claim_jobs(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Mark the jobs that a cycle would run, and their masters, as in progress and log the claims.
 
     Returns every job afterwards; ``claim_id`` is the history row that it gained, if any.
     """
+    settings = settings or configured()
     run = begin_run(spark, "claim_jobs", source, target, settings)
     tables = run.base.read_all(*QUEUE_TABLES)
     jobs = accepted(screened_queue(tables, settings)).drop("clips")
@@ -119,12 +120,13 @@ def claim_jobs(
 
 
 def transcribe_jobs(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Turn each pending job's manifest into a transcript, or into ``ERROR`` if a clip fails.
 
     The workflow tables stay as they are.
     """
+    settings = settings or configured()
     run = begin_run(spark, "transcribe_jobs", source, target, settings)
     step = transcribe_queue(run, run.base.read_all(*and_audio(QUEUE_TABLES, settings)), settings)
     run.finish("rejected_jobs", rejected(step.queue))
@@ -132,9 +134,10 @@ def transcribe_jobs(
 
 
 def record_outcomes(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Run a cycle without its roll-ups, and return every transcription job as it stands then."""
+    settings = settings or configured()
     run = begin_run(spark, "record_outcomes", source, target, settings)
     tables = run.base.read_all(*and_audio(QUEUE_TABLES, settings))
     step = transcribe_queue(run, tables, settings)

@@ -9,18 +9,19 @@ from clipscribe.operators.payloads import stt_jobs, with_master
 from clipscribe.operators.queue import backlog, screened_queue, select_queue
 from clipscribe.operators.recording import check_fail_requests, failure_changes, stamped
 from clipscribe.operators.standing import jobs_with_added_history
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, begin_run
 
 
 def fail_jobs(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Fail the jobs and masters that ``fail_requests`` names, whatever their process or state.
 
     Requests that would collide with a history id go to the table ``refused_requests``. Returns
     every job afterwards; ``fail_id`` is the history row that it gained, if any.
     """
+    settings = settings or configured()
     run = begin_run(spark, "fail_jobs", source, target, settings)
     tables = run.base.read_all("fail_requests", "job_subs", "job_masters", "job_sub_histories")
     granted, written = _fail_requested(run, tables, tables["fail_requests"], settings)
@@ -28,12 +29,13 @@ def fail_jobs(
 
 
 def fail_rejected_jobs(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Fail the pending jobs with an unreadable manifest or unknown language, so that it shows.
 
     Returns the added history rows, with each job's reason and earlier states.
     """
+    settings = settings or configured()
     run = begin_run(spark, "fail_rejected_jobs", source, target, settings)
     tables = run.base.read_all(*QUEUE_TABLES)
     jobs = screened_queue(tables, settings).where("reject_reason IN ('MANIFEST', 'LANGUAGE')")
@@ -59,7 +61,7 @@ def release_stale_claims(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     *,
     stale_hours: int = 24,
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def release_stale_claims(
 
     Returns the stale jobs; ``requeued`` says whether the next cycle's queue holds them.
     """
+    settings = settings or configured()
     run = begin_run(spark, "release_stale_claims", source, target, settings, hours=stale_hours)
     tables = run.base.read_all(*QUEUE_TABLES)
     oldest_live = f"{timestamp(run.run_time(settings))} - INTERVAL {stale_hours} HOURS"

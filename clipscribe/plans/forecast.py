@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
 from clipscribe.operators.payloads import stt_jobs
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.scratch import pin
 from clipscribe.sources.tables import read_table
 
@@ -13,7 +13,7 @@ from clipscribe.sources.tables import read_table
 def forecast_job_arrivals(
     spark: SparkSession,
     source: str,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     *,
     days: int = 14,
     held_out_days: int = 14,
@@ -25,6 +25,7 @@ def forecast_job_arrivals(
     pass 0 to look ahead. Single projects are too bursty to show a weekly rhythm, so it is the mean
     total of that weekday times the project's share, both weighted towards recent days.
     """
+    settings = settings or configured()
     start = f"date_sub(DATE '{settings.now().date()}', {held_out_days})"
     arrivals = pin(
         stt_jobs(read_table(spark, source, "job_subs"))

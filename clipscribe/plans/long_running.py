@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipscribe.model import JOB, QUEUE_TABLES
 from clipscribe.operators.history import with_history_count
-from clipscribe.operators.joins import lookup
+from clipscribe.operators.joins import lookup, matching
 from clipscribe.operators.keyed import apply_changes
 from clipscribe.operators.operations import (
     RUNNING_JOB_TABLES,
@@ -16,7 +16,7 @@ from clipscribe.operators.operations import (
 from clipscribe.operators.payloads import stored_transcripts, stt_jobs, with_manifest, with_project
 from clipscribe.operators.recording import closing_changes, stamped
 from clipscribe.operators.transcription import REQUEST
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import begin_run
 from clipscribe.sources.tables import read_table, read_tables
 
@@ -27,23 +27,25 @@ def operation_results(spark: SparkSession, source: str) -> DataFrame:
 
 
 def finish_long_running_jobs(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Close the jobs in progress that the logged responses decide, and leave the others open.
 
     A closed job's history row is numbered after its highest one, so it never replaces another.
     Returns every job that was in progress, with its new state and value.
     """
+    settings = settings or configured()
     run = begin_run(spark, "finish_long_running_jobs", source, target, settings)
     tables = run.base.read_all(*QUEUE_TABLES, "recognition_events")
     operations = reduce_operations(tables["recognition_events"])
     closed = assemble_running_jobs(running_entries(tables), operations).where("state != 'PROGRESS'")
-    closed = with_history_count(closed, tables, "max(id) AS last_history_id").selectExpr(
+    running = stt_jobs(tables["job_subs"], "PROGRESS").selectExpr(*JOB)
+    logged = {"job_sub_histories": matching(tables["job_sub_histories"], running, JOB)}
+    closed = with_history_count(closed, logged, "max(id) AS last_history_id").selectExpr(
         "*", "greatest(history_cnt, last_history_id) + 1 AS next_history_id"
     )
     closed = run.save("outcomes", stamped(closed, run.run_time(settings)))
     run.finish_all(apply_changes(tables, closing_changes(closed)))
-    running = stt_jobs(tables["job_subs"], "PROGRESS").selectExpr(*JOB)
     return running.join(closed, JOB, "left").selectExpr(
         *JOB, "coalesce(state, 'PROGRESS') AS state", "value"
     )

@@ -20,7 +20,7 @@ from clipscribe.operators.payloads import (
     with_master,
 )
 from clipscribe.operators.risk import RiskModel
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, begin_run
 from clipscribe.sources.scratch import pin
 
@@ -46,11 +46,12 @@ def predict_first_attempt_failure(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     *,
     held_out_days: int = 31,
 ) -> DataFrame:
     """Score how likely a job is to fail at the first try, by its manifest, project and user."""
+    settings = settings or configured()
     job = "predict_first_attempt_failure"
     run = begin_run(spark, job, source, target, settings, held_out_days=held_out_days)
     examples = failure_examples(run.base.read_all(*JOB_TABLES))
@@ -62,11 +63,12 @@ def predict_transcript_rejection(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     *,
     held_out_days: int = 31,
 ) -> DataFrame:
     """Score how likely a transcript is to be rejected in review, by its text, project and user."""
+    settings = settings or configured()
     job = "predict_transcript_rejection"
     run = begin_run(spark, job, source, target, settings, held_out_days=held_out_days)
     examples = rejection_examples(run.base.read_all(*TRANSCRIPT_TABLES))

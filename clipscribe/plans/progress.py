@@ -8,7 +8,7 @@ from clipscribe.functions.times import elapsed, timestamp
 from clipscribe.model import SECTION, SEGMENT
 from clipscribe.operators.ordered import with_group_totals, with_preceding
 from clipscribe.operators.payloads import stt_jobs
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.tables import read_table, read_tables
 
 
@@ -50,8 +50,9 @@ def project_progress(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def backlog_aging(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
+def backlog_aging(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Count each project's open transcription jobs by how old they are at the run time."""
+    settings = settings or configured()
     now = timestamp(settings.now())
     age_band = f"""CASE
         WHEN created_datetime IS NULL THEN 'UNKNOWN'

@@ -18,10 +18,11 @@ from clipscribe.operators.queue import (
     rejected,
     screened_queue,
     select_queue,
+    take_next,
     with_reject_reason,
 )
 from clipscribe.recognizers.protocol import SAMPLE_BITS, SAMPLE_RATE_HZ
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import begin_run
 from clipscribe.sources.scratch import pin
 from clipscribe.sources.tables import read_tables
@@ -29,8 +30,9 @@ from clipscribe.sources.tables import read_tables
 _BYTES_PER_SECOND = SAMPLE_RATE_HZ * SAMPLE_BITS // 8
 
 
-def pending_jobs(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
+def pending_jobs(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The work queue: waiting or failed jobs with their manifest, language and history count."""
+    settings = settings or configured()
     return select_queue(backlog(read_tables(spark, source, *QUEUE_TABLES)), settings).selectExpr(
         *JOB,
         "process_code",
@@ -52,9 +54,10 @@ def pending_jobs(spark: SparkSession, source: str, settings: Settings = REHEARSA
 
 
 def rejected_jobs(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Quarantine the pending jobs that cannot be started, each with its reason."""
+    settings = settings or configured()
     run = begin_run(spark, "rejected_jobs", source, target, settings)
     queue = screened_queue(run.base.read_all(*QUEUE_TABLES), settings)
     return run.finish("rejected_jobs", rejected(queue))
@@ -63,27 +66,32 @@ def rejected_jobs(
 def next_job_pages(
     spark: SparkSession,
     source: str,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     *,
     page_size: int = 100,
     pages: int = 3,
+    after_master_id: int | None = None,
+    after_sub_id: int | None = None,
 ) -> DataFrame:
-    """The next pages of the queue in key order, resuming after ``settings.after_master_id``."""
-    tables = read_tables(spark, source, *QUEUE_TABLES)
-    taken = select_queue(backlog(tables), settings.but(max_jobs=page_size * pages))
+    """The next pages of the queue in key order, resuming after the key of the last job seen.
+
+    Without ``after_sub_id`` they resume after all jobs of that master.
+    """
+    settings = settings or configured()
+    queue = select_queue(backlog(read_tables(spark, source, *QUEUE_TABLES)), settings)
+    shown = queue.select(*JOB, "state", "to_lang", "history_cnt")
+    taken = take_next(shown, page_size * pages, after_master_id, after_sub_id)
     place = "row_number() OVER (ORDER BY job_master_id, job_sub_id) - 1 AS place"
     return taken.selectExpr("*", place).selectExpr(
         f"int(place div {page_size}) + 1 AS page_no",
         f"place % {page_size} + 1 AS page_pos",
-        *JOB,
-        "state",
-        "to_lang",
-        "history_cnt",
+        *shown.columns,
     )
 
 
-def queue_blockers(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
+def queue_blockers(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """For each waiting or failed job, ``READY`` or the first reason a cycle would not run it."""
+    settings = settings or configured()
     tables = backlog(read_tables(spark, source, *QUEUE_TABLES))
     jobs = with_group_totals(
         open_jobs(tables["job_subs"]), ["job_master_id"], "min(job_sub_id) AS first_sub_id"
@@ -107,9 +115,10 @@ def queue_blockers(spark: SparkSession, source: str, settings: Settings = REHEAR
 
 
 def pending_audio_volume(
-    spark: SparkSession, source: str, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Size the next cycle's clips and seconds of audio per project, without recognizing any."""
+    settings = settings or configured()
     tables = read_tables(spark, source, *QUEUE_TABLES, "audio_files")
     uses = pin(
         accepted(screened_queue(tables, settings))
@@ -138,12 +147,17 @@ def pending_audio_volume(
 
 
 def plan_cycle_batches(
-    spark: SparkSession, source: str, settings: Settings = REHEARSAL, *, clips_per_batch: int = 500
+    spark: SparkSession,
+    source: str,
+    settings: Settings | None = None,
+    *,
+    clips_per_batch: int = 500,
 ) -> DataFrame:
     """Cut the queue, one job per master in key order, into batches of about equal clip count.
 
     No job is split, so a batch may run over by its last job.
     """
+    settings = settings or configured()
     tables = read_tables(spark, source, *QUEUE_TABLES)
     jobs = accepted(screened_queue(tables, settings.but(one_per_master=True)))
     sizes = pin(jobs.selectExpr(*JOB, "bigint(coalesce(array_size(clips), 0)) AS clip_cnt"))

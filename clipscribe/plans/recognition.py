@@ -9,40 +9,69 @@ from clipscribe.operators.audio import (
     CONTENT,
     DIGEST,
     SIZE,
+    clip_places,
     fetch,
+    read_in_waves,
     recognize_contents,
     with_file_facts,
 )
 from clipscribe.operators.payloads import clips_of
 from clipscribe.operators.queue import accepted, screened_queue
-from clipscribe.operators.recognition import in_language, recognize, recognize_by_polling
+from clipscribe.operators.recognition import (
+    Concurrency,
+    in_language,
+    recognize,
+    recognize_by_polling,
+)
 from clipscribe.operators.transcription import REQUEST, all_entries, clip_requests, with_texts
-from clipscribe.plans.steps import and_audio, recognize_requests
-from clipscribe.settings import REHEARSAL, Settings
-from clipscribe.sources.audio_folder import read_audio_folder, read_audio_index, write_audio_folder
-from clipscribe.sources.output import begin_run
+from clipscribe.plans.steps import and_audio, saved_queue, texts_for
+from clipscribe.settings import Settings, configured
+from clipscribe.sources.audio_folder import (
+    INDEX_FOLDER,
+    INDEX_TABLE,
+    list_audio_folder,
+    read_audio_files,
+    read_audio_index,
+    write_audio_files,
+)
+from clipscribe.sources.output import Draft, begin_run
 from clipscribe.sources.scratch import new_output_path, pin
-from clipscribe.sources.tables import read_table, read_tables
+from clipscribe.sources.tables import Snapshot, read_table, read_tables
+from clipscribe.sources.waves import in_waves
 
 
-def fetch_clip_audio(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
+def fetch_clip_audio(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """The size and digest of the stored audio of every pending clip, or why there is none."""
+    settings = settings or configured()
     tables = read_tables(spark, source, *QUEUE_TABLES, "audio_files")
     clips = with_file_facts(clips_of(_runnable_jobs(tables, settings)), tables["audio_files"])
     return clips.selectExpr(*JOB, "pos", "url", "error_code", "audio_bytes", "audio_sha256")
 
 
-def recognize_clips(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
+def recognize_clips(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Recognize every pending clip in its project's language. An error fails that clip alone."""
-    jobs, texts = _recognize_pending(spark, source, settings)
+    settings = settings or configured()
+    run = begin_run(spark, "recognize_clips", source, target, settings)
+    jobs, texts = _recognize_pending(run, settings, None)
     return with_texts(clips_of(jobs, "language_code"), texts).selectExpr(
         *JOB, "pos", "clip_index", "language_code", "stt_text", "error_code"
     )
 
 
-def failure_causes(spark: SparkSession, source: str, settings: Settings = REHEARSAL) -> DataFrame:
-    """Why each pending job would fail, and how many recognized clips would be thrown away."""
-    jobs, texts = _recognize_pending(spark, source, settings)
+def failure_causes(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
+) -> DataFrame:
+    """Why each pending job would fail, and how many recognized clips would be thrown away.
+
+    If the source is a cycle's output, what that cycle heard and failed on is not paid for again.
+    """
+    settings = settings or configured()
+    run = begin_run(spark, "failure_causes", source, target, settings)
+    jobs, texts = _recognize_pending(run, settings, _last_texts(spark, source))
     has_error = "pos IS NOT NULL AND error_code IS NOT NULL"
     return (
         with_texts(all_entries(jobs, *JOB, "language_code"), texts)
@@ -67,13 +96,16 @@ def failure_causes(spark: SparkSession, source: str, settings: Settings = REHEAR
 
 
 def failing_audio_files(
-    spark: SparkSession, source: str, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """The missing or unusable files that pending jobs fail on, to decide which to replace first.
 
-    ``only_cause_cnt`` counts the jobs that this file alone keeps from completing.
+    ``only_cause_cnt`` counts the jobs that this file alone keeps from completing. If the source is
+    a cycle's output, what that cycle heard and failed on is not paid for again.
     """
-    jobs, texts = _recognize_pending(spark, source, settings)
+    settings = settings or configured()
+    run = begin_run(spark, "failing_audio_files", source, target, settings)
+    jobs, texts = _recognize_pending(run, settings, _last_texts(spark, source))
     return (
         with_texts(clips_of(jobs, "language_code"), texts)
         .where("error_code IS NOT NULL")
@@ -87,22 +119,24 @@ def failing_audio_files(
 
 
 def recognize_distinct_audio(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Recognize equal audio once per language, however many pending clips and URLs share it.
 
     The texts go to the table ``audio_texts``, along with those of ``settings.known_texts``. Name
     the target as ``known_texts`` of a later run and it pays for none of them again.
     """
+    settings = settings or configured()
     run = begin_run(spark, "recognize_distinct_audio", source, target, settings)
     tables = run.base.read_all(*QUEUE_TABLES, "audio_files")
     audio_files = tables["audio_files"]
     clips = clips_of(_runnable_jobs(tables, settings), "language_code")
     uses = clips.groupBy(*REQUEST).agg(*exprs("count(*) AS clip_cnt"))
-    files = run.save("audio_digests", fetch(audio_files, uses, DIGEST))
+    files = run.save("audio_digests", lambda: fetch(audio_files, uses, DIGEST))
 
     known = read_table(spark, settings.known_texts, "audio_texts") if settings.known_texts else None
-    texts = run.finish("audio_texts", recognize_contents(audio_files, files, known, settings))
+    texts = recognize_contents(run.folder_for("audio_texts"), audio_files, files, known, settings)
+    texts = run.finish("audio_texts", texts)
     return (
         files.groupBy(*CONTENT)
         .agg(*exprs("sum(clip_cnt) AS clip_cnt", "count(*) AS url_cnt"))
@@ -115,7 +149,7 @@ def recognize_long_running(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     *,
     language_code: str = DEFAULT_LANGUAGE_CODE,
     deadline_seconds: float = 600.0,
@@ -126,38 +160,56 @@ def recognize_long_running(
 
     ``settings.recognizer`` must make a ``LongRunningRecognizer``.
     """
+    settings = settings or configured()
     run = begin_run(spark, "recognize_long_running", source, target, language=language_code)
-    audio = run.base.read("audio_files").selectExpr("url", SIZE, "content")
-    texts = recognize_by_polling(
-        in_language(audio, language_code),
-        settings.required_recognizer(),
-        settings.but(calls_per_task=operations_per_task).concurrency(),
-        deadline_seconds=deadline_seconds,
-        poll_seconds=poll_seconds,
-    )
-    return run.finish("file_texts", texts).selectExpr(
-        "url", "audio_bytes", "stt_text IS NULL AS failed", "stt_text"
-    )
+    recognizer = settings.required_recognizer()
+    concurrency = settings.but(calls_per_task=operations_per_task).concurrency()
+
+    def hear(audio: DataFrame, clips: int) -> DataFrame:
+        return recognize_by_polling(
+            in_language(audio.selectExpr("url", SIZE, "content"), language_code),
+            recognizer,
+            concurrency,
+            deadline_seconds=deadline_seconds,
+            poll_seconds=poll_seconds,
+        )
+
+    store, size = run.base.read("audio_files"), concurrency.wave_size(spark)
+    waves = read_in_waves(run.folder_for("file_texts"), store, clip_places(store), size, hear)
+    texts = run.keep("file_texts", waves)
+    run.publish()
+    return texts.selectExpr("url", "audio_bytes", "stt_text IS NULL AS failed", "stt_text")
 
 
 def save_pending_audio(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Save the audio of the pending clips as files, for tools that cannot read tables.
 
-    Returns each file's name in the folder, its URL and its size.
+    Returns each file's name in the folder, its URL and its size. Like other jobs, it takes up a
+    run that stopped and leaves a finished one alone.
     """
-    tables = read_tables(spark, source, *QUEUE_TABLES, "audio_files")
-    urls = clip_requests(_runnable_jobs(tables, settings)).select("url").distinct()
-    audio = fetch(tables["audio_files"], urls, "content")
-    return write_audio_folder(audio, target or new_output_path(spark, "pending_audio"))
+    settings = settings or configured()
+    target = target or new_output_path(spark, "pending_audio")
+    run = begin_run(spark, "save_pending_audio", source, f"{target}/{INDEX_FOLDER}", settings)
+    tables = run.base.read_all(*QUEUE_TABLES, "audio_files")
+    store = tables["audio_files"]
+    urls = clip_requests(accepted(screened_queue(tables, settings))).select("url").distinct()
+
+    def write(audio: DataFrame, clips: int) -> DataFrame:
+        return write_audio_files(audio.where("content IS NOT NULL"), target)
+
+    folder, located = run.folder_for(INDEX_TABLE), urls.join(clip_places(store), "url")
+    index = run.keep(INDEX_TABLE, read_in_waves(folder, store, located, settings.wave_clips, write))
+    run.publish()
+    return index
 
 
 def transcribe_folder(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     *,
     language_code: str = DEFAULT_LANGUAGE_CODE,
 ) -> DataFrame:
@@ -165,21 +217,27 @@ def transcribe_folder(
 
     A file that ``save_pending_audio`` wrote is listed under its URL, any other under its name.
     """
+    settings = settings or configured()
     run = begin_run(spark, "transcribe_folder", source, target, language=language_code)
-    audio = read_audio_folder(spark, source).selectExpr("file_name", SIZE, DIGEST, "content")
-    audio = in_language(audio, language_code)
-    texts = recognize(audio, settings.required_recognizer(), settings.concurrency())
+    recognizer, concurrency = settings.required_recognizer(), settings.concurrency()
+
+    def hear(names: DataFrame) -> DataFrame:
+        # The names are dealt out and not the audio, which each task reads for itself.
+        audio = read_audio_files(concurrency.spread(names, names.count()), source)
+        audio = in_language(audio.selectExpr("file_name", SIZE, DIGEST, "content"), language_code)
+        return recognize(audio, recognizer, Concurrency(per_task=concurrency.shared_out(spark)[1]))
+
+    names, size = list_audio_folder(spark, source), concurrency.wave_size(spark)
+    waves = in_waves(run.folder_for("file_texts"), names, ["file_name"], size, hear)
+    texts = run.keep("file_texts", waves)
+    run.publish()
     urls = read_audio_index(spark, source).drop("audio_bytes")
-    return (
-        run.finish("file_texts", texts)
-        .join(urls, "file_name", "left")
-        .selectExpr(
-            "coalesce(url, file_name) AS url",
-            "audio_bytes",
-            "audio_sha256",
-            "stt_text IS NULL AS failed",
-            "stt_text",
-        )
+    return texts.join(urls, "file_name", "left").selectExpr(
+        "coalesce(url, file_name) AS url",
+        "audio_bytes",
+        "audio_sha256",
+        "stt_text IS NULL AS failed",
+        "stt_text",
     )
 
 
@@ -188,9 +246,16 @@ def _runnable_jobs(tables: Tables, settings: Settings) -> DataFrame:
     return pin(jobs.selectExpr(*JOB, "language_code", "clips"))
 
 
+def _last_texts(spark: SparkSession, source: str) -> DataFrame | None:
+    last = Snapshot.newest(spark, source)
+    return last.read("clip_texts") if last.has_stored("clip_texts") else None
+
+
 def _recognize_pending(
-    spark: SparkSession, source: str, settings: Settings
+    run: Draft, settings: Settings, heard: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
-    tables = read_tables(spark, source, *and_audio(QUEUE_TABLES, settings))
-    jobs = _runnable_jobs(tables, settings)
-    return jobs, pin(recognize_requests(clip_requests(jobs), tables, settings))
+    tables = run.base.read_all(*and_audio(QUEUE_TABLES, settings))
+    jobs = accepted(saved_queue(run, tables, settings)).select(*JOB, "language_code", "clips")
+    texts = texts_for(run, jobs, tables, settings, heard)
+    run.publish()
+    return jobs, texts

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipscribe.concurrency import for_each
 from clipscribe.functions import exprs
 from clipscribe.model import JOB, TABLES, Tables
+from clipscribe.operators.audio import clip_places
 from clipscribe.operators.completion import cascade_over_cycles, promotion_changes
 from clipscribe.operators.joins import matching, union_all
 from clipscribe.operators.keyed import Change, apply_changes, last_per_key
@@ -24,13 +25,15 @@ from clipscribe.operators.standing import job_records
 from clipscribe.operators.transcription import clip_requests, job_outcomes
 from clipscribe.plans.cycle import CYCLE_TABLES, run_cycle
 from clipscribe.plans.steps import (
+    Transcribed,
     and_audio,
     recognize_requests,
     report_totals,
+    saved_queue,
     step_reports,
     transcribe_queue,
 )
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Output, begin_run
 from clipscribe.sources.scratch import pin
 from clipscribe.sources.tables import read_table
@@ -39,12 +42,13 @@ CYCLE_INTERVAL = timedelta(minutes=10)
 
 
 def retry_after_cycle(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Run a cycle on the output of an earlier one, and compare each job's outcome in the two.
 
     Failed jobs are selected again without limit; a success replaces their ``ERROR`` result.
     """
+    settings = settings or configured()
     first = read_table(spark, source, "outcomes").selectExpr(*JOB, "state AS first_state")
     tables = run_cycle(spark, source, target, settings).tables
     second = tables["outcomes"].selectExpr(*JOB, "state AS second_state")
@@ -54,22 +58,26 @@ def retry_after_cycle(
 
 
 def drain_queue(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Repeat the cycle until one completes no job, and return each claimed job's attempts.
 
     With a fixed run time, cycles are stamped ten minutes apart. They work on the shrinking backlog
     alone and publish only their outcomes and counts; the full tables are written once, at the end.
-    Clips that were heard in one cycle are not sent to the recognizer in the next.
+    Clips are located once, and those heard in one cycle are not recognized again in the next.
     """
+    settings = settings or configured()
     output = Output(spark, "drain_queue", source, target, settings)
     start = output.source.read_all(*and_audio(CYCLE_TABLES, settings))
     first_run = output.draft(1).run_time(settings)
-    tables, heard, outcomes, summaries = start, [], [], []
+    # Siblings share their master's manifest, so the first queue names the clips of all cycles.
+    wanted = clip_requests(saved_queue(output.draft(1), start, settings))
+    if not settings.download:
+        start["clip_places"] = pin(matching(clip_places(start["audio_files"]), wanted, ["url"]))
+    tables, heard, outcomes, summaries = start, None, [], []
     for cycle in count(1):
         run = output.draft(cycle)
         step = transcribe_queue(run, tables, settings, heard)
-        heard.append(step.texts.where("error_code IS NULL"))
         outcomes.append(step.outcomes.selectExpr("*", f"{cycle} AS cycle"))
         summary = run.save_all(step_reports(step, start, settings))["run_summary"]
         summaries.append(summary.selectExpr(f"{cycle} AS cycle", "*"))
@@ -77,7 +85,8 @@ def drain_queue(
         run.publish(**totals)
         if not totals["complete_cnt"]:
             break
-        tables = _remaining_backlog(tables, step.outcomes, settings)
+        tables = _remaining_backlog(tables, step, settings)
+        heard = tables["heard"]
         if settings.run_time:
             settings = settings.but(run_time=settings.run_time + CYCLE_INTERVAL)
 
@@ -99,21 +108,20 @@ def drain_queue(
 
 
 def retranscribe_stale_jobs(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = REHEARSAL
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Transcribe complete jobs again whose manifest changed after their transcript was stored.
 
     All project types count. Only a success replaces the stored value; states and histories stay.
     """
+    settings = settings or configured()
     run = begin_run(spark, "retranscribe_stale_jobs", source, target, settings)
     names = ["job_subs", "job_masters", "job_sub_results", "projects"]
     tables = run.base.read_all(*and_audio(names, settings))
     stale = run.save("stale_jobs", lambda: _stale_jobs(tables))
 
     runnable = stale.where("is_runnable")
-    texts = run.save(
-        "clip_texts", lambda: recognize_requests(clip_requests(runnable), tables, settings)
-    )
+    texts = recognize_requests(run, clip_requests(runnable), tables, settings)
     outcomes = run.save("outcomes", stamped(job_outcomes(runnable, texts), run.run_time(settings)))
     fresh = Change(outcomes.where("state = 'COMPLETE'"), ("value", "updated_datetime"))
     written = run.finish_all(apply_changes(tables, {"job_sub_results": fresh}))
@@ -124,20 +132,23 @@ def retranscribe_stale_jobs(
     )
 
 
-def _remaining_backlog(tables: Tables, outcomes: DataFrame, settings: Settings) -> Tables:
-    """The tables as the next selection must see them, cut down to the jobs it may still take."""
+def _remaining_backlog(tables: Tables, step: Transcribed, settings: Settings) -> Tables:
+    """The tables and the ``heard`` texts, cut down to the jobs that the next cycle may take."""
     jobs = with_project(open_jobs(tables["job_subs"]), tables, "inner")
     jobs = (
         jobs.where(has_project_type(settings))
-        .join(outcomes.where("state = 'COMPLETE'"), JOB, "left_anti")
+        .join(step.outcomes.where("state = 'COMPLETE'"), JOB, "left_anti")
         .withColumnRenamed("job_sub_id", "id")
         .selectExpr(*TABLES["job_subs"].columns)
     )
-    changes = attempt_changes(outcomes)
+    changes = attempt_changes(step.outcomes)
     # Selection looks neither at a master's state nor at whether an open job waits or has failed.
     del changes["job_subs"], changes["job_masters"]
     needed = backlog({**tables, **apply_changes(tables, changes), "job_subs": pin(jobs)})
-    names = [*changes, "job_masters"]
+    still_queued = matching(step.queue, needed["job_subs"], ["job_master_id"])
+    texts = step.texts.where("error_code IS NULL")
+    needed["heard"] = matching(texts, clip_requests(still_queued), REQUEST)
+    names = [*changes, "job_masters", "heard"]
     return needed | for_each(jobs.sparkSession, names, lambda name: pin(needed[name]))
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ from clipscribe.operators.recording import stamped
 from clipscribe.operators.transcription import REQUEST, clip_requests, job_outcomes
 from clipscribe.settings import Settings
 from clipscribe.sources.output import Draft
-from clipscribe.sources.scratch import pin
 from clipscribe.sources.tables import read_table
+from clipscribe.sources.waves import in_waves
 
 log = logging.getLogger(__name__)
 
@@ -47,40 +48,67 @@ def and_audio(names: Sequence[str], settings: Settings) -> list[str]:
     return [*names] if settings.download else [*names, "audio_files"]
 
 
-def recognize_requests(requests: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """The text or error of each URL and language, with audio from where the settings say."""
+def recognize_requests(
+    run: Draft, requests: DataFrame, tables: Tables, settings: Settings
+) -> DataFrame:
+    """Save as ``clip_texts`` the text or error of each URL and language, wave by wave.
+
+    Audio comes from where the settings say. Stored audio is located by the table ``clip_places``,
+    if there is one.
+    """
+    folder = run.folder_for("clip_texts")
     if settings.download:
-        recognizer, concurrency = settings.required_recognizer(), settings.concurrency()
-        return download_and_recognize(requests, settings.download, recognizer, concurrency)
+        concurrency = settings.concurrency()
+        hear = partial(
+            download_and_recognize,
+            download=settings.download,
+            recognizer=settings.required_recognizer(),
+            concurrency=concurrency,
+        )
+        size = concurrency.wave_size(run.spark)
+        return run.keep("clip_texts", in_waves(folder, requests, REQUEST, size, hear))
     audio_files = tables["audio_files"]
     if not settings.known_texts:
-        return recognize_files(audio_files, requests, settings)
-    known = read_table(requests.sparkSession, settings.known_texts, "audio_texts")
-    files = pin(fetch(audio_files, requests, DIGEST))
-    texts = pin(recognize_contents(audio_files, files, known, settings))
-    return lookup(files, texts, CONTENT, "inner").drop("audio_sha256")
+        texts = recognize_files(folder, audio_files, requests, settings, tables.get("clip_places"))
+        return run.keep("clip_texts", texts)
+    known = read_table(run.spark, settings.known_texts, "audio_texts")
+    files = run.save("audio_digests", lambda: fetch(audio_files, requests, DIGEST))
+    texts = recognize_contents(folder, audio_files, files, known, settings)
+    return run.save("clip_texts", lookup(files, texts, CONTENT, "inner").drop("audio_sha256"))
+
+
+def saved_queue(run: Draft, tables: Tables, settings: Settings) -> DataFrame:
+    """The screened queue, as the run first saw it."""
+    settings.required_recognizer()
+    return run.save("queue", lambda: screened_queue(tables, settings))
 
 
 def transcribe_queue(
-    run: Draft, tables: Tables, settings: Settings, heard: Sequence[DataFrame] = ()
+    run: Draft, tables: Tables, settings: Settings, heard: DataFrame | None = None
 ) -> Transcribed:
     """Select, screen and transcribe the pending jobs, saving each stage.
 
     Recognition costs money and may not answer the same way twice, so all later tables derive from
     these saved rows, and so does a restart. Texts in ``heard`` are not asked for again.
     """
-    settings.required_recognizer()
-    queue = run.save("queue", lambda: screened_queue(tables, settings))
+    queue = saved_queue(run, tables, settings)
     jobs = accepted(queue)
-    requests = clip_requests(jobs)
-    if heard:
-        requests = requests.join(union_all(heard), REQUEST, "left_anti")
-    texts = run.save("clip_texts", lambda: recognize_requests(requests, tables, settings))
-    outcomes = job_outcomes(jobs, union_all([texts, *heard]), *_OUTCOME_COLUMNS)
+    texts = texts_for(run, jobs, tables, settings, heard)
+    outcomes = job_outcomes(jobs, texts, *_OUTCOME_COLUMNS)
     outcomes = run.save("outcomes", stamped(outcomes, run.run_time(settings)))
     return Transcribed(queue, texts, outcomes)
 
 
+def texts_for(
+    run: Draft, jobs: DataFrame, tables: Tables, settings: Settings, heard: DataFrame | None
+) -> DataFrame:
+    """The texts in ``heard``, and newly recognized ones for the jobs' other clips."""
+    if heard is None:
+        return recognize_requests(run, clip_requests(jobs), tables, settings)
+    requests = clip_requests(jobs).join(heard, REQUEST, "left_anti")
+    return union_all([recognize_requests(run, requests, tables, settings), heard])
+
+
 def step_reports(step: Transcribed, tables: Tables, settings: Settings) -> dict[str, DataFrame]:
     """The tables ``rejected_jobs`` and ``run_summary``, which has one row per project type."""
     if settings.project_types is None:

@@ -57,23 +57,30 @@ def transcript_coverage(spark: SparkSession, source: str) -> DataFrame:
 def transcript_timings(spark: SparkSession, source: str) -> DataFrame:
     """When each clip's text starts and ends if a job's clips are played in order, for subtitles.
 
-    Transcripts that do not follow their manifest clip for clip are left out. Times are null from
-    the first clip on whose file is missing or in another format.
+    Every entry of a stored transcript has a row. Where its times are null, ``untimed`` says why:
+    ``NO_MANIFEST``, ``OTHER_CLIPS`` if the transcript does not follow its manifest clip for clip,
+    or ``AUDIO`` from the first clip on whose file is missing or in another format.
     """
     tables = read_tables(spark, source, *TRANSCRIPT_TABLES, "job_masters", "audio_files")
     transcripts = stored_transcripts(tables).selectExpr(*JOB, "entries")
+    mismatch = """CASE
+        WHEN manifest.clips IS NULL THEN 'NO_MANIFEST'
+        WHEN entries.clip_index != manifest.clips.clip_index THEN 'OTHER_CLIPS'
+        END AS mismatch"""
+    urls = "IF(mismatch IS NULL, manifest.clips.url, array()) AS url"
     clips = (
-        with_manifest(with_master(transcripts, tables, "pre_job_id", how="inner"), tables, "inner")
-        .where("entries.clip_index = manifest.clips.clip_index")
-        .selectExpr(*JOB, "entries.stt_text AS stt_text", "manifest.clips.url AS url")
-        .selectExpr(*JOB, "arrays_zip(stt_text, url) AS clips")
+        with_manifest(with_master(transcripts, tables, "pre_job_id"), tables)
+        .selectExpr(*JOB, "entries", "manifest", mismatch)
+        .selectExpr(*JOB, "mismatch", "entries.stt_text AS stt_text", urls)
+        .selectExpr(*JOB, "mismatch", "arrays_zip(stt_text, url) AS clips")
     )
     lengths = tables["audio_files"].selectExpr("url", f"{duration_ms('content')} AS ms")
     so_far = "OVER (PARTITION BY job_master_id, job_sub_id ORDER BY pos)"
+    untimed = "IF(end_ms IS NULL, coalesce(mismatch, 'AUDIO'), NULL) AS untimed"
     return (
-        lookup(clips_of(clips), lengths, ["url"])
+        lookup(clips_of(clips, "mismatch"), lengths, ["url"])
         .selectExpr("*", f"IF(count(ms) {so_far} = pos + 1, sum(ms) {so_far}, NULL) AS end_ms")
-        .selectExpr(*JOB, "pos", "end_ms - ms AS start_ms", "end_ms", "stt_text")
+        .selectExpr(*JOB, "pos", "end_ms - ms AS start_ms", "end_ms", "stt_text", untimed)
     )
 
 

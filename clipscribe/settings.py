@@ -8,7 +8,6 @@ from typing import Any
 from clipscribe.errors import SetupError
 from clipscribe.operators.recognition import Concurrency
 from clipscribe.recognizers.protocol import Recognizer
-from clipscribe.recognizers.tone import ToneRecognizer
 
 
 @dataclass(frozen=True)
@@ -20,11 +19,11 @@ class Settings:
         project_types: The project types to work on; ``None`` means every type.
         run_time: The zoneless time written to changed rows; ``None`` means the UTC clock.
         one_per_master: Take only the lowest pending job of each master, else all of them.
-        after_master_id: Take only jobs of masters above this id.
-        max_jobs: Take at most this many jobs, those with the lowest keys.
         max_concurrent_calls: The most recognizer calls under way at once, over the cluster.
         calls_per_task: How many of them one task makes at once. Raise it for a remote recognizer,
             which would leave a core idle; the recognizer must then be thread-safe.
+        wave_clips: About how many clips are recognized before their texts are saved. A run that
+            is stopped repeats one such wave at most.
         download: Fetches the bytes behind a URL. Without it, audio comes from ``audio_files``.
         known_texts: An output folder of ``recognize_distinct_audio``. Stored audio that was
             recognized there is not sent to the recognizer again.
@@ -34,10 +33,9 @@ class Settings:
     project_types: tuple[str, ...] | None = None
     run_time: datetime | None = None
     one_per_master: bool = True
-    after_master_id: int | None = None
-    max_jobs: int | None = None
     max_concurrent_calls: int | None = None
     calls_per_task: int = 1
+    wave_clips: int = Concurrency().wave_clips
     download: Callable[[str], bytes] | None = None
     known_texts: str | None = None
 
@@ -46,7 +44,7 @@ class Settings:
             raise SetupError("run_time must have no time zone, like the times in the tables")
         if self.download and self.known_texts:
             raise SetupError("known_texts applies to stored audio and cannot go with download")
-        for name in ("max_jobs", "max_concurrent_calls", "calls_per_task"):
+        for name in ("max_concurrent_calls", "calls_per_task", "wave_clips"):
             if (limit := getattr(self, name)) is not None and limit < 1:
                 raise SetupError(f"{name} must be at least 1")
 
@@ -59,16 +57,28 @@ class Settings:
         return self.recognizer
 
     def concurrency(self) -> Concurrency:
-        return Concurrency(self.max_concurrent_calls, self.calls_per_task)
+        return Concurrency(self.max_concurrent_calls, self.calls_per_task, self.wave_clips)
 
     def now(self) -> datetime:
         return self.run_time or datetime.now(UTC).replace(tzinfo=None)
 
     def identity(self) -> dict[str, str]:
         """The choices that a restart of the same run must not change."""
-        names = ("project_types", "run_time", "one_per_master", "after_master_id", "max_jobs")
+        names = ("project_types", "run_time", "one_per_master")
         return {name: str(getattr(self, name)) for name in names}
 
 
-# What jobs use when given no settings: repeatable, and in need of no speech service.
-REHEARSAL = Settings(ToneRecognizer, project_types=("A",), run_time=datetime(2030, 1, 1))
+_default: Settings | None = None
+
+
+def configure(settings: Settings | None) -> None:
+    """Choose the settings of this process's jobs that are given none; ``None`` withdraws them."""
+    global _default
+    _default = settings
+
+
+def configured() -> Settings:
+    """The settings that ``configure`` chose. The library has none of its own."""
+    if _default is None:
+        raise SetupError("pass settings to the job, or call clipscribe.settings.configure first")
+    return _default

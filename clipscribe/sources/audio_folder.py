@@ -4,66 +4,84 @@ Spark's ``binaryFile`` source would skip empty files and names that start with a
 underscore, and would hold the whole listing in one process.
 """
 
+import os
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from clipscribe.errors import SetupError
+from clipscribe.operators.joins import union_all
 from clipscribe.sources.files import Folder
+from clipscribe.sources.scratch import pin_and_count
+from clipscribe.sources.tables import Snapshot
+
+# The subfolder with the output of the run that saved a folder's files, and its list of them.
+INDEX_FOLDER, INDEX_TABLE = "_index", "files"
 
-_INDEX = "_index"
 _INDEX_SCHEMA = "file_name STRING, url STRING, audio_bytes BIGINT"
 _LISTING_SCHEMA = "file_name STRING, is_file BOOLEAN"
 _BATCH_BYTES = 32 << 20
+_BATCH_NAMES = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def write_audio_folder(audio: DataFrame, path: str) -> DataFrame:
-    """Write each row's ``content`` to a file, and an index of the files' URLs; return the index.
+def write_audio_files(audio: DataFrame, path: str) -> DataFrame:
+    """Rows of ``file_name``, ``url`` and ``audio_bytes``; computing one writes its ``content``.
 
     A file is named after the digest of its ``url``. So nothing in a manifest can steer a write
     out of the folder or onto another file, and a repeated task writes the same bytes again.
     """
-    folder = Folder(audio.sparkSession, path)
     named = audio.selectExpr(
         "concat(left(sha2(url, 256), 2), '/', sha2(url, 256), '.wav') AS file_name",
         "url",
         "bigint(length(content)) AS audio_bytes",
         "content",
     )
-    index = named.mapInArrow(partial(_write_files, folder.uri), _INDEX_SCHEMA)
-    index.write.parquet(folder / f"{_INDEX}/files")
-    return read_audio_index(audio.sparkSession, path)
+    folder = Folder(audio.sparkSession, path)
+    return named.mapInArrow(partial(_write_files, folder.uri), _INDEX_SCHEMA)
 
 
 def read_audio_index(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, ``url`` and ``audio_bytes`` of saved files; no rows for other folders."""
-    folder = Folder(spark, path)
-    paths = [folder / f"{_INDEX}/files"] if folder.exists(_INDEX) else []
-    return spark.read.schema(_INDEX_SCHEMA).parquet(*paths)
+    index = Snapshot.newest(spark, Folder(spark, path) / INDEX_FOLDER)
+    if index.has_stored(INDEX_TABLE):
+        return index.read(INDEX_TABLE)
+    return spark.read.schema(_INDEX_SCHEMA).parquet()
+
 
+def list_audio_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The relative ``file_name`` of every file below the folder.
 
-def read_audio_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``content`` of every file below the folder, with its relative ``file_name``."""
+    The folders of each level are shared out among tasks. A mounted folder is listed in batches;
+    Arrow lists one folder of an object store at once.
+    """
     folder = Folder(spark, path)
     if not folder.exists(""):
         raise SetupError(f"there is no folder {folder.uri}")
-    tasks = spark.sparkContext.defaultParallelism
-    return (
-        spark.range(1, numPartitions=1)
-        .selectExpr("'' AS file_name", "false AS is_file")
-        .mapInArrow(partial(_list_folders, folder.uri, False), _LISTING_SCHEMA)
-        .where(f"file_name != '{_INDEX}'")
-        .repartition(tasks, "file_name")
-        .mapInArrow(partial(_list_folders, folder.uri, True), _LISTING_SCHEMA)
-        .where("is_file")
-        .repartition(tasks, "file_name")
-        .mapInArrow(partial(_read_files, folder.uri), "file_name STRING, content BINARY")
-    )
+    level = spark.range(1, numPartitions=1).selectExpr("'' AS file_name", "false AS is_file")
+    levels, folders = [], 1
+    while folders:
+        tasks = min(folders, spark.sparkContext.defaultParallelism)
+        entries = (
+            level.where("NOT is_file")
+            .repartition(tasks, "file_name")
+            .mapInArrow(partial(_list_folders, folder.uri), _LISTING_SCHEMA)
+            .where(f"file_name != '{INDEX_FOLDER}'")
+        )
+        level, folders = pin_and_count(entries, "NOT is_file")
+        levels.append(level)
+    return union_all(levels).where("is_file").select("file_name")
+
+
+def read_audio_files(names: DataFrame, path: str) -> DataFrame:
+    """The ``content`` of each ``file_name`` of the folder."""
+    read = partial(_read_files, Folder(names.sparkSession, path).uri)
+    return names.mapInArrow(read, "file_name STRING, content BINARY")
 
 
 def open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -82,19 +100,24 @@ def _write_files(uri: str, batches: Batches) -> Batches:
         yield batch.drop_columns("content")
 
 
-def _list_folders(uri: str, recursive: bool, batches: Batches) -> Batches:
-    """Pass files through, and replace each folder by what is in it."""
+def _list_folders(uri: str, batches: Batches) -> Batches:
     files, root = open_folder(uri)
-    for batch in batches:
-        yield batch.filter(batch["is_file"])
-        for entry in batch.to_pylist():
-            if not entry["is_file"]:
-                inside = FileSelector(f"{root}/{entry['file_name']}", recursive=recursive)
-                found = [
-                    {"file_name": info.path[len(root) :].lstrip("/"), "is_file": info.is_file}
-                    for info in files.get_file_info(inside)
-                ]
-                yield pa.RecordBatch.from_pylist(found, batch.schema)
+    entries = (
+        {"file_name": f"{folder}/{name}".lstrip("/"), "is_file": is_file}
+        for batch in batches
+        for folder in batch["file_name"].to_pylist()
+        for name, is_file in _entries(files, f"{root}/{folder}")
+    )
+    while some := list(islice(entries, _BATCH_NAMES)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _entries(files: FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    if isinstance(files, LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from ((at.name, at.is_file()) for at in found if at.is_file() or at.is_dir())
+    else:
+        yield from ((at.base_name, at.is_file) for at in files.get_file_info(FileSelector(folder)))
 
 
 def _read_files(uri: str, batches: Batches) -> Batches:

@@ -1,13 +1,26 @@
 """Downloading the audio that untrusted manifests name."""
 
+import math
 import time
 import urllib.request
 from dataclasses import dataclass
+from urllib.error import URLError
 from urllib.parse import urlsplit
 
 _CHUNK_BYTES = 1 << 16
 
 
+class TooLarge(ValueError):
+    """A file exceeds the size that the caller allows."""
+
+
+def download_error_code(error: Exception) -> str:
+    """Whether a download failed on one of the caller's limits, and on which."""
+    codes = {TooLarge: "TOO_LARGE", TimeoutError: "TIMEOUT", PermissionError: "NOT_ALLOWED"}
+    cause = error.reason if isinstance(error, URLError) else error
+    return next((code for kind, code in codes.items() if isinstance(cause, kind)), "NOT_FOUND")
+
+
 @dataclass(frozen=True)
 class Downloader:
     """Fetches a URL into memory; pass one as ``Settings.download``.
@@ -15,20 +28,22 @@ class Downloader:
     Attributes:
         schemes: The URL schemes that may be opened, at the first address and after redirects.
         hosts: The lower-case hosts that may be contacted; ``None`` allows any.
-        timeout_seconds: How long a host may stay silent, and how long a download may last.
-        max_bytes: The largest file accepted. A larger one fails; it is never cut short.
+        timeout_seconds: How long a host may stay silent.
+        max_seconds: How long a download may last; by default, as long as bytes keep coming.
+        max_bytes: The largest file accepted, by default any. A larger one is never cut short.
         handlers: Further ``urllib`` handlers, for proxies, credentials or other schemes.
     """
 
     schemes: tuple[str, ...] = ("https",)
     hosts: tuple[str, ...] | None = None
     timeout_seconds: float = 60
-    max_bytes: int = 1 << 30
+    max_seconds: float = math.inf
+    max_bytes: float = math.inf
     handlers: tuple[urllib.request.BaseHandler, ...] = ()
 
     def __call__(self, url: str) -> bytes:
         self.check(url)
-        deadline = time.monotonic() + self.timeout_seconds
+        deadline = time.monotonic() + self.max_seconds
         opener = urllib.request.build_opener(_CheckedRedirects(self), *self.handlers)
         content = bytearray()
         with opener.open(url, timeout=self.timeout_seconds) as response:
@@ -36,9 +51,9 @@ class Downloader:
             while chunk := response.read1(_CHUNK_BYTES):
                 content += chunk
                 if len(content) > self.max_bytes:
-                    raise ValueError(f"the file is larger than {self.max_bytes} bytes")
+                    raise TooLarge(f"the file is larger than {self.max_bytes} bytes")
                 if time.monotonic() > deadline:
-                    raise TimeoutError(f"the download took over {self.timeout_seconds} seconds")
+                    raise TimeoutError(f"the download took over {self.max_seconds} seconds")
         if announced is not None and len(content) < int(announced):
             raise ConnectionError(f"only {len(content)} of {announced} bytes arrived")
         return bytes(content)

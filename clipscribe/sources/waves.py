@@ -23,11 +23,12 @@ def in_waves(
     """Apply ``work`` to all rows, about ``size`` at a time, and return its results as one table.
 
     Rows with equal ``together`` share a wave. Called again for the same folder, it keeps to the
-    rows of the first call and goes on with the first wave that was not saved.
+    rows and waves of the first call, and goes on with the first wave that was not saved.
     """
     spark = rows.sparkSession
     rows = write_once(folder, "plan", rows).read(spark)
-    if (waves := math.ceil(rows.count() / size)) <= 1:
+    waves = folder.write_json_once("count.json", math.ceil(rows.count() / size))
+    if waves <= 1:
         return write_once(folder, "wave-0", partial(work, rows))
 
     # In this order, a wave skips the row groups of the others.

@@ -12,7 +12,7 @@ from clipscribe.operators.recording import attempt_changes, master_states, stamp
 from clipscribe.operators.standing import job_records
 from clipscribe.plans.cycle import CYCLE_TABLES
 from clipscribe.plans.steps import and_audio, transcribe_queue
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, Output
 from clipscribe.sources.tables import Snapshot
 from clipscribe.streaming.runner import UNTIL_CAUGHT_UP, Pace, each_batch, read_stream, run_streams
@@ -24,7 +24,7 @@ def transcribe_arriving_jobs(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
     *,
     arrivals: str | None = None,
@@ -40,8 +40,9 @@ def transcribe_arriving_jobs(
     The source is read afresh for every batch. A batch publishes only the rows that it touched, all
     together, and a replayed batch changes nothing. With ``EVERY_TEN_MINUTES`` it keeps running.
     """
+    settings = settings or configured()
     settings.required_recognizer()
-    settings = settings.but(one_per_master=False, after_master_id=None, max_jobs=None)
+    settings = settings.but(one_per_master=False)
     output = Output(spark, "transcribe_arriving_jobs", source, target, settings, arrivals=arrivals)
     jobs = read_stream(Snapshot.newest(spark, arrivals or source), "job_subs", pace)
     for name in ("job_masters", "job_sub_results"):

@@ -7,7 +7,7 @@ from clipscribe.functions.times import elapsed
 from clipscribe.model import JOB, QUEUE_TABLES, SECTION, SEGMENT
 from clipscribe.operators.audio import SIZE
 from clipscribe.operators.queue import PENDING, accepted, screened_queue
-from clipscribe.settings import REHEARSAL, Settings
+from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, Output
 from clipscribe.sources.scratch import pin
 from clipscribe.streaming.runner import (
@@ -69,10 +69,11 @@ def stream_audio_readiness(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = REHEARSAL,
+    settings: Settings | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep in ``audio_readiness`` how much of each pending job's audio has been uploaded."""
+    settings = settings or configured()
     output = Output(spark, "stream_audio_readiness", source, target, settings)
     needs = pin(
         accepted(screened_queue(output.source.read_all(*QUEUE_TABLES), settings))

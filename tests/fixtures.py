@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import AS_IF_LARGE, session_settings
+from clipscribe.settings import configure
+from tests.support import AS_IF_LARGE, REHEARSAL, session_settings
 
 # The tests run thousands of tiny queries, whose time goes into compiling and not into running.
 QUICK_STARTS = {
@@ -36,6 +37,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    configure(REHEARSAL)
     return session
 
 
@@ -47,4 +49,6 @@ def both_plans(request, spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

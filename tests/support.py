@@ -6,6 +6,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -14,10 +15,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from clipscribe.model import TABLES
+from clipscribe.recognizers.tone import ToneRecognizer
+from clipscribe.settings import Settings
 from clipscribe.sources.tables import read_tables
 
 Rows = list[dict]
 
+# What the tests' jobs use when given no settings: repeatable, and in need of no speech service.
+REHEARSAL = Settings(ToneRecognizer, project_types=("A",), run_time=datetime(2030, 1, 1))
+
 # With these, small tables get the plans of large ones.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -8,6 +8,7 @@ import pytest
 
 from clipscribe import cli
 from clipscribe.jobs import JOBS
+from clipscribe.sources.download import Downloader
 from tests.small_workflow import small_workflow
 from tests.support import add_file, stored_rows, write_tables
 
@@ -59,3 +60,16 @@ def test_missing_table_column_and_recognizer_are_named(tmp_path, run, capsys):
 def test_help_lists_every_job():
     overview = cli.build_parser().format_help()
     assert all(name in overview for name in JOBS)
+
+
+def test_download_schemes_and_limits_are_the_callers(run, monkeypatch):
+    given = []
+
+    def job(spark, source, settings):
+        """Note the settings."""
+        given.append(settings.download)
+        return spark.range(1)
+
+    monkeypatch.setitem(JOBS, "job", job)
+    assert run("job --download-from a.example --download-schemes http --download-max-bytes 9") == 0
+    assert given == [Downloader(("http",), ("a.example",), max_bytes=9)]

@@ -1,7 +1,9 @@
 """The cycle against a row-by-row model, and the cases that are easy to get wrong."""
 
 import json
+import shutil
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -9,15 +11,18 @@ import pytest
 from clipscribe.errors import SetupError
 from clipscribe.model import CONTENT_TABLES, TABLES
 from clipscribe.plans.completion import completion_cascade
+from clipscribe.plans.consolidation import consolidate_tables
 from clipscribe.plans.cycle import CYCLE_TABLES, run_cycle
+from clipscribe.plans.queue import next_job_pages
 from clipscribe.plans.retries import drain_queue, retry_after_cycle
-from clipscribe.settings import REHEARSAL
+from clipscribe.settings import configure
 from clipscribe.sources.output import Draft
 from tests.odd_workflow import odd_workflow
 from tests.recognizers import DyingOnce, LoggedCalls
 from tests.row_model import RowModel
 from tests.small_workflow import history, job, small_workflow
 from tests.support import (
+    REHEARSAL,
     add_file,
     assert_same_rows,
     manifest,
@@ -112,16 +117,40 @@ def test_unknown_columns_pass_through_in_their_order(after_cycle):
         assert list(tables[name][0]) == [*TABLES[name].columns, *extra]
 
 
-def test_cap_and_resume_key_split_the_queue_without_overlap(spark, tmp_path):
-    source = write_tables(tmp_path, **odd_workflow(seed=2))
+def test_pages_with_siblings_skip_nothing_and_gather_no_manifest(spark, tmp_path, capsys):
+    source = write_tables(tmp_path, **small_workflow(job_subs=[job(1), job(2), job(3)]))
+    settings = REHEARSAL.but(one_per_master=False)
+    page = partial(next_job_pages, spark, source, settings, page_size=2, pages=1)
+    pages = page(), page(after_master_id=20, after_sub_id=2), page(after_master_id=20)
+    assert [[row["job_sub_id"] for row in rows_of(rows)] for rows in pages] == [[1, 2], [3], []]
+    pages[0].explain()
+    (gathered,) = [line for line in capsys.readouterr().out.splitlines() if "TakeOrdered" in line]
+    assert "manifest" not in gathered
 
-    def taken(**limits):
-        queue = run_cycle(spark, source, settings=REHEARSAL.but(**limits)).published.read("queue")
-        return sorted(row["job_master_id"] for row in rows_of(queue))
 
-    first = taken(max_jobs=5)
-    assert len(first) == 5
-    assert first + taken(after_master_id=first[-1]) == taken()
+def test_job_without_settings_is_refused(spark, tmp_path):
+    configure(None)
+    try:
+        with pytest.raises(SetupError, match="pass settings"):
+            run_cycle(spark, str(tmp_path))
+    finally:
+        configure(REHEARSAL)
+
+
+def test_consolidated_tables_go_on_without_the_earlier_outputs(spark, tmp_path):
+    tables = odd_workflow(seed=4)
+    source, model = write_tables(tmp_path / "in", **tables), RowModel(tables)
+    first, second, whole, third = (str(tmp_path / name) for name in ("1st", "2nd", "all", "3rd"))
+    run_cycle(spark, source, first)
+    run_cycle(spark, first, second)
+    counts = rows_of(consolidate_tables(spark, second, whole))
+    for expired in (first, second):
+        shutil.rmtree(expired)
+    assert_same_rows(rows_of(consolidate_tables(spark, second, whole)), counts)
+    run_cycle(spark, whole, third)
+    for _ in range(3):
+        model.cycle(NOW)
+    assert_tables_match(stored_rows(spark, third, *CYCLE_TABLES), model)
 
 
 def test_stopped_cycle_shows_old_tables_and_resumes_for_free(spark, tmp_path, monkeypatch):

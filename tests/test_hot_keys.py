@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.operators.joins import lookup, matching, union_all, without
 from clipscribe.operators.ordered import ANY_NUMBERS, explode_range, with_neighbour, with_preceding
+from clipscribe.streaming.runner import join_at_rest
 from tests.support import assert_same_rows, rows_of, session_settings
 
 AS_ON_A_CLUSTER = {
@@ -78,3 +79,9 @@ def test_union_of_shuffled_frames_can_be_joined_and_leaves_the_session_alone(spa
         settings = spark.conf.getAll
         assert union_all([few, many]).join(rows, "key").count() == 30_000
         assert spark.conf.getAll == settings
+
+
+def test_join_at_rest_gives_each_row_its_partners_once(spark, rows):
+    table = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS partner")
+    joined = join_at_rest(rows, table, "key", "place", rows)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key")))

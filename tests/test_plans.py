@@ -2,11 +2,14 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from clipscribe.jobs import JOBS
-from tests.support import AS_IF_LARGE, session_settings
+from tests.small_workflow import small_workflow
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture
@@ -43,6 +46,32 @@ def test_cycle_recognizes_once_and_gathers_nothing_in_one_task(plans_of):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", "".join(plans))
 
 
+def test_only_wanted_clips_reach_a_shuffle(plans_of):
+    (plan,) = [plan for plan in plans_of("transcribe_jobs") if "MapInArrow" in plan]
+    assert re.findall(r"- (Exchange|\w+Join)", plan) == ["Exchange", "BroadcastHashJoin"]
+
+
+def test_content_is_not_read_from_files_without_a_wanted_clip(spark, tmp_path):
+    source = write_tables(tmp_path, **small_workflow())
+    # These files' content cannot be read as bytes; the fault is made up for the test.
+    for n in range(20):
+        unreadable = pa.table({"url": [f"{n}", f"z{n}"], "content": [1.5, 2.5]})
+        pq.write_table(unreadable, tmp_path / "audio_files.parquet" / f"zz{n}.parquet")
+    with session_settings(spark, AS_IF_LARGE):
+        assert JOBS["transcribe_jobs"](spark, source).first().state == "COMPLETE"
+
+
+def test_roll_ups_count_only_the_children_of_waiting_parents(plans_of):
+    steps = re.findall(r"- (HashAggregate|\w+Join \w+)", plans_of("complete_segments")[0])
+    assert steps[-2:] == ["HashAggregate", "SortMergeJoin LeftSemi"]
+
+
+def test_draining_locates_the_clips_once_and_rereads_no_earlier_texts(plans_of):
+    plans = plans_of("drain_queue")
+    assert sum("audio_files" in plan and "content#" not in plan for plan in plans) == 1
+    assert all(len(set(re.findall(r"data/(\d+)/clip_texts", plan))) <= 1 for plan in plans)
+
+
 def test_queue_filters_at_the_scan_and_parses_each_manifest_once(plans_of):
     plan = plans_of("rejected_jobs")[0]
     assert "EqualTo(process_code,STT), In(state, [FAIL,WAIT])" in plan

@@ -10,18 +10,20 @@ from clipscribe.operators.recognition import (
     recognize,
     recognize_by_polling,
 )
-from clipscribe.plans.cycle import transcribe_jobs
+from clipscribe.plans.cycle import run_cycle, transcribe_jobs
 from clipscribe.plans.recognition import (
+    failure_causes,
     recognize_clips,
     recognize_distinct_audio,
+    recognize_long_running,
+    save_pending_audio,
     transcribe_folder,
 )
-from clipscribe.settings import REHEARSAL
-from clipscribe.sources.audio_folder import write_audio_folder
+from clipscribe.sources import waves
 from clipscribe.sources.download import Downloader
 from tests.recognizers import LoggedCalls, Scripted
 from tests.small_workflow import small_workflow
-from tests.support import manifest, rows_of, wav, write_tables
+from tests.support import REHEARSAL, manifest, rows_of, wav, write_tables
 
 
 def said(*alternatives):
@@ -76,16 +78,54 @@ def test_concurrent_calls_stay_within_the_limit(spark, tmp_path, limits):
     assert min(limits.per_task, 2) <= calls.most_at_once() <= limits.total
 
 
+def many_clips(folder, count):
+    files = [{"url": f"clip{n}", "content": wav(str(n))} for n in range(count)]
+    text = manifest(*(file["url"] for file in files))
+    return write_tables(folder, **small_workflow(text, audio_files=files))
+
+
+def test_run_that_stops_while_recognizing_repeats_no_saved_wave(spark, tmp_path, monkeypatch):
+    source, calls = many_clips(tmp_path / "in put", 60), LoggedCalls(tmp_path / "calls")
+    settings, write_once = REHEARSAL.but(recognizer=calls, wave_clips=20), waves.write_once
+
+    def write_two_waves(folder, name, rows):
+        if name == "wave-2":
+            raise InterruptedError
+        return write_once(folder, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(waves, "write_once", write_two_waves)
+        transcribe_jobs(spark, source, str(tmp_path / "out"), settings)
+    assert 20 < calls.count() < 60
+    outcome = transcribe_jobs(spark, source, str(tmp_path / "out"), settings).first()
+    assert outcome.value.count("en-US:") == calls.count() == 60
+
+
+def test_quota_does_not_put_the_store_in_one_task(spark, tmp_path):
+    settings = REHEARSAL.but(max_concurrent_calls=200)
+    texts = recognize_long_running(spark, many_clips(tmp_path, 100), settings=settings)
+    tasks, calls = Concurrency(200, 256).shared_out(spark)
+    assert texts.count() == 100 and 1 < len(texts.inputFiles()) <= tasks and tasks * calls <= 200
+
+
+def test_causes_of_a_cycles_failures_cost_no_call(spark, tmp_path):
+    source = write_tables(tmp_path / "in", **small_workflow(manifest("a", "missing")))
+    run_cycle(spark, source, str(tmp_path / "out"))
+    calls = LoggedCalls(tmp_path / "calls")
+    causes = failure_causes(spark, str(tmp_path / "out"), None, REHEARSAL.but(recognizer=calls))
+    assert (causes.first().discarded_clip_cnt, calls.count()) == (1, 0)
+
+
 def test_shared_audio_is_paid_for_once(spark, tmp_path):
     files = [{"url": u, "content": wav("same")} for u in "ab"] + [{"url": "c", "content": b""}]
     tables = small_workflow(manifest("a", "a", "b", "c"), audio_files=files)
     source, known = write_tables(tmp_path / "in", **tables), str(tmp_path / "known")
 
     by_url, by_content, later = (LoggedCalls(tmp_path / name) for name in "123")
-    clips = rows_of(recognize_clips(spark, source, REHEARSAL.but(recognizer=by_url)))
+    clips = rows_of(recognize_clips(spark, source, None, REHEARSAL.but(recognizer=by_url)))
     rows_of(recognize_distinct_audio(spark, source, known, REHEARSAL.but(recognizer=by_content)))
     reusing = REHEARSAL.but(recognizer=later, known_texts=known)
-    assert rows_of(recognize_clips(spark, source, reusing)) == clips
+    assert rows_of(recognize_clips(spark, source, None, reusing)) == clips
     assert (by_url.count(), by_content.count(), later.count()) == (3, 2, 1)
 
 
@@ -95,17 +135,18 @@ def test_cycle_downloads_allowed_urls_only(spark, tmp_path):
     source = write_tables(tmp_path / "in", **tables)
     allowed = REHEARSAL.but(download=Downloader(schemes=("file",)))
     assert "en-US:far" in transcribe_jobs(spark, source, settings=allowed).first().value
-    refused = recognize_clips(spark, source, REHEARSAL.but(download=Downloader()))
-    assert refused.first().error_code == "NOT_FOUND"
+    refused = recognize_clips(spark, source, None, REHEARSAL.but(download=Downloader()))
+    assert refused.first().error_code == "NOT_ALLOWED"
 
 
 @pytest.mark.parametrize("name", ["audio", "spaced out é"])
 def test_folder_round_trip_keeps_empty_files_and_stays_inside(spark, tmp_path, name):
     files = {"../../up.wav": wav("a"), "/root.wav": wav("a"), "empty": b"", "x" * 999: b"junk"}
     folder = tmp_path / name
-    audio = spark.createDataFrame(files.items(), "url string, content binary")
-    write_audio_folder(audio, str(folder))
-    assert list(tmp_path.iterdir()) == [folder]
+    stored = [{"url": url, "content": content} for url, content in files.items()]
+    source = write_tables(tmp_path / "in", **small_workflow(manifest(*files), audio_files=stored))
+    saved, again = (rows_of(save_pending_audio(spark, source, str(folder))) for _ in range(2))
+    assert saved == again and set(tmp_path.iterdir()) == {folder, tmp_path / "in"}
     rows = rows_of(transcribe_folder(spark, str(folder)))
     digests = {url: hashlib.sha256(content).hexdigest() for url, content in files.items()}
     assert {row["url"]: row["audio_sha256"] for row in rows} == digests

@@ -7,13 +7,13 @@ import time
 import urllib.request
 import urllib.response
 from email.message import Message
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 
 import pytest
 
 from clipscribe.recognizers.hosted import HostedRecognizer
 from clipscribe.recognizers.protocol import Request
-from clipscribe.sources.download import Downloader
+from clipscribe.sources.download import Downloader, TooLarge, download_error_code
 
 RESULTS = [{"alternatives": [{"transcript": "hello"}]}]
 
@@ -100,10 +100,16 @@ def test_download_returns_the_whole_file():
         ("https://a.example/x", Host(302, Location="https://b.example/x"), {}, PermissionError),
         ("https://a.example/x", Host(302, Location="http://a.example/x"), {}, PermissionError),
         ("https://a.example/x", Host(Content_Length="6"), {}, ConnectionError),
-        ("https://a.example/x", Host(), {"max_bytes": 4}, ValueError),
-        ("https://a.example/x", Host(seconds=0.05), {"timeout_seconds": 0.01}, TimeoutError),
+        ("https://a.example/x", Host(), {"max_bytes": 4}, TooLarge),
+        ("https://a.example/x", Host(seconds=0.05), {"max_seconds": 0.01}, TimeoutError),
     ],
 )
 def test_download_refuses(url, host, limits, error):
     with pytest.raises(error):
         Downloader(hosts=("a.example",), handlers=(host,), **limits)(url)
+
+
+def test_each_limit_has_its_own_error_code():
+    errors = [TooLarge(), URLError(TimeoutError()), PermissionError(), ConnectionError()]
+    codes = ["TOO_LARGE", "TIMEOUT", "NOT_ALLOWED", "NOT_FOUND"]
+    assert list(map(download_error_code, errors)) == codes

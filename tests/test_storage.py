@@ -8,7 +8,7 @@ import pytest
 from clipscribe.errors import SetupError
 from clipscribe.sources.output import MAX_LAYERS, Output
 from clipscribe.sources.scratch import pin, shared_folder
-from clipscribe.sources.tables import REMOVED, read_table
+from clipscribe.sources.tables import REMOVED, read_table, version_file
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -47,3 +47,12 @@ def test_small_merges_leave_the_bulk_of_a_table_unwritten(spark, tmp_path):
         expected |= dict.fromkeys(keys, None if is_removal else number)
     found = sorted(map(tuple, read_table(spark, str(tmp_path / "out"), "t").collect()))
     assert found == [(key, number) for key, number in expected.items() if number]
+
+
+def test_newest_version_is_read_when_older_ones_have_expired(spark, tmp_path):
+    output = Output(spark, "test", str(tmp_path / "in"), str(tmp_path / "out"))
+    for number in range(1, 12):
+        output.draft(number).publish(number=number)
+    for expired in (0, 1, 5):
+        (tmp_path / "out" / version_file(expired)).unlink()
+    assert output.newest().facts == {"number": 11}

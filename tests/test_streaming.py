@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,6 @@ from pyspark.errors import StreamingQueryException
 from clipscribe.jobs import JOBS
 from clipscribe.model import TABLES
 from clipscribe.plans.cycle import CYCLE_TABLES
-from clipscribe.settings import REHEARSAL
 from clipscribe.sources import output
 from clipscribe.statements import statement
 from clipscribe.streaming.cycles import transcribe_arriving_jobs
@@ -19,8 +19,9 @@ from clipscribe.streaming.runner import STATE_ON_DISK, Pace
 from tests.odd_workflow import odd_workflow
 from tests.recognizers import LoggedCalls
 from tests.row_model import RowModel
-from tests.small_workflow import job, small_workflow
+from tests.small_workflow import JOB, job, small_workflow
 from tests.support import (
+    REHEARSAL,
     add_file,
     assert_same_rows,
     manifest,
@@ -126,7 +127,7 @@ def test_shuffled_and_interrupted_input_gives_the_same_table(spark, tmp_path, mo
 def test_changes_that_are_set_aside_are_kept(spark, tmp_path, name, side_table, condition):
     source = write_tables(tmp_path / "in", **odd_workflow(seed=6))
     JOBS[name](spark, source, str(tmp_path / "out"))
-    kept = rows_of(spark.read.parquet(str(tmp_path / "out" / side_table)))
+    kept = stored_rows(spark, tmp_path / "out", side_table)[side_table]
     assert kept
     assert_same_rows(kept, run_sql(f"FROM job_sub_changes WHERE {condition}", source))
 
@@ -228,3 +229,39 @@ def test_new_jobs_are_stored_and_the_master_follows_the_highest(spark, tmp_path)
     states = {row["id"]: row["state"] for row in after["job_subs"]}
     assert states == {1: "COMPLETE", 2: "FAIL", 3: "WAIT"}
     assert after["job_masters"][0]["current_state"] == "FAIL"
+
+
+def test_source_stays_live_after_more_batches_than_layers(spark, tmp_path):
+    given, last = small_workflow(), output.MAX_LAYERS + 5
+    masters = [given["job_masters"][0] | {"id": 100 + n} for n in range(last + 1)]
+    source = write_tables(tmp_path / "in", **given | {"job_masters": masters[:last], "job_subs": []})
+    stream = partial(transcribe_arriving_jobs, spark, source, str(tmp_path / "out"), pace=FILE_BY_FILE)
+    for master in masters[2:last]:
+        add_file(tmp_path / "in", "job_subs", [job(job_master_id=master["id"])])
+    stream()
+
+    recording = {"job_master_id": 11, "job_sub_id": 1, "value": manifest("b")}
+    add_file(tmp_path / "in", "job_sub_results", [recording])
+    add_file(tmp_path / "in", "job_masters", [masters[last] | {"pre_job_id": 11}])
+    add_file(tmp_path / "in", "job_subs", [job(job_master_id=100 + last)])
+    assert [row["state"] for row in rows_of(stream())] == ["COMPLETE"] * (last - 1)
+    after = stored_rows(spark, tmp_path / "out", "job_masters", "job_sub_results")
+    assert len(after["job_masters"]) == len(after["job_sub_results"]) == last + 1
+
+
+def test_selection_follows_the_stored_tables(spark, tmp_path):
+    transcript = JOB | {"value": "[]"}
+    tables = small_workflow(job_subs=[job(1, "COMPLETE")], job_sub_results=[transcript])
+    source, target = write_tables(tmp_path / "in", **tables), str(tmp_path / "out")
+    stream = partial(transcribe_arriving_jobs, spark, source, target, arrivals=str(tmp_path / "new"))
+    add_file(tmp_path / "new", "job_subs", [job(2), job(3, "PROGRESS")])
+    assert stream().isEmpty()
+
+    add_file(tmp_path / "in", "job_sub_results", small_workflow()["job_sub_results"])
+    assert stream().count() == 1
+    add_file(tmp_path / "new", "job_subs", [job(1), job(2)])
+    (row,) = rows_of(stream())
+    assert (row["job_sub_id"], row["state"], row["history_cnt"]) == (2, "COMPLETE", 2)
+    after = stored_rows(spark, target, "job_sub_results", "section_users", "waiting_jobs")
+    assert transcript | {"updated_datetime": None} in after["job_sub_results"]
+    assert after["section_users"][0]["current_state"] == "WAIT" and not after["waiting_jobs"]

@@ -21,6 +21,13 @@ def test_timings_add_up_until_a_file_is_missing(spark, tmp_path):
     rows = rows_of(transcript_timings(spark, source).orderBy("pos"))
     spans = [(row["start_ms"], row["end_ms"]) for row in rows]
     assert spans == [(0, 2), (2, 3.5), (None, None), (None, None)]
+    assert [row["untimed"] for row in rows] == [None, None, "AUDIO", "AUDIO"]
+
+
+@pytest.mark.parametrize(("text", "reason"), [(manifest("a"), "OTHER_CLIPS"), ("{", "NO_MANIFEST")])
+def test_entries_that_cannot_be_timed_stay_with_a_reason(spark, tmp_path, text, reason):
+    rows = rows_of(transcript_timings(spark, with_transcript(tmp_path, text, range(2))))
+    assert [(row["end_ms"], row["untimed"]) for row in rows] == [(None, reason)] * 2
 
 
 @pytest.mark.parametrize(

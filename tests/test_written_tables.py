@@ -13,10 +13,9 @@ from clipscribe.plans.imports import load_export
 from clipscribe.plans.long_running import finish_long_running_jobs
 from clipscribe.plans.manifests import parse_manifests
 from clipscribe.plans.transcripts import export_document_transcripts
-from clipscribe.settings import REHEARSAL
 from tests import small_workflow as small
 from tests.odd_workflow import odd_workflow
-from tests.support import assert_same_rows, rows_of, stored_rows, write_tables
+from tests.support import REHEARSAL, assert_same_rows, rows_of, stored_rows, write_tables
 
 GIVEN = odd_workflow(seed=5)
 
