@@ -64,9 +64,9 @@ def fetch(audio_files: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame
     def measure(audio: DataFrame, clips: int) -> DataFrame:
         return audio.where("content IS NOT NULL").selectExpr(*wanted.columns, *columns)
 
-    spark = wanted.sparkSession
-    folder, located = Folder(spark, new_scratch_path(spark)), wanted.join(clip_places(audio_files), "url")
-    return read_in_waves(folder, audio_files, located, Concurrency().wave_clips, measure).read(spark)
+    spark, located = wanted.sparkSession, wanted.join(clip_places(audio_files), "url")
+    folder, size = Folder(spark, new_scratch_path(spark)), Concurrency().wave_clips
+    return read_in_waves(folder, audio_files, located, size, measure).read(spark)
 
 
 def recognize_files(

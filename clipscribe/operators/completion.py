@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import exprs
 from clipscribe.model import ASSIGNEE, CONTENT_TABLES, JOB, SECTION, Tables
-from clipscribe.operators.joins import matching, union_all
+from clipscribe.operators.joins import lookup, union_all
 from clipscribe.operators.keyed import Change
 from clipscribe.operators.recording import stamped
 
@@ -137,8 +137,9 @@ def _in_state(table: DataFrame, process: str, state: str, member: str, *keep: st
 
 def _count_children(children: DataFrame, parents: DataFrame, member: str, state: str) -> DataFrame:
     children = children.where("process_code = 'STT'")
+    children = children.selectExpr(*SECTION, f"{member} AS member_id", state)
     return (
-        lookup(children.selectExpr(*SECTION, f"{member} AS member_id", state), parents, MEMBER, "semi")
+        lookup(children, parents, MEMBER, "left_semi")
         .groupBy(*MEMBER)
         .agg(*exprs("count(*) AS child_cnt", f"count_if({state} = 'COMPLETE') AS done_cnt"))
     )

@@ -32,8 +32,8 @@ def in_waves(
         return write_once(folder, "wave-0", partial(work, rows))
 
     # In this order, a wave skips the row groups of the others.
-    numbered = rows.withColumn("_wave", F.pmod(F.xxhash64(*together), F.lit(waves))).orderBy("_wave")
-    rows = write_once(folder, "waves", numbered).read(spark)
+    numbered = rows.withColumn("_wave", F.pmod(F.xxhash64(*together), F.lit(waves)))
+    rows = write_once(folder, "waves", numbered.orderBy("_wave")).read(spark)
     done = [
         write_once(folder, f"wave-{n}", partial(work, rows.where(f"_wave = {n}").drop("_wave")))
         for n in range(waves)

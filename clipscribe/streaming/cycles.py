@@ -61,8 +61,8 @@ def transcribe_arriving_jobs(
 
 def _new_files(source: Snapshot, name: str) -> DataFrame:
     """A stream without rows or columns that has a batch whenever a table gains files."""
-    files = read_stream(Snapshot(source.spark, source.origin), name, Pace(files_per_batch=2**31 - 1))
-    return files.select().where("false")
+    origin, all_at_once = Snapshot(source.spark, source.origin), Pace(files_per_batch=2**31 - 1)
+    return read_stream(origin, name, all_at_once).select().where("false")
 
 
 def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Settings) -> None:
@@ -87,7 +87,8 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
     ended = changes.pop("job_subs")
     left = without(offered, ended.rows, _JOB_KEY)
     jobs = union_all([ended.touched_rows(offered, _JOB_KEY), left.where("_is_new")]).drop("_is_new")
-    _merge_all(draft, _touched_rows(tables, changes) | {"job_subs": jobs, "processed_jobs": endings})
+    others = {"job_subs": jobs, "processed_jobs": endings}
+    _merge_all(draft, _touched_rows(tables, changes) | others)
 
     tables |= {name: draft.read(name) for name in ("job_subs", "job_masters")}
     saved = draft.save_all(

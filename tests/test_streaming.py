@@ -234,8 +234,9 @@ def test_new_jobs_are_stored_and_the_master_follows_the_highest(spark, tmp_path)
 def test_source_stays_live_after_more_batches_than_layers(spark, tmp_path):
     given, last = small_workflow(), output.MAX_LAYERS + 5
     masters = [given["job_masters"][0] | {"id": 100 + n} for n in range(last + 1)]
-    source = write_tables(tmp_path / "in", **given | {"job_masters": masters[:last], "job_subs": []})
-    stream = partial(transcribe_arriving_jobs, spark, source, str(tmp_path / "out"), pace=FILE_BY_FILE)
+    given |= {"job_masters": masters[:last], "job_subs": []}
+    source, target = write_tables(tmp_path / "in", **given), str(tmp_path / "out")
+    stream = partial(transcribe_arriving_jobs, spark, source, target, pace=FILE_BY_FILE)
     for master in masters[2:last]:
         add_file(tmp_path / "in", "job_subs", [job(job_master_id=master["id"])])
     stream()
@@ -253,7 +254,7 @@ def test_selection_follows_the_stored_tables(spark, tmp_path):
     transcript = JOB | {"value": "[]"}
     tables = small_workflow(job_subs=[job(1, "COMPLETE")], job_sub_results=[transcript])
     source, target = write_tables(tmp_path / "in", **tables), str(tmp_path / "out")
-    stream = partial(transcribe_arriving_jobs, spark, source, target, arrivals=str(tmp_path / "new"))
+    stream = partial(transcribe_arriving_jobs, spark, source, target, arrivals=f"{tmp_path}/new")
     add_file(tmp_path / "new", "job_subs", [job(2), job(3, "PROGRESS")])
     assert stream().isEmpty()
 
