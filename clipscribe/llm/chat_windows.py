@@ -81,7 +81,7 @@ def format_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     )
     room = budget.tokens - total(F.col("system.tokens")) - total(F.col("new.tokens"))
     most = F.least(F.col("first_turn") - F.size("system"), F.lit(budget.history_turns))
-    history = let(_last(F.col("history"), most.cast("int")), lambda last: _last_that_fit(last, room))
+    history = _last_that_fit(_last(F.col("history"), most.cast("int")), room)
     return windows.select(
         "conv_id", "first_turn", F.concat("system", history).alias("repeated"), "new"
     ).select(
@@ -95,7 +95,7 @@ def format_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
 
 
 def read_back(windows: DataFrame) -> DataFrame:
-    """Add each window's ``new_turns`` and its ``loss_texts``, parsed from its text and unescaped."""
+    """Add each window's ``new_turns`` and ``loss_texts``, parsed from its text and unescaped."""
 
     def parse(written: Column) -> Column:
         parts = F.split(F.substr(written, F.lit(len(TURN_START) + 1)), "\n", 2)
@@ -146,12 +146,14 @@ def _with_context(chunks: DataFrame, budget: Budget) -> DataFrame:
     chunks = chunks.select("conv_id", "turns", F.struct("conv_id", "block", "part").alias("chunk"))
     system = F.filter(F.slice("turns", 1, 1), lambda turn: turn["role"] == "system")
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("chunk.block"), "chunk.part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    just_before = in_order.rowsBetween(-max(budget.history_turns, 1), -1)
     tails = F.collect_list(_last(F.col("turns"), F.lit(budget.history_turns)))
     later_chunks = chunks.select(
         "chunk",
-        F.sum(F.size("turns")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("turns_before"),
+        F.sum(F.size("turns")).over(earlier).alias("turns_before"),
         F.first(system).over(in_order).alias("system"),
-        F.flatten(tails.over(in_order.rowsBetween(-max(budget.history_turns, 1), -1))).alias("history"),
+        F.flatten(tails.over(just_before)).alias("history"),
     ).where("turns_before > 0")
     return chunks.join(later_chunks, "chunk", "left").select(
         "conv_id",
@@ -189,7 +191,8 @@ def _last(items: Column, most: Column) -> Column:
 
 
 def _last_that_fit(turns: Column, room: Column) -> Column:
-    return F.filter(turns, lambda _, n: total(F.slice(turns, n + 1, F.size(turns))["tokens"]) <= room)
+    tokens = turns["tokens"]
+    return F.filter(turns, lambda _, n: total(F.slice(tokens, n + 1, F.size(tokens))) <= room)
 
 
 def _render(turn: Column) -> Column:

@@ -141,12 +141,16 @@ def _repeated_words(words: Column, size: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(size))))
+        added = F.transform(starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(size)))
+        return total(added)
 
     def count(runs: Column) -> Column:
         placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("start")))
         has_repeats = F.size(F.array_distinct(runs)) < F.size(runs)
-        return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+        repeated = let(F.sort_array(placed), repeated_starts)
+        return F.when(has_repeats, let(repeated, covered)).otherwise(0)
 
-    starts = indexes(F.size(words) - size + 1)
-    return let(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, size))), count)
+    def run_from(at: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, at + 1, size))
+
+    return let(F.transform(indexes(F.size(words) - size + 1), run_from), count)

@@ -129,7 +129,8 @@ def _mentions(words: Column, phrases: Labelled) -> Column:
             indexes(F.when(F.array_contains(words, phrase[0]), F.size(words))),
             lambda at: F.slice(words, at + 1, len(phrase)) == F.lit(phrase),
         )
-        return F.transform(starts, lambda at: F.struct(at.alias("word"), F.lit(label).alias("label")))
+        named = F.lit(label).alias("label")
+        return F.transform(starts, lambda at: F.struct(at.alias("word"), named))
 
     none = F.array().cast("array<struct<word int, label string>>")
     return F.sort_array(F.concat(none, *(places(label, _words(text)) for label, text in phrases)))

@@ -164,11 +164,11 @@ class LineIndex:
         return joined.withColumns(columns).drop(row, lost)
 
     def _passing_keys(self, lines: DataFrame, size: int) -> DataFrame:
-        """The distinct keys that their shard's filter may hold; a large shard is probed in parts."""
+        """The distinct keys that their shard's filter may hold, probed in parts of bounded size."""
         parts = size // (self.shards * _KEYS_PER_SHARD) + 1
-        keys = lines.select("key").distinct()
-        keys = keys.select(_shard(self.shards), F.pmod(F.hash("key"), F.lit(parts)).alias("part"), "key")
-        filters = self.filters.select("shard", F.explode(indexes(F.lit(parts))).alias("part"), "cuckoo")
+        part = F.pmod(F.hash("key"), F.lit(parts)).alias("part")
+        keys = lines.select("key").distinct().select(_shard(self.shards), part, "key")
+        filters = self.filters.withColumn("part", F.explode(indexes(F.lit(parts))))
         probes = filters.groupBy("shard", "part").cogroup(keys.groupBy("shard", "part"))
         return probes.applyInArrow(_probe, "key binary")
 
@@ -193,7 +193,7 @@ def _keyed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
         chosen = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= rule.min_chars)
         hashes = map(xxhash.xxh3_128_digest, keys.take(chosen).cast(pa.binary()).to_pylist())
         numbers = (chosen - offsets[owner_of(chosen, offsets)]).astype(np.int32)
-        keyed = pa.StructArray.from_arrays([numbers, pa.array(hashes, pa.binary())], ["line", "key"])
+        keyed = pa.StructArray.from_arrays([numbers, pa.array(hashes, "binary")], ["line", "key"])
         return {"lines": lists(keyed, np.searchsorted(chosen, offsets))}
 
     fields = "lines array<struct<line int, key binary>>"

@@ -85,11 +85,14 @@ class VectorIndex:
 
         def store(members: pa.Table) -> pa.Table:
             embeddings = _matrix(members["embedding"], dimensions)
-            return members.select(["list", "part"])[:1].append_column(
-                "vec_ids", [[members["vec_id"].to_numpy()]]
-            ).append_column(
-                "blocks", [[[block.tobytes() for block in scan.column_blocks(embeddings)]]]
-            ).append_column("embeddings", [[embeddings.tobytes()]])
+            tile = {
+                "list": members["list"][:1],
+                "part": members["part"][:1],
+                "vec_ids": [members["vec_id"].to_numpy()],
+                "blocks": [[block.tobytes() for block in scan.column_blocks(embeddings)]],
+                "embeddings": [embeddings.tobytes()],
+            }
+            return pa.table(tile)
 
         listed = pin(vectors.withColumn("list", _nearest_lists(vectors, centroids, 0, 1)[0]))
         tiles = _in_parts(listed, _parts(listed, tuning)).groupBy("list", "part")
@@ -114,7 +117,7 @@ class VectorIndex:
         first = min(probes, self.tuning.first_probes)
         unbounded = queries.withColumn("bound", F.lit(_SQUARED_DIAMETER))
         near = pin(_best(self._scan_lists(unbounded, 0, first, k), k))
-        bounds = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "2 - 2 * score AS bound")
+        bounds = near.where(f"rank = {k}").selectExpr("query_id vec_id", "2 - 2 * score AS bound")
         bounded = queries.join(bounds, "vec_id", "left").fillna({"bound": _SQUARED_DIAMETER})
         return _best(near.drop("rank").union(self._scan_lists(bounded, first, probes, k)), k)
 
@@ -144,31 +147,32 @@ class VectorIndex:
 
     def _scan_lists(self, queries: DataFrame, first: int, end: int, k: int) -> DataFrame:
         """Scan each query's nearest lists from ``first`` to before ``end``, tile by tile."""
-        scan, dimensions = self.scan, self.centroids.shape[1]
-
-        def search_tile(tile: pa.Table, asking: pa.Table) -> pa.Table:
-            found = [pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}).empty_table()]
-            if len(tile):
-                vec_ids, embeddings, blocks = _open_tile(tile)
-                for batch in asking.to_batches(max(1, _CELLS_AT_ONCE // len(vec_ids))):
-                    ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], dimensions)
-                    # One more than k, since a query may meet itself.
-                    query, member = scan.survivors(
-                        scan.column_blocks(vectors), blocks, batch["bound"].to_numpy(), k + 1
-                    )
-                    scores = cosines(vectors, query, embeddings, member)
-                    found.append(_best_in_tile(ids[query], vec_ids[member], scores, k))
-            return pa.concat_tables(found)
-
-        probed = pin(queries.withColumn("list", _nearest_lists(queries, self.centroids, first, end)))
-        probed = probed.withColumn("list", F.explode("list"))
+        nearest, scan = _nearest_lists(queries, self.centroids, first, end), self.scan
+        probed = pin(queries.withColumn("list", nearest)).withColumn("list", F.explode("list"))
         batches = _parts(probed, self.tuning)
         tiles = lookup(self.tiles, batches, ["list"], "inner")
         tiles = tiles.withColumn("batch", F.explode(indexes(F.col("parts"))))
         asking = _in_parts(probed, batches).withColumnRenamed("part", "batch")
         asking = lookup(asking, self.tiles.selectExpr("list", "part AS tile"), ["list"], "inner")
-        pairs = tiles.groupBy("list", "part", "batch").cogroup(asking.groupBy("list", "tile", "batch"))
-        return pairs.applyInArrow(search_tile, _FOUND)
+        return (
+            tiles.groupBy("list", "part", "batch")
+            .cogroup(asking.groupBy("list", "tile", "batch"))
+            .applyInArrow(lambda tile, batch: _search_tile(scan, tile, batch, k), _FOUND)
+        )
+
+
+def _search_tile(scan: DimensionScan, tile: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    found = [pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}).empty_table()]
+    if len(tile):
+        vec_ids, embeddings, blocks = _open_tile(tile)
+        for batch in queries.to_batches(max(1, _CELLS_AT_ONCE // len(vec_ids))):
+            ids, bounds = batch["vec_id"].to_numpy(), batch["bound"].to_numpy()
+            vectors = _matrix(batch["embedding"], embeddings.shape[1])
+            # One more than k, since a query may meet itself.
+            query, member = scan.survivors(scan.column_blocks(vectors), blocks, bounds, k + 1)
+            scores = cosines(vectors, query, embeddings, member)
+            found.append(_best_in_tile(ids[query], vec_ids[member], scores, k))
+    return pa.concat_tables(found)
 
 
 def _valid(vectors: DataFrame) -> DataFrame:
@@ -222,7 +226,7 @@ def _closest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarra
     distances = (-part @ centroids.T for part in parts)
     if count == 1:
         return np.concatenate([part.argmin(axis=1, keepdims=True) for part in distances])
-    return np.concatenate([part.argsort(axis=1, stable=True)[:, :count].copy() for part in distances])
+    return np.concatenate([part.argsort(kind="stable")[:, :count].copy() for part in distances])
 
 
 def _nearest_lists(rows: DataFrame, centroids: np.ndarray, first: int, end: int) -> Column:
@@ -247,7 +251,9 @@ def _in_parts(listed: DataFrame, parts: DataFrame) -> DataFrame:
     return lookup(listed, parts, ["list"], "inner").withColumn("part", part).drop("parts")
 
 
-def _best_in_tile(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+def _best_in_tile(
+    query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int
+) -> pa.Table:
     order = np.lexsort((vec_ids, -scores, query_ids))
     order = order[query_ids[order] != vec_ids[order]]
     best = order[places_in_runs(run_starts(query_ids[order])) < k]

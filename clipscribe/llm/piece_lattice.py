@@ -55,7 +55,7 @@ class Lattice:
         self._weight = lru_cache(_REMEMBERED_PAIRS)(weigh)
 
     def encode(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word's best path. Of equal paths, that with the longer last piece wins."""
+        """The ids of each word's best path. Among equal paths the longer last piece wins."""
         words = words.to_pylist()
         # One separator follows each word. No piece holds it, and it sorts before any character.
         text, bounds = " ".join([*words, ""]), offsets_of([len(word) + 1 for word in words])
@@ -78,17 +78,17 @@ class Lattice:
 
         is_unknown = symbols > 0
         is_unknown[starts[self._lengths[pieces] == 1]] = False
-        kinds = self._unknown + 1
-        edges = np.append(starts * kinds + pieces, np.flatnonzero(is_unknown) * kinds + self._unknown)
+        kinds, unknown = self._unknown + 1, np.flatnonzero(is_unknown)
+        edges = np.append(starts * kinds + pieces, unknown * kinds + self._unknown)
         return np.divmod(np.sort(edges), kinds)
 
     def _relax(self, edges: tuple[np.ndarray, np.ndarray], bounds: np.ndarray) -> list[int]:
         """For each position, the last piece of the best path to it from the start of its word."""
         starts, pieces = edges
-        best = np.full(bounds[-1], -math.inf)
+        ends, best = starts + self._lengths[pieces], np.full(bounds[-1], -math.inf)
         best[bounds[:-1]] = 0
         best, last, weight = best.tolist(), [self._unknown] * len(best), self._weight
-        for start, end, piece in zip(starts.data, (starts + self._lengths[pieces]).data, pieces.data):
+        for start, end, piece in zip(starts.data, ends.data, pieces.data):
             # Weights are never positive, so only a better start can improve the end.
             if best[start] > best[end]:
                 if (score := best[start] + weight(last[start], piece)) > best[end]:
@@ -132,7 +132,8 @@ class Lattice:
     def _padded_pieces(self, filler: int) -> np.ndarray:
         """The pieces as strings of equal size that compare like their characters."""
         table = np.full((self._unknown, self._depth), filler, ">u4")
-        table[np.arange(self._depth) < self._lengths[:-1, None]] = _symbols("".join(self._vocabulary.pieces))
+        in_piece = np.arange(self._depth) < self._lengths[:-1, None]
+        table[in_piece] = _symbols("".join(self._vocabulary.pieces))
         return table.view(f"S{4 * self._depth}").ravel()
 
 

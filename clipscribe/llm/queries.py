@@ -43,7 +43,7 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's probability of being good, and whether its label was hidden from the model."""
+    """Each document's probability of being good, and whether its label was held out."""
     scored = score_quality(read_table(spark, source, "documents"), quality_model(spark, source))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")
     return scored.select(

@@ -246,7 +246,8 @@ class _Steps:
             parts = np.where(routes == _BY_WINDOW, windows, 1)
             starts, routes = ranges(starts, parts), routes.repeat(parts)
             windows, is_hot = (windows // parts).repeat(parts), routes == _BY_WINDOW
-            routes[is_hot] = mix(window_hashes(shard.data, self.width)[starts[is_hot]]) % self.shards
+            hashes = window_hashes(shard.data, self.width)[starts[is_hot]]
+            routes[is_hot] = mix(hashes) % self.shards
         return starts, windows, routes
 
     def _removed_spans(
@@ -259,9 +260,10 @@ class _Steps:
         repeats[ranges(starts[certain], windows[certain])] = True
         starts, windows, twins = starts[~certain], windows[~certain], twins[~certain]
         repeats[ranges(starts, windows)] = repeats[ranges(twins, windows)]
-        starts, ends = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).T
+        edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
+        starts, ends, row = edges[::2], edges[1::2], owner_of(edges[::2], shard.offsets)
         # With a gap of one byte after each row, the spans of neighbouring rows cannot touch.
-        row, offsets = owner_of(starts, shard.offsets), shard.offsets + np.arange(len(shard.offsets))
+        offsets = shard.offsets + np.arange(len(shard.offsets))
         starts, ends = merge_spans(starts + row, ends + row + self.width - 1)
         row = owner_of(starts, offsets)
         return row, starts - offsets[row], ends - offsets[row]

@@ -103,7 +103,7 @@ class Suffixes:
         return self._byte_at(a, shared) < self._byte_at(b, shared)
 
     def confirm(self, a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> bool:
-        """Whether the suffixes really share so many bytes, and each ``a`` sorts before its ``b``."""
+        """Whether the suffixes really share so many bytes, and no ``a`` sorts after its ``b``."""
         if (self._byte_at(a, shared) > self._byte_at(b, shared)).any():
             return False
         # Claims with the same distance between the two suffixes overlap, and are checked once.

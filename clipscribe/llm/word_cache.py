@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clipscribe.llm.arrays import binaries, bytes_of, lists, slices
+from clipscribe.llm.arrays import binaries, bytes_of, slices
 
 _NEW_BYTES_AT_ONCE = 1 << 18
 

@@ -4,6 +4,7 @@ All turns here are made up for the tests.
 """
 
 import random
+import re
 from itertools import product
 
 import pyarrow as pa
@@ -46,7 +47,8 @@ def test_escaping_is_reversible_and_leaves_no_marker(spark):
 @pytest.mark.usefixtures("both_plans")
 def test_windows_keep_the_system_turn_and_the_history_that_fits(spark, capsys):
     chance, roles = random.Random(0), ["assistant", "user"]
-    turns = [("system", "rule")] + [(roles[n % 2], str(n) * chance.randrange(9)) for n in range(1, 60)]
+    turns = [("system", "rule")]
+    turns += [(roles[n % 2], str(n) * chance.randrange(9)) for n in range(1, 60)]
     turns[30] = ("assistant", "long" * 30)
     table = table_of((1, n, *turn) for n, turn in enumerate(turns))
     formatted = read_back(format_windows(spark.createDataFrame(table), SMALL))
@@ -67,7 +69,7 @@ def test_windows_keep_the_system_turn_and_the_history_that_fits(spark, capsys):
         assert end % 8 == 0 or end == 60 or cost(turns[first : end + 1]) > (31 if first else 60)
         assert window["loss_texts"] == [text for role, text in new if role == "assistant"]
     formatted.explain()
-    assert not any(word in capsys.readouterr().out for word in ("Python", "Arrow", "Pandas"))
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("budget", [Budget(), SMALL, Budget(1, 0, 0, 1)])

@@ -40,7 +40,8 @@ def test_scan_abandons_nearly_all_candidates_but_not_the_nearest(monkeypatch):
     blocks = scan.column_blocks(queries), scan.column_blocks(members)
     survivors = set(zip(*scan.survivors(*blocks, np.full(100, 4.0), 5)))
     nearest = np.argsort(-scan.rotate(queries) @ scan.rotate(members).T)[:, :5]
-    assert np.mean([(query, n) in survivors for query, row in enumerate(nearest) for n in row]) > 0.99
+    found = [(query, n) in survivors for query, row in enumerate(nearest) for n in row]
+    assert np.mean(found) > 0.99
     in_last_block = [len(call.args[1]) for call in measure.mock_calls if call.args[0].shape[1] == 6]
     assert len(survivors) <= sum(in_last_block) < 0.25 * 100 * 2000
 

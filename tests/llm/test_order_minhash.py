@@ -44,8 +44,8 @@ def expected_classes(docs):
 def edited(text, edits, chance):
     words = text.split()
     for _ in range(edits):
-        at = chance.randrange(len(words))
-        words[at : at + chance.randrange(2)] = chance.choice([[], ["the"], [prose(chance.random(), 1)]])
+        at, new = chance.randrange(len(words)), prose(chance.random(), 1)
+        words[at : at + chance.randrange(2)] = chance.choice([[], ["the"], [new]])
     return " ".join(words)
 
 

@@ -13,7 +13,8 @@ from tests.support import rows_of
 def write_folder(folder, docs, labels):
     pq.write_table(table_of(docs), folder / "documents.parquet")
     schema = pa.schema({"doc_id": "int64", "quality": "int32"})
-    pq.write_table(pa.table([list(labels), list(labels.values())], schema=schema), folder / "labels.parquet")
+    labelled = pa.table([list(labels), list(labels.values())], schema=schema)
+    pq.write_table(labelled, folder / "labels.parquet")
     return str(folder)
 
 

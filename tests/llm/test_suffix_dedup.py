@@ -98,7 +98,8 @@ def test_texts_stay_valid_columns_stay_and_texts_are_shuffled_once(spark, capsys
     docs = frame_of(spark, [(1, f"{passage}é"), (2, f"new {passage}è end"), (3, None)])
     cleaned = remove_repeats(docs, details=False)
     rows = [row.asDict() for row in cleaned.collect()]
-    assert {row["doc_id"]: row["text"] for row in rows} == {1: f"{passage}é", 2: "new  end", 3: None}
+    texts = {row["doc_id"]: row["text"] for row in rows}
+    assert texts == {1: f"{passage}é", 2: "new  end", 3: None}
     assert cleaned.columns == docs.columns and carries_extra_columns(rows)
     cleaned.explain()
     assert capsys.readouterr().out.count("ReusedExchange") >= 2
