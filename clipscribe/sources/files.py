@@ -30,8 +30,8 @@ class Folder:
             return []
         # As one text, the listing crosses from the JVM in one call and not in one per file.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        listing = getattr(self._jvm, "java.util.Arrays").toString(paths)
-        return re.findall(r"([^/]+)\.json[,\]]", listing)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(r"([^/]+)\.json[,}]", listing)
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._path(name))
