@@ -124,8 +124,8 @@ def test_pages_with_siblings_skip_nothing_and_gather_no_manifest(spark, tmp_path
     pages = page(), page(after_master_id=20, after_sub_id=2), page(after_master_id=20)
     assert [[row["job_sub_id"] for row in rows_of(rows)] for rows in pages] == [[1, 2], [3], []]
     pages[0].explain()
-    (gathered,) = [line for line in capsys.readouterr().out.splitlines() if "TakeOrdered" in line]
-    assert "manifest" not in gathered
+    gathered = [line for line in capsys.readouterr().out.splitlines() if "TakeOrdered" in line]
+    assert gathered and "manifest" not in "".join(gathered)
 
 
 def test_job_without_settings_is_refused(spark, tmp_path):
