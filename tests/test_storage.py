@@ -29,8 +29,9 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     local = session_without_shared_folder("local[2]")
     assert Path(shared_folder(local)).is_dir()
     assert shared_folder(local) == shared_folder(local)
-    with pytest.raises(SetupError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_shared_folder("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(SetupError, match="spark.checkpoint.dir"):
+            shared_folder(session_without_shared_folder(master))
 
 
 def test_small_merges_leave_the_bulk_of_a_table_unwritten(spark, tmp_path):
