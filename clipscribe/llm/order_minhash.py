@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipscribe.errors import SetupError
+from clipscribe.functions import exprs
 from clipscribe.llm.alignment import within_edits
 from clipscribe.llm.arrays import GOLDEN, binaries, bytes_of, lists, mix, slices
 from clipscribe.llm.frames import text_digest, unused_name, with_computed
@@ -31,6 +32,7 @@ from clipscribe.operators.joins import lookup
 from clipscribe.sources.scratch import pin
 
 _TAKEN = np.iinfo(np.uint64).max
+_BITMAP = [f"bits{n}" for n in range(16)]
 
 
 @dataclass(frozen=True)
@@ -201,14 +203,19 @@ def _unsettled(members: DataFrame, led: DataFrame) -> DataFrame:
 
 
 def _rare_shingle_pairs(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs from different groups that share a shingle among the rarest of both."""
-    rare = pin(_rarest_shingles(texts, method))
-    by_group = rare.groupBy("shingle", "group").agg(
+    """The pairs from different groups that share a shingle among the rarest of both.
+
+    Two lower bounds on their edits rule out nearly all that would fail: the shingles that are
+    rarer than the shared one, and the bits in which their bitmaps differ (Sandes et al., 2020).
+    """
+    texts = pin(_rarest_shingles(texts, method))
+    rare = texts.select("*", F.inline("rarest")).drop("rarest")
+    by_group = rare.groupBy("shingle", "frequency", "group").agg(
         F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("holders")
     )
-    # Shingles that the same texts hold give the same pairs, so one of them is enough.
+    # Shingles that the same texts hold give the same pairs, so the rarest of them is enough.
     contested = (
-        by_group.groupBy("shingle")
+        by_group.groupBy("shingle", "frequency")
         .agg(
             F.count("*").alias("groups"),
             F.max(F.struct("count", "group"))["group"].alias("largest"),
@@ -216,23 +223,30 @@ def _rare_shingle_pairs(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         )
         .where("groups > 1")
         .groupBy("holders", "largest")
-        .agg(F.min("shingle").alias("shingle"))
+        .agg(F.min(F.struct("frequency", "shingle"))["shingle"].alias("shingle"))
     )
     # Starting outside a shingle's largest group avoids pairing that group with itself.
     outsiders = lookup(rare, contested, ["shingle"], "inner").where("group != largest")
-    partners = rare.selectExpr("shingle", "struct(id, group, size) AS other")
+    partners = rare.select("shingle", F.struct(*rare.drop("shingle").columns).alias("other"))
     longer = F.greatest("size", "other.size")
+    differing = " + ".join(f"bit_count({word} ^ other.{word})" for word in _BITMAP)
+    unshared = F.expr(f"unique + other.unique + {differing} + abs(size - other.size)")
     return (
         lookup(outsiders, partners, ["shingle"], "inner")
         .where("group != other.group")
-        .where(longer - F.least("size", "other.size") <= method.max_edits(longer))
+        .where(longer - F.least("rest", "other.rest") <= method.max_edits(longer))
+        .where(unshared <= 2 * method.max_edits(longer))
         .selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b")
         .distinct()
     )
 
 
 def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Of each text's rarest shingles, one more than its allowed edits, those that others have."""
+    """The texts with fewer ``unique`` shingles than would rule out every link.
+
+    ``rarest`` are as many of their other shingles as make one more than the allowed edits, each
+    with the ``rest`` from it on. The bitmap has a bit flipped for each shingle that is not unique.
+    """
 
     @F.arrow_udf("array<long>")
     def labelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -243,13 +257,23 @@ def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
     shingles = texts.select("id", "group", "size", F.explode(labelled("words")).alias("shingle"))
     shingles = pin(shingles)
-    shared = shingles.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    bit, word = "shiftleft(1L, int(shingle & 63))", f"pmod(shingle >> 6, {len(_BITMAP)})"
+    bitmap = (f"bit_xor(IF({word} = {n}, {bit}, 0)) AS {name}" for n, name in enumerate(_BITMAP))
+
+    def with_rest(entry: Column, position: Column) -> Column:
+        return entry.withField("rest", F.size("shared") - position)
+
+    spare = (method.max_edits(F.col("size")) + 1 - F.col("unique")).cast("int")
     return (
         lookup(shingles, shared, ["shingle"], "inner")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") >= F.col("size") - method.max_edits(F.col("size")))
-        .select("shingle", "id", "group", "size")
+        .repartition("id")
+        .groupBy("id", "group", "size")
+        .agg(*exprs("sort_array(collect_list(struct(frequency, shingle))) AS shared", *bitmap))
+        .withColumn("unique", F.col("size") - F.size("shared"))
+        .where(spare > 0)
+        .withColumn("rarest", F.transform(F.slice("shared", 1, spare), with_rest))
+        .drop("shared")
     )
 
 
