@@ -33,7 +33,7 @@ def odd_rows() -> Docs:
         (9005, prose("two texts", 30)),
         (None, twice),
         (None, None),
-        (-(2**63), "\0 a\x85b c d 🙂\r\nİ K"),
+        (-(2**63), "\0 a\x85b\xa0c\u2028d 🙂\r\nİ K"),
         (2**63 - 1, "x"),
         (9006, "\n".join(prose(("long", n), 400) for n in range(60))),
     ]

@@ -47,7 +47,7 @@ def test_filters_lose_no_match(spark, threshold):
     for n in range(200):
         notices = " ".join(text for _, text in chance.sample(TEMPLATES + PHRASES, 2))
         words = [word for word in notices.split() if chance.random() > n % 4 / 10]
-        docs.append((n, f"{prose(n, n % 50)} {chance.choice(' \n').join(words)} {prose(-n, 9)}"))
+        docs.append((n, chance.choice(" \n").join([prose(n, n % 50), *words, prose(-n, 9)])))
     found = rows_of(scan_licenses(frame_of(spark, docs), threshold=threshold))
     assert sum(bool(row["matches"]) for row in found) > 50
     assert_same_rows(found, (expected_row(*doc, threshold) for doc in docs))

@@ -40,7 +40,7 @@ def test_filter_finds_what_it_holds_and_forgets_what_is_removed():
 def test_keys_fold_only_ascii_and_count_documents_not_lines(spark):
     line = "Twenty code points é"
     docs = [(1, f"{line}\n{line}"), (2, f"own\n \t{line.replace('code', 'CODE')}\r\n"), (3, line)]
-    docs += [(4, f"{line}\nx\n{line}"), (5, line.upper()), (6, f" {line}"), (None, line)]
+    docs += [(4, f"{line}\nx\n{line}"), (5, line.upper()), (6, f"\xa0{line}"), (None, line)]
     docs += [(n, "é" * 19) for n in (7, 8, 9)] + [(n, "z" * 30) for n in (10, 10, 11, None)]
     docs += [(1, f"another text\n{line}"), *odd_rows(), *documents(range(20, 60), 90)]
     cleaned = drop_common_lines(frame_of(spark, docs))

@@ -55,7 +55,7 @@ def test_plan_places_every_piece_once_in_few_kinds_of_bins(histogram):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    marks = [*"ab.,'s  \n\t1é 　", "'ll", "<|endoftext|>"]
+    marks = [*"ab.,'s  \n\t1é音\xa0\u3000", "'ll", "<|endoftext|>"]
     chance = np.random.default_rng(0)
     docs = [(n, "".join(chance.choice(marks, n % 60))) for n in range(600)] + odd_rows()
     pieces = cut_into_pieces(frame_of(spark, docs), tokenizer_file(name), 2, 16)

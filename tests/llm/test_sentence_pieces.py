@@ -67,7 +67,7 @@ def test_odd_ids_are_decoded(spark, model):
     ids = [None, [], [1, 22557, 2], [22557, None, 10**6], [3 + 0xE2]]
     rows = spark.createDataFrame([(row,) for row in ids], "token_ids array<int>")
     texts = [row["text"] for row in rows_of(decode_pieces(rows, model))]
-    assert texts == ["", "", "Hello", "Hello ⁇  ⁇ ", "�"]
+    assert texts == ["", "", "Hello", "Hello ⁇  ⁇ ", "\ufffd"]
 
 
 def test_sample_corpus_is_encoded_like_the_package_does(spark, data_dir, model):
