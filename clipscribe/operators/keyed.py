@@ -1,6 +1,6 @@
 """Updates and upserts by key, on tables that cannot be changed in place."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import quoted
 from clipscribe.model import TABLES, Tables
-from clipscribe.operators.joins import absent_from, union_all, without
+from clipscribe.operators.joins import absent_from, union_all
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,3 @@ def last_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
     others = ", ".join(quoted(name) for name in rows.columns if name not in key)
     last = rows.groupBy(*key).agg(F.expr(f"max_by(struct({others}), {order}) AS _last"))
     return last.selectExpr(*(c if c in key else f"_last.{quoted(c)}" for c in rows.columns))
-
-
-def overlay(layers: Sequence[DataFrame], key: list[str]) -> DataFrame:
-    """The first layer with the rows of later, usually smaller ones put over it by key."""
-    base, *later = layers
-    if not later:
-        return base
-    numbered = union_all(rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(later))
-    newest = later[0] if len(later) == 1 else last_per_key(numbered, key, "_layer").drop("_layer")
-    return union_all([newest, without(base, numbered, key)])

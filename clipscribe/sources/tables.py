@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from clipscribe.concurrency import for_each
 from clipscribe.errors import SetupError
 from clipscribe.model import TABLES
-from clipscribe.operators.keyed import overlay
+from clipscribe.operators.joins import union_all
+from clipscribe.operators.keyed import last_per_key
 from clipscribe.sources.files import Folder
 
 # An optional boolean column of merged rows; true takes the row's key out of the table.
@@ -61,8 +62,13 @@ class StoredTable:
 
     def read(self, spark: SparkSession, keep_removed: bool = False) -> DataFrame:
         schema = StructType.fromJson(self.schema)
-        layers = [[path] for path in self.paths] if self.key else [self.paths]
-        rows = overlay([spark.read.schema(schema).parquet(*paths) for paths in layers], self.key)
+        scan, (first, *later) = spark.read.schema(schema).parquet, self.paths
+        if self.key and later:
+            newer = scan(*later)
+            unchanged = scan(first).join(newer, self.key, "left_anti")
+            rows = union_all([_from_last_folder(newer, later, self.key), unchanged])
+        else:
+            rows = scan(*self.paths)
         if REMOVED in schema.names and not keep_removed:
             return rows.where(f"NOT {REMOVED}").drop(REMOVED)
         return rows
@@ -112,3 +118,12 @@ class Snapshot:
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         return for_each(self.spark, names, self.read)
+
+
+def _from_last_folder(rows: DataFrame, paths: list[str], key: list[str]) -> DataFrame:
+    """Of rows read from these folders, each key's row from the last one that has it."""
+    if len(paths) == 1:
+        return rows
+    names = F.lit([path.rpartition("/")[2] for path in paths])
+    folder = F.array_position(names, F.expr("split_part(_metadata.file_path, '/', -2)"))
+    return last_per_key(rows.withColumn("_folder", folder), key, "_folder").drop("_folder")
