@@ -7,8 +7,8 @@ threshold. A class is a connected group of linked texts.
 No bucket of a sketch is expanded into its pairs or brought into one task:
 
 1. Equal texts become one.
-2. Each text is aligned with one leader, the most central text of its buckets. That settles most of
-   a group of near copies, however large, with one alignment per member.
+2. Each text is aligned with one leader, the text that heads most of its buckets. That settles most
+   of a group of near copies, however large, with one alignment per member.
 3. In buckets that still hold several groups, texts of different groups are aligned if they share
    one of their rarest shingles. Any two that reach the threshold do, so this loses no link.
 """
@@ -182,13 +182,19 @@ def _with_words(docs: DataFrame, members: DataFrame, method: OrderMinHash) -> Da
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each text ``a`` with ``b``, the most central of all that share a sketch with it."""
+    """Each text ``a`` with ``b``, the text that is the most central one in most of its buckets.
+
+    Counting buckets keeps a text that is central only through a common passage from leading.
+    """
     entries = _by_sketch(members, "centrality")
     leaders = entries.groupBy("sketch").agg(F.max(F.struct("centrality", "id")).alias("leader"))
     return (
         lookup(entries, leaders, ["sketch"], "inner")
+        .repartition("id")
+        .groupBy("id", "leader")
+        .count()
         .groupBy(F.col("id").alias("a"))
-        .agg(F.max("leader")["id"].alias("b"))
+        .agg(F.max(F.struct("count", "leader"))["leader"]["id"].alias("b"))
         .where("a != b")
     )
 
