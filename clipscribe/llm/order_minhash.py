@@ -240,6 +240,8 @@ def _rare_shingle_pairs(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return (
         lookup(outsiders, partners, ["shingle"], "inner")
         .where("group != other.group")
+        # A pair that shares the shingle before this one has met there already.
+        .where("(previous = other.previous) IS NOT TRUE")
         .where(longer - F.least("rest", "other.rest") <= method.max_edits(longer))
         .where(unshared <= 2 * method.max_edits(longer))
         .selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b")
@@ -251,7 +253,8 @@ def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The texts with fewer ``unique`` shingles than would rule out every link.
 
     ``rarest`` are as many of their other shingles as make one more than the allowed edits, each
-    with the ``rest`` from it on. The bitmap has a bit flipped for each shingle that is not unique.
+    with the ``previous`` one and the size of the ``rest`` from it on. The bitmap has a bit flipped
+    for each shingle that is not unique.
     """
 
     @F.arrow_udf("array<long>")
@@ -267,8 +270,9 @@ def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     bit, word = "shiftleft(1L, int(shingle & 63))", f"pmod(shingle >> 6, {len(_BITMAP)})"
     bitmap = (f"bit_xor(IF({word} = {n}, {bit}, 0)) AS {name}" for n, name in enumerate(_BITMAP))
 
-    def with_rest(entry: Column, position: Column) -> Column:
-        return entry.withField("rest", F.size("shared") - position)
+    def placed(entry: Column, position: Column) -> Column:
+        previous = F.get("shared", position - 1)["shingle"]
+        return entry.withField("previous", previous).withField("rest", F.size("shared") - position)
 
     spare = (method.max_edits(F.col("size")) + 1 - F.col("unique")).cast("int")
     return (
@@ -278,7 +282,7 @@ def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         .agg(*exprs("sort_array(collect_list(struct(frequency, shingle))) AS shared", *bitmap))
         .withColumn("unique", F.col("size") - F.size("shared"))
         .where(spare > 0)
-        .withColumn("rarest", F.transform(F.slice("shared", 1, spare), with_rest))
+        .withColumn("rarest", F.transform(F.slice("shared", 1, spare), placed))
         .drop("shared")
     )
 
