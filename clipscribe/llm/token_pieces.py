@@ -1,8 +1,8 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
 import json
+import os
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +27,16 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     Args:
         tokenizer_path: A ``tokenizers`` JSON file. It is sent to the executors from here.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    find_cuts = _word_starts if _splits_into_words(json.loads(definition)) else None
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    find_cuts = _word_starts if _splits_into_words(json.loads(tokenizer.to_str())) else None
+    # Every tokenizer leaves a cache in each thread that used it, so a worker keeps just one.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def make_kernel() -> Kernel:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache = WordCache(find_cuts, partial(_encode_words, tokenizer))
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        cache = WordCache(find_cuts, partial(_encode_words, shared.value))
         return lambda texts: {"pieces": _cut(*cache.encode(texts), end_id, capacity)}
 
     cut = with_computed(docs.select("doc_id", "text"), _PIECES, make_kernel, slice_bytes=4 << 20)
