@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from clipscribe.llm.arrays import binaries, is_space, lists, offsets_of, owners
+from clipscribe.llm.arrays import binaries, bytes_of, is_space, lists, offsets_of, owners
 from clipscribe.llm.frames import Kernel, with_computed
 from clipscribe.llm.word_cache import WordCache
 
 _PIECES = "pieces array<struct<piece int, start long, length long, token_ids binary>>"
+_WORDS_PER_CALL = 128
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -30,13 +32,16 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    find_cuts = _word_starts if _splits_into_words(json.loads(tokenizer.to_str())) else None
+    definition = json.loads(tokenizer.to_str())
+    find_cuts, encode = None, _encode
+    if _splits_into_words(definition):
+        find_cuts, encode = _word_starts, partial(_encode_words, _token_sizes(definition))
     # Every tokenizer leaves a cache in each thread that used it, so a worker keeps just one.
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def make_kernel() -> Kernel:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        cache = WordCache(find_cuts, partial(_encode_words, shared.value))
+        cache = WordCache(find_cuts, partial(encode, shared.value))
         return lambda texts: {"pieces": _cut(*cache.encode(texts), end_id, capacity)}
 
     cut = with_computed(docs.select("doc_id", "text"), _PIECES, make_kernel, slice_bytes=4 << 20)
@@ -45,9 +50,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
 def _splits_into_words(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, for which ``_word_starts`` is exact."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
+        and model["type"] == "BPE"
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -64,17 +72,36 @@ def _splits_into_words(definition: dict) -> bool:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern ends a match, whatever else the text holds."""
     visible = (data > ord(" ")) & (data <= ord("~"))
+    # No character that begins with one of these bytes is white space.
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    visible[2:] |= (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
     letter = (data >= ord("a")) & (data <= ord("z"))
     cuts = visible[:-1] & is_space(data[1:])
     cuts |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     return cuts
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    encodings = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+def _token_sizes(definition: dict) -> np.ndarray:
+    """The bytes that each id stands for; a byte-level token has one character for each."""
+    sizes = {id_: len(token) for token, id_ in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)], np.int32)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
     return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
+def _encode_words(token_sizes: np.ndarray, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Like ``_encode``, but words that the tokenizer would part anyway share one call."""
+    data, offsets = bytes_of(words)
+    must_part = ~np.pad(_word_starts(data), 1)[offsets]
+    must_part[::_WORDS_PER_CALL] = True
+    ids = _encode(tokenizer, binaries(data, offsets[must_part]).cast(pa.string())).values
+    return lists(ids, np.searchsorted(offsets_of(token_sizes[ids.to_numpy()]), offsets))
+
+
 def _cut(ids: np.ndarray, offsets: np.ndarray, end_id: int, capacity: int) -> pa.ListArray:
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
     sizes = np.diff(offsets) + 1
