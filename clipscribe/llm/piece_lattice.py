@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from clipscribe.llm.arrays import offsets_of, ranges
+from clipscribe.llm.arrays import offsets_of, ranges, run_starts
 
 # What a unigram model charges for an unknown character, beyond its worst piece.
 _UNKNOWN_PENALTY = 10.0
@@ -67,10 +67,9 @@ class Lattice:
 
     def _edges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and piece of every occurrence, by start; unknown characters are edges too."""
-        # No piece looks further into a suffix than the longest one.
+        suffix_array = _suffix_array(symbols, self._depth)
         padded = np.append(symbols, np.zeros(self._depth, np.uint32)).astype(">u4")
         suffixes = np.ndarray(len(symbols), self._lowest.dtype, padded, strides=(4,))
-        suffix_array = np.argsort(suffixes)
         in_order = suffixes[suffix_array]
         first = np.searchsorted(in_order, self._lowest, "left")
         counts = np.searchsorted(in_order, self._highest, "right") - first
@@ -137,5 +136,22 @@ class Lattice:
         return table.view(f"S{4 * self._depth}").ravel()
 
 
+def _suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """The suffixes in the order of their first ``depth`` symbols; no piece looks further.
+
+    Each pass packs as many ranks into one number as fit, and so multiplies the sorted length.
+    """
+    ranks, known = np.cumsum(np.bincount(symbols) > 0)[symbols], 1
+    while True:
+        bits, keys = int(ranks.max()).bit_length(), np.zeros(len(ranks), np.int64)
+        for ahead in (packed := range(0, depth, known)[: 63 // bits]):
+            keys <<= bits
+            keys[: len(ranks[ahead:])] |= ranks[ahead:]
+        order, known = np.argsort(keys), known * len(packed)
+        if known >= depth:
+            return order
+        ranks[order] = np.cumsum(run_starts(keys[order]))
+
+
 def _symbols(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4") + 1

@@ -3,7 +3,7 @@
 The ``sentencepiece`` package only reads the model file and normalizes; ``piece_lattice`` segments.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -38,8 +38,7 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
     def make_kernel() -> Kernel:
         processor = SentencePieceProcessor(model_proto=model.value)
         vocabulary, decode = _vocabulary(processor), _Decoder(processor)
-        spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in vocabulary.pieces)
-        cache = WordCache(None if spans_words else _word_starts, Lattice(vocabulary).encode)
+        cache = WordCache(_cut_finder(vocabulary.pieces), Lattice(vocabulary).encode)
 
         def encode(texts: pa.Array) -> dict[str, pa.Array]:
             normalized = pa.array(map(processor.normalize, texts.to_pylist()), pa.string())
@@ -116,6 +115,21 @@ def _vocabulary(processor: SentencePieceProcessor) -> Vocabulary:
     )
 
 
+def _cut_finder(pieces: list[str]) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds places between two characters that none of the pieces can span."""
+    spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in pieces)
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    spelled = np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8)
+    apart[spelled[:-1], spelled[1:]] = False
+
+    def find_cuts(data: np.ndarray) -> np.ndarray:
+        cuts = apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return cuts if spans_words else cuts | _word_starts(data)
+
+    return find_cuts
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where a sign for a space follows anything else."""
     sign = _SPACE.encode()
