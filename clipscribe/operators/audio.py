@@ -22,8 +22,8 @@ CONTENT = ["audio_sha256", "language_code"]
 SIZE = "bigint(length(content)) AS audio_bytes"
 DIGEST = "sha2(content, 256) AS audio_sha256"
 
-# A wave is made up of at least so many stretches of neighbouring clips, so that waves are even.
-_STRETCHES_PER_WAVE = 16
+# The keys of a wave with more clips than this are not broadcast.
+_MOST_BROADCAST_CLIPS = 1_000_000
 
 
 def clip_places(audio_files: DataFrame) -> DataFrame:
@@ -48,11 +48,10 @@ def read_in_waves(
         per_file = dict(wave.groupBy("_file").count().collect())
         files = audio_files.where(_place(audio_files)[0].isin(list(per_file)))
         clips, wave = sum(per_file.values()), wave.drop("_file", "_row")
-        wave = F.broadcast(wave) if clips <= 4 * wave_clips else wave
+        wave = F.broadcast(wave) if clips <= _MOST_BROADCAST_CLIPS else wave
         return work(files.select("url", "content").join(wave, "url"), clips)
 
-    stretch = F.expr(f"_row div {max(1, wave_clips // _STRETCHES_PER_WAVE)}")
-    return in_waves(folder, located, ["_file", stretch], wave_clips, read)
+    return in_waves(folder, located, ["_file", "_row"], wave_clips, read)
 
 
 def fetch(audio_files: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:

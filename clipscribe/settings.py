@@ -22,7 +22,7 @@ class Settings:
         max_concurrent_calls: The most recognizer calls under way at once, over the cluster.
         calls_per_task: How many of them one task makes at once. Raise it for a remote recognizer,
             which would leave a core idle; the recognizer must then be thread-safe.
-        wave_clips: About how many clips are recognized before their texts are saved. A run that
+        wave_clips: The most clips that are recognized before their texts are saved. A run that
             is stopped repeats one such wave at most.
         download: Fetches the bytes behind a URL. Without it, audio comes from ``audio_files``.
         known_texts: An output folder of ``recognize_distinct_audio``. Stored audio that was

@@ -1,41 +1,63 @@
 """Doing costly work in bounded waves, each of which is saved before the next begins."""
 
-import math
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate, chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipscribe.sources.files import Folder
 from clipscribe.sources.output import write_once
 from clipscribe.sources.tables import StoredTable
 
+_WAVE = "wave-"
+
 
 def in_waves(
     folder: Folder,
     rows: DataFrame,
-    together: list[str | Column],
+    order: list[str],
     size: int,
     work: Callable[[DataFrame], DataFrame],
 ) -> StoredTable:
-    """Apply ``work`` to all rows, about ``size`` at a time, and return its results as one table.
+    """Apply ``work`` to all rows, at most ``size`` at a time, and return its results as one table.
 
-    Rows with equal ``together`` share a wave. Called again for the same folder, it keeps to the
-    rows and waves of the first call, and goes on with the first wave that was not saved.
+    A wave takes rows that are neighbours in this ``order``. Called again for the same folder, it
+    keeps to the rows and waves of the first call, and goes on with the first that was not saved.
     """
     spark = rows.sparkSession
     rows = write_once(folder, "plan", rows).read(spark)
-    waves = folder.write_json_once("count.json", math.ceil(rows.count() / size))
-    if waves <= 1:
-        return write_once(folder, "wave-0", partial(work, rows))
-
-    # In this order, a wave skips the row groups of the others.
-    numbered = rows.withColumn("_wave", F.pmod(F.xxhash64(*together), F.lit(waves)))
-    rows = write_once(folder, "waves", numbered.orderBy("_wave")).read(spark)
-    done = [
-        write_once(folder, f"wave-{n}", partial(work, rows.where(f"_wave = {n}").drop("_wave")))
-        for n in range(waves)
-    ]
-    return replace(done[0], paths=[path for wave in done for path in wave.paths])
+    size, count = folder.write_json_once("size.json", size), rows.count()
+    if count <= size:
+        return write_once(folder, f"{_WAVE}0", partial(work, rows))
+
+    rows = write_once(folder, "ordered", rows.orderBy(*order)).read(spark)
+    file_rows = dict(sorted(rows.groupBy("_metadata.file_name").count().collect()))
+
+    def work_from(first: int) -> DataFrame:
+        return work(_stretch(rows, file_rows, first, first + size))
+
+    firsts = enumerate(range(0, count, size))
+    return _as_one([write_once(folder, f"{_WAVE}{n}", partial(work_from, at)) for n, at in firsts])
+
+
+def saved_waves(folder: Folder) -> StoredTable | None:
+    """The results that ``in_waves`` has saved in a folder so far, if there are any."""
+    names = [name for name in folder.json_names(".") if name.startswith(_WAVE)]
+    waves = [StoredTable(**folder.read_json(f"{name}.json")) for name in names]
+    return _as_one(waves) if waves else None
+
+
+def _stretch(rows: DataFrame, file_rows: dict[str, int], first: int, end: int) -> DataFrame:
+    """The rows from ``first`` to before ``end``, counted through their files. Others stay shut."""
+    starts = zip(file_rows, accumulate(file_rows.values(), initial=0))
+    starts = {name: at for name, at in starts if at < end and at + file_rows[name] > first}
+    file = F.col("_metadata.file_name")
+    place = F.create_map(*map(F.lit, chain(*starts.items())))[file] + F.col("_metadata.row_index")
+    return rows.where(file.isin(*starts) & place.between(first, end - 1))
+
+
+def _as_one(waves: list[StoredTable]) -> StoredTable:
+    return replace(waves[0], paths=[path for wave in waves for path in wave.paths])

@@ -19,7 +19,9 @@ from clipscribe.plans.recognition import (
     save_pending_audio,
     transcribe_folder,
 )
+from clipscribe.plans.resumption import resume_recognition
 from clipscribe.sources import waves
+from clipscribe.sources.files import Folder
 from clipscribe.sources.download import Downloader
 from tests.recognizers import LoggedCalls, Scripted
 from tests.small_workflow import small_workflow
@@ -96,11 +98,48 @@ def test_run_that_stops_while_recognizing_repeats_no_saved_wave(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(waves, "write_once", write_two_waves)
         transcribe_jobs(spark, source, str(tmp_path / "out"), settings)
-    assert 20 < calls.count() < 60
+    assert calls.count() == 40
     outcome = transcribe_jobs(spark, source, str(tmp_path / "out"), settings).first()
     assert outcome.value.count("en-US:") == calls.count() == 60
 
 
+@pytest.mark.usefixtures("both_plans")
+def test_waves_are_neighbours_and_never_exceed_their_size(spark, tmp_path):
+    def span(wave):
+        return wave.selectExpr("min(id) AS low", "max(id) AS high", "count(*) AS size")
+
+    rows = spark.range(100).repartition(5)
+    done = waves.in_waves(Folder(spark, str(tmp_path)), rows, ["id"], 45, span).read(spark)
+    assert sorted(map(tuple, done.collect())) == [(0, 44, 45), (45, 89, 45), (90, 99, 10)]
+
+
+@pytest.mark.parametrize("by_content", [False, True])
+def test_resumed_cycle_tells_which_clips_it_reused(spark, tmp_path, monkeypatch, by_content):
+    source = write_tables(tmp_path / "in", **small_workflow(manifest("a", "b", "missing", "a")))
+    target, calls = str(tmp_path / "out"), LoggedCalls(tmp_path / "calls")
+    settings, write_once = REHEARSAL.but(recognizer=calls, wave_clips=1), waves.write_once
+    if by_content:
+        settings = settings.but(known_texts=str(tmp_path / "known"))
+        recognize_distinct_audio(spark, write_tables(tmp_path / "none"), settings.known_texts)
+
+    def write_one_wave(folder, name, rows):
+        if name == "wave-1":
+            raise InterruptedError
+        return write_once(folder, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(waves, "write_once", write_one_wave)
+        run_cycle(spark, source, target, settings)
+    clips = resume_recognition(spark, source, target, settings.but(wave_clips=9)).orderBy("pos")
+    assert [(c.reused, c.error_code, c.job_state, c.history_cnt) for c in clips.collect()] == [
+        (True, None, "FAIL", 2),
+        (False, None, "FAIL", 2),
+        (False, "NOT_FOUND", "FAIL", 2),
+        (True, None, "FAIL", 2),
+    ]
+    assert calls.count() == 2
+
+
 def test_quota_does_not_put_the_store_in_one_task(spark, tmp_path):
     settings = REHEARSAL.but(max_concurrent_calls=200)
     texts = recognize_long_running(spark, many_clips(tmp_path, 100), settings=settings)
