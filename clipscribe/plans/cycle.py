@@ -11,28 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from clipscribe.model import CONTENT_TABLES, JOB, QUEUE_TABLES, TABLES, Tables
 from clipscribe.operators.completion import cascade, promotion_changes
 from clipscribe.operators.history import with_history_count
-from clipscribe.operators.joins import matching, union_all
-from clipscribe.operators.keyed import Change, Changes, apply_changes
+from clipscribe.operators.joins import matching
+from clipscribe.operators.keyed import Changes, apply_changes
+from clipscribe.operators.listing import list_rows, listed_columns
 from clipscribe.operators.payloads import stt_jobs, with_master, with_own_result
 from clipscribe.operators.queue import accepted, rejected, screened_queue
 from clipscribe.operators.recording import attempt_changes, claim_changes, stamped
 from clipscribe.operators.standing import job_records, jobs_with_added_history
-from clipscribe.plans.steps import and_audio, report_totals, step_reports, transcribe_queue
+from clipscribe.plans.steps import (
+    Transcribed,
+    and_audio,
+    report_totals,
+    step_reports,
+    transcribe_queue,
+)
 from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, begin_run
 from clipscribe.sources.tables import Snapshot
 
 CYCLE_TABLES = [*QUEUE_TABLES, *CONTENT_TABLES]
 
-# The columns that the list of changed rows shows, and their names there.
-_LISTED_AS = {
-    "state": "state",
-    "current_state": "state",
-    "reject_state": "reject_state",
-    "value": "value",
-    "updated_datetime": "updated_datetime",
-}
-
 
 class Cycle(NamedTuple):
     """A finished cycle: the version it published, the tables it wrote and what it changed."""
@@ -58,13 +56,20 @@ def run_cycle(
 def complete_cycle(run: Draft, tables: Tables, settings: Settings) -> Cycle:
     """``run_cycle`` for tables from anywhere. The roll-ups run even if no job was pending."""
     step = transcribe_queue(run, tables, settings)
-    recorded = attempt_changes(step.outcomes)
+    return publish_cycle(run, tables, settings, step, step.outcomes)
+
+
+def publish_cycle(
+    run: Draft, tables: Tables, settings: Settings, step: Transcribed, outcomes: DataFrame
+) -> Cycle:
+    """Record these of a step's outcomes, roll completion up, and publish all with its reports."""
+    recorded = attempt_changes(outcomes)
     written = run.save_all(apply_changes(tables, recorded) | step_reports(step, tables, settings))
     promotions = stamped(cascade({**tables, **written}), run.run_time(settings))
     promoted = promotion_changes(run.save("promotions", promotions))
     written |= run.save_all(apply_changes(tables, promoted))
     published = run.publish(**report_totals(written["run_summary"]))
-    return Cycle(published, written | {"outcomes": step.outcomes}, recorded | promoted)
+    return Cycle(published, written | {"outcomes": outcomes}, recorded | promoted)
 
 
 def transcription_cycle(
@@ -73,9 +78,7 @@ def transcription_cycle(
     """Run one cycle and list every row that it inserted or updated, in its final form."""
     settings = settings or configured()
     cycle = run_cycle(spark, source, target, settings)
-    return union_all(
-        _changed_rows(name, cycle.tables[name], change) for name, change in cycle.changes.items()
-    ).selectExpr("table_name", "row_key", "state", "reject_state", "value", "updated_datetime")
+    return list_rows({name: _changed_rows(cycle, name) for name in cycle.changes})
 
 
 def cycle_summary(
@@ -159,15 +162,9 @@ def record_outcomes(
     )
 
 
-def _changed_rows(name: str, table: DataFrame, change: Change) -> DataFrame:
+def _changed_rows(cycle: Cycle, name: str) -> DataFrame:
     """A table's part of the list of changes; it is read only for columns the change leaves be."""
-    spec = TABLES[name]
-    shown = [column for column in spec.columns if column in _LISTED_AS]
-    rows = change.rows
-    if not set(shown) <= set(change.update):
-        rows = matching(table, rows, spec.key)
-    return rows.selectExpr(
-        f"'{name}' AS table_name",
-        f"{spec.row_key} AS row_key",
-        *(f"{column} AS {_LISTED_AS[column]}" for column in shown),
-    )
+    change = cycle.changes[name]
+    if set(listed_columns(name)) <= set(change.update):
+        return change.rows
+    return matching(cycle.tables[name], change.rows, TABLES[name].key)
