@@ -143,11 +143,23 @@ class Draft:
         The table's first folder is never written again. For a workflow table that is the source,
         so rows that are added there later still show.
         """
-        merged = _write(self._data, name, rows)
-        table = replace(merged, paths=[*self._earlier_paths(name), *merged.paths], key=key)
+        merged, earlier = _write(self._data, name, rows), self._so_far(name)
+        table = StoredTable([*earlier.paths, *merged.paths], merged.schema, key, earlier.appended)
         self._stored[name] = self._fold(name, table) if len(table.paths) > MAX_LAYERS else table
         return merged.read(self.spark, keep_removed=True)
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows with new keys to a table that began empty; return them as read back.
+
+        They are never written again, and a merged row replaces them even if it came first.
+        """
+        table = new = write_once(self._data, f"new_{name}", rows)
+        if self.number > 1:
+            earlier = self.base.stored[name]
+            table = replace(earlier, appended=[*earlier.appended, *new.paths])
+        self._stored[name] = table
+        return new.read(self.spark)
+
     def read(self, name: str) -> DataFrame:
         """The table as it would be published now."""
         return self._snapshot({}).read(name)
@@ -173,14 +185,13 @@ class Draft:
     def _snapshot(self, facts: dict[str, Any]) -> Snapshot:
         return replace(self.base, stored=self.base.stored | self._stored, facts=facts)
 
-    def _earlier_paths(self, name: str) -> list[str]:
-        if self.base.has_stored(name):
-            return self.base.stored[name].paths
-        return [f"{self.base.origin}/{name}.parquet"] if name in TABLES else []
+    def _so_far(self, name: str) -> StoredTable:
+        source = [f"{self.base.origin}/{name}.parquet"] if name in TABLES else []
+        return self._snapshot({}).stored.get(name, StoredTable(source, {}))
 
     def _fold(self, name: str, table: StoredTable) -> StoredTable:
         first, *later = table.paths
-        rows = replace(table, paths=later).read(self.spark, keep_removed=True)
+        rows = replace(table, paths=later, appended=[]).read(self.spark, keep_removed=True)
         return replace(table, paths=[first, *_write(self._data, name, rows).paths])
 
 

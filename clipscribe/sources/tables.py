@@ -5,7 +5,7 @@ earlier job. An output folder holds numbered version files, each of which lists
 lie, so one job's output is the next one's input and untouched tables are never copied.
 """
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -54,25 +54,33 @@ def appended_file(name: str) -> str:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's Parquet folders. With a ``key``, a row replaces those in the folders before it."""
+    """A table's Parquet folders. With a ``key``, a row replaces those in the folders before it.
+
+    The folders in ``appended`` continue the first one, with keys that it does not have.
+    """
 
     paths: list[str]
     schema: dict[str, Any]
     key: list[str] = field(default_factory=list)
+    appended: list[str] = field(default_factory=list)
 
     def read(self, spark: SparkSession, keep_removed: bool = False) -> DataFrame:
         schema = StructType.fromJson(self.schema)
         scan, (first, *later) = spark.read.schema(schema).parquet, self.paths
         if self.key and later:
             newer = scan(*later)
-            unchanged = scan(first).join(newer, self.key, "left_anti")
+            unchanged = scan(first, *self.appended).join(newer, self.key, "left_anti")
             rows = union_all([_from_last_folder(newer, later, self.key), unchanged])
         else:
-            rows = scan(*self.paths)
+            rows = scan(*self.paths, *self.appended)
         if REMOVED in schema.names and not keep_removed:
             return rows.where(f"NOT {REMOVED}").drop(REMOVED)
         return rows
 
+    def read_unmerged(self, spark: SparkSession) -> DataFrame:
+        """The rows as they were first written or appended, whatever has replaced them since."""
+        return replace(self, paths=self.paths[:1]).read(spark)
+
 
 @dataclass(frozen=True)
 class Snapshot:

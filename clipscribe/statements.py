@@ -20,8 +20,13 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained query over the workflow tables."""
+    return f"{with_clause(name)}\nSELECT * FROM {name}"
+
+
+def with_clause(name: str) -> str:
+    """A ``WITH`` clause that defines a file's query, and all that it uses, under their names."""
     parts = ",\n".join(f"{n} AS (\n{_text(n)})" for n in dict.fromkeys(_in_order_of_use(name)))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return f"WITH {parts}"
 
 
 def _in_order_of_use(name: str) -> Iterator[str]:

@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipscribe.concurrency import for_each
-from clipscribe.model import JOB, JOB_TABLES, TABLES, Tables
-from clipscribe.operators.completion import cascade, promotion_changes
-from clipscribe.operators.joins import absent_from, lookup, matching, union_all, without
-from clipscribe.operators.keyed import Changes, last_per_key
+from clipscribe.model import JOB, JOB_TABLES, TABLES
+from clipscribe.operators.joins import absent_from, matching, union_all, without
+from clipscribe.operators.keyed import last_per_key
 from clipscribe.operators.queue import PENDING, rejected
-from clipscribe.operators.recording import attempt_changes, master_states, stamped
 from clipscribe.operators.standing import job_records
 from clipscribe.plans.cycle import CYCLE_TABLES
 from clipscribe.plans.steps import and_audio, transcribe_queue
 from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, Output
 from clipscribe.sources.tables import Snapshot
+from clipscribe.streaming.recording import (
+    batch_changes,
+    endings,
+    merge_all,
+    roll_up_and_publish,
+    touched_rows,
+)
 from clipscribe.streaming.runner import UNTIL_CAUGHT_UP, Pace, each_batch, read_stream, run_streams
 
 _JOB_KEY = TABLES["job_subs"].key
@@ -80,44 +84,13 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
     selectable = {"job_subs": offered, "job_sub_results": source.read("job_sub_results")}
     step = transcribe_queue(draft, tables | selectable, settings)
 
-    endings = step.outcomes.select(*JOB, "state", "updated_datetime")
-    changes = attempt_changes(step.outcomes)
-    if processed is not None:
-        changes["job_masters"] = master_states(_with_earlier_siblings(endings, processed))
+    changes = batch_changes(step.outcomes, processed)
     ended = changes.pop("job_subs")
     left = without(offered, ended.rows, _JOB_KEY)
     jobs = union_all([ended.touched_rows(offered, _JOB_KEY), left.where("_is_new")]).drop("_is_new")
-    others = {"job_subs": jobs, "processed_jobs": endings}
-    _merge_all(draft, _touched_rows(tables, changes) | others)
-
-    tables |= {name: draft.read(name) for name in ("job_subs", "job_masters")}
-    saved = draft.save_all(
-        {
-            "promotions": stamped(cascade(tables), draft.run_time(settings)),
-            "waiting_jobs": left.where(PENDING).select(_JOB_KEY),
-            "rejected_jobs": rejected(step.queue),
-        }
-    )
-    _merge_all(draft, _touched_rows(tables, promotion_changes(saved["promotions"])))
-    draft.publish()
-
-
-def _with_earlier_siblings(endings: DataFrame, processed: DataFrame) -> DataFrame:
-    """Add siblings from earlier batches as of now, so that a master follows its highest job."""
-    masters = endings.select("job_master_id", "updated_datetime").distinct()
-    earlier = lookup(processed.drop("updated_datetime"), masters, ["job_master_id"], "inner")
-    return union_all([endings, earlier])
-
-
-def _touched_rows(tables: Tables, changes: Changes) -> dict[str, DataFrame]:
-    return {
-        name: change.touched_rows(tables[name], TABLES[name].key)
-        for name, change in changes.items()
-    }
-
-
-def _merge_all(draft: Draft, rows: Tables) -> None:
-    def merge(name: str) -> None:
-        draft.merge(name, rows[name], TABLES[name].key if name in TABLES else JOB)
+    others = {"job_subs": jobs, "processed_jobs": endings(step.outcomes)}
+    merge_all(draft, touched_rows(tables, changes) | others)
 
-    for_each(draft.spark, rows, merge)
+    waiting = left.where(PENDING).select(_JOB_KEY)
+    reports = {"waiting_jobs": waiting, "rejected_jobs": rejected(step.queue)}
+    roll_up_and_publish(draft, tables, settings, reports)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipscribe.model import TABLES
 from clipscribe.recognizers.tone import ToneRecognizer
 from clipscribe.settings import Settings
+from clipscribe.sources.output import Draft
 from clipscribe.sources.tables import read_tables
 
 Rows = list[dict]
@@ -116,6 +117,19 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def stop_at_version(patch, number: int, published: bool) -> None:
+    """Let the stream die just before or just after it publishes this version."""
+    publish = Draft.publish
+
+    def publish_or_stop(draft, **facts):
+        if draft.number != number or published:
+            publish(draft, **facts)
+        if draft.number == number:
+            raise InterruptedError
+
+    patch.setattr(Draft, "publish", publish_or_stop)
+
+
 def _exact_part(row: dict) -> str:
     return repr([row[name] for name in sorted(row) if not isinstance(row[name], float)])
 

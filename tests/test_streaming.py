@@ -28,6 +28,7 @@ from tests.support import (
     rows_of,
     run_sql,
     session_settings,
+    stop_at_version,
     stored_rows,
     wav,
     write_tables,
@@ -47,19 +48,6 @@ STREAMED_TABLES = {
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
-def stop_at_version(patch, number: int, published: bool) -> None:
-    """Let the stream die just before or just after it publishes this version."""
-    publish = output.Draft.publish
-
-    def publish_or_stop(draft, **facts):
-        if draft.number != number or published:
-            publish(draft, **facts)
-        if draft.number == number:
-            raise InterruptedError
-
-    patch.setattr(output.Draft, "publish", publish_or_stop)
-
-
 def event(number, kind, minutes, operation=None, **columns):
     moment = REHEARSAL.run_time + timedelta(minutes=minutes)
     ids = {"event_id": number, "operation_id": operation or number}
