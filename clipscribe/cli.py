@@ -89,7 +89,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--every", metavar="INTERVAL", help='keep running; for example "10 minutes"')
         add("--files-per-batch", type=int, default=Pace.files_per_batch)
     elif parameter.name == "database":
-        add("--jdbc-url", required=True)
+        add("--jdbc-url", required=parameter.default is parameter.empty)
         add("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user, password etc.")
     elif parameter.name != "target":
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
@@ -114,7 +114,7 @@ def _value_of(parameter: str, args: argparse.Namespace) -> Any:
         return Pace(args.every, args.files_per_batch)
     if parameter == "database":
         properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-        return Database(args.jdbc_url, properties)
+        return Database(args.jdbc_url, properties) if args.jdbc_url else None
     return args.output if parameter == "target" else getattr(args, parameter)
 
 

@@ -8,6 +8,7 @@ from clipscribe.plans import (
     consolidation,
     cycle,
     database,
+    extraction,
     failures,
     forecast,
     history,
@@ -20,11 +21,13 @@ from clipscribe.plans import (
     queue,
     recognition,
     recognizer_load,
+    reconciliation,
+    resumption,
     retries,
     transcripts,
 )
 from clipscribe.streaming import change_feed as live_change_feed
-from clipscribe.streaming import cycles, error_bursts, readiness, recognizer_log
+from clipscribe.streaming import cycles, deferred, error_bursts, readiness, recognizer_log
 
 JOBS = {
     job.__name__: job
@@ -36,6 +39,9 @@ JOBS = {
         cycle.transcribe_jobs,
         cycle.record_outcomes,
         database.run_database_cycle,
+        extraction.extract_open_work,
+        reconciliation.reconcile_concurrent_edits,
+        resumption.resume_recognition,
         retries.retry_after_cycle,
         retries.drain_queue,
         retries.retranscribe_stale_jobs,
@@ -104,6 +110,7 @@ JOBS = {
         predictions.predict_transcript_rejection,
         forecast.forecast_job_arrivals,
         cycles.transcribe_arriving_jobs,
+        deferred.transcribe_when_ready,
         readiness.stream_late_manifests,
         readiness.stream_audio_readiness,
         readiness.stream_section_progress,
