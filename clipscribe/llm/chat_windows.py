@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipscribe.llm.frames import indexes, let, total, whole_text
+from clipscribe.operators.joins import lookup
+from clipscribe.sources.scratch import pin
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -61,19 +63,28 @@ def format_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     system turn, if it has one, and the last turns before it that fit. Returns ``conv_id``,
     ``first_turn`` (the position of its first new turn, from 0), ``n_repeated``, ``n_tokens``,
     ``text`` and ``loss_spans``: the ``start`` and ``length``, in code points, of the new assistant
-    texts. Repeated ones are masked, so each is learned once.
+    texts. Repeated ones are masked, so each is learned once. The windows of one ``block`` of turn
+    numbers are made in one task, and ``is_split`` tells whether their conversation may have others.
 
     A null role or text is empty. Turns with equal numbers are all kept, ordered by role and text,
     and those without a number come last. Rows with a null ``conv_id`` are one conversation.
     """
-    chunks = _with_context(_chunks(turns, budget), budget)
+    turns = turns.select(
+        "conv_id",
+        "turn",
+        F.floor(F.col("turn") / budget.chunk_turns).alias("block"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        whole_text().alias("text"),
+    )
+    context = pin(_context(_chunks(_of_split_conversations(turns, budget), budget), budget))
+    chunks, place = _with_context(_chunks(turns, budget), context), ["conv_id", "block", "is_split"]
     spans = chunks.select("*", F.inline(let(_cuts(budget), _spans)))
 
     first, size = F.col("first"), F.col("end") - F.col("first")
     first_turn = F.col("turns_before") + first
     recent = F.least(first, F.lit(budget.history_turns))
     windows = spans.select(
-        "conv_id",
+        *place,
         first_turn.alias("first_turn"),
         F.slice("system", 1, (first_turn > 0).cast("int")).alias("system"),
         F.concat("history", F.slice("turns", first - recent + 1, recent)).alias("history"),
@@ -83,9 +94,9 @@ def format_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     most = F.least(F.col("first_turn") - F.size("system"), F.lit(budget.history_turns))
     history = _last_that_fit(_last(F.col("history"), most.cast("int")), room)
     return windows.select(
-        "conv_id", "first_turn", F.concat("system", history).alias("repeated"), "new"
+        *place, "first_turn", F.concat("system", history).alias("repeated"), "new"
     ).select(
-        "conv_id",
+        *place,
         "first_turn",
         F.size("repeated").alias("n_repeated"),
         total(F.concat("repeated", "new")["tokens"]).alias("n_tokens"),
@@ -116,15 +127,18 @@ def read_back(windows: DataFrame) -> DataFrame:
     )
 
 
+def _of_split_conversations(turns: DataFrame, budget: Budget) -> DataFrame:
+    """The turns of the conversations that have several chunks, which are found without any text."""
+    blocks, conversation = turns.groupBy("conv_id", "block").count(), F.struct("conv_id")
+    is_split = (F.count("*") > 1) | (F.sum("count") > budget.chunk_turns)
+    split = pin(blocks.groupBy("conv_id").agg(is_split.alias("is_split")).where("is_split"))
+    turns, split = (side.withColumn("conversation", conversation) for side in (turns, split))
+    return lookup(turns, split, ["conversation"], "left_semi").drop("conversation")
+
+
 def _chunks(turns: DataFrame, budget: Budget) -> DataFrame:
     """Consecutive ``turns`` of a conversation as arrays, with their prefix sums of tokens."""
-    rows = turns.select(
-        "conv_id",
-        "turn",
-        F.floor(F.col("turn") / budget.chunk_turns).alias("block"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
-    ).withColumn("tokens", budget.count_tokens(escape(F.col("text"))) + _TEMPLATE_TOKENS)
+    rows = turns.withColumn("tokens", budget.count_tokens(escape(F.col("text"))) + _TEMPLATE_TOKENS)
     in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select(
@@ -138,32 +152,47 @@ def _chunks(turns: DataFrame, budget: Budget) -> DataFrame:
     )
 
 
-def _with_context(chunks: DataFrame, budget: Budget) -> DataFrame:
-    """Add the ``system`` turn, and the number and last ``history`` turns before each chunk.
+def _context(chunks: DataFrame, budget: Budget) -> DataFrame:
+    """For each ``chunk``, the ``system`` turn, and the number and last ``history`` turns before it.
 
     Only those few turns of every chunk meet in the task of their conversation.
     """
-    chunks = chunks.select("conv_id", "turns", F.struct("conv_id", "block", "part").alias("chunk"))
-    system = F.filter(F.slice("turns", 1, 1), lambda turn: turn["role"] == "system")
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("chunk.block"), "chunk.part")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"), "part")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     just_before = in_order.rowsBetween(-max(budget.history_turns, 1), -1)
     tails = F.collect_list(_last(F.col("turns"), F.lit(budget.history_turns)))
-    later_chunks = chunks.select(
-        "chunk",
+    return chunks.select(
+        _chunk_key(),
+        F.lit(True).alias("is_split"),
         F.sum(F.size("turns")).over(earlier).alias("turns_before"),
-        F.first(system).over(in_order).alias("system"),
+        F.first(_system_turn()).over(in_order).alias("system"),
         F.flatten(tails.over(just_before)).alias("history"),
-    ).where("turns_before > 0")
-    return chunks.join(later_chunks, "chunk", "left").select(
+    )
+
+
+def _with_context(chunks: DataFrame, context: DataFrame) -> DataFrame:
+    """Add each chunk's context. A chunk without one is a whole conversation."""
+    chunks = chunks.select("*", _chunk_key()).join(context, "chunk", "left")
+    return chunks.select(
         "conv_id",
+        "block",
         "turns",
+        F.col("is_split").isNotNull().alias("is_split"),
         F.coalesce("turns_before", F.lit(0)).alias("turns_before"),
-        F.coalesce("system", system).alias("system"),
+        F.coalesce("system", _system_turn()).alias("system"),
         F.coalesce("history", F.array()).alias("history"),
     )
 
 
+def _chunk_key() -> Column:
+    """As a struct, it matches in a join even if it holds nulls."""
+    return F.struct("conv_id", "block", "part").alias("chunk")
+
+
+def _system_turn() -> Column:
+    return F.filter(F.slice("turns", 1, 1), lambda turn: turn["role"] == "system")
+
+
 def _cuts(budget: Budget) -> Column:
     """Where in its chunk each window's new turns begin: at the first that the last cannot hold."""
     turns = F.col("turns")

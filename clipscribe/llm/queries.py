@@ -103,29 +103,42 @@ def license_labels(spark: SparkSession, source: str) -> DataFrame:
 def conversation_digests(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """Format the conversations, and digest the turns and learned texts read back from the windows.
 
-    One SHA-256 over a conversation needs all of it in one task; ``format_windows`` does not.
+    One SHA-256 over a conversation needs all of it in one task; ``format_windows`` does not. Only
+    the texts of split conversations move for that; the others are digested on the spot.
     """
+    place, texts = ["conv_id", "block", "is_split"], ["turns", "loss"]
     windows = read_back(format_windows(turns, budget)).selectExpr(
-        "conv_id",
+        *place,
         "size(new_turns) AS n_turns",
-        "length(text) AS n_chars",
+        "length(text) AS formatted_chars",
+        "length(concat_ws('', loss_texts)) AS loss_chars",
+        "1 AS n_windows",
         "first_turn",
         r"concat_ws('', transform(new_turns, t -> concat(t.role, '\n', t.text, '\n'))) AS turns",
         "concat_ws('', loss_texts) AS loss",
     )
-    conversations = windows.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("n_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss"))).alias("windows"),
-    )
-    return conversations.selectExpr(
+
+    def gather(rows: DataFrame, group: list[str], is_last_step: str) -> DataFrame:
+        counts = ("n_turns", "formatted_chars", "loss_chars", "n_windows")
+        parts = F.sort_array(F.collect_list(F.struct("first_turn", *texts)))
+        rows = rows.groupBy(*group).agg(
+            F.min("first_turn").alias("first_turn"),
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.concat_ws("", parts[name]).alias(name) for name in texts),
+        )
+        return rows.withColumns(
+            {name: F.expr(f"IF({is_last_step}, sha2({name}, 256), {name})") for name in texts}
+        )
+
+    blocks = gather(windows, place, "NOT is_split")
+    return gather(blocks, ["conv_id", "is_split"], "is_split").selectExpr(
         "conv_id",
         "n_turns",
-        "sha2(concat_ws('', windows.turns), 256) AS turns_sha256",
-        "bigint(length(concat_ws('', windows.loss))) AS loss_chars",
-        "sha2(concat_ws('', windows.loss), 256) AS loss_sha256",
+        "turns AS turns_sha256",
+        "loss_chars",
+        "loss AS loss_sha256",
         "formatted_chars",
-        "bigint(size(windows)) AS n_windows",
+        "n_windows",
     )
 
 

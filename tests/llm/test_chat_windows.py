@@ -81,6 +81,14 @@ def test_odd_turns_read_back_once_and_in_order(spark, budget):
     assert_reads_back(spark, table_of(map(chance.choice, choices) for _ in range(300)), budget)
 
 
+def test_only_conversations_of_several_chunks_are_split(spark):
+    numbers = {1: range(8), 2: [7, 8], 3: [0] * 9, 4: [None, 0], None: [None, None]}
+    table = table_of((conv, n, "assistant", f"a{n}") for conv in numbers for n in numbers[conv])
+    split = format_windows(spark.createDataFrame(table), SMALL).select("conv_id", "is_split")
+    assert set(map(tuple, split.collect())) == {(conv, conv in (2, 3, 4)) for conv in numbers}
+    assert_reads_back(spark, table, SMALL)
+
+
 def test_sample_conversations_read_back(spark, data_dir):
     assert_reads_back(spark, pq.read_table(data_dir / "sf0.01" / "conversations.parquet"), Budget())
 
