@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: list[str], how: str = "left")
     return rows.join(table, [*key, "_key_bit"], how).drop("_key_bit")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows broadcast neither side, for two sides that grow alike.
+
+    Spark judges a side by its compressed files, and so would collect millions of rows in one
+    process to spare the other side a shuffle that costs no more.
+    """
+    return rows.hint("merge")
+
+
 def matching(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     """The table's rows whose key is among the wanted ones, which may repeat.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import quoted
 from clipscribe.model import TABLES, Tables
-from clipscribe.operators.joins import absent_from, union_all
+from clipscribe.operators.joins import absent_from, shuffled, union_all
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,24 @@ class Change:
         return self._and_inserted(self._joined_with(table, key, "left"), table, key)
 
     def touched_rows(self, table: DataFrame, key: list[str]) -> DataFrame:
-        """Only the updated and inserted rows, with all of the table's columns."""
-        return self._and_inserted(self._joined_with(table, key, "inner"), table, key)
+        """Only the updated and inserted rows, with all of the table's columns.
+
+        The table is read once. A change that inserts shuffles it, so narrow a large one first.
+        """
+        if not self.insert:
+            return self._joined_with(table, key, "inner")
+        given = [column for column in self.rows.columns if column not in key]
+
+        def merged(column: str) -> str:
+            if column in self.update:
+                return f"_new.{column}"
+            if column in given:
+                return f"IF(_is_stored, {column}, _new.{column}) AS {column}"
+            return quoted(column)
+
+        new = self.rows.selectExpr(*key, f"struct({', '.join(given)}) AS _new")
+        stored = shuffled(table.withColumn("_is_stored", F.lit(True)))
+        return new.join(stored, key, "left").selectExpr(*map(merged, table.columns))
 
     def _joined_with(self, table: DataFrame, key: list[str], how: str) -> DataFrame:
         def merged(column: str) -> str:

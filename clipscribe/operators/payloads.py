@@ -1,6 +1,6 @@
 """Finding and unpacking the manifests and transcripts in ``job_sub_results``."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,16 @@ def stt_jobs(job_subs: DataFrame, *states: str) -> DataFrame:
     return all_jobs(job_subs).where(condition)
 
 
-def needed_by(tables: Tables, condition: str) -> dict[str, DataFrame]:
+def needed_by(
+    tables: Tables, condition: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[str, DataFrame]:
     """The jobs that meet a condition, and only their masters, manifests and history.
 
     Finished work piles up for ever, and this keeps it out of the shuffles for unfinished work.
+    ``keep`` may save the jobs and the masters, by which the other tables are narrowed.
     """
-    jobs = tables["job_subs"].where(condition)
-    masters = matching(tables["job_masters"], jobs.selectExpr("job_master_id AS id"), ["id"])
+    jobs = keep(tables["job_subs"].where(condition))
+    masters = keep(matching(tables["job_masters"], jobs.selectExpr("job_master_id AS id"), ["id"]))
     wanted = {
         "job_sub_results": masters.selectExpr("pre_job_id AS job_master_id"),
         "job_sub_histories": jobs.selectExpr("job_master_id", "id AS job_sub_id"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clipscribe.functions.manifests import parsed_manifest
 from clipscribe.model import JOB, Tables
 from clipscribe.operators.history import with_history_count, with_next_history_id
+from clipscribe.operators.joins import shuffled
 from clipscribe.operators.payloads import all_jobs, needed_by, with_manifest_text, with_project
 from clipscribe.settings import Settings
 
@@ -70,9 +71,17 @@ def with_reject_reason(queue: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def screened_queue(tables: Tables, settings: Settings) -> DataFrame:
-    """The queue as a cycle needs it. The manifest's raw text stays only with rejected jobs."""
-    tables = backlog(tables)
+def screened_queue(tables: Tables, settings: Settings, narrowed: bool = False) -> DataFrame:
+    """The queue as a cycle needs it. The manifest's raw text stays only with rejected jobs.
+
+    Args:
+        narrowed: Whether the tables are a ``backlog`` already. The queue is the same either way.
+    """
+    if narrowed:
+        as_many_as_jobs = ("job_masters", "job_sub_results", "job_sub_histories")
+        tables = {**tables, **{name: shuffled(tables[name]) for name in as_many_as_jobs}}
+    else:
+        tables = backlog(tables)
     return with_reject_reason(select_queue(tables, settings), tables).selectExpr(
         *JOB,
         "state",

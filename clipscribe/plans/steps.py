@@ -8,16 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipscribe.concurrency import for_each
 from clipscribe.functions import exprs
 from clipscribe.model import Tables
 from clipscribe.operators.audio import CONTENT, DIGEST, fetch, recognize_contents, recognize_files
 from clipscribe.operators.joins import lookup, union_all
-from clipscribe.operators.queue import accepted, rejected, screened_queue
+from clipscribe.operators.payloads import needed_by
+from clipscribe.operators.queue import PENDING, accepted, rejected, screened_queue
 from clipscribe.operators.recognition import download_and_recognize
 from clipscribe.operators.recording import stamped
 from clipscribe.operators.transcription import REQUEST, clip_requests, job_outcomes
 from clipscribe.settings import Settings
 from clipscribe.sources.output import Draft
+from clipscribe.sources.scratch import pin
 from clipscribe.sources.tables import read_table
 from clipscribe.sources.waves import in_waves
 
@@ -77,21 +80,34 @@ def recognize_requests(
     return run.save("clip_texts", lookup(files, texts, CONTENT, "inner").drop("audio_sha256"))
 
 
-def saved_queue(run: Draft, tables: Tables, settings: Settings) -> DataFrame:
+def pinned_backlog(tables: Tables) -> dict[str, DataFrame]:
+    """The ``backlog``, cut out of each table in one pass, for work that reads it many times."""
+    needed, names = needed_by(tables, PENDING, pin), ["job_sub_results", "job_sub_histories"]
+    return needed | for_each(needed["job_subs"].sparkSession, names, lambda name: pin(needed[name]))
+
+
+def saved_queue(
+    run: Draft, tables: Tables, settings: Settings, narrowed: bool = False
+) -> DataFrame:
     """The screened queue, as the run first saw it."""
     settings.required_recognizer()
-    return run.save("queue", lambda: screened_queue(tables, settings))
+    return run.save("queue", lambda: screened_queue(tables, settings, narrowed))
 
 
 def transcribe_queue(
-    run: Draft, tables: Tables, settings: Settings, heard: DataFrame | None = None
+    run: Draft,
+    tables: Tables,
+    settings: Settings,
+    heard: DataFrame | None = None,
+    narrowed: bool = False,
 ) -> Transcribed:
     """Select, screen and transcribe the pending jobs, saving each stage.
 
     Recognition costs money and may not answer the same way twice, so all later tables derive from
-    these saved rows, and so does a restart. Texts in ``heard`` are not asked for again.
+    these saved rows, and so does a restart. Texts in ``heard`` are not asked for again. Tables
+    that are ``narrowed`` to the backlog are taken as they are.
     """
-    queue = saved_queue(run, tables, settings)
+    queue = saved_queue(run, tables, settings, narrowed)
     jobs = accepted(queue)
     texts = texts_for(run, jobs, tables, settings, heard)
     outcomes = job_outcomes(jobs, texts, *_OUTCOME_COLUMNS)

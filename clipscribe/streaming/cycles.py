@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipscribe.functions import quoted
 from clipscribe.model import JOB, JOB_TABLES, TABLES
-from clipscribe.operators.joins import absent_from, matching, union_all, without
+from clipscribe.operators.joins import shuffled, union_all
 from clipscribe.operators.keyed import last_per_key
 from clipscribe.operators.queue import PENDING, rejected
 from clipscribe.operators.standing import job_records
 from clipscribe.plans.cycle import CYCLE_TABLES
-from clipscribe.plans.steps import and_audio, transcribe_queue
+from clipscribe.plans.steps import and_audio, pinned_backlog, transcribe_queue
 from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, Output
 from clipscribe.sources.tables import Snapshot
@@ -16,8 +17,8 @@ from clipscribe.streaming.recording import (
     batch_changes,
     endings,
     merge_all,
+    recorded_rows,
     roll_up_and_publish,
-    touched_rows,
 )
 from clipscribe.streaming.runner import UNTIL_CAUGHT_UP, Pace, each_batch, read_stream, run_streams
 
@@ -75,22 +76,31 @@ def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Setti
 
     arrived = last_per_key(batch, _JOB_KEY, "struct(updated_datetime)")
     if processed is not None:
-        arrived = absent_from(arrived, processed.withColumnRenamed("job_sub_id", "id"), _JOB_KEY)
+        done = processed.selectExpr("job_master_id", "job_sub_id AS id")
+        arrived = _filtered(arrived, done, "left_anti")
     arrived = draft.save("arrived_jobs", arrived)
     keys = union_all([arrived, *([draft.base.read("waiting_jobs")] if draft.number > 1 else [])])
     stored = tables["job_subs"]
-    new = absent_from(arrived, stored, _JOB_KEY).selectExpr("*", "true AS _is_new")
-    offered = draft.save("offered_jobs", union_all([matching(stored, keys, _JOB_KEY), new]))
-    selectable = {"job_subs": offered, "job_sub_results": source.read("job_sub_results")}
-    step = transcribe_queue(draft, tables | selectable, settings)
+    new = _filtered(arrived, stored, "left_anti").selectExpr("*", "true AS _is_new")
+    pending = _filtered(stored.where(PENDING), keys, "left_semi")
+    offered = draft.save("offered_jobs", union_all([pending, new]))
+    # Earlier batches wrote results and history only for jobs that are never offered again.
+    as_given = source.read_all("job_sub_results", "job_sub_histories")
+    backlog = pinned_backlog(tables | as_given | {"job_subs": offered.drop("_is_new")})
+    step = transcribe_queue(draft, backlog, settings, narrowed=True)
 
     changes = batch_changes(step.outcomes, processed)
-    ended = changes.pop("job_subs")
-    left = without(offered, ended.rows, _JOB_KEY)
-    jobs = union_all([ended.touched_rows(offered, _JOB_KEY), left.where("_is_new")]).drop("_is_new")
-    others = {"job_subs": jobs, "processed_jobs": endings(step.outcomes)}
-    merge_all(draft, touched_rows(tables, changes) | others)
+    rows = recorded_rows(backlog, as_given["job_sub_results"], changes)
+    left = _filtered(offered, changes["job_subs"].rows, "left_anti")
+    jobs = union_all([rows["job_subs"], left.where("_is_new").drop("_is_new")])
+    merge_all(draft, rows | {"job_subs": jobs, "processed_jobs": endings(step.outcomes)})
 
     waiting = left.where(PENDING).select(_JOB_KEY)
     reports = {"waiting_jobs": waiting, "rejected_jobs": rejected(step.queue)}
     roll_up_and_publish(draft, tables, settings, reports)
+
+
+def _filtered(jobs: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """The jobs that are, or are not, among the others. Both may be as many as a table has."""
+    joined = jobs.join(shuffled(others.select(_JOB_KEY)), _JOB_KEY, how)
+    return joined.selectExpr(*map(quoted, jobs.columns))

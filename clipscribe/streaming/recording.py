@@ -1,11 +1,17 @@
-"""Recording one batch of a streamed cycle, which writes only the rows that it touches."""
+"""Recording one batch of a streamed cycle, which writes only the rows that it touches.
+
+A batch may be as large as a table. Its keys may be broadcast to spare a stored table a shuffle, but
+joins among its own rows are always ``shuffled``.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from clipscribe.concurrency import for_each
-from clipscribe.model import JOB, TABLES, Tables
+from clipscribe.model import CONTENT_TABLES, JOB, TABLES, Tables
 from clipscribe.operators.completion import cascade, promotion_changes
-from clipscribe.operators.joins import lookup, union_all
+from clipscribe.operators.joins import lookup, matching, shuffled, union_all
 from clipscribe.operators.keyed import Change, Changes
 from clipscribe.operators.recording import attempt_changes, master_states, stamped
 from clipscribe.settings import Settings
@@ -21,7 +27,7 @@ def batch_changes(outcomes: DataFrame, processed: DataFrame | None) -> dict[str,
     """What the outcomes change. A master follows its highest job, even one processed earlier."""
     changes = attempt_changes(outcomes)
     if processed is not None:
-        masters = outcomes.select("job_master_id", "updated_datetime").distinct()
+        masters = shuffled(outcomes.select("job_master_id", "updated_datetime").distinct())
         earlier = lookup(processed.drop("updated_datetime"), masters, ["job_master_id"], "inner")
         changes["job_masters"] = master_states(union_all([endings(outcomes), earlier]))
     return changes
@@ -34,6 +40,13 @@ def touched_rows(tables: Tables, changes: Changes) -> dict[str, DataFrame]:
     }
 
 
+def recorded_rows(backlog: Tables, results: DataFrame, changes: Changes) -> dict[str, DataFrame]:
+    """The ``touched_rows`` of the job tables. A backlog holds them all but the jobs' own results."""
+    own = matching(results, changes["job_sub_results"].rows, JOB)
+    tables = _with_shuffled(backlog, ["job_subs", "job_masters"])
+    return touched_rows(tables | {"job_sub_results": own}, changes)
+
+
 def merge_all(draft: Draft, rows: Tables) -> None:
     """Merge rows into workflow tables by their keys, and into any other table by job."""
 
@@ -46,7 +59,11 @@ def merge_all(draft: Draft, rows: Tables) -> None:
 def roll_up_and_publish(draft: Draft, tables: Tables, settings: Settings, reports: Tables) -> None:
     """Promote what the draft's jobs and masters complete, and publish it with further tables."""
     tables = {**tables, **{name: draft.read(name) for name in ("job_subs", "job_masters")}}
-    promotions = stamped(cascade(tables), draft.run_time(settings))
+    promotions = stamped(cascade(_with_shuffled(tables, CONTENT_TABLES)), draft.run_time(settings))
     saved = draft.save_all({"promotions": promotions, **reports})
     merge_all(draft, touched_rows(tables, promotion_changes(saved["promotions"])))
     draft.publish()
+
+
+def _with_shuffled(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
+    return {**tables, **{name: shuffled(tables[name]) for name in names}}

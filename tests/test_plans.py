@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -34,6 +35,32 @@ def plans_of(spark, data_dir, monkeypatch, capsys):
     return run
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, capsys):
+    """The plan of every write from now on, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+    one_at_a_time = Lock()
+
+    def note_and_write(writer, path):
+        with one_at_a_time:
+            writer._df.explain("formatted")
+            plans[path] = capsys.readouterr().out
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def plan_for(table: str, plans: dict[str, str]) -> str:
+    (plan,) = [plan for path, plan in plans.items() if re.search(rf"/{table}-\w+$", path)]
+    return plan
+
+
+def broadcasts(plan: str) -> list[str]:
+    """The input columns of every broadcast."""
+    return re.findall(r"^\(\d+\) BroadcastExchange\n(.*)", plan, re.MULTILINE)
+
+
 def shuffles(plans: list[str]) -> list[str]:
     """The input columns and partitioning of every shuffle."""
     return re.findall(r"^\(\d+\) Exchange\n(.*\n.*)", "".join(plans), re.MULTILINE)
@@ -84,3 +111,15 @@ def test_queue_filters_at_the_scan_and_parses_each_manifest_once(plans_of):
 )
 def test_audio_is_not_shuffled_to_be_measured(plans_of, name):
     assert not any("content#" in shuffle for shuffle in shuffles(plans_of(name)))
+
+
+def test_streamed_cycle_broadcasts_no_batch_and_no_waiting_parents(spark, tmp_path, written_plans):
+    source = write_tables(tmp_path, **small_workflow())
+    assert JOBS["transcribe_arriving_jobs"](spark, source).first().state == "COMPLETE"
+    recorded = ["job_subs", "job_masters", "job_sub_histories"]
+    for table in ("offered_jobs", *recorded, "waiting_jobs"):
+        assert "Broadcast" not in plan_for(table, written_plans), table
+    for table, columns in {"queue": "to_lang", "job_sub_results": "_key_bit"}.items():
+        (sent,) = broadcasts(plan_for(table, written_plans))
+        assert columns in sent and not re.search("_new|value|manifest_text", sent)
+    assert "section_id" not in "".join(broadcasts(plan_for("promotions", written_plans)))
