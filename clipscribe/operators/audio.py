@@ -54,16 +54,22 @@ def read_in_waves(
     return in_waves(folder, located, ["_file", "_row"], wave_clips, read)
 
 
-def fetch(audio_files: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+def fetch(
+    audio_files: DataFrame, wanted: DataFrame, *columns: str, places: DataFrame | None = None
+) -> DataFrame:
     """Add expressions over ``content`` to the wanted rows whose ``url`` the store has content for.
 
     The expressions are evaluated where the files are read, so no audio is shuffled.
+
+    Args:
+        places: The ``clip_places`` of at least these URLs, if they have been looked up before.
     """
 
     def measure(audio: DataFrame, clips: int) -> DataFrame:
         return audio.where("content IS NOT NULL").selectExpr(*wanted.columns, *columns)
 
-    spark, located = wanted.sparkSession, wanted.join(clip_places(audio_files), "url")
+    spark = wanted.sparkSession
+    located = wanted.join(clip_places(audio_files) if places is None else places, "url")
     folder, size = Folder(spark, new_scratch_path(spark)), Concurrency().wave_clips
     return read_in_waves(folder, audio_files, located, size, measure).read(spark)
 

@@ -49,8 +49,12 @@ def without(table: DataFrame, unwanted: DataFrame, key: list[str]) -> DataFrame:
 
 def absent_from(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
     """Of rows with distinct keys, those that are not in a much larger table."""
-    present = table.selectExpr(*key).join(rows.selectExpr(*key), key, "left_semi")
-    return rows.join(present, key, "left_anti")
+    return rows.join(_common_keys(rows, table, key), key, "left_anti")
+
+
+def present_in(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """The rows that ``absent_from`` leaves out."""
+    return rows.join(_common_keys(rows, table, key), key, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -62,6 +66,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
 
 
+def _common_keys(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    return table.selectExpr(*key).join(rows.selectExpr(*key), key, "left_semi")
+
+
 def _filter_by_keys(table: DataFrame, keys: DataFrame, key: list[str], how: str) -> DataFrame:
     joined = lookup(table, keys.selectExpr(*key).distinct(), key, how)
     return joined.selectExpr(*map(quoted, table.columns))

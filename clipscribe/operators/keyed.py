@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clipscribe.functions import quoted
 from clipscribe.model import TABLES, Tables
-from clipscribe.operators.joins import absent_from, shuffled, union_all
+from clipscribe.operators.joins import absent_from, present_in, shuffled, union_all
+from clipscribe.sources.scratch import pin
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,18 @@ class Change:
         """The whole table after the change. It is not shuffled if the change is small."""
         return self._and_inserted(self._joined_with(table, key, "left"), table, key)
 
+    def appended_to(
+        self, table: DataFrame, key: list[str], among: DataFrame | None = None
+    ) -> DataFrame:
+        """``applied_to`` for a change that inserts many rows and updates few.
+
+        The updates are saved first. Spark then sees how few they are, and copies the table without
+        a shuffle. ``among`` is a part of the table that holds all rows which may be updated.
+        """
+        updates = pin(present_in(self.rows, table if among is None else among, key))
+        updated = Change(updates, self.update).applied_to(table, key)
+        return union_all([updated, self.rows.join(updates, key, "left_anti")])
+
     def touched_rows(self, table: DataFrame, key: list[str]) -> DataFrame:
         """Only the updated and inserted rows, with all of the table's columns.
 

@@ -1,6 +1,7 @@
 """Cycles that follow other cycles: retries, draining the backlog, and backfills."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipscribe.concurrency import for_each
 from clipscribe.functions import exprs
 from clipscribe.model import JOB, TABLES, Tables
-from clipscribe.operators.audio import clip_places
+from clipscribe.operators.audio import clip_places, fetch
 from clipscribe.operators.completion import cascade_over_cycles, promotion_changes
 from clipscribe.operators.joins import matching, union_all
 from clipscribe.operators.keyed import Change, apply_changes, last_per_key
@@ -27,6 +28,7 @@ from clipscribe.plans.cycle import CYCLE_TABLES, run_cycle
 from clipscribe.plans.steps import (
     Transcribed,
     and_audio,
+    pinned_backlog,
     recognize_requests,
     report_totals,
     saved_queue,
@@ -65,19 +67,22 @@ def drain_queue(
     With a fixed run time, cycles are stamped ten minutes apart. They work on the shrinking backlog
     alone and publish only their outcomes and counts; the full tables are written once, at the end.
     Clips are located once, and those heard in one cycle are not recognized again in the next.
+    The audio that the first cycle could not hear is set aside, so later ones do not read the store.
     """
     settings = settings or configured()
     output = Output(spark, "drain_queue", source, target, settings)
     start = output.source.read_all(*and_audio(CYCLE_TABLES, settings))
     first_run = output.draft(1).run_time(settings)
+    tables = pinned_backlog(start)
+    open_history = tables["job_sub_histories"]
     # Siblings share their master's manifest, so the first queue names the clips of all cycles.
-    wanted = clip_requests(saved_queue(output.draft(1), start, settings))
+    wanted = clip_requests(saved_queue(output.draft(1), tables, settings, narrowed=True))
     if not settings.download:
-        start["clip_places"] = pin(matching(clip_places(start["audio_files"]), wanted, ["url"]))
-    tables, heard, outcomes, summaries = start, None, [], []
+        tables["clip_places"] = pin(matching(clip_places(start["audio_files"]), wanted, ["url"]))
+    heard, outcomes, summaries = None, [], []
     for cycle in count(1):
         run = output.draft(cycle)
-        step = transcribe_queue(run, tables, settings, heard)
+        step = transcribe_queue(run, tables, settings, heard, narrowed=True)
         outcomes.append(step.outcomes.selectExpr("*", f"{cycle} AS cycle"))
         summary = run.save_all(step_reports(step, start, settings))["run_summary"]
         summaries.append(summary.selectExpr(f"{cycle} AS cycle", "*"))
@@ -87,6 +92,8 @@ def drain_queue(
             break
         tables = _remaining_backlog(tables, step, settings)
         heard = tables["heard"]
+        if "clip_places" in tables:
+            tables = _with_unheard_audio(tables, wanted, step.texts)
         if settings.run_time:
             settings = settings.but(run_time=settings.run_time + CYCLE_INTERVAL)
 
@@ -98,7 +105,10 @@ def drain_queue(
         }
     ).values()
     changes = attempt_changes(attempts, last_attempts) | promotion_changes(promotions)
-    written = run.finish_all(apply_changes(start, changes) | {"run_summary": union_all(summaries)})
+    name = "job_sub_histories"
+    history = partial(changes.pop(name).appended_to, start[name], TABLES[name].key, open_history)
+    others = {name: history, "run_summary": union_all(summaries)}
+    written = run.finish_all(apply_changes(start, changes) | others)
     per_job = attempts.groupBy(*JOB).agg(
         *exprs("min(cycle) AS first_cycle", "max(cycle) AS last_cycle", "count(*) AS attempt_cnt")
     )
@@ -152,6 +162,17 @@ def _remaining_backlog(tables: Tables, step: Transcribed, settings: Settings) ->
     return needed | for_each(jobs.sparkSession, names, lambda name: pin(needed[name]))
 
 
+def _with_unheard_audio(tables: Tables, wanted: DataFrame, texts: DataFrame) -> Tables:
+    """The tables with a store of only the wanted clips that have no text yet.
+
+    Failing clips lie in nearly every file, so each further try would read the whole store.
+    """
+    tables = dict(tables)
+    unheard = wanted.join(texts.where("error_code IS NULL"), REQUEST, "left_anti")
+    urls, places = unheard.select("url").distinct(), tables.pop("clip_places")
+    return tables | {"audio_files": fetch(tables["audio_files"], urls, "content", places=places)}
+
+
 def _stale_jobs(tables: Tables) -> DataFrame:
     """Find the stale jobs by their times alone, and then fetch the texts of just those."""
     jobs = with_own_result(stt_jobs(tables["job_subs"], "COMPLETE"), tables, "inner")

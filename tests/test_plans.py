@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clipscribe.jobs import JOBS
-from tests.small_workflow import small_workflow
-from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tests.recognizers import LoggedCalls
+from tests.small_workflow import history, job, small_workflow
+from tests.support import AS_IF_LARGE, REHEARSAL, manifest, session_settings, write_tables
 
 
 @pytest.fixture
@@ -123,3 +124,20 @@ def test_streamed_cycle_broadcasts_no_batch_and_no_waiting_parents(spark, tmp_pa
         (sent,) = broadcasts(plan_for(table, written_plans))
         assert columns in sent and not re.search("_new|value|manifest_text", sent)
     assert "section_id" not in "".join(broadcasts(plan_for("promotions", written_plans)))
+
+
+def test_draining_retries_clips_without_rereading_the_store(spark, tmp_path, written_plans):
+    tables = small_workflow(job_subs=[job(1), job(2)], job_sub_histories=history(3))
+    tables["job_subs"].append(job(job_master_id=21))
+    tables["job_masters"].append(tables["job_masters"][0] | {"id": 21, "pre_job_id": 11})
+    tables["job_sub_results"].append({"job_master_id": 11, "job_sub_id": 1, "value": manifest("c")})
+    # This file holds no audio; the fault is made up for the test.
+    tables["audio_files"].append({"url": "c", "content": b"noise"})
+    source, calls = write_tables(tmp_path / "in", **tables), LoggedCalls(tmp_path / "calls")
+    jobs = JOBS["drain_queue"](spark, source, None, REHEARSAL.but(recognizer=calls))
+    found = sorted(map(tuple, jobs.select("state", "attempt_cnt", "history_cnt").collect()))
+    assert found == [("COMPLETE", 1, 2), ("COMPLETE", 1, 2), ("FAIL", 3, 6)]
+    assert calls.count() == 4
+    plans = written_plans.values()
+    assert sum("audio_files.parquet" in plan and "content#" in plan for plan in plans) == 2
+    assert "".join(plans).count("job_sub_histories.parquet") == 2
