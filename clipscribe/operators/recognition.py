@@ -92,8 +92,14 @@ def download_and_recognize(
     download: Callable[[str], bytes],
     recognizer: Callable[[], Recognizer],
     concurrency: Concurrency = ONE_CALL_PER_TASK,
+    clips: int | None = None,
 ) -> DataFrame:
-    """Fetch each row's ``url`` and recognize it on the spot, so the audio never enters Spark."""
+    """Fetch each row's ``url`` and recognize it on the spot, so the audio never enters Spark.
+
+    Args:
+        clips: The number of rows. Without it, they are counted.
+    """
+    clips = requests.count() if clips is None else clips
     calls = concurrency.shared_out(requests.sparkSession)[1]
 
     def hear_url(client: Recognizer, row: dict) -> Heard:
@@ -106,7 +112,7 @@ def download_and_recognize(
     def hear_batch(client: Recognizer, batch: pa.RecordBatch) -> list[Heard]:
         return _call_each(partial(hear_url, client), batch.to_pylist(), calls)
 
-    return _map_batches(concurrency.spread(requests, requests.count()), recognizer, hear_batch)
+    return _map_batches(concurrency.spread(requests, clips), recognizer, hear_batch)
 
 
 def recognize_by_polling(

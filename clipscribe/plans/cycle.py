@@ -4,6 +4,7 @@ A cycle selects the pending jobs, transcribes their clips, records results, stat
 rolls completion up to segments, sections and assignees.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,10 @@ def publish_cycle(
     run: Draft, tables: Tables, settings: Settings, step: Transcribed, outcomes: DataFrame
 ) -> Cycle:
     """Record these of a step's outcomes, roll completion up, and publish all with its reports."""
-    recorded = attempt_changes(outcomes)
-    written = run.save_all(apply_changes(tables, recorded) | step_reports(step, tables, settings))
+    recorded, name = attempt_changes(outcomes), "job_sub_histories"
+    updated = apply_changes(tables, recorded)
+    updated[name] = partial(recorded[name].appended_to, tables[name], TABLES[name].key)
+    written = run.save_all(updated | step_reports(step, tables, settings))
     promotions = stamped(cascade({**tables, **written}), run.run_time(settings))
     promoted = promotion_changes(run.save("promotions", promotions))
     written |= run.save_all(apply_changes(tables, promoted))

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from clipscribe.settings import Settings
 from clipscribe.sources.output import Draft
 from clipscribe.sources.scratch import pin
 from clipscribe.sources.tables import read_table
-from clipscribe.sources.waves import in_waves
+from clipscribe.sources.waves import in_counted_waves
 
 log = logging.getLogger(__name__)
 
@@ -61,15 +60,13 @@ def recognize_requests(
     """
     folder = run.folder_for("clip_texts")
     if settings.download:
-        concurrency = settings.concurrency()
-        hear = partial(
-            download_and_recognize,
-            download=settings.download,
-            recognizer=settings.required_recognizer(),
-            concurrency=concurrency,
-        )
+        recognizer, concurrency = settings.required_recognizer(), settings.concurrency()
+
+        def hear(wave: DataFrame, clips: int) -> DataFrame:
+            return download_and_recognize(wave, settings.download, recognizer, concurrency, clips)
+
         size = concurrency.wave_size(run.spark)
-        return run.keep("clip_texts", in_waves(folder, requests, REQUEST, size, hear))
+        return run.keep("clip_texts", in_counted_waves(folder, requests, REQUEST, size, hear))
     audio_files = tables["audio_files"]
     if not settings.known_texts:
         texts = recognize_files(folder, audio_files, requests, settings, tables.get("clip_places"))

@@ -4,6 +4,7 @@ import math
 import time
 import urllib.request
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.error import URLError
 from urllib.parse import urlsplit
 
@@ -44,9 +45,8 @@ class Downloader:
     def __call__(self, url: str) -> bytes:
         self.check(url)
         deadline = time.monotonic() + self.max_seconds
-        opener = urllib.request.build_opener(_CheckedRedirects(self), *self.handlers)
         content = bytearray()
-        with opener.open(url, timeout=self.timeout_seconds) as response:
+        with self._opener.open(url, timeout=self.timeout_seconds) as response:
             announced = response.headers.get("Content-Length")
             while chunk := response.read1(_CHUNK_BYTES):
                 content += chunk
@@ -68,6 +68,15 @@ class Downloader:
         if self.hosts is not None and parts.hostname not in self.hosts:
             raise PermissionError(f"the host {parts.hostname!r} is not allowed")
 
+    def __getstate__(self) -> dict:
+        """A TLS context cannot be sent to tasks, so each makes an opener of its own."""
+        return {name: value for name, value in vars(self).items() if name != "_opener"}
+
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        """Made once, since that loads the trusted certificates and can outlast a download."""
+        return urllib.request.build_opener(_CheckedRedirects(self), *self.handlers)
+
 
 class _CheckedRedirects(urllib.request.HTTPRedirectHandler):
     def __init__(self, downloader: Downloader):

@@ -1,5 +1,6 @@
 """Doing costly work in bounded waves, each of which is saved before the next begins."""
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -27,17 +28,31 @@ def in_waves(
     A wave takes rows that are neighbours in this ``order``. Called again for the same folder, it
     keeps to the rows and waves of the first call, and goes on with the first that was not saved.
     """
+    return in_counted_waves(folder, rows, order, size, lambda wave, _: work(wave))
+
+
+def in_counted_waves(
+    folder: Folder,
+    rows: DataFrame,
+    order: list[str],
+    size: int,
+    work: Callable[[DataFrame, int], DataFrame],
+) -> StoredTable:
+    """``in_waves`` for work that also takes the number of a wave's rows."""
     spark = rows.sparkSession
     rows = write_once(folder, "plan", rows).read(spark)
     size, count = folder.write_json_once("size.json", size), rows.count()
     if count <= size:
-        return write_once(folder, f"{_WAVE}0", partial(work, rows))
+        return write_once(folder, f"{_WAVE}0", partial(work, rows, count))
 
-    rows = write_once(folder, "ordered", rows.orderBy(*order)).read(spark)
+    # A wave reads whole files, so these must not grow with the number of waves.
+    files = max(math.ceil(count / size), spark.sparkContext.defaultParallelism)
+    ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    rows = write_once(folder, "ordered", ordered).read(spark)
     file_rows = dict(sorted(rows.groupBy("_metadata.file_name").count().collect()))
 
     def work_from(first: int) -> DataFrame:
-        return work(_stretch(rows, file_rows, first, first + size))
+        return work(_stretch(rows, file_rows, first, first + size), min(size, count - first))
 
     firsts = enumerate(range(0, count, size))
     return _as_one([write_once(folder, f"{_WAVE}{n}", partial(work_from, at)) for n, at in firsts])

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from clipscribe.operators.recognition import (
@@ -113,6 +114,17 @@ def test_waves_are_neighbours_and_never_exceed_their_size(spark, tmp_path):
     assert sorted(map(tuple, done.collect())) == [(0, 44, 45), (45, 89, 45), (90, 99, 10)]
 
 
+def test_wave_knows_its_size_and_lies_in_small_files(spark, tmp_path):
+    def sizes(wave, told):
+        return wave.selectExpr("count(*) AS size", f"{told} AS told")
+
+    folder, rows = Folder(spark, str(tmp_path)), spark.range(100)
+    done = waves.in_counted_waves(folder, rows, ["id"], 30, sizes).read(spark)
+    assert sorted(map(tuple, done.collect())) == [(10, 10), (30, 30), (30, 30), (30, 30)]
+    files = tmp_path.glob("ordered-*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 30
+
+
 @pytest.mark.parametrize("by_content", [False, True])
 def test_resumed_cycle_tells_which_clips_it_reused(spark, tmp_path, monkeypatch, by_content):
     source = write_tables(tmp_path / "in", **small_workflow(manifest("a", "b", "missing", "a")))

@@ -3,10 +3,12 @@
 import base64
 import io
 import json
+import pickle
 import time
 import urllib.request
 import urllib.response
 from email.message import Message
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -113,3 +115,12 @@ def test_each_limit_has_its_own_error_code():
     errors = [TooLarge(), URLError(TimeoutError()), PermissionError(), ConnectionError()]
     codes = ["TOO_LARGE", "TIMEOUT", "NOT_ALLOWED", "NOT_FOUND"]
     assert list(map(download_error_code, errors)) == codes
+
+
+def test_downloads_share_an_opener_that_is_not_sent_to_tasks(monkeypatch):
+    build_opener = Mock(wraps=urllib.request.build_opener)
+    monkeypatch.setattr(urllib.request, "build_opener", build_opener)
+    download = Downloader(schemes=("data",))
+    assert [download("data:,a"), download("data:,b")] == [b"a", b"b"]
+    assert build_opener.call_count == 1
+    assert pickle.loads(pickle.dumps(download))("data:,c") == b"c"
