@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clipscribe.concurrency import for_each
+from clipscribe.functions import quoted
 from clipscribe.model import JOB, JOB_TABLES, TABLES, Tables
-from clipscribe.operators.joins import absent_from, union_all, without
+from clipscribe.operators.joins import shuffled, union_all, without
 from clipscribe.operators.keyed import last_per_key
 from clipscribe.operators.payloads import all_jobs
 from clipscribe.operators.queue import PENDING, rejected
 from clipscribe.operators.standing import job_records
 from clipscribe.plans.cycle import CYCLE_TABLES
-from clipscribe.plans.steps import and_audio, transcribe_queue
+from clipscribe.plans.steps import and_audio, pinned_backlog, transcribe_queue
 from clipscribe.settings import Settings, configured
 from clipscribe.sources.output import Draft, Output
 from clipscribe.sources.tables import Snapshot
@@ -18,8 +19,8 @@ from clipscribe.streaming.recording import (
     batch_changes,
     endings,
     merge_all,
+    recorded_rows,
     roll_up_and_publish,
-    touched_rows,
 )
 from clipscribe.streaming.runner import UNTIL_CAUGHT_UP, Pace, each_batch, read_stream, run_streams
 
@@ -60,27 +61,30 @@ def transcribe_when_ready(
 
     def handle(draft: Draft, batch: DataFrame) -> None:
         if not draft.is_published():
-            _run_batch(draft, batch, settings)
+            _run_batch(draft, batch, output.source, settings)
 
     run_streams(spark, pace, each_batch(rows, output, "deferred", handle))
     return _statuses(output.newest())
 
 
-def _run_batch(draft: Draft, batch: DataFrame, settings: Settings) -> None:
+def _run_batch(draft: Draft, batch: DataFrame, source: Snapshot, settings: Settings) -> None:
     new, arrived = _store_arrivals(draft, batch)
     offered, processed = new["job_subs"].where(PENDING), None
     if draft.number > 1:
         offered = union_all([offered, draft.base.read("waiting_jobs")])
         processed = draft.base.read("processed_jobs")
     tables = draft.base.read_all(*and_audio(_RESTING_TABLES, settings))
-    tables |= {**arrived, "job_subs": offered}
-    step = transcribe_queue(draft, tables, settings)
+    # Earlier batches wrote history only for jobs that are never offered again.
+    as_given = source.read_all("job_sub_histories")
+    backlog = pinned_backlog({**tables, **as_given, **arrived, "job_subs": offered})
+    step = transcribe_queue(draft, backlog, settings, narrowed=True)
 
-    merge_all(draft, touched_rows(tables, batch_changes(step.outcomes, processed)))
+    changes = batch_changes(step.outcomes, processed)
+    merge_all(draft, recorded_rows(backlog, arrived["job_sub_results"], changes))
     taken = {"processed_jobs": endings(step.outcomes), "rejected_jobs": rejected(step.queue)}
     for_each(draft.spark, taken, lambda name: draft.append(name, taken[name]))
     keys = step.queue.selectExpr("job_master_id", "job_sub_id AS id")
-    waiting = without(offered, keys, keys.columns)
+    waiting = without(backlog["job_subs"], shuffled(keys), keys.columns)
     roll_up_and_publish(draft, tables, settings, {"waiting_jobs": waiting})
 
 
@@ -94,7 +98,11 @@ def _store_arrivals(draft: Draft, batch: DataFrame) -> tuple[Tables, Tables]:
     def store(name: str) -> DataFrame:
         key, rows = TABLES[name].key, batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
         rows = last_per_key(rows, key, "struct(updated_datetime)")
-        return draft.append(name, absent_from(rows, earlier[name], key) if earlier else rows)
+        if earlier:
+            # The rows are already dealt and sorted by their key, so only the earlier keys move.
+            new = rows.join(shuffled(earlier[name].select(key)), key, "left_anti")
+            rows = new.selectExpr(*map(quoted, rows.columns))
+        return draft.append(name, rows)
 
     batch.persist()
     try:

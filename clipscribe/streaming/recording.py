@@ -41,7 +41,7 @@ def touched_rows(tables: Tables, changes: Changes) -> dict[str, DataFrame]:
 
 
 def recorded_rows(backlog: Tables, results: DataFrame, changes: Changes) -> dict[str, DataFrame]:
-    """The ``touched_rows`` of the job tables. A backlog holds them all but the jobs' own results."""
+    """The ``touched_rows`` of the job tables. A backlog holds all but the jobs' own results."""
     own = matching(results, changes["job_sub_results"].rows, JOB)
     tables = _with_shuffled(backlog, ["job_subs", "job_masters"])
     return touched_rows(tables | {"job_sub_results": own}, changes)

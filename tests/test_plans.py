@@ -141,3 +141,10 @@ def test_draining_retries_clips_without_rereading_the_store(spark, tmp_path, wri
     plans = written_plans.values()
     assert sum("audio_files.parquet" in plan and "content#" in plan for plan in plans) == 2
     assert "".join(plans).count("job_sub_histories.parquet") == 2
+
+
+def test_batch_of_deferred_jobs_reads_the_history_once(spark, tmp_path, written_plans):
+    source = write_tables(tmp_path, **small_workflow(job_sub_histories=history(1, 2)))
+    (row,) = JOBS["transcribe_when_ready"](spark, source).collect()
+    assert (row.status, row.state, row.history_cnt) == ("PROCESSED", "COMPLETE", 4)
+    assert "".join(written_plans.values()).count("job_sub_histories.parquet") == 1
