@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from clipscribe.errors import SetupError
 from clipscribe.llm.arrays import slices
+from clipscribe.llm.worker_memory import releases_memory
 
 # Maps an array of texts, none of them null, to named arrays of the same length.
 Kernel = Callable[[pa.Array], Mapping[str, pa.Array]]
@@ -61,6 +62,7 @@ def with_computed(
     schema = StructType.fromDDL(fields)
     names = schema.names
 
+    @releases_memory
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:

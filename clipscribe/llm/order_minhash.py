@@ -27,6 +27,7 @@ from clipscribe.llm.alignment import within_edits
 from clipscribe.llm.arrays import GOLDEN, binaries, bytes_of, lists, mix, slices
 from clipscribe.llm.frames import text_digest, unused_name, with_computed
 from clipscribe.llm.shingles import occurrence_numbers, shingles_of, words_of
+from clipscribe.llm.worker_memory import releases_memory
 from clipscribe.operators.chains import connected_groups
 from clipscribe.operators.joins import lookup
 from clipscribe.sources.scratch import pin
@@ -258,6 +259,7 @@ def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """
 
     @F.arrow_udf("array<long>")
+    @releases_memory
     def labelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for words in slices(batch, 1 << 20):
@@ -296,6 +298,7 @@ def _verified(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataF
             yield from np.split(shingles, offsets[1:-1])
 
     @F.arrow_udf("boolean")
+    @releases_memory
     def aligns(left: pa.Array, right: pa.Array, edits: pa.Array) -> pa.Array:
         sides = shingle_sequences(left), shingle_sequences(right)
         return pa.array(map(within_edits, *sides, edits.to_pylist()), pa.bool_())

@@ -24,6 +24,7 @@ from clipscribe.functions import quoted
 from clipscribe.llm.arrays import bytes_of, lists, merge_spans, mix, owner_of, ranges, run_starts
 from clipscribe.llm.frames import shuffle_partitions
 from clipscribe.llm.suffix_sort import earlier_matches, over_windows, window_hashes
+from clipscribe.llm.worker_memory import releases_memory
 
 _ADDRESS = "shard int, sender int"
 _ANCHORS = f"{_ADDRESS}, tag array<int>, count array<int>"
@@ -127,10 +128,12 @@ class _Steps:
     shards: int
     sharding: Sharding
 
+    @releases_memory
     def list_anchors(self, key: tuple, rows: pa.Table) -> pa.Table:
         anchors, counts = np.unique(self._stretches(_Shard(rows))[2], return_counts=True)
         return _send(key, anchors >> 32, tag=anchors, count=counts)
 
+    @releases_memory
     def route(self, key: tuple, received: pa.Table) -> pa.Table:
         senders, tags, counts = _receive(received, "tag", "count")
         anchor = np.unique(tags, return_inverse=True)[1]
@@ -144,6 +147,7 @@ class _Steps:
         shared = totals > 1
         return _send(key, senders[shared], tag=tags[shared], route=routes[shared])
 
+    @releases_memory
     def cut_excerpts(self, key: tuple, rows: pa.Table, received: pa.Table) -> pa.Table:
         """Send each distinct excerpt on its route once. Its copies only note it as their twin."""
         shard = _Shard(rows)
@@ -164,6 +168,7 @@ class _Steps:
             text=distinct.take(pa.array(np.cumsum(~is_copy) - 1, mask=is_copy)),
         )
 
+    @releases_memory
     def sort(self, key: tuple, received: pa.Table) -> pa.Table:
         """Report the repeated windows of the excerpts, and hand the notes on copies back."""
         senders, starts, windows, twins, doc_ids = _receive(
@@ -181,6 +186,7 @@ class _Steps:
             twin=np.append(np.full(len(found), _CERTAIN), twins[copies]),
         )
 
+    @releases_memory
     def remove(self, rows: pa.Table, received: pa.Table) -> pa.Table:
         shard = _Shard(rows)
         row, starts, ends = self._removed_spans(shard, received)

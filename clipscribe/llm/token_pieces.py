@@ -41,6 +41,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     def make_kernel() -> Kernel:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if find_cuts and hasattr(model := shared.value.model, "_resize_cache"):
+            # Words are cached below. The model's own cache would outlive it, job after job.
+            model._resize_cache(0)
         cache = WordCache(find_cuts, partial(encode, shared.value))
         return lambda texts: {"pieces": _cut(*cache.encode(texts), end_id, capacity)}
 
